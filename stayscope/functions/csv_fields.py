@@ -5,6 +5,8 @@ files to one column order. An import that has to account for every line needs th
 lines are read as text and taken apart with these expressions.
 """
 
+from collections.abc import Mapping
+
 from stayscope.functions.expressions import literal
 from stayscope.schema import Field
 
@@ -12,37 +14,55 @@ from stayscope.schema import Field
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _PLAIN_CONTENT = r'[^",]*+'
 _FIELD = f'(?:"{_QUOTED_CONTENT}"|{_PLAIN_CONTENT})'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SOUND_LINE = f"{_FIELD}(?:,{_FIELD})*+"
 _CONTENT_BEFORE_COMMA = f'"?((?<="){_QUOTED_CONTENT}|{_PLAIN_CONTENT})"?,'
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_INTEGER = " *[+-]?[0-9]+ *"
+
+# Any number with up to this many digits fits the type.
+_SAFE_DIGITS = {"int": 9, "bigint": 18}
 
 
 def split_fields(line: str) -> str:
     """The fields of a line without their outer quotes, or null if its quoting is broken."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_SOUND_LINE)}
+        WHEN {line} RLIKE {_whole(_SOUND_LINE)}
         THEN regexp_extract_all(concat({line}, ','), {literal(_CONTENT_BEFORE_COMMA)})
     END"""
 
 
-def field_text(field: Field, content: str) -> str:
-    """The text that one element of ``split_fields`` stands for; null if it is empty."""
-    unescaped = f"""replace({content}, '""', '"')""" if field.is_text else content
-    return f"nullif({unescaped}, '')"
+def typed_value(field: Field, content: str) -> str:
+    """The value of one element of ``split_fields``; null if it is empty or no such value."""
+    if field.is_text:
+        return f"""IF({content} = '', NULL, replace({content}, '""', '"'))"""
+    return f"IF({content} = '', NULL, try_cast({content} AS {field.sql_type}))"
 
 
-def misfits(field: Field) -> str:
-    """Whether the text in the column of that name is too long or no integer of its type."""
-    column = field.name
-    if field.is_text:
-        return f"length(rtrim({column})) > {field.max_length}"
-    return (
-        f"{column} IS NOT NULL AND (NOT {column} RLIKE {literal(_INTEGER)}"
-        f" OR {typed_value(field)} IS NULL)"
+def misfit_columns(contents: Mapping[Field, str]) -> str:
+    """The array of names of the fields that are too long or no integer of their type.
+
+    Nearly all lines hold short, plain numbers, which a single match confirms. Only the others are
+    examined field by field.
+    """
+    integers = {field: content for field, content in contents.items() if not field.is_text}
+    plain = ",".join(f"[0-9]{{0,{_SAFE_DIGITS[field.sql_type]}}}+" for field in integers)
+    doubts = [
+        f"NOT concat_ws(',', {', '.join(integers.values())}) RLIKE {_whole(plain)}",
+        *(_misfits(field, content) for field, content in contents.items() if field.is_text),
+    ]
+    picks = (
+        f"IF({_misfits(field, content)}, {literal(field.name)}, NULL)"
+        for field, content in contents.items()
     )
+    return f"IF({' OR '.join(doubts)}, array_compact(array({', '.join(picks)})), array())"
+
+
+def _misfits(field: Field, content: str) -> str:
+    value = typed_value(field, content)
+    if field.is_text:
+        return f"length(rtrim({value})) > {field.max_length}"
+    return f"{content} != '' AND (NOT {content} RLIKE {_whole(_INTEGER)} OR {value} IS NULL)"
 
 
-def typed_value(field: Field) -> str:
-    """The text in the column of that name as a value of the field's type."""
-    return f"try_cast({field.name} AS {field.sql_type})"
+def _whole(pattern: str) -> str:
+    return literal(rf"\A{pattern}\z")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.csv_fields import field_text, misfits, split_fields, typed_value
-from stayscope.functions.expressions import literal, names_where
-from stayscope.operators.constraints import count_violations
-from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_FIELDS
+from stayscope.functions.csv_fields import misfit_columns, split_fields, typed_value
+from stayscope.functions.expressions import is_in, literal, named
+from stayscope.operators.grouping import group_by_all_of
+from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_FIELDS, TEXT_COLUMNS
 from stayscope.sources.csv_exports import Exports
 from stayscope.sources.scratch import checkpointed
 
@@ -19,11 +19,14 @@ CAMEL_CASE_HEADERS = tuple(column.replace("_", "") for column in EMPLOYEE_COLUMN
 # A layout is a path and 35 positions, about 400 bytes, so this many stay near 100 MB.
 MAX_BROADCAST_LAYOUTS = 250_000
 
+_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_CONTENTS = {field: f"get(fields, positions[{at}])" for at, field in enumerate(EMPLOYEE_FIELDS)}
+
 
 def file_layouts(headers: DataFrame, names: Sequence[str] = SNAKE_CASE_HEADERS) -> DataFrame:
     """Per file: its ``width``, the ``positions`` of the columns, and any ``header_problem``."""
     expected = f"array({', '.join(literal(name.lower()) for name in names)})"
-    header = r"lower(regexp_replace(line_text, '^﻿', ''))"
+    header = f"lower(regexp_replace(line_text, {literal(_LEADING_BYTE_ORDER_MARK)}, ''))"
 
     def listed(times: str) -> str:
         chosen = f"filter({expected}, name -> size(filter(found, other -> other = name)) {times})"
@@ -40,11 +43,8 @@ def file_layouts(headers: DataFrame, names: Sequence[str] = SNAKE_CASE_HEADERS)
     )
 
 
-def bind_fields(exports: Exports, names: Sequence[str] = SNAKE_CASE_HEADERS) -> DataFrame:
-    """Every non-empty line after a header, with the text of each of the 35 columns.
-
-    Where ``shape_problem`` is not null, the line could not be bound and the texts mean nothing.
-    """
+def _split_lines(exports: Exports, names: Sequence[str]) -> DataFrame:
+    """Every non-empty line after a header with its ``fields``, layout and any ``shape_problem``."""
     layouts = checkpointed(file_layouts(exports.headers, names))
     if layouts.count() <= MAX_BROADCAST_LAYOUTS:
         layouts = F.broadcast(layouts)
@@ -54,33 +54,28 @@ def bind_fields(exports: Exports, names: Sequence[str] = SNAKE_CASE_HEADERS) ->
         WHEN fields IS NULL THEN 'broken quoting'
         WHEN size(fields) != width THEN size(fields) || ' fields instead of ' || width
     END"""
-    texts = (
-        f"{field_text(field, f'get(fields, positions[{place}])')} AS {field.name}"
-        for place, field in enumerate(EMPLOYEE_FIELDS)
-    )
     return (
         exports.lines.join(layouts, "source_file", "left")
         .where("line_text != '' AND NOT line_no <=> header_line_no")
         .selectExpr("*", f"{split_fields('line_text')} AS fields")
-        .selectExpr("source_file", "line_text", f"{shape_problem} AS shape_problem", *texts)
+        .selectExpr("*", f"{shape_problem} AS shape_problem")
     )
 
 
 def parse_exports(exports: Exports, names: Sequence[str] = SNAKE_CASE_HEADERS) -> DataFrame:
     """One row per line: the 35 typed values, or its ``line_text`` and a ``reason`` to reject it."""
-    misfit_columns = names_where({field.name: misfits(field) for field in EMPLOYEE_FIELDS})
+    reason = "coalesce(shape_problem, 'bad value in ' || nullif(array_join(misfits, ','), ''))"
     return (
-        bind_fields(exports, names)
-        .selectExpr("*", f"{misfit_columns} AS misfits")
-        .selectExpr(
-            "*", "coalesce(shape_problem, 'bad value in ' || nullif(misfits, '')) AS reason"
-        )
+        _split_lines(exports, names)
         .selectExpr(
             "source_file",
-            *(f"{typed_value(field)} AS {field.name}" for field in EMPLOYEE_FIELDS),
-            "IF(reason IS NULL, NULL, line_text) AS line_text",
-            "reason",
+            *(f"{typed_value(field, text)} AS {field.name}" for field, text in _CONTENTS.items()),
+            "line_text",
+            "shape_problem",
+            f"{misfit_columns(_CONTENTS)} AS misfits",
         )
+        .selectExpr("* EXCEPT (shape_problem, misfits)", f"{reason} AS reason")
+        .selectExpr("* EXCEPT (line_text)", "IF(reason IS NULL, NULL, line_text) AS line_text")
     )
 
 
@@ -88,12 +83,21 @@ def check_types_and_lengths(
     exports: Exports, table: str, names: Sequence[str] = SNAKE_CASE_HEADERS
 ) -> DataFrame:
     """Per column, count the values of well-formed lines that are no integer or are too long."""
-    checks = (
-        (
-            "length" if field.is_text else "integer",
-            field.name,
-            f"count_if(shape_problem IS NULL AND {misfits(field)})",
+    misfits = (
+        _split_lines(exports, names)
+        .selectExpr(f"IF(shape_problem IS NULL, {misfit_columns(_CONTENTS)}, NULL) AS misfits")
+        .groupBy("misfits")
+        .count()
+        .selectExpr("explode_outer(misfits) AS column_name", "count")
+        .where("column_name IS NOT NULL")
+    )
+    return (
+        group_by_all_of(misfits, "column_name", EMPLOYEE_COLUMNS)
+        .agg(*named(violations="coalesce(sum(count), 0)"))
+        .selectExpr(
+            f"{literal(table)} AS table_name",
+            f"IF({is_in('column_name', TEXT_COLUMNS)}, 'length', 'integer') AS check_name",
+            "column_name",
+            "violations",
         )
-        for field in EMPLOYEE_FIELDS
     )
-    return count_violations(bind_fields(exports, names), table, checks)

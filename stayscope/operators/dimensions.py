@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stayscope import schema
 from stayscope.functions.expressions import each, named
 from stayscope.functions.text import cleaned, folded
+from stayscope.operators.joins import lookup_join, with_employees
 from stayscope.operators.labels import respell
 from stayscope.operators.numbering import number_as_stored, number_by_hash, number_in_order
 from stayscope.operators.screening import refusal_reason
@@ -92,9 +93,8 @@ def look_up_keys(extract: DataFrame, job: DataFrame, employee: DataFrame) -> Dat
         .agg(*named(occurrences="count(*)"))
         .join(employee.select("employee_number", "employee_key"), "employee_number", "left")
     )
-    rows = extract.selectExpr(*each(cleaned, EMPLOYEE_COLUMNS)).join(
-        numbers, "employee_number", "left"
-    )
+    records = extract.selectExpr(*each(cleaned, EMPLOYEE_COLUMNS))
+    rows = lookup_join(records, numbers, ["employee_number"], "left")
     missed_lookup = """CASE
         WHEN employee_key IS NULL AND job_key IS NULL THEN 'unknown employee; unknown job'
         WHEN employee_key IS NULL THEN 'unknown employee'
@@ -111,7 +111,7 @@ def look_up_keys(extract: DataFrame, job: DataFrame, employee: DataFrame) -> Dat
 def denormalize(star: schema.Star) -> DataFrame:
     """The facts that have both dimension rows, with the attributes of both."""
     return (
-        star.fact.join(star.employee, "employee_key")
+        with_employees(star.fact, star.employee)
         .join(star.job, "job_key")
         .selectExpr(
             "snapshot_id",

@@ -15,6 +15,7 @@ from stayscope.operators.grouping import (
     group_by_all_of,
     with_overall,
 )
+from stayscope.operators.joins import with_employees
 from stayscope.operators.labels import folded_jobs
 from stayscope.operators.reports import MIN_GROUP_SIZE
 from stayscope.schema import JOB_ATTRIBUTES, MEASURES, RATINGS, Star
@@ -37,7 +38,7 @@ def attribute_counts(star: Star, personal: Sequence[str] = PERSONAL_ATTRIBUTES)
     A fact is counted twice, under its job and under its combination of personal values, rather
     than once per attribute. Only those counts are then listed attribute by attribute.
     """
-    facts = star.fact.join(star.employee, "employee_key").join(star.job, "job_key", "left_semi")
+    facts = with_employees(star.fact, star.employee).join(star.job, "job_key", "left_semi")
     cells = (
         facts.selectExpr("job_key", *personal, f"{HAS_LEFT} AS has_left")
         .groupingSets([["job_key"], list(personal)], "job_key", *personal)
@@ -52,7 +53,7 @@ def attribute_counts(star: Star, personal: Sequence[str] = PERSONAL_ATTRIBUTES)
         for name in (*JOB_ATTRIBUTES, *personal)
     )
     values = cells.join(star.job, "job_key", "left").selectExpr(attributes, *COUNT_TOTALS)
-    counts = add_up(values.where("applies"), ["attribute", "attribute_value"])
+    counts = checkpointed(add_up(values.where("applies"), ["attribute", "attribute_value"]))
     repeats = len(JOB_ATTRIBUTES) + len(personal)
     return with_overall(
         counts,

@@ -14,6 +14,12 @@ from stayscope.functions.text import HAS_LEFT
 COUNT_TOTALS = {"employees": "sum(employees)", "attrition_yes": "sum(attrition_yes)"}
 
 
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """Drop the copies from a table in which rows with the same ``key`` are equal."""
+    record = struct(column for column in df.columns if column != key)
+    return df.groupBy(key).agg(*named(record=f"first({record})")).selectExpr(key, "record.*")
+
+
 def single_rows(df: DataFrame, key: str = "employee_number") -> DataFrame:
     """The rows whose ``key`` is not null and is on no other row."""
     record = struct(column for column in df.columns if column != key)

@@ -9,6 +9,7 @@ from stayscope.functions.expressions import each, named, names_where, struct
 from stayscope.functions.text import canonical
 from stayscope.operators.audits import duplicate_keys
 from stayscope.operators.grouping import group_by_all_of
+from stayscope.operators.joins import lookup_join
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def duplicate_conflicts(extract: DataFrame, key: str = "employee_number") -> Dat
         return f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"
 
     return (
-        extract.join(duplicate_keys(extract, key), key, "left_semi")
+        lookup_join(extract, duplicate_keys(extract, key).select(key), [key], "left_semi")
         .groupBy(*named(record=struct(each(canonical, extract.columns))))
         .count()
         .groupBy(*named(**{key: f"record.{key}"}))

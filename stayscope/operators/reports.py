@@ -14,6 +14,7 @@ from stayscope.functions.ratios import percent, quotient
 from stayscope.functions.risk import ACTION_RULES, SEGMENT_RULES, Rule, risk_bucket, risk_score
 from stayscope.functions.tenure import tenure_band
 from stayscope.functions.text import HAS_LEFT, IS_CURRENT, folded, shown_spelling
+from stayscope.operators.joins import with_employees
 from stayscope.operators.numbering import with_list_position
 
 # Below this headcount a rate says more about chance than about the group.
@@ -41,22 +42,24 @@ _RATE = f"{_LEAVERS} AS attrition_yes, {percent(_LEAVERS, 'count(*)')} AS attrit
 
 @dataclass(frozen=True)
 class Report:
-    """A query in which ``{fact}``, ``{job}`` and ``{employee}`` stand for the star's tables."""
+    """A query over ``{fact}``, ``{job}`` and ``{staff}``, the facts joined to their employees."""
 
     sql: str
 
     def run(
         self, fact: DataFrame, job: DataFrame | None = None, employee: DataFrame | None = None
     ) -> DataFrame:
-        """Run the report on DataFrames; a dimension that it doesn't name can be left out."""
-        given = {"fact": fact, "job": job, "employee": employee}
+        """Run the report on DataFrames; a dimension that it doesn't need can be left out."""
+        staff = None if employee is None else with_employees(fact, employee)
+        given = {"fact": fact, "job": job, "staff": staff}
         # Spark uncaches the DataFrames that are handed to a query, so it gets stand-ins.
         tables = {role: df.selectExpr("*") for role, df in given.items() if df is not None}
         return fact.sparkSession.sql(self.sql, **tables)
 
-    def over_tables(self, **names: str) -> str:
-        """The SQL text for a view over the catalog tables ``names``."""
-        return self.sql.format(**names)
+    def over_tables(self, fact: str, job: str, employee: str) -> str:
+        """The SQL text for a view over the catalog tables of these names."""
+        staff = f"(SELECT * FROM {fact} JOIN {employee} USING (employee_key))"
+        return self.sql.format(fact=fact, job=job, staff=staff)
 
     def without(self, column: str) -> "Report":
         return Report(f"SELECT * EXCEPT ({column}) FROM ({self.sql})")
@@ -128,7 +131,7 @@ def current_employees(rules: Sequence[Rule] = SEGMENT_RULES) -> Report:
     """
     return Report(f"""
         SELECT *, {risk_score(rules)} AS risk_score
-        FROM {{fact}} JOIN {{employee}} USING (employee_key) JOIN {{job}} USING (job_key)
+        FROM {{staff}} JOIN {{job}} USING (job_key)
         WHERE {IS_CURRENT}""")
 
 

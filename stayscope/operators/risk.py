@@ -17,13 +17,8 @@ from stayscope.functions.risk import (
 )
 from stayscope.functions.text import HAS_LEFT, HAS_OUTCOME, IS_CURRENT, cleaned, folded
 from stayscope.operators import reports
-from stayscope.operators.grouping import (
-    COUNT_TOTALS,
-    add_up,
-    count_leavers,
-    single_rows,
-    with_overall,
-)
+from stayscope.operators.grouping import COUNT_TOTALS, add_up, single_rows, with_overall
+from stayscope.operators.joins import lookup_join
 from stayscope.operators.labels import respell
 from stayscope.operators.numbering import with_total_before
 from stayscope.schema import Star
@@ -151,7 +146,8 @@ def high_risk_pay_gaps(star: Star) -> DataFrame:
     a peer group is never gathered in one place or paired with itself.
     """
     peer_group = ["peer_role", "job_level"]
-    scored = scored_employees(star).selectExpr("*", f"{folded('job_role')} AS peer_role")
+    peer_role = f"{folded('job_role')} AS peer_role"
+    scored = scored_employees(star).selectExpr("*", peer_role)
     incomes = checkpointed(scored.groupBy(*peer_group, "monthly_income").count())
     sizes = incomes.groupBy(*peer_group).agg(*named(peers="sum(count)"))
     ladder = with_total_before(
@@ -163,19 +159,20 @@ def high_risk_pay_gaps(star: Star) -> DataFrame:
 
     middle_two = f"{income_at('(peers - 1) DIV 2')} + {income_at('peers DIV 2')}"
     medians = ladder.groupBy(*peer_group).agg(*named(peer_median=quotient(middle_two, "2")))
-    return (
-        scored.where(IS_HIGH_RISK)
-        .join(ladder.join(medians, peer_group), [*peer_group, "monthly_income"])
-        .selectExpr(
-            "snapshot_id",
-            "employee_number",
-            "risk_score",
-            "monthly_income",
-            "peers",
-            "peers_paid_less",
-            "peer_median",
-            "CAST(monthly_income - peer_median AS DECIMAL(12, 2)) AS pay_gap",
-        )
+    standings = ladder.join(medians, peer_group)
+    income = [*peer_group, "monthly_income"]
+    facts = star.fact.join(star.job, "job_key").selectExpr("*", peer_role)
+    return lookup_join(
+        scored.where(IS_HIGH_RISK), standings, income, spread_by="snapshot_id", sampled=facts
+    ).selectExpr(
+        "snapshot_id",
+        "employee_number",
+        "risk_score",
+        "monthly_income",
+        "peers",
+        "peers_paid_less",
+        "peer_median",
+        "CAST(monthly_income - peer_median AS DECIMAL(12, 2)) AS pay_gap",
     )
 
 
@@ -184,14 +181,16 @@ def backtest_scores(star: Star, later_extract: DataFrame) -> DataFrame:
 
     Employees whose later record is missing, repeated or undecided are left out.
     """
-    later = later_extract.selectExpr("employee_number", f"{cleaned('attrition')} AS attrition")
-    outcomes = single_rows(later).where(HAS_OUTCOME)
-    scores = scored_employees(star).selectExpr(
-        "employee_number", *(f"{risk_score(rules)} AS {name}" for name, rules in RULE_SETS.items())
-    )
-    by_rule_set = count_leavers(scores.join(outcomes, "employee_number"), RULE_SETS).selectExpr(
-        rows_of({"rule_set": literal(name), "risk_score": name} for name in RULE_SETS),
-        *COUNT_TOTALS,
+    outcome = f"IF({HAS_OUTCOME}, {HAS_LEFT}, NULL)"
+    by_rule_set = (
+        scored_employees(_with_later(star, later_extract, outcome))
+        .where("later IS NOT NULL")
+        .groupBy(*named(**{name: risk_score(rules) for name, rules in RULE_SETS.items()}))
+        .agg(*named(employees="count(*)", attrition_yes="count_if(later)"))
+        .selectExpr(
+            rows_of({"rule_set": literal(name), "risk_score": name} for name in RULE_SETS),
+            *COUNT_TOTALS,
+        )
     )
     flagged = "OVER (PARTITION BY rule_set ORDER BY risk_score DESC)"
     caught = f"sum(attrition_yes) {flagged}"
@@ -208,14 +207,17 @@ def bucket_migration(star: Star, later_extract: DataFrame) -> DataFrame:
         WHEN {IS_CURRENT} THEN {risk_bucket(risk_score())}
         WHEN {HAS_LEFT} THEN 'Left'
     END"""
-    later = later_extract.selectExpr(*each(cleaned, later_extract.columns)).selectExpr(
-        "employee_number", f"{destination} AS destination"
-    )
     from_bucket_total = "sum(employees) OVER (PARTITION BY from_bucket)"
     return (
-        scored_employees(star)
-        .join(single_rows(later), "employee_number", "left")
-        .groupBy(*named(from_bucket=risk_bucket(), to_bucket="coalesce(destination, 'Unknown')"))
+        scored_employees(_with_later(star, later_extract, destination))
+        .groupBy(*named(from_bucket=risk_bucket(), to_bucket="coalesce(later, 'Unknown')"))
         .agg(*named(employees="count(*)"))
         .selectExpr("*", f"{percent('employees', from_bucket_total)} AS share_pct")
     )
+
+
+def _with_later(star: Star, extract: DataFrame, expression: str) -> Star:
+    """Give each employee ``later``: ``expression`` on their one row in ``extract``, or null."""
+    records = extract.selectExpr(*each(cleaned, extract.columns))
+    later = single_rows(records.selectExpr("employee_number", f"{expression} AS later"))
+    return star._replace(employee=star.employee.join(later, "employee_number", "left"))

@@ -12,6 +12,7 @@ from stayscope.functions.expressions import each, named, names_where
 from stayscope.functions.text import cleaned
 from stayscope.operators.audits import duplicate_keys
 from stayscope.operators.grouping import single_rows
+from stayscope.operators.joins import lookup_join
 from stayscope.schema import EMPLOYEE_COLUMNS, REQUIRED_COLUMNS
 
 IS_COMPLETE = "(" + " AND ".join(f"{column} IS NOT NULL" for column in REQUIRED_COLUMNS) + ")"
@@ -30,14 +31,10 @@ def refusal_reason(is_repeated: str) -> str:
 
 
 def screen(extract: DataFrame) -> DataFrame:
-    """Every row of the extract, unchanged, with the ``reason`` for refusing it or null.
-
-    Only the repeated numbers are joined back. If they are too many to broadcast, adaptive
-    execution splits the partition of a number that fills much of the table.
-    """
-    return extract.join(duplicate_keys(extract), "employee_number", "left").selectExpr(
-        *EMPLOYEE_COLUMNS, f"{refusal_reason('duplicate_count IS NOT NULL')} AS reason"
-    )
+    """Every row of the extract, unchanged, with the ``reason`` for refusing it or null."""
+    flagged = lookup_join(extract, duplicate_keys(extract), ["employee_number"], "left")
+    reason = refusal_reason("duplicate_count IS NOT NULL")
+    return flagged.selectExpr(*EMPLOYEE_COLUMNS, f"{reason} AS reason")
 
 
 def loadable_rows(extract: DataFrame, columns: Sequence[str] = EMPLOYEE_COLUMNS) -> DataFrame:

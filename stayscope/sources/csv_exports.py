@@ -11,6 +11,9 @@ from stayscope.session import default_settings
 
 LINES_PER_PART = 100_000
 
+# Checking a line costs far more than reading it, so a task gets less than the usual 128 MB.
+SPLIT_SIZE = "32m"
+
 
 class Exports(NamedTuple):
     """All lines, and each file's header line, as ``source_file``, ``line_no`` and ``line_text``.
@@ -29,7 +32,10 @@ def open_export_files(spark: SparkSession, folder: str) -> Iterator[Exports]:
     Use the result inside the block only. There the files are split the same way on every scan,
     however many executors come and go, so a line keeps its ``line_no``.
     """
-    fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    fixed_splits = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.maxPartitionBytes": SPLIT_SIZE,
+    }
     with default_settings(spark, fixed_splits):
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS source_file",

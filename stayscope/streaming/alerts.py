@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.functions.expressions import named
 from stayscope.operators.grouping import latest_rows
 from stayscope.operators.history import CHANGE_ORDER, high_risk_entries, scored_changes
+from stayscope.operators.joins import lookup_join
 from stayscope.schema import ddl
 from stayscope.sources.versions import VersionedTable
 from stayscope.streaming.feed import FeedJob
@@ -35,19 +36,18 @@ class HighRiskAlerts(FeedJob):
         self.scores.append(self.scores.unseen(batch))
         affected = batch.groupBy("employee_number").agg(*named(since="min(effective_at)"))
 
-        # All older scores share the instant null, so only the last of them is shuffled.
-        scores = (
-            self.scores.read()
-            .join(affected, "employee_number")
-            .selectExpr("*", "IF(effective_at >= since, effective_at, NULL) AS instant")
+        def with_since(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows, affected, ["employee_number"], how, spread_by="change_id")
+
+        # All older scores share the instant null, so only the last of them goes on.
+        scores = with_since(self.scores.read(), "inner").selectExpr(
+            "* EXCEPT (since)", "IF(effective_at >= since, effective_at, NULL) AS instant"
         )
-        timeline = latest_rows(scores.drop("since"), ["employee_number", "instant"], CHANGE_ORDER)
+        timeline = latest_rows(scores, ["employee_number", "instant"], CHANGE_ORDER)
         redone = high_risk_entries(timeline).where("instant IS NOT NULL")
 
         stored = self.alerts.read()
-        standing = stored.join(affected, "employee_number", "left").where(
-            "since IS NULL OR effective_at < since"
-        )
+        standing = with_since(stored, "left").where("since IS NULL OR effective_at < since")
         alerts = standing.select(*stored.columns).union(redone.select(*stored.columns))
         self.alerts.replace(alerts.hint("rebalance"))
 

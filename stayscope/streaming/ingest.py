@@ -6,6 +6,7 @@ from stayscope.functions.expressions import each
 from stayscope.functions.text import cleaned
 from stayscope.operators.dimensions import with_job_keys
 from stayscope.operators.history import usable_changes
+from stayscope.operators.joins import lookup_join
 from stayscope.operators.screening import missing_columns
 from stayscope.schema import CHANGE_COLUMNS, FACT_VALUES, JOB_ATTRIBUTES, REQUIRED_COLUMNS, ddl
 from stayscope.session import run_together
@@ -60,10 +61,10 @@ class FactAppend(FeedJob):
         return usable_changes(changes).selectExpr(*_IDENTITY, *values)
 
     def store(self, batch: DataFrame) -> None:
-        # Joining here, not in the stream, lets adaptive execution split an employee who floods
-        # the feed over several tasks.
         fresh = with_job_keys(self.facts.unseen(batch), self.job)
-        keyed = fresh.join(self.employee_keys, "employee_number", "left")
+        keyed = lookup_join(
+            fresh, self.employee_keys, ["employee_number"], "left", "change_id", sampled=batch
+        )
         self.facts.append(keyed.selectExpr(*DATED_FACT_COLUMNS))
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.expressions import is_in
+from stayscope.operators.grouping import one_row_per
 from stayscope.sources.files import SharedPath
 
 
@@ -58,9 +59,9 @@ class Ledger:
         if not months:
             return batch
         nearby = self.read(months).where(f"change_id BETWEEN {lowest} AND {highest}")
-        return batch.dropDuplicates(["change_id"]).join(nearby, "change_id", "left_anti")
+        return one_row_per(batch, "change_id").join(nearby, "change_id", "left_anti")
 
     def append(self, rows: DataFrame) -> None:
-        """Store rows that came from ``unseen``, in few files; a large month is split over tasks."""
-        dated = rows.selectExpr("*", f"{self.month} AS month").hint("rebalance", "month")
+        """Store rows that came from ``unseen``."""
+        dated = rows.selectExpr("*", f"{self.month} AS month")
         dated.write.mode("append").partitionBy("month").parquet(self.path)
