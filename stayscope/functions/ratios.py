@@ -8,7 +8,8 @@ table.
 
 def quotient(total: str, count: str, precision: int = 12) -> str:
     """``total / count`` with two decimals; null if ``count`` is 0."""
-    return f"CAST(try_divide(CAST({total} AS DECIMAL(19, 0)), {count}) AS DECIMAL({precision}, 2))"
+    unrounded = f"try_divide(CAST({total} AS DECIMAL(19, 0)), CAST({count} AS DECIMAL(19, 0)))"
+    return f"CAST({unrounded} AS DECIMAL({precision}, 2))"
 
 
 def percent(part: str, whole: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import each, literal, named, rows_of, struct
+from stayscope.functions.expressions import each, literal, rows_of, struct
 from stayscope.functions.risk import risk_score
 from stayscope.functions.tenure import IS_NEW_HIRE
 from stayscope.functions.text import HAS_LEFT, HAS_OUTCOME, IS_CURRENT, canonical, cleaned

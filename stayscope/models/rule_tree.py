@@ -31,11 +31,11 @@ def learn_segments(
     The tree learns from one weighted row per combination of values and outcome, which gives the
     same splits as the facts themselves after a single pass over them.
     """
-    values = (f"IF({is_yes(name)}, 1, 0) AS {name}" if name == "over_time" else name for name in FACTORS)
     cells = checkpointed(
         fact.where(HAS_OUTCOME)
         .join(job, "job_key")
-        .selectExpr(*values, f"IF({HAS_LEFT}, 1, 0) AS has_left")
+        .selectExpr("* EXCEPT (over_time)", f"IF({is_yes('over_time')}, 1, 0) AS over_time")
+        .selectExpr(*FACTORS, f"IF({HAS_LEFT}, 1, 0) AS has_left")
         .groupBy(*FACTORS, "has_left")
         .count()
     )

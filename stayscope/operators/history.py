@@ -6,7 +6,7 @@ wins, and a change that is delivered twice counts once.
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import each, named
+from stayscope.functions.expressions import each, named, struct
 from stayscope.functions.ratios import ATTRITION_RATE
 from stayscope.functions.risk import HIGH_RISK_FROM, risk_score
 from stayscope.functions.text import HAS_LEFT, IS_CURRENT, canonical, cleaned
@@ -36,12 +36,33 @@ def starting_roster(extract: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each employee's newest record. The order of merges, and repeating one, make no difference."""
-    records = roster.unionByName(usable_changes(changes).selectExpr(*ROSTER_COLUMNS))
+def newest_records(changes: DataFrame) -> DataFrame:
+    """Each employee's last change, in the columns of the roster."""
+    records = usable_changes(changes).selectExpr(*ROSTER_COLUMNS)
     return latest_rows(records, ["employee_number"], CHANGE_ORDER)
 
 
+def merge_into_roster(roster: DataFrame, newest: DataFrame) -> DataFrame:
+    """Take into the roster those of the ``newest_records`` that are unknown or newer.
+
+    The order of merges, and repeating one, make no difference.
+    """
+
+    def packed(df: DataFrame, side: str) -> DataFrame:
+        return df.selectExpr("employee_number", f"{struct(ROSTER_COLUMNS[1:])} AS {side}")
+
+    def age(side: str) -> str:
+        return struct(f"{side}.{column}" for column in CHANGE_ORDER)
+
+    newer = f"IF({age('offered')} > {age('stored')}, offered, stored) AS record"
+    return (
+        packed(roster, "stored")
+        .join(packed(newest, "offered"), "employee_number", "full")
+        .selectExpr("employee_number", newer)
+        .selectExpr("employee_number", "record.*")
+    )
+
+
 def job_periods(changes: DataFrame) -> DataFrame:
     """The gapless periods during which each employee's job and attrition label stayed the same."""
     states = usable_changes(changes).selectExpr(

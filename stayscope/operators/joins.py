@@ -16,6 +16,9 @@ HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 100
 SALTS = 4096
 
+# The planner expresses "unknown" as a size of several exabytes, scaled by the columns kept.
+_UNKNOWN_FROM = 2**55
+
 
 def lookup_join(
     rows: DataFrame,
@@ -51,17 +54,19 @@ def with_employees(fact: DataFrame, employee: DataFrame) -> DataFrame:
     return lookup_join(fact, employee, ["employee_key"], spread_by="snapshot_id")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's planner expects ``df`` to have; no job is run."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The size that Spark's planner expects ``df`` to have, if it can tell; no job is run."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_FROM else None
 
 
 def _is_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    size = estimated_bytes(table)
+    return size is not None and size <= settings.autoBroadcastJoinThreshold()
 
 
 def _heavy_values(df: DataFrame, expression: str) -> list[int]:
-    counts = df.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=0).groupBy("value")
-    heavy = counts.count().where(f"count >= {HEAVY_KEY_ROWS * SAMPLE_FRACTION}")
+    sample = df.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=0)
+    heavy = sample.groupBy("value").count().where(f"count >= {HEAVY_KEY_ROWS * SAMPLE_FRACTION}")
     return [row.value for row in heavy.orderBy("count", ascending=False).take(MAX_HEAVY_KEYS)]

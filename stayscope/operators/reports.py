@@ -53,7 +53,7 @@ class Report:
         staff = None if employee is None else with_employees(fact, employee)
         given = {"fact": fact, "job": job, "staff": staff}
         # Spark uncaches the DataFrames that are handed to a query, so it gets stand-ins.
-        tables = {role: df.selectExpr("*") for role, df in given.items() if df is not None}
+        tables = {role: df.where("true") for role, df in given.items() if df is not None}
         return fact.sparkSession.sql(self.sql, **tables)
 
     def over_tables(self, fact: str, job: str, employee: str) -> str:
@@ -103,8 +103,8 @@ def attrition_by_job(
     """
     totals = [f"sum({mean.measure}) AS {mean.name}_total" for mean in means]
     spellings = " ".join(
-        f"""JOIN (SELECT {folded(label)} AS {label}, {shown_spelling(label)} AS shown_{label}
-                  FROM {{job}} GROUP BY ALL) USING ({label})"""
+        f"""LEFT JOIN (SELECT {folded(label)} AS {label}, {shown_spelling(label)} AS shown_{label}
+                       FROM {{job}} GROUP BY ALL) USING ({label})"""
         for label in labels
     )
     columns = [

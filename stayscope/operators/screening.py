@@ -27,7 +27,8 @@ def refusal_reason(is_repeated: str) -> str:
     """SQL for why a row is not loadable; null if it is."""
     repeated = f"IF({is_repeated}, 'repeated employee_number', NULL)"
     incomplete = f"concat('null in ', nullif({missing_columns()}, ''))"
-    return f"IF({is_repeated} OR NOT {IS_COMPLETE}, concat_ws('; ', {repeated}, {incomplete}), NULL)"
+    reasons = f"concat_ws('; ', {repeated}, {incomplete})"
+    return f"IF({is_repeated} OR NOT {IS_COMPLETE}, {reasons}, NULL)"
 
 
 def screen(extract: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def broken_constraints(extract: DataFrame) -> DataFrame:
         extract.groupBy("employee_number")
         .agg(*named(occurrences="count(*)", nulls=f"bit_or({null_mask})"))
         .selectExpr(
-            "coalesce(sum(occurrences) FILTER (WHERE occurrences > 1 OR nulls != 0), 0) AS bad_rows",
+            "coalesce(sum(IF(occurrences > 1 OR nulls != 0, occurrences, 0)), 0) AS bad_rows",
             f"array_remove(split({names_where(broken)}, ','), '') AS constraints",
         )
     )

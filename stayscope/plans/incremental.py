@@ -1,26 +1,18 @@
-"""Keeping stored tables current without rebuilding them.
+"""Merging a new extract into stored dimensions, whose keys facts already use.
 
 Each merge writes a new version of its table, so one that fails leaves the old version whole, and
 one that is repeated changes nothing.
 """
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import named
-from stayscope.operators import dimensions, history, merges, screening
+from stayscope.operators import dimensions, merges, screening
 from stayscope.plans.refresh import InconsistentLoad
 from stayscope.schema import JOB_ATTRIBUTES
 from stayscope.sources.quarantine import store_by_outcome
 from stayscope.sources.scratch import checkpointed, working_folder
 from stayscope.sources.versions import VersionedTable
 
-log = logging.getLogger(__name__)
-
-ENTRY_QUARTER = "year(entered_at) * 10 + quarter(entered_at)"
-
 
 def upsert_employees(
     dimension: VersionedTable, quarantine: VersionedTable, extract: DataFrame
@@ -42,37 +34,3 @@ def append_jobs(dimension: VersionedTable, extract: DataFrame) -> DataFrame:
         raise InconsistentLoad("some loadable rows find no job in the extended dimension")
     dimension.replace(extended)
     return added
-
-
-def start_roster(roster: VersionedTable, extract: DataFrame) -> None:
-    """Store the first roster from an extract, unless there is one already."""
-    if roster.current() is None:
-        roster.replace(history.starting_roster(extract), merged={})
-
-
-def log_batch(quarter: str) -> None:
-    log.info("merged the changes entered in %s", quarter)
-
-
-def update_roster(
-    roster: VersionedTable, changes: DataFrame, after_batch: Callable[[str], None] = log_batch
-) -> None:
-    """Merge changes into the roster, storing it after each calendar quarter of ``entered_at``.
-
-    Every version notes a fingerprint of each quarter that it contains. A rerun therefore skips
-    what was merged before a stop, but takes a quarter again if its changes are no longer the same.
-    """
-    version = roster.current()
-    if version is None:
-        raise FileNotFoundError(f"no roster has been started in {roster.root}")
-    merged = version.notes["merged"]
-    fingerprint = "concat(count(*), ':', sum(xxhash64(change_id) >> 40))"
-    quarters = changes.groupBy(*named(quarter=ENTRY_QUARTER)).agg(*named(fingerprint=fingerprint))
-    for quarter, contents in sorted(quarters.collect()):
-        name = "{}Q{}".format(*divmod(quarter, 10))
-        if merged.get(name) == contents:
-            continue
-        merged[name] = contents
-        batch = changes.where(f"{ENTRY_QUARTER} = {quarter}")
-        roster.replace(history.merge_into_roster(roster.read(), batch), merged=merged)
-        after_batch(name)

@@ -108,7 +108,8 @@ def refresh_star_strictly(warehouse: Warehouse, extract: DataFrame) -> LoadCount
 def copy_star(warehouse: Warehouse, star: Star) -> None:
     """Take over a star that was built elsewhere, as it is, keys included."""
     with warehouse.replacing(FACT.unit) as draft:
-        copies = (partial(draft.write, STAR_TABLES[role], df) for role, df in star._asdict().items())
+        tables = star._asdict().items()
+        copies = (partial(draft.write, STAR_TABLES[role], df) for role, df in tables)
         run_together(warehouse.spark, *copies)
 
 

@@ -34,9 +34,7 @@ def train_model(star: Star, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The newest model that ``train_model`` saved under ``folder``."""
-    version = VersionedFolder(spark, f"{folder}/models").current()
-    if version is None:
-        raise FileNotFoundError(f"no model has been saved in {folder}")
+    version = VersionedFolder(spark, f"{folder}/models").require_current()
     return PipelineModel.load(f"{version.folder}/model")
 
 

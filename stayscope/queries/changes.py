@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import history
-from stayscope.plans import incremental
+from stayscope.plans.roster import Roster
 from stayscope.sources.inputs import InputTables
 from stayscope.sources.scratch import new_folder, working_folder
 from stayscope.sources.versions import VersionedTable
@@ -16,9 +16,9 @@ from stayscope.streaming.kpis import DepartmentAttrition, WeeklyExits
 def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a roster from the extract, merge the changes quarter by quarter, and return it."""
     tables = InputTables(spark, data_dir)
-    roster = VersionedTable(spark, new_folder(spark, "roster"))
-    incremental.start_roster(roster, tables.extract)
-    incremental.update_roster(roster, tables.changes)
+    roster = Roster(spark, new_folder(spark, "roster"))
+    roster.start(tables.extract)
+    roster.catch_up(tables.changes)
     return roster.read()
 
 

@@ -22,7 +22,7 @@ def attrition_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workforce_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put current employees into six groups with similar ratings, and store the groups' profiles."""
+    """Put current employees into six groups with similar ratings, and store their profiles."""
     clustering = clusters.cluster_by_ratings(InputTables(spark, data_dir).fact)
     VersionedTable(spark, new_folder(spark, "cluster-profiles")).replace(clustering.profiles)
     return clustering.members

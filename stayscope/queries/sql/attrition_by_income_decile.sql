@@ -3,8 +3,8 @@ WITH placed AS (
     FROM facts
 )
 SELECT *,
-       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)::DECIMAL(5, 2)
-           AS attrition_rate_pct
+       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)
+           ::DECIMAL(5, 2) AS attrition_rate_pct
 FROM (
     SELECT (1 + tenths)::INTEGER AS income_decile,
            min(monthly_income) AS min_income, max(monthly_income) AS max_income,

@@ -1,6 +1,6 @@
 SELECT *,
-       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)::DECIMAL(5, 2)
-           AS attrition_rate_pct,
+       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)
+           ::DECIMAL(5, 2) AS attrition_rate_pct,
        attrition_yes / employees / (SELECT nullif(avg(has_left::INTEGER), 0) FROM star_facts)
            AS lift
 FROM (

@@ -7,7 +7,8 @@ attributes AS (
     SELECT unnest([
         'department', 'job_role', 'job_level', 'business_travel', 'over_time', 'education_field',
         'marital_status', 'education', 'stock_option_level', 'environment_satisfaction',
-        'job_involvement', 'job_satisfaction', 'relationship_satisfaction', 'work_life_balance']) AS attribute
+        'job_involvement', 'job_satisfaction', 'relationship_satisfaction', 'work_life_balance'
+    ]) AS attribute
 )
 SELECT attribute, count(n) AS value_count,
        CASE WHEN count(n) >= 2 AND min(p) > 0 AND min(p) < 1 THEN

@@ -18,8 +18,8 @@ patterns AS (
     GROUP BY CUBE (t1, t2, t3, t4, t5, t6, t7, t8)
 )
 SELECT *,
-       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)::DECIMAL(5, 2)
-           AS attrition_rate_pct
+       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)
+           ::DECIMAL(5, 2) AS attrition_rate_pct
 FROM patterns
 WHERE condition_count > 0 AND attrition_yes > 0 AND employees >= 15
   AND 100 * employees >= (SELECT count(*) FROM terms)

@@ -1,6 +1,6 @@
 SELECT *,
-       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)::DECIMAL(5, 2)
-           AS attrition_rate_pct
+       (((20000 * attrition_yes + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)
+           ::DECIMAL(5, 2) AS attrition_rate_pct
 FROM (
     SELECT 'v_attrition_overall' AS view_name, NULL::VARCHAR AS segment, NULL::VARCHAR AS job_role,
            count(*) AS employees, sum(has_left::INTEGER)::BIGINT AS attrition_yes

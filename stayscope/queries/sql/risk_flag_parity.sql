@@ -1,6 +1,6 @@
 SELECT *,
-       (((20000 * high_risk + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)::DECIMAL(5, 2)
-           AS high_risk_pct,
+       (((20000 * high_risk + employees) // nullif(2 * employees, 0))::BIGINT * 0.01)
+           ::DECIMAL(5, 2) AS high_risk_pct,
        high_risk / employees
            / (SELECT nullif(avg((five_factor >= 60)::INTEGER), 0) FROM current_staff)
            AS ratio_to_overall

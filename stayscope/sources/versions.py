@@ -7,6 +7,7 @@ marker file written last makes that folder the current one. One writer at a time
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -14,6 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayscope.functions.expressions import literal
 from stayscope.sources.files import OwnFolder, SharedPath
 
 MARKER = "_COMPLETE"
@@ -45,6 +47,12 @@ class VersionedFolder:
                 return Version(self._folder(number), json.loads(marker.read_text()))
         return None
 
+    def require_current(self) -> Version:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.root}")
+        return version
+
     @contextmanager
     def next_version(self, **notes: Any) -> Iterator[str]:
         """Yield an empty folder that becomes current, with ``notes``, unless the block fails."""
@@ -83,10 +91,46 @@ class VersionedTable(VersionedFolder):
             df.write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
-        version = self.current()
-        if version is not None:
-            columns = StructType.fromJson(version.notes["schema"])
-            return self.spark.read.schema(columns).parquet(version.folder)
-        if self._initial_schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self.root}")
-        return self.spark.createDataFrame([], self._initial_schema).limit(0)
+        if self._initial_schema is not None and self.current() is None:
+            return self.spark.createDataFrame([], self._initial_schema).limit(0)
+        version = self.require_current()
+        columns = StructType.fromJson(version.notes["schema"])
+        return self.spark.read.schema(columns).parquet(version.folder)
+
+
+class BucketedTable(VersionedFolder):
+    """A versioned table that is bucketed by ``key``, so a join on that key doesn't shuffle it.
+
+    Spark knows buckets only through its catalog, so each version gets a name there for a moment.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        super().__init__(spark, SharedPath(spark, root).absolute())
+        self.key = key
+
+    def replace(self, df: DataFrame, buckets: int, **notes: Any) -> None:
+        """Store ``df``. If each of its partitions holds one bucket, each bucket is one file."""
+        with (
+            self.next_version(columns=df.schema.toDDL(), buckets=buckets, **notes) as folder,
+            self._passing_name() as name,
+        ):
+            df.write.bucketBy(buckets, self.key).saveAsTable(name, format="parquet", path=folder)
+
+    def read(self) -> DataFrame:
+        folder, notes = self.require_current()
+        with self._passing_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({notes['columns']}) USING parquet"
+                f" CLUSTERED BY ({self.key}) INTO {notes['buckets']} BUCKETS"
+                f" LOCATION {literal(folder)}"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        name = f"stayscope_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            # The table is external, so this forgets the name and leaves the files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -42,9 +42,9 @@ class StagingIngest(FeedJob):
     def result(self) -> DataFrame:
         """Where each change went, and why."""
         shown = ("change_id", "employee_number", "effective_at")
-        staged = self.staging.read().selectExpr(*shown, "'staged' AS status", "'' AS missing_columns")
+        staged = self.staging.read().selectExpr(*shown, "'staged'", "''")
         quarantined = self.quarantine.read().selectExpr(*shown, "'quarantined'", "missing_columns")
-        return staged.union(quarantined)
+        return staged.union(quarantined).toDF(*shown, "status", "missing_columns")
 
 
 class FactAppend(FeedJob):

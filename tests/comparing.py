@@ -28,7 +28,8 @@ def duck(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in (EXTRACT, CSV_ARCHIVE, CHANGES, *STANDING_STAR.values()):
         path = Path(folder, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
