@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from stayscope.functions.expressions import literal, named
 from stayscope.functions.text import IS_CURRENT
 from stayscope.schema import RATINGS
-from stayscope.sources.scratch import checkpointed
+from stayscope.sources.scratch import materialized
 
 # Starting centres are tried out on this many of the most common combinations.
 STARTING_POINTS = 5000
@@ -30,7 +30,7 @@ class Clustering(NamedTuple):
 def cluster_by_ratings(fact: DataFrame, clusters: int = 6) -> Clustering:
     """Cluster the current employees. Totals are integers, so a rerun gives the same clusters."""
     current = fact.where(IS_CURRENT).select("snapshot_id", *RATINGS)
-    points = checkpointed(current.groupBy(*RATINGS).count())
+    points = materialized(current.groupBy(*RATINGS).count())
     centres = _starting_centres(points, clusters)
     means = _cluster_means(points, centres)
     for _ in range(MAX_PASSES):

@@ -12,7 +12,7 @@ from stayscope.functions.expressions import literal, rows_of
 from stayscope.functions.risk import SEGMENT_RULES
 from stayscope.functions.text import HAS_LEFT, HAS_OUTCOME, is_yes
 from stayscope.operators.reports import MIN_GROUP_SIZE
-from stayscope.sources.scratch import checkpointed
+from stayscope.sources.scratch import materialized
 
 FACTORS = tuple(rule.column for rule in SEGMENT_RULES)
 
@@ -31,7 +31,7 @@ def learn_segments(
     The tree learns from one weighted row per combination of values and outcome, which gives the
     same splits as the facts themselves after a single pass over them.
     """
-    cells = checkpointed(
+    cells = materialized(
         fact.where(HAS_OUTCOME)
         .join(job, "job_key")
         .selectExpr("* EXCEPT (over_time)", f"IF({is_yes('over_time')}, 1, 0) AS over_time")

@@ -49,11 +49,12 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``table_name`` and ``row_count`` per table."""
+    tagged = (df.selectExpr(f"{number} AS source") for number, df in enumerate(tables.values()))
     counts = (
-        df.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count")
-        for name, df in tables.items()
+        {"table_name": literal(name), "row_count": f"count_if(source = {number})"}
+        for number, name in enumerate(tables)
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, tagged).selectExpr(rows_of(counts))
 
 
 def label_counts(df: DataFrame, column: str) -> DataFrame:

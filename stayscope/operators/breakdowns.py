@@ -14,8 +14,8 @@ from stayscope.functions.tenure import IS_NEW_HIRE, tenure_band
 from stayscope.functions.text import HAS_LEFT
 from stayscope.operators.grouping import COUNT_TOTALS, add_up, count_leavers, with_overall
 from stayscope.operators.labels import folded_jobs, respell
-from stayscope.operators.numbering import with_total_before
-from stayscope.sources.scratch import checkpointed
+from stayscope.operators.numbering import with_running_totals
+from stayscope.sources.scratch import materialized
 
 # The rank of an approximate percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
@@ -103,10 +103,9 @@ def attrition_by_income_decile(fact: DataFrame) -> DataFrame:
     The deciles are exact. They come from a running total over the distinct incomes, so the facts
     are never sorted.
     """
-    incomes = checkpointed(count_leavers(fact, ["monthly_income"]))
-    ranked = with_total_before(incomes, "paid_less", "employees", "monthly_income", bits=32)
-    placed = ranked.withColumn("company", incomes.selectExpr("sum(employees)").scalar()).selectExpr(
-        "*", "CAST(1 + 10 * paid_less DIV company AS int) AS income_decile"
+    incomes = materialized(count_leavers(fact, ["monthly_income"]))
+    placed = with_running_totals(incomes, "employees", "monthly_income", bits=32).selectExpr(
+        "*", "CAST(1 + 10 * total_before DIV total AS int) AS income_decile"
     )
     extremes = {"min_income": "min(monthly_income)", "max_income": "max(monthly_income)"}
     return add_up(placed, ["income_decile"], **extremes).selectExpr(

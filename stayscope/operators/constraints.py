@@ -4,66 +4,80 @@ Every check returns ``table_name``, ``check_name``, ``column_name`` and ``violat
 for passing checks too, so that results can be stacked into one report.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import literal, rows_of
-from stayscope.operators.audits import duplicate_keys
-from stayscope.schema import REQUIRED_COLUMNS, Star
+from stayscope.functions.expressions import literal, named, rows_of
+from stayscope.schema import REQUIRED_COLUMNS
 
 
-def count_violations(
-    df: DataFrame, table: str, checks: Iterable[tuple[str, str, str]]
-) -> DataFrame:
-    """Evaluate ``checks``, each a name, a column and a SQL aggregate, in one pass over ``df``."""
-    return df.selectExpr(
-        rows_of(
-            {
-                "table_name": literal(table),
-                "check_name": literal(check),
-                "column_name": literal(column),
-                "violations": violations,
-            }
-            for check, column, violations in checks
-        )
-    )
+class Key(NamedTuple):
+    """An integer column that is unique in ``table``, and the table that points to it, if any."""
+
+    table: str
+    column: str
+    used_by: str | None = None
+
+
+def star_keys(fact: str, job: str, employee: str) -> list[Key]:
+    """The keys of a star whose tables have these names."""
+    return [
+        Key(employee, "employee_number"),
+        Key(employee, "employee_key", used_by=fact),
+        Key(job, "job_key", used_by=fact),
+        Key(fact, "snapshot_id"),
+    ]
 
 
 def check_not_null(
     df: DataFrame, table: str, columns: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
-    """Count the nulls in each of ``columns``."""
-    checks = (("not_null", column, f"count(*) - count({column})") for column in columns)
-    return count_violations(df, table, checks)
+    """Count the nulls in each of ``columns``, in one scan."""
+    checks = (_check(table, "not_null", name, f"count(*) - count({name})") for name in columns)
+    return df.selectExpr(rows_of(checks))
 
 
-def check_unique(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Count the values of ``key`` that are on more than one row."""
-    return count_violations(duplicate_keys(df, key), table, [("unique", key, "count(*)")])
+def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """Check that each key is unique, and that the rows which point to it find it.
 
+    A 'unique' check counts the values that are on several rows, and a 'foreign_key' check the rows
+    that point nowhere. All checks share one shuffle, of counts per value, and need no join.
+    """
+    values, checks = [], []
+    for number, (table, column, used_by) in enumerate(keys):
+        value = (f"{number} AS key", f"{column} AS value")
+        values.append(tables[table].selectExpr(*value, "1 AS owners", "0 AS users"))
+        checks.append(_check(table, "unique", column, f"count_if(key = {number} AND owners > 1)"))
+        if used_by is not None:
+            values.append(tables[used_by].selectExpr(*value, "0 AS owners", "1 AS users"))
+            orphans = f"coalesce(sum(IF(key = {number} AND owners = 0, users, 0)), 0)"
+            checks.append(_check(used_by, "foreign_key", column, orphans))
+    return (
+        reduce(DataFrame.union, values)
+        .groupBy("key", "value")
+        .agg(*named(owners="sum(owners)", users="sum(users)"))
+        .selectExpr(rows_of(checks))
+    )
 
-def check_foreign_key(child: DataFrame, table: str, parent: DataFrame, key: str) -> DataFrame:
-    """Count the rows of ``child`` whose ``key`` is not in ``parent``.
 
-    Rows are counted per key before the join, so a popular key is looked up once.
-    """
-    orphans = child.groupBy(key).count().join(parent, key, "left_anti")
-    return count_violations(orphans, table, [("foreign_key", key, "coalesce(sum(count), 0)")])
+def check_unique(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """Only the 'unique' checks of ``check_keys``."""
+    return check_keys(tables, [key._replace(used_by=None) for key in keys])
 
 
-def check_star_keys(star: Star, names: Mapping[str, str]) -> DataFrame:
-    """Check the three primary keys and the employee number. ``names`` labels the star's tables."""
-    return (
-        check_unique(star.employee, names["employee"], "employee_number")
-        .union(check_unique(star.employee, names["employee"], "employee_key"))
-        .union(check_unique(star.job, names["job"], "job_key"))
-        .union(check_unique(star.fact, names["fact"], "snapshot_id"))
-    )
+def check_foreign_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """Only the 'foreign_key' checks of ``check_keys``."""
+    used = [key for key in keys if key.used_by is not None]
+    return check_keys(tables, used).where("check_name = 'foreign_key'")
 
 
-def check_star_foreign_keys(star: Star, names: Mapping[str, str]) -> DataFrame:
-    """Check that every fact finds its employee and its job."""
-    return check_foreign_key(star.fact, names["fact"], star.employee, "employee_key").union(
-        check_foreign_key(star.fact, names["fact"], star.job, "job_key")
-    )
+def _check(table: str, check: str, column: str, violations: str) -> dict[str, str]:
+    return {
+        "table_name": literal(table),
+        "check_name": literal(check),
+        "column_name": literal(column),
+        "violations": violations,
+    }

@@ -3,22 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayscope.functions.csv_fields import misfit_columns, split_fields, typed_value
 from stayscope.functions.expressions import is_in, literal, named
 from stayscope.operators.grouping import group_by_all_of
+from stayscope.operators.joins import lookup_join
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_FIELDS, TEXT_COLUMNS
 from stayscope.sources.csv_exports import Exports
-from stayscope.sources.scratch import checkpointed
+from stayscope.sources.scratch import materialized
 
 # What headers call the 35 columns, in any case: 'monthly_income' or 'MonthlyIncome'.
 SNAKE_CASE_HEADERS = EMPLOYEE_COLUMNS
 CAMEL_CASE_HEADERS = tuple(column.replace("_", "") for column in EMPLOYEE_COLUMNS)
 
-# A layout is a path and 35 positions, about 400 bytes, so this many stay near 100 MB.
-MAX_BROADCAST_LAYOUTS = 250_000
-
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _CONTENTS = {field: f"get(fields, positions[{at}])" for at, field in enumerate(EMPLOYEE_FIELDS)}
 
@@ -45,9 +42,7 @@ def file_layouts(headers: DataFrame, names: Sequence[str] = SNAKE_CASE_HEADERS)
 
 def _split_lines(exports: Exports, names: Sequence[str]) -> DataFrame:
     """Every non-empty line after a header with its ``fields``, layout and any ``shape_problem``."""
-    layouts = checkpointed(file_layouts(exports.headers, names))
-    if layouts.count() <= MAX_BROADCAST_LAYOUTS:
-        layouts = F.broadcast(layouts)
+    layouts = materialized(file_layouts(exports.headers, names))
     shape_problem = """CASE
         WHEN header_line_no IS NULL THEN 'file has no header'
         WHEN header_problem IS NOT NULL THEN header_problem
@@ -55,7 +50,7 @@ def _split_lines(exports: Exports, names: Sequence[str]) -> DataFrame:
         WHEN size(fields) != width THEN size(fields) || ' fields instead of ' || width
     END"""
     return (
-        exports.lines.join(layouts, "source_file", "left")
+        lookup_join(exports.lines, layouts, ["source_file"], "left", spread_by="line_no")
         .where("line_text != '' AND NOT line_no <=> header_line_no")
         .selectExpr("*", f"{split_fields('line_text')} AS fields")
         .selectExpr("*", f"{shape_problem} AS shape_problem")

@@ -11,7 +11,7 @@ from stayscope.operators.labels import respell
 from stayscope.operators.numbering import number_as_stored, number_by_hash, number_in_order
 from stayscope.operators.screening import refusal_reason
 from stayscope.schema import EMPLOYEE_COLUMNS, JOB_ATTRIBUTES, JOB_LABELS, REQUIRED_COLUMNS
-from stayscope.sources.scratch import checkpointed
+from stayscope.sources.scratch import materialized
 
 
 def surrogate_keys(
@@ -40,7 +40,7 @@ def build_dim_employee(keyed: DataFrame) -> DataFrame:
 def spelled_jobs(loadable: DataFrame) -> DataFrame:
     """The distinct cleaned jobs as they are spelled, with their ``employees``; computed once."""
     jobs = loadable.selectExpr(*each(cleaned, JOB_ATTRIBUTES))
-    return checkpointed(jobs.groupBy(*JOB_ATTRIBUTES).agg(*named(employees="count(*)")))
+    return materialized(jobs.groupBy(*JOB_ATTRIBUTES).agg(*named(employees="count(*)")))
 
 
 def merge_spellings(spelled: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from stayscope.operators.joins import with_employees
 from stayscope.operators.labels import folded_jobs
 from stayscope.operators.reports import MIN_GROUP_SIZE
 from stayscope.schema import JOB_ATTRIBUTES, MEASURES, RATINGS, Star
-from stayscope.sources.scratch import checkpointed
+from stayscope.sources.scratch import materialized
 
 PERSONAL_ATTRIBUTES = ("marital_status", "education", "stock_option_level", *RATINGS)
 
@@ -53,7 +53,7 @@ def attribute_counts(star: Star, personal: Sequence[str] = PERSONAL_ATTRIBUTES)
         for name in (*JOB_ATTRIBUTES, *personal)
     )
     values = cells.join(star.job, "job_key", "left").selectExpr(attributes, *COUNT_TOTALS)
-    counts = checkpointed(add_up(values.where("applies"), ["attribute", "attribute_value"]))
+    counts = materialized(add_up(values.where("applies"), ["attribute", "attribute_value"]))
     repeats = len(JOB_ATTRIBUTES) + len(personal)
     return with_overall(
         counts,
@@ -147,7 +147,7 @@ def high_attrition_patterns(
     them smaller. The conditions on the fact are then generalised for those that remain.
     """
     per_job = count_leavers(fact, ["job_key", *PATTERN_FACT_ATTRIBUTES])
-    cells = checkpointed(
+    cells = materialized(
         add_up(
             per_job.join(folded_jobs(job), "job_key"),
             [*PATTERN_JOB_ATTRIBUTES, *PATTERN_FACT_ATTRIBUTES],

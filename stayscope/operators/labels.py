@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stayscope.functions.expressions import each, named
+from stayscope.functions.expressions import each, named, rows_of
 from stayscope.functions.text import folded
 from stayscope.schema import JOB_ATTRIBUTES
 
@@ -21,21 +22,28 @@ def folded_jobs(job: DataFrame) -> DataFrame:
 
 def respell(df: DataFrame, columns: Sequence[str], *sources: DataFrame) -> DataFrame:
     """Replace each folded label by its smallest spelling in the first source that has one."""
-    joined = df
-    for column in columns:
-        joined = joined.join(_spellings(column, sources), column, "left")
-    return joined.selectExpr(
-        *(f"shown_{column} AS {column}" if column in columns else column for column in df.columns)
-    )
-
-
-def _spellings(column: str, sources: Sequence[DataFrame]) -> DataFrame:
     candidates = (
         source.selectExpr(
-            f"{folded(column)} AS {column}",
-            f"struct({preference} AS preference, rtrim({column}) AS spelling) AS candidate",
+            f"{preference} AS preference",
+            rows_of(
+                {"label": _tagged(column, folded(column)), "spelling": f"rtrim({column})"}
+                for column in columns
+            ),
         )
         for preference, source in enumerate(sources)
     )
-    best = named(**{f"shown_{column}": "min(candidate).spelling"})
-    return reduce(DataFrame.union, candidates).groupBy(column).agg(*best)
+    # One table serves all columns, so it is computed, and broadcast if it is small, only once.
+    spellings = (
+        reduce(DataFrame.union, candidates)
+        .groupBy("label")
+        .agg(*named(shown="min(struct(preference, spelling)).spelling"))
+    )
+    for column in columns:
+        df = df.join(spellings, F.expr(f"label = {_tagged(column, column)}"), "left").selectExpr(
+            *(f"shown AS {name}" if name == column else name for name in df.columns)
+        )
+    return df
+
+
+def _tagged(column: str, value: str) -> str:
+    return f"concat('{column}=', {value})"

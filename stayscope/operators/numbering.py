@@ -15,36 +15,37 @@ BLOCK_BITS = 16
 MAX_BROADCAST_FILES = 500_000
 
 
-def with_total_before(
-    df: DataFrame,
-    name: str,
-    weight: str,
-    position: str,
-    groups: Sequence[str] = (),
-    bits: int = 64,
+def with_running_totals(
+    df: DataFrame, weight: str, position: str, groups: Sequence[str] = (), bits: int = 64
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the rows of the same group that have a lower ``position``.
+    """Add up ``weight`` per group: as ``total_before`` over lower positions, and as ``total``.
 
     ``position`` is a ``bits``-bit integer that is unique within a group; neither may be null.
     Blocks are ranges of 65,536 positions, and their totals are added up in the same way, so no
     window holds more rows than that, however the positions are spread.
     """
     if bits <= BLOCK_BITS:
-        return df.selectExpr("*", f"{_sum_before(weight, position, groups)} AS {name}")
-    block, total, offset = (f"{part}_{bits}" for part in ("block", "total", "offset"))
+        return df.selectExpr(
+            "*",
+            f"{_sum_before(weight, position, groups)} AS total_before",
+            f"sum({weight}) OVER ({_partition_by(groups)}) AS total",
+        )
+    block, block_total = f"block_{bits}", f"block_total_{bits}"
     block_keys = [*groups, block]
-    rows = df.selectExpr("*", f"shiftright({position}, {BLOCK_BITS}) AS {block}")
-    totals = rows.groupBy(*block_keys).agg(F.expr(f"sum({weight}) AS {total}"))
-    offsets = with_total_before(totals, offset, total, block, groups, bits - BLOCK_BITS)
-    return rows.join(offsets, block_keys).selectExpr(
-        *df.columns, f"{offset} + {_sum_before(weight, position, block_keys)} AS {name}"
+    # A block that cannot be null adds no filter to the scan, so all levels share one shuffle.
+    rows = df.selectExpr("*", f"coalesce(shiftright({position}, {BLOCK_BITS}), 0) AS {block}")
+    blocks = rows.groupBy(*block_keys).agg(F.expr(f"sum({weight}) AS {block_total}"))
+    offsets = with_running_totals(blocks, block_total, block, groups, bits - BLOCK_BITS)
+    return rows.join(offsets, block_keys, "left").selectExpr(
+        *df.columns,
+        f"total_before + {_sum_before(weight, position, block_keys)} AS total_before",
+        "total",
     )
 
 
 def number_in_order(df: DataFrame, name: str, key: str) -> DataFrame:
     """Number the rows from 1 in the order of ``key``, a unique, non-null integer."""
-    counted = with_total_before(df, "smaller_keys", "1", key)
-    return counted.selectExpr(*df.columns, f"smaller_keys + 1 AS {name}")
+    return with_running_totals(df, "1", key).selectExpr(*df.columns, f"total_before + 1 AS {name}")
 
 
 def number_by_hash(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -84,5 +85,9 @@ def _block_offsets(rows: DataFrame) -> DataFrame:
 
 
 def _sum_before(weight: str, order: str, groups: Sequence[str] = ()) -> str:
-    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    return f"sum({weight}) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - {weight}"
+    window = f"{_partition_by(groups)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    return f"sum({weight}) OVER ({window}) - {weight}"
+
+
+def _partition_by(groups: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(groups)}" if groups else ""

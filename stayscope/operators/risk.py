@@ -20,9 +20,9 @@ from stayscope.operators import reports
 from stayscope.operators.grouping import COUNT_TOTALS, add_up, single_rows, with_overall
 from stayscope.operators.joins import lookup_join
 from stayscope.operators.labels import respell
-from stayscope.operators.numbering import with_total_before
+from stayscope.operators.numbering import with_running_totals
 from stayscope.schema import Star
-from stayscope.sources.scratch import checkpointed
+from stayscope.sources.scratch import materialized
 
 IS_HIGH_RISK = f"risk_score >= {HIGH_RISK_FROM}"
 
@@ -145,32 +145,34 @@ def high_risk_pay_gaps(star: Star) -> DataFrame:
     Ranks and exact medians come from a running total over each peer group's distinct incomes, so
     a peer group is never gathered in one place or paired with itself.
     """
-    peer_group = ["peer_role", "job_level"]
-    peer_role = f"{folded('job_role')} AS peer_role"
-    scored = scored_employees(star).selectExpr("*", peer_role)
-    incomes = checkpointed(scored.groupBy(*peer_group, "monthly_income").count())
-    sizes = incomes.groupBy(*peer_group).agg(*named(peers="sum(count)"))
-    ladder = with_total_before(
-        incomes, "peers_paid_less", "count", "monthly_income", peer_group, bits=32
-    ).join(sizes, peer_group)
+    peer_group = ["job_role", "job_level"]
+    rung = [*peer_group, "monthly_income"]
+    # One pass keeps a row for each high-risk employee, and only a count per income for the others.
+    person = f"IF({IS_HIGH_RISK}, struct(snapshot_id, employee_number, risk_score), NULL)"
+    staff = materialized(
+        scored_employees(star)
+        .selectExpr(*each(folded, rung), f"{person} AS person")
+        .groupBy(*rung, "person")
+        .count()
+    )
+    incomes = staff.groupBy(*rung).agg(*named(earners="sum(count)"))
+    ladder = materialized(with_running_totals(incomes, "earners", rung[-1], peer_group, bits=32))
 
     def income_at(place: str) -> str:
-        return f"bigint(max(monthly_income) FILTER (WHERE peers_paid_less <= {place}))"
+        return f"bigint(max(monthly_income) FILTER (WHERE total_before <= {place}))"
 
-    middle_two = f"{income_at('(peers - 1) DIV 2')} + {income_at('peers DIV 2')}"
+    middle_two = f"{income_at('(total - 1) DIV 2')} + {income_at('total DIV 2')}"
     medians = ladder.groupBy(*peer_group).agg(*named(peer_median=quotient(middle_two, "2")))
-    standings = ladder.join(medians, peer_group)
-    income = [*peer_group, "monthly_income"]
-    facts = star.fact.join(star.job, "job_key").selectExpr("*", peer_role)
-    return lookup_join(
-        scored.where(IS_HIGH_RISK), standings, income, spread_by="snapshot_id", sampled=facts
-    ).selectExpr(
+    at_risk = staff.where("person IS NOT NULL").selectExpr(*rung, "person.*")
+    placed = lookup_join(at_risk, ladder, rung, spread_by="snapshot_id")
+    compared = lookup_join(placed, medians, peer_group, spread_by="snapshot_id", sampled=at_risk)
+    return compared.selectExpr(
         "snapshot_id",
         "employee_number",
         "risk_score",
         "monthly_income",
-        "peers",
-        "peers_paid_less",
+        "total AS peers",
+        "total_before AS peers_paid_less",
         "peer_median",
         "CAST(monthly_income - peer_median AS DECIMAL(12, 2)) AS pay_gap",
     )

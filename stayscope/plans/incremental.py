@@ -10,7 +10,7 @@ from stayscope.operators import dimensions, merges, screening
 from stayscope.plans.refresh import InconsistentLoad
 from stayscope.schema import JOB_ATTRIBUTES
 from stayscope.sources.quarantine import store_by_outcome
-from stayscope.sources.scratch import checkpointed, working_folder
+from stayscope.sources.scratch import materialized, working_folder
 from stayscope.sources.versions import VersionedTable
 
 
@@ -28,7 +28,7 @@ def append_jobs(dimension: VersionedTable, extract: DataFrame) -> DataFrame:
     """Add the jobs of an extract that the job dimension lacks, and return the added rows."""
     spelled = dimensions.spelled_jobs(screening.loadable_rows(extract, JOB_ATTRIBUTES))
     known = dimension.read()
-    added = checkpointed(merges.unseen_jobs(known, spelled))
+    added = materialized(merges.unseen_jobs(known, spelled))
     extended = known.unionByName(added.drop("employees"))
     if not dimensions.with_job_keys(spelled, extended).where("job_key IS NULL").isEmpty():
         raise InconsistentLoad("some loadable rows find no job in the extended dimension")

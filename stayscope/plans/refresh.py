@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 StepListener = Callable[[str], None]
 
+_COUNTED_TABLES = (DIM_JOB, DIM_EMPLOYEE, FACT, QUARANTINE)
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -115,18 +117,13 @@ def copy_star(warehouse: Warehouse, star: Star) -> None:
 
 def _verify(draft: Draft, extract: DataFrame) -> LoadCounts:
     """Store the load report, and fail unless all keys hold and no row was lost or doubled."""
-    star = Star(**{role: draft.read(table) for role, table in STAR_TABLES.items()})
-    names = {role: table.name for role, table in STAR_TABLES.items()}
-    sizes = audits.table_counts(
-        {names[role]: df for role, df in star._asdict().items()}
-        | {QUARANTINE.name: draft.read(QUARANTINE), "offered": extract}
-    )
-    violations = (
-        constraints.check_star_keys(star, names)
-        .union(constraints.check_star_foreign_keys(star, names))
-        .selectExpr("concat(check_name, ' ', table_name, '.', column_name) AS item", "violations")
+    tables = {table.name: draft.read(table) for table in _COUNTED_TABLES}
+    sizes = audits.table_counts(tables | {"offered": extract})
+    keys = constraints.star_keys(FACT.name, DIM_JOB.name, DIM_EMPLOYEE.name)
+    violations = constraints.check_keys(tables, keys).selectExpr(
+        "concat(check_name, ' ', table_name, '.', column_name) AS item", "violations"
     )
-    labels = audits.label_counts(star.fact, "attrition")
+    labels = audits.label_counts(tables[FACT.name], "attrition")
     draft.write(
         LOAD_REPORT,
         audits.as_findings("row_count", sizes)
@@ -137,7 +134,7 @@ def _verify(draft: Draft, extract: DataFrame) -> LoadCounts:
     checks = draft.read(LOAD_REPORT).where("audit IN ('row_count', 'violations')").collect()
     broken = {item: count for audit, item, count in checks if audit == "violations" and count}
     rows = {item: count for audit, item, count in checks if audit == "row_count"}
-    counts = LoadCounts(*(rows[table.name] for table in (DIM_JOB, DIM_EMPLOYEE, FACT, QUARANTINE)))
+    counts = LoadCounts(*(rows[table.name] for table in _COUNTED_TABLES))
     if broken:
         raise InconsistentLoad(f"the new tables break constraints: {broken}")
     if not counts.facts == counts.employees == rows["offered"] - counts.quarantined:

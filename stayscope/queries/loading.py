@@ -12,7 +12,7 @@ from stayscope.schema import EMPLOYEE_COLUMNS
 from stayscope.sources.csv_exports import archive_file_id, unpack_archive
 from stayscope.sources.inputs import EXTRACT, InputTables
 from stayscope.sources.quarantine import store_by_outcome
-from stayscope.sources.scratch import checkpointed, working_folder
+from stayscope.sources.scratch import materialized, working_folder
 from stayscope.sources.warehouse import FACT, IMPORTED, REJECTED_LINES, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -111,7 +111,7 @@ def warehouse_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             log.warning("load %d was refused: %s", number, refusal)
             status, bad_rows = "refused", refusal.bad_rows
         sizes = audits.table_counts(warehouse.star_tables())
-        return checkpointed(sizes).selectExpr(
+        return materialized(sizes).selectExpr(
             f"{number} AS attempt",
             "table_name",
             f"'{status}' AS status",

@@ -51,13 +51,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated values in the warehouse's keys and in the extract's employee number."""
     tables = InputTables(spark, data_dir)
-    numbers = constraints.check_unique(tables.extract, EXTRACT, "employee_number")
-    return numbers.union(constraints.check_star_keys(tables.star, STANDING_STAR))
+    keys = [constraints.Key(EXTRACT, "employee_number"), *constraints.star_keys(**STANDING_STAR)]
+    return constraints.check_unique({EXTRACT: tables.extract, **tables.star_tables()}, keys)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the facts whose employee or job is missing."""
-    return constraints.check_star_foreign_keys(InputTables(spark, data_dir).star, STANDING_STAR)
+    tables = InputTables(spark, data_dir).star_tables()
+    return constraints.check_foreign_keys(tables, constraints.star_keys(**STANDING_STAR))
 
 
 def check_types_and_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,6 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

@@ -55,6 +55,10 @@ class InputTables:
         """The standing star schema, loaded from an earlier extract."""
         return schema.Star(self.fact, self.job, self.employee)
 
+    def star_tables(self) -> dict[str, DataFrame]:
+        """The standing fact and dimensions under their table names."""
+        return {STANDING_STAR[role]: df for role, df in self.star._asdict().items()}
+
     def standing_warehouse(self, *roles: str) -> Warehouse:
         """A temporary warehouse that names the standing star's tables, or those in ``roles``."""
         warehouse = Warehouse.temporary(self.spark)

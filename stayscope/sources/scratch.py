@@ -38,9 +38,14 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, for a summary of a large table that several steps go on to read."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_root(df.sparkSession))
-    return df.checkpoint()
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, for a summary of a large table that several steps go on to read.
+
+    Unlike a checkpoint, a written table tells the planner its true size, so it is broadcast
+    exactly when it is small. Its folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "summary")
+    OwnFolder(spark, path).remove_at_exit()
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

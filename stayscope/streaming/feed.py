@@ -1,12 +1,13 @@
 """Reading the change feed, and what all jobs on it have in common."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.schema import CHANGE_COLUMNS, ddl
-from stayscope.session import default_settings
+from stayscope.session import default_settings, run_together
 from stayscope.sources.files import SharedPath
 
 # State lives on disk and only its changes are uploaded, so it may outgrow the executors' memory.
@@ -68,21 +69,21 @@ class FeedJob(ABC):
 def backfill(job: FeedJob, archive: DataFrame, folder: str, deliveries: int = 3) -> None:
     """Replay an archived table of changes through ``job``, by way of the new ``folder``.
 
-    The archive is cut by ``entered_at`` into deliveries of about equal size. The job catches up
-    and stops after each, and resumes from its saved progress for the next.
+    The archive is cut by ``change_id`` into deliveries of about equal size. The job catches up and
+    stops after each, and resumes from its saved progress for the next.
     """
     spark = job.spark
-    day = "unix_date(CAST(entered_at AS date))"
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = archive.selectExpr(f"{day} AS day").approxQuantile("day", shares, 0.001)
-    delivery = " + ".join(["1", *(f"IF({day} > {cut}, 1, 0)" for cut in cuts)])
-    archive.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet(
-        f"{folder}/pending"
-    )
-
-    SharedPath(spark, f"{folder}/feed").make_folder()
-    for number in range(1, deliveries + 1):
-        pending = SharedPath(spark, f"{folder}/pending/delivery={number}")
-        if pending.exists():
-            pending.move_to(SharedPath(spark, f"{folder}/feed/{number}"))
-            job.start(read_feed(spark, f"{folder}/feed")).awaitTermination()
+    shares = ", ".join(str(step / deliveries) for step in range(1, deliveries + 1))
+    percentiles = f"approx_percentile(change_id, array({shares}), 100)"
+    cuts = sorted(set((archive.selectExpr(percentiles).first()[0] or [])[:-1]))
+    starts = ["true", *(f"change_id > {cut}" for cut in cuts)]
+    ends = [*(f"change_id <= {cut}" for cut in cuts), "true"]
+    parts = [archive.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    writes = (partial(df.write.parquet, f"{folder}/pending/{at}") for at, df in enumerate(parts))
+    run_together(spark, *writes)
+
+    feed = f"{folder}/feed"
+    SharedPath(spark, feed).make_folder()
+    for at in range(len(parts)):
+        SharedPath(spark, f"{folder}/pending/{at}").move_to(SharedPath(spark, f"{feed}/{at}"))
+        job.start(read_feed(spark, feed)).awaitTermination()

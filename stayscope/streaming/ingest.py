@@ -33,10 +33,11 @@ class StagingIngest(FeedJob):
     def store(self, batch: DataFrame) -> None:
         complete = batch.where("missing_columns = ''").drop("missing_columns")
         incomplete = batch.where("missing_columns != ''")
+        extent = self.staging.extent_of(batch)
         run_together(
             batch.sparkSession,
-            lambda: self.staging.append(self.staging.unseen(complete)),
-            lambda: self.quarantine.append(self.quarantine.unseen(incomplete)),
+            lambda: self.staging.append(self.staging.unseen(complete, extent)),
+            lambda: self.quarantine.append(self.quarantine.unseen(incomplete, extent)),
         )
 
     def result(self) -> DataFrame:

@@ -37,12 +37,12 @@ def test_running_totals_restart_in_each_group(spark):
     table = [(group, at, len(group) + at % 5) for group in ("a", "bb") for at in positions]
     df = frame(spark, table, "team string, position int, weight bigint")
 
-    totals = numbering.with_total_before(df, "before", "weight", "position", ["team"], bits=32)
+    totals = numbering.with_running_totals(df, "weight", "position", ["team"], bits=32)
 
-    assert rows(totals) == [
-        (team, at, weight, sum(w for t, p, w in table if t == team and p < at))
-        for team, at, weight in table
-    ]
+    def below(team: str, limit: int) -> int:
+        return sum(weight for other, at, weight in table if other == team and at < limit)
+
+    assert rows(totals) == [(*row, below(*row[:2]), below(row[0], 2**31)) for row in table]
 
 
 def test_hashed_numbers_have_no_gaps_and_ignore_partitioning(spark):
