@@ -16,8 +16,9 @@ def literal(value: str | int | float) -> str:
 
 
 def is_in(expression: str, values: Iterable[str | int]) -> str:
-    """Whether ``expression`` is one of ``values``, of which there is at least one."""
-    return f"({expression}) IN ({', '.join(literal(value) for value in values)})"
+    """Whether ``expression`` is one of ``values``."""
+    listed = ", ".join(literal(value) for value in values)
+    return f"({expression}) IN ({listed})" if listed else "false"
 
 
 def named(**expressions: str) -> list[Column]:

@@ -50,10 +50,11 @@ def cluster_by_ratings(fact: DataFrame, clusters: int = 6) -> Clustering:
 
 def _distances(centres: np.ndarray) -> str:
     """SQL for the array of a row's squared distances to ``centres``."""
-    sums = (
-        " + ".join(f"pow({rating} - {literal(value)}, 2)" for rating, value in zip(RATINGS, centre))
+    gaps = (
+        [f"({rating} - {literal(value)})" for rating, value in zip(RATINGS, centre)]
         for centre in centres
     )
+    sums = (" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps)
     return f"CAST(array({', '.join(sums)}) AS array<double>)"
 
 

@@ -8,6 +8,7 @@ purpose: a score that steers decisions about people must not rest on them.
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -33,13 +34,14 @@ NUMERIC_INPUTS = {
     "job_level": _within("job_level", 1, 5),
     "stock_option_level": _within("stock_option_level", 0, 3),
     "distance_from_home": _within("distance_from_home", 0, 200),
-    "monthly_income": f"ln({_within('monthly_income', 1, 200_000)})",
     "num_companies_worked": _within("num_companies_worked", 0, 30),
     "total_working_years": f"log1p({_within('total_working_years', 0, 60)})",
     "years_at_company": f"CAST({IS_NEW_HIRE} AS int)",
     "years_since_last_promotion": _within("years_since_last_promotion", 0, 60),
 }
-ATTRIBUTES = (*NUMERIC_INPUTS, *JOB_LABELS)
+LOG_INCOME = f"ln({_within('monthly_income', 1, 200_000)})"
+JOB_LEVELS = range(1, 6)
+ATTRIBUTES = (*NUMERIC_INPUTS, "monthly_income", *JOB_LABELS)
 
 # A label needs a thousandth of the facts to get an effect of its own, so no column has more than
 # 1,000 of them. Each effect is pulled towards zero as if by this many average employees.
@@ -57,13 +59,18 @@ def training_rows(star: Star) -> DataFrame:
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    """Fit the model, input preparation included, on ``training_rows``; they are read thrice."""
-    averages = (f"avg({sql})" for sql in NUMERIC_INPUTS.values())
-    facts, leavers, *means = rows.selectExpr("count(*)", f"count_if({HAS_LEFT})", *averages).first()
+    """Fit the model, input preparation included, on ``training_rows``."""
+    averages = struct(f"round(avg({sql}), 6)" for sql in NUMERIC_INPUTS.values())
+    usual_pay = struct(
+        f"round(avg({LOG_INCOME}) FILTER (WHERE job_level = {level}), 6)" for level in JOB_LEVELS
+    )
+    summary = rows.selectExpr("count(*)", f"count_if({HAS_LEFT})", averages, usual_pay)
+    facts, leavers, means, pay_by_level = summary.first()
     features = {
-        name: f"coalesce({sql} - {literal(round(mean, 6))}, 0)" if mean is not None else "0D"
-        for (name, sql), mean in zip(NUMERIC_INPUTS.items(), means)
-    } | _label_features(rows, facts, leavers)
+        **{name: _centred(sql, mean) for (name, sql), mean in zip(NUMERIC_INPUTS.items(), means)},
+        "monthly_income": _pay_feature(pay_by_level),
+        **_label_features(rows, facts, leavers),
+    }
     selected = ", ".join(f"{features[name]} AS {_feature(name)}" for name in ATTRIBUTES)
     preparation = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
 
@@ -84,6 +91,23 @@ def _feature(attribute: str) -> str:
     return f"{attribute}_feature"
 
 
+def _centred(expression: str, mean: float | None) -> str:
+    return "0D" if mean is None else f"coalesce({expression} - {literal(mean)}, 0)"
+
+
+def _pay_feature(pay_by_level: Sequence[float | None]) -> str:
+    """SQL for pay relative to the job level.
+
+    Plain pay nearly repeats the level. The two would get large opposite weights, and seniority
+    would be named as a reason to leave although senior people leave least.
+    """
+    cases = (
+        f"WHEN {level} THEN {_centred(LOG_INCOME, usual)}"
+        for level, usual in zip(JOB_LEVELS, pay_by_level)
+    )
+    return f"CASE job_level {' '.join(cases)} ELSE 0D END"
+
+
 def _label_features(rows: DataFrame, facts: int, leavers: int) -> dict[str, str]:
     """Per label column, SQL for how far a label's log-odds of leaving are from the company's."""
 

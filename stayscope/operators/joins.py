@@ -25,20 +25,24 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread_by: str = "spark_partition_id()",
+    spread_by: str = "spark_partition_id(), *",
     sampled: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for a ``table`` with one row per key, with even tasks.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A table below Spark's broadcast
     threshold is left to be broadcast. Otherwise the rows of each heavy key are spread over many
-    tasks by the integer ``spread_by``, and only that key's row of the table is repeated for them.
+    tasks, and only that key's row of the table is repeated for them.
+
+    Rows are spread by a hash of ``spread_by``, at best a unique column. The default also separates
+    exact copies, and unlike a random number it sends a row the same way when a task is retried.
     Pass as ``sampled`` a DataFrame with about the same keys that is cheaper to read than ``rows``.
     """
     keys = list(keys)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    heavy = [] if _is_broadcast(table) else _heavy_values(sampled or rows, key_hash)
+    sampled = rows if sampled is None else sampled
+    heavy = [] if fits_broadcast(table) else _heavy_values(sampled, key_hash)
     if not heavy:
         return rows.join(table, keys, how)
     is_heavy = is_in(key_hash, heavy)
@@ -60,7 +64,8 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return size if size < _UNKNOWN_FROM else None
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark expects the table to stay within the session's broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     size = estimated_bytes(table)
     return size is not None and size <= settings.autoBroadcastJoinThreshold()

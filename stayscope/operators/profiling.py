@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import each, named, names_where, struct
 from stayscope.functions.text import canonical
-from stayscope.operators.audits import duplicate_keys
 from stayscope.operators.grouping import group_by_all_of
 from stayscope.operators.joins import lookup_join
+from stayscope.operators.screening import repeated_numbers
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -42,23 +42,23 @@ def _profile(df: DataFrame, columns: Sequence[str], sql_type: str) -> DataFrame:
     )
 
 
-def duplicate_conflicts(extract: DataFrame, key: str = "employee_number") -> DataFrame:
-    """Per repeated key: its rows, how many of them really differ, and in which columns.
+def duplicate_conflicts(extract: DataFrame) -> DataFrame:
+    """Per repeated employee number: its rows, how many of them really differ, and in which columns.
 
-    Padding and case are no difference. Only rows with a repeated key are compared, and their
-    copies are merged by whole record before the records of one key meet.
+    Padding and case are no difference. Only rows with a repeated number are compared, and their
+    copies are merged by whole record before the records of one number meet.
     """
-    compared = sorted(column for column in extract.columns if column != key)
+    compared = sorted(column for column in extract.columns if column != "employee_number")
 
     def varies(column: str) -> str:
         value = f"record.{column}"
         return f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"
 
     return (
-        lookup_join(extract, duplicate_keys(extract, key).select(key), [key], "left_semi")
+        lookup_join(extract, repeated_numbers(extract), ["employee_number"], "left_semi")
         .groupBy(*named(record=struct(each(canonical, extract.columns))))
         .count()
-        .groupBy(*named(**{key: f"record.{key}"}))
+        .groupBy(*named(employee_number="record.employee_number"))
         .agg(
             *named(
                 row_count="sum(count)",

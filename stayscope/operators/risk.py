@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import each, literal, named, rows_of
+from stayscope.functions.expressions import each, is_in, literal, named, rows_of
 from stayscope.functions.ratios import percent, quotient
 from stayscope.functions.risk import (
     ACTION_RULES,
@@ -66,11 +66,29 @@ def ranked_employees(star: Star, rules: Sequence[Rule] = ACTION_RULES) -> DataFr
     occur, so the employees are never sorted.
     """
     scored = scored_employees(star, rules)
-    scores = scored.select("risk_score").distinct()
-    falling = scores.selectExpr("sort_array(collect_list(risk_score), false)").scalar()
-    return scored.withColumn("scores", falling).selectExpr(
-        "snapshot_id", *reports.ACTION_COLUMNS, "array_position(scores, risk_score) AS risk_rank"
+    falling = ", ".join(map(str, sorted(_occurring_scores(star, rules, scored), reverse=True)))
+    rank = f"array_position(CAST(array({falling}) AS array<int>), risk_score)"
+    return scored.selectExpr("snapshot_id", *reports.ACTION_COLUMNS, f"{rank} AS risk_rank")
+
+
+def _occurring_scores(star: Star, rules: Sequence[Rule], scored: DataFrame) -> set[int]:
+    """The distinct scores of ``scored``, as a rule without joining the two large tables for it.
+
+    One fact per score is looked up in the employee dimension. Only if that employee is missing do
+    the score's other facts have to be joined.
+    """
+    witnesses = dict(
+        star.fact.where(IS_CURRENT)
+        .join(star.job, "job_key")
+        .groupBy(*named(risk_score=risk_score(rules)))
+        .agg(*named(witness="min_by(employee_key, xxhash64(snapshot_id))"))
+        .collect()
     )
+    found = star.employee.where(is_in("employee_key", witnesses.values())).select("employee_key")
+    known = {key for (key,) in found.collect()}
+    doubtful = {score for score, key in witnesses.items() if key not in known}
+    confirmed = scored.where(is_in("risk_score", doubtful)).select("risk_score").distinct()
+    return (witnesses.keys() - doubtful) | {score for (score,) in confirmed.collect()}
 
 
 def action_lists_by_department(

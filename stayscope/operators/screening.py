@@ -14,6 +14,7 @@ from stayscope.operators.audits import duplicate_keys
 from stayscope.operators.grouping import single_rows
 from stayscope.operators.joins import lookup_join
 from stayscope.schema import EMPLOYEE_COLUMNS, REQUIRED_COLUMNS
+from stayscope.sources.scratch import materialized
 
 IS_COMPLETE = "(" + " AND ".join(f"{column} IS NOT NULL" for column in REQUIRED_COLUMNS) + ")"
 
@@ -31,13 +32,26 @@ def refusal_reason(is_repeated: str) -> str:
     return f"IF({is_repeated} OR NOT {IS_COMPLETE}, {reasons}, NULL)"
 
 
+def repeated_numbers(extract: DataFrame) -> DataFrame:
+    """The extract's ``duplicate_keys``, stored so that Spark sees in time whether they are few.
+
+    They usually are, and are then broadcast, which spares the wide rows a shuffle.
+    """
+    return materialized(duplicate_keys(extract))
+
+
 def screen(extract: DataFrame) -> DataFrame:
     """Every row of the extract, unchanged, with the ``reason`` for refusing it or null."""
-    flagged = lookup_join(extract, duplicate_keys(extract), ["employee_number"], "left")
+    flagged = lookup_join(extract, repeated_numbers(extract), ["employee_number"], "left")
     reason = refusal_reason("duplicate_count IS NOT NULL")
     return flagged.selectExpr(*EMPLOYEE_COLUMNS, f"{reason} AS reason")
 
 
+def unloadable_rows(extract: DataFrame) -> DataFrame:
+    """The rows that the warehouse refuses, unchanged, each with its ``reason``."""
+    return screen(extract).where("reason IS NOT NULL")
+
+
 def loadable_rows(extract: DataFrame, columns: Sequence[str] = EMPLOYEE_COLUMNS) -> DataFrame:
     """The employee number and the cleaned ``columns`` of the loadable rows, in one scan."""
     kept = dict.fromkeys(["employee_number", *columns])

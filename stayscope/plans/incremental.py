@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from stayscope.operators import dimensions, merges, screening
 from stayscope.plans.refresh import InconsistentLoad
-from stayscope.schema import JOB_ATTRIBUTES
-from stayscope.sources.quarantine import store_by_outcome
-from stayscope.sources.scratch import materialized, working_folder
+from stayscope.schema import EMPLOYEE_ATTRIBUTES, JOB_ATTRIBUTES
+from stayscope.sources.scratch import materialized
 from stayscope.sources.versions import VersionedTable
 
 
@@ -18,10 +17,9 @@ def upsert_employees(
     dimension: VersionedTable, quarantine: VersionedTable, extract: DataFrame
 ) -> None:
     """Merge an extract's loadable rows into the employee dimension and quarantine the others."""
-    with working_folder(dimension.spark, "screened") as folder:
-        screened = store_by_outcome(screening.screen(extract), folder)
-        quarantine.replace(screened.refused)
-        dimension.replace(merges.merge_employees(dimension.read(), screened.accepted))
+    quarantine.replace(screening.unloadable_rows(extract))
+    loadable = screening.loadable_rows(extract, EMPLOYEE_ATTRIBUTES)
+    dimension.replace(merges.merge_employees(dimension.read(), loadable))
 
 
 def append_jobs(dimension: VersionedTable, extract: DataFrame) -> DataFrame:

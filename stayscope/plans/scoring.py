@@ -1,5 +1,6 @@
 """Training the attrition model on the warehouse, and scoring an extract with the saved model."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -10,6 +11,8 @@ from stayscope.schema import Star
 from stayscope.sources.scratch import working_folder
 from stayscope.sources.versions import VersionedFolder, VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class Scores(NamedTuple):
     """The stored predictions, and how well they and the rule score rank the extract's leavers."""
@@ -45,4 +48,7 @@ def score_extract(extract: DataFrame, folder: str) -> Scores:
     predictions.replace(prediction.predict(load_model(spark, folder), extract))
     quality = VersionedTable(spark, f"{folder}/quality")
     quality.replace(prediction.ranking_quality(predictions.read()))
-    return Scores(predictions.read(), quality.read())
+    scores = Scores(predictions.read(), quality.read())
+    areas = dict(scores.quality.select("scorer", "roc_auc").collect())
+    log.info("area under the ROC curve: %s", areas)
+    return scores

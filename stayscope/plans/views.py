@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import literal
 from stayscope.operators import reports
+from stayscope.operators.breakdowns import attrition_cube
 from stayscope.session import run_together
 from stayscope.sources.versions import VersionedFolder
-from stayscope.sources.warehouse import REPORTING_LAYER, STAR_TABLES, Warehouse
+from stayscope.sources.warehouse import (
+    ATTRITION_CUBE,
+    DIM_JOB,
+    FACT,
+    REPORTING_LAYER,
+    STAR_TABLES,
+    Warehouse,
+)
 
 KPI_VIEWS = {
     "v_attrition_overall": reports.ATTRITION_OVERALL,
@@ -40,6 +48,12 @@ def publish_views(warehouse: Warehouse, views: Mapping[str, reports.Report] = AL
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
 
 
+def publish_cube(warehouse: Warehouse) -> None:
+    """Replace the dashboard table. Unlike a view, it shows the star as it is at this moment."""
+    cube = attrition_cube(warehouse.read(FACT), warehouse.read(DIM_JOB))
+    warehouse.replace(ATTRITION_CUBE, cube)
+
+
 def kpi_rows(warehouse: Warehouse) -> DataFrame:
     """The rows of all five KPI views in one table, for a dashboard with a single source."""
 

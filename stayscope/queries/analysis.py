@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import breakdowns, factors, merges
+from stayscope.plans.views import publish_cube
 from stayscope.sources.inputs import InputTables
-from stayscope.sources.warehouse import ATTRITION_CUBE, Warehouse
+from stayscope.sources.warehouse import ATTRITION_CUBE
 
 
 def attrition_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dashboard table by department, role, overtime and tenure, with all subtotals."""
-    tables = InputTables(spark, data_dir)
-    warehouse = Warehouse.temporary(spark)
-    warehouse.replace(ATTRITION_CUBE, breakdowns.attrition_cube(tables.fact, tables.job))
+    warehouse = InputTables(spark, data_dir).standing_warehouse("fact", "job")
+    publish_cube(warehouse)
     return warehouse.read(ATTRITION_CUBE)
 
 

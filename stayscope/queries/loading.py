@@ -91,7 +91,7 @@ def fact_employee_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unloadable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a rebuild's quarantine: the rows of the extract that it would refuse, and why."""
-    return screening.screen(InputTables(spark, data_dir).extract).where("reason IS NOT NULL")
+    return screening.unloadable_rows(InputTables(spark, data_dir).extract)
 
 
 def warehouse_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,8 @@ def csv_to_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a load before its fact is written, then run it again.
 
-    Returns the department view that the second run publishes.
+    The second run gets new catalog names, so it knows only what was stored. Returns the department
+    view that it publishes.
     """
 
     def stop_after_dimensions(step: str) -> None:
@@ -147,6 +148,6 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = InputTables(spark, data_dir).warehouse_with_import()
     with suppress(_PlannedStop):
         load.load_imported(stopped, after_step=stop_after_dimensions)
-    restarted = Warehouse.open(spark, stopped.root, stopped.prefix)
+    restarted = Warehouse.open(spark, stopped.root, f"{stopped.prefix}restarted_")
     load.load_imported(restarted)
     return restarted.read_view("v_attrition_by_department")

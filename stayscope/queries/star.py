@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import dimensions, merges, screening
 from stayscope.plans import incremental
-from stayscope.schema import FACT_VALUES, JOB_ATTRIBUTES
+from stayscope.schema import EMPLOYEE_ATTRIBUTES, FACT_VALUES, JOB_ATTRIBUTES
 from stayscope.sources.inputs import InputTables
 from stayscope.sources.quarantine import store_by_outcome
 from stayscope.sources.scratch import new_folder
@@ -29,10 +29,11 @@ def dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the employee dimension from the loadable rows, and log how many rows were not."""
-    extract = InputTables(spark, data_dir).extract
-    screened = store_by_outcome(screening.screen(extract), new_folder(spark, "screened"))
+    judged = screening.screen(InputTables(spark, data_dir).extract)
+    employees = judged.select("employee_number", *EMPLOYEE_ATTRIBUTES, "reason")
+    screened = store_by_outcome(employees, new_folder(spark, "employees"))
     refused = screened.refused.count()
-    log.warning("%d rows were not loadable; they are kept in %s", refused, screened.refused_path)
+    log.warning("%d rows were not loadable; the reasons are in %s", refused, screened.refused_path)
     return dimensions.build_dim_employee(dimensions.with_employee_keys(screened.accepted))
 
 

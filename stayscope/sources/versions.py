@@ -24,7 +24,14 @@ MARKER = "_COMPLETE"
 VERSIONS_KEPT = 2
 
 
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """No rows, in a form that the optimizer recognises and removes from joins and unions."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 class Version(NamedTuple):
+    """A complete folder, and what its writer noted about it."""
+
     folder: str
     notes: dict[str, Any]
 
@@ -92,7 +99,7 @@ class VersionedTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         if self._initial_schema is not None and self.current() is None:
-            return self.spark.createDataFrame([], self._initial_schema).limit(0)
+            return empty_table(self.spark, self._initial_schema)
         version = self.require_current()
         columns = StructType.fromJson(version.notes["schema"])
         return self.spark.read.schema(columns).parquet(version.folder)

@@ -22,6 +22,8 @@ from stayscope.sources.versions import VersionedFolder
 
 STAGING_LAYER, STAR_LAYER, REPORTING_LAYER = "stg", "dw", "rpt"
 
+_SCHEMA_COMMENT = "attrition warehouse at "
+
 
 @dataclass(frozen=True)
 class Table:
@@ -83,7 +85,8 @@ class Draft:
     def write(self, table: Table, df: DataFrame) -> None:
         """Store ``df`` as ``table``, taking its columns by name and in their declared types."""
         declared = StructType.fromDDL(table.columns)
-        df.to(declared).write.mode("append").parquet(table.path_in(self.folder))
+        typed = df.selectExpr(*declared.names).to(declared)
+        typed.write.parquet(table.path_in(self.folder))
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.columns).parquet(table.path_in(self.folder))
@@ -105,6 +108,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> "Warehouse":
         """Point the catalog at the newest complete version of everything stored under ``root``."""
         warehouse = cls(spark, SharedPath(spark, root).absolute(), prefix)
+        warehouse._require_own_names()
         for unit in dict.fromkeys(table.unit for table in TABLES):
             version = warehouse._versions(unit).current()
             if version is not None:
@@ -121,7 +125,8 @@ class Warehouse:
         """Create the layer's schema if it is absent, and return its name."""
         name = self.prefix + layer
         location = literal(f"{self.root}/schemas/{layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
+        comment = literal(_SCHEMA_COMMENT + self.root)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {comment} LOCATION {location}")
         return name
 
     def name_of(self, table: Table) -> str:
@@ -170,6 +175,13 @@ class Warehouse:
         with self.replacing(table.unit) as draft:
             draft.write(table, df)
 
+    def _require_own_names(self) -> None:
+        catalog = self.spark.catalog
+        for name in dict.fromkeys(self.prefix + table.layer for table in TABLES):
+            owner = catalog.getDatabase(name).description if catalog.databaseExists(name) else None
+            if owner and owner.startswith(_SCHEMA_COMMENT) and owner != _SCHEMA_COMMENT + self.root:
+                raise ValueError(f"schema {name} belongs to the {owner}; choose another prefix")
+
     def _versions(self, unit: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{unit}")
 

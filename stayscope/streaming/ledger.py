@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.functions.expressions import is_in
 from stayscope.operators.grouping import one_row_per
 from stayscope.sources.files import SharedPath
+from stayscope.sources.versions import empty_table
 
 
 class Extent(NamedTuple):
@@ -39,12 +39,13 @@ class Ledger:
         return f"year({self.dated_by}) * 100 + month({self.dated_by})"
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows of ``months``, or all of them."""
-        SharedPath(self.spark, self.path).make_folder()
-        stored = self.spark.read.schema(f"{self.columns}, month int").parquet(self.path)
-        if months is not None:
-            stored = stored.where(is_in("month", months))
-        return stored.drop("month")
+        """The stored rows of ``months``, or all of them. Other months' files aren't even listed."""
+        stored = [name for name in SharedPath(self.spark, self.path).names() if "month=" in name]
+        wanted = stored if months is None else [f"month={month}" for month in months]
+        folders = [f"{self.path}/{name}" for name in stored if name in wanted]
+        if not folders:
+            return empty_table(self.spark, self.columns)
+        return self.spark.read.schema(self.columns).parquet(*folders)
 
     def extent_of(self, batch: DataFrame) -> Extent:
         bounds = batch.selectExpr(f"collect_set({self.month})", "min(change_id)", "max(change_id)")

@@ -47,8 +47,7 @@ def plan_of(tables: InputTables, name: str, mode: str = "simple") -> str:
 def test_no_python_no_pairing_and_no_unchecked_broadcast(tables, name):
     text = plan_of(tables, name)
 
-    assert not re.search("Python|CartesianProduct|NestedLoopJoin", text)
-    assert "BroadcastExchange" not in text or name == "check_types_and_lengths"
+    assert not re.search("Python|CartesianProduct|NestedLoopJoin|BroadcastExchange", text)
 
 
 def test_a_report_reads_only_its_columns_and_counts_before_it_joins(tables):
@@ -94,10 +93,11 @@ def test_a_merge_does_not_shuffle_the_roster(spark, tables, tmp_path):
 def test_a_ledger_looks_for_copies_only_among_nearby_ids(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), CHANGE, "entered_at")
     batch = frame(spark, [change(40, 1, "2025-03-01"), change(50, 1, "2025-03-02")], CHANGE)
-    ledger.append(batch)
+    ledger.append(batch.union(frame(spark, [change(45, 1, "2025-04-01")], CHANGE)))
 
-    text = plan(ledger.unseen(batch), "formatted")
+    unseen = ledger.unseen(batch)
 
-    assert re.search(r"PartitionFilters: .*month = 202503", text)
+    text = plan(unseen, "formatted")
+    assert {path.split("/")[-2] for path in unseen.inputFiles()} == {"month=202503"}
     assert "GreaterThanOrEqual(change_id,40), LessThanOrEqual(change_id,50)" in text
     assert "ReadSchema: struct<change_id:bigint>" in text

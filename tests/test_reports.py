@@ -5,7 +5,7 @@ import pytest
 from stayscope.functions.risk import Rule
 from stayscope.operators import reports
 from stayscope.plans import refresh, views
-from stayscope.sources.warehouse import Warehouse
+from stayscope.sources.warehouse import ATTRITION_CUBE, Warehouse
 from tests.builders import employee, frame, small_company, star_of
 from tests.comparing import rows
 
@@ -87,6 +87,15 @@ def test_views_follow_the_tables_without_being_published_again(spark, warehouse)
     assert rows(warehouse.read_view("v_attrition_by_department")) == [("New", 1, 1, 100)]
 
 
+def test_publishing_the_cube_again_replaces_its_rows(spark, warehouse):
+    for department in ("Old", "New"):
+        refresh.copy_star(warehouse, star_of(spark, [employee(1, department=department)]))
+        views.publish_cube(warehouse)
+
+    cube = warehouse.read(ATTRITION_CUBE)
+    assert rows(cube.groupBy("department").count()) == [(None, 8), ("New", 8)]
+
+
 def test_a_group_needs_fifteen_people_in_any_spelling(spark):
     roles = ["Small"] * 14 + ["big"] * 8 + ["BIG "] * 7
     star = star_of(spark, [employee(number, job_role=role) for number, role in enumerate(roles)])

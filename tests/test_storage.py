@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from stayscope.session import default_settings, run_together
 from stayscope.sources.files import OwnFolder, SharedPath
@@ -83,6 +83,19 @@ def test_a_warehouse_is_reopened_from_its_location_alone(spark, tmp_path):
     assert not reopened.has(FACT)
 
 
+def test_two_locations_cannot_share_their_schema_names(spark, warehouse, tmp_path):
+    warehouse.create_schema(STAGING.layer)
+
+    with pytest.raises(ValueError, match="another prefix"):
+        Warehouse.open(spark, str(tmp_path), warehouse.prefix)
+
+
+def test_a_missing_column_is_an_error_rather_than_a_column_of_nulls(spark, warehouse):
+    with pytest.raises(AnalysisException, match="age"):
+        warehouse.replace(STAGING, frame(spark, [employee(1)]).drop("age"))
+    assert not warehouse.has(STAGING)
+
+
 def test_the_fact_cannot_be_replaced_without_its_dimensions(spark, warehouse):
     with pytest.raises(ValueError, match="star"):
         warehouse.replace(FACT, spark.range(1))
