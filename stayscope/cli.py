@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--prefix", default="", help="prefix of the schemas stg, dw and rpt")
     load.add_argument("--camel-case", action="store_true", help="headers read like MonthlyIncome")
     load.add_argument("--restage", action="store_true", help="replace the rows staged earlier")
-    load.add_argument("--strict", action="store_true", help="fail rather than quarantine rows")
+    load.add_argument("--strict", action="store_true", help="fail rather than set rows aside")
     load.set_defaults(run=_load)
 
     listing = commands.add_parser("list", help="name the ready-made queries")

@@ -140,7 +140,7 @@ def _score(model: PipelineModel, extract: DataFrame) -> DataFrame:
     return (
         model.transform(employees)
         .withColumn("chances", vector_to_array("probability"))
-        .selectExpr("*", "round(chances[1], 6) AS leave_probability")
+        .selectExpr("*", "round(chances[1], 4) AS leave_probability")
     )
 
 
@@ -192,8 +192,8 @@ def explain(model: PipelineModel, extract: DataFrame, reasons: int = 3) -> DataF
 def ranking_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model and of the five-factor rule score.
 
-    It is exact, and computed from counts per score; probabilities have six decimals, so there are
-    about a million of those at most.
+    It is exact, and computed from counts per score; probabilities have four decimals, so there are
+    at most 10,001 of those.
     """
     scorers = {"learned_model": "leave_probability", "five_factor_rules": "double(risk_score)"}
     scores = predictions.where(HAS_OUTCOME).selectExpr(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import is_in
+from stayscope.sources.sizes import fits_broadcast
 
 # A sample finds the heavy keys; it decides where rows are joined, never which rows are.
 SAMPLE_FRACTION = 0.01
@@ -16,9 +17,6 @@ HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 100
 SALTS = 4096
 
-# The planner expresses "unknown" as a size of several exabytes, scaled by the columns kept.
-_UNKNOWN_FROM = 2**55
-
 
 def lookup_join(
     rows: DataFrame,
@@ -58,19 +56,6 @@ def with_employees(fact: DataFrame, employee: DataFrame) -> DataFrame:
     return lookup_join(fact, employee, ["employee_key"], spread_by="snapshot_id")
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The size that Spark's planner expects ``df`` to have, if it can tell; no job is run."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size if size < _UNKNOWN_FROM else None
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark expects the table to stay within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = estimated_bytes(table)
-    return size is not None and size <= settings.autoBroadcastJoinThreshold()
-
-
 def _heavy_values(df: DataFrame, expression: str) -> list[int]:
     sample = df.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=0)
     heavy = sample.groupBy("value").count().where(f"count >= {HEAVY_KEY_ROWS * SAMPLE_FRACTION}")

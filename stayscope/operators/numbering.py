@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
+HASH_BLOCKS = 4096
 
 # A row of file offsets is a path and a number, so this many stay well below 100 MB.
 MAX_BROADCAST_FILES = 500_000
@@ -51,7 +52,7 @@ def number_in_order(df: DataFrame, name: str, key: str) -> DataFrame:
 def number_by_hash(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """Number the rows from 1 in an order that depends only on ``keys``, which identify a row."""
     order = ", ".join(keys)
-    rows = df.selectExpr("*", f"pmod(xxhash64({order}), {2**BLOCK_BITS}) AS block")
+    rows = df.selectExpr("*", f"pmod(xxhash64({order}), {HASH_BLOCKS}) AS block")
     return rows.join(_block_offsets(rows), "block").selectExpr(
         *df.columns,
         f"rows_before + row_number() OVER (PARTITION BY block ORDER BY {order}) AS {name}",

@@ -50,7 +50,7 @@ class Report:
         self, fact: DataFrame, job: DataFrame | None = None, employee: DataFrame | None = None
     ) -> DataFrame:
         """Run the report on DataFrames; a dimension that it doesn't need can be left out."""
-        staff = None if employee is None else with_employees(fact, employee)
+        staff = with_employees(fact, employee) if "{staff}" in self.sql else None
         given = {"fact": fact, "job": job, "staff": staff}
         # Spark uncaches the DataFrames that are handed to a query, so it gets stand-ins.
         tables = {role: df.where("true") for role, df in given.items() if df is not None}

@@ -9,13 +9,14 @@ from stayscope.operators.csv_import import SNAKE_CASE_HEADERS
 from stayscope.plans import staging
 from stayscope.plans.refresh import (
     LoadCounts,
+    LoadRefused,
     StepListener,
     log_step,
     refresh_star,
     require_loadable,
 )
 from stayscope.plans.views import publish_views
-from stayscope.sources.warehouse import IMPORTED, STAGING, Warehouse
+from stayscope.sources.warehouse import IMPORTED, REJECTED_LINES, STAGING, Warehouse
 
 
 def load_exports(
@@ -30,11 +31,13 @@ def load_exports(
     """Import the CSV files below ``folder``, then go on as ``load_imported`` does.
 
     Staging is filled once, so a rerun doesn't read the files again. With ``restage``, the files
-    are a new extract that replaces the staged one.
+    are a new extract that replaces the staged one. With ``strict``, a rejected line stops the load.
     """
     if restage or staging.needs_staging(warehouse):
         staging.import_exports(warehouse, folder, header_names)
         after_step("import")
+        if strict and (rejected := warehouse.read(REJECTED_LINES).count()):
+            raise LoadRefused(rejected, ["CSV layout, types and lengths"])
     if restage:
         warehouse.replace(STAGING, warehouse.read(IMPORTED))
     return load_imported(warehouse, strict=strict, after_step=after_step)

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.expressions import named
 from stayscope.operators import history
-from stayscope.operators.joins import estimated_bytes
+from stayscope.sources.sizes import partitions_for
 from stayscope.sources.versions import BucketedTable
 
 log = logging.getLogger(__name__)
 
 ENTRY_QUARTER = "concat(year(entered_at), 'Q', quarter(entered_at))"
 
-BUCKET_BYTES = 128 * 2**20
-MAX_BUCKETS = 100_000
-
 
 def log_batch(quarter: str) -> None:
     log.info("merged the changes entered in %s", quarter)
@@ -32,15 +29,10 @@ class Roster:
         return self._table.read()
 
     def start(self, extract: DataFrame, buckets: int | None = None) -> None:
-        """Store the first roster from an extract, unless there is one already.
-
-        By default it gets a bucket for every 128 MB of the extract, and at least one per core.
-        """
+        """Store the first roster from an extract, unless there is one already."""
         if self._table.current() is not None:
             return
-        cores = extract.sparkSession.sparkContext.defaultParallelism
-        by_size = (estimated_bytes(extract) or 0) // BUCKET_BYTES
-        buckets = buckets or min(max(by_size, cores), MAX_BUCKETS)
+        buckets = buckets or partitions_for(extract)
         first = history.starting_roster(extract).repartition(buckets, self._table.key)
         self._table.replace(first, buckets, merged={})
 

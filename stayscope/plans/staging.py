@@ -10,7 +10,7 @@ from stayscope.operators.csv_import import SNAKE_CASE_HEADERS, parse_exports
 from stayscope.sources.csv_exports import open_export_files
 from stayscope.sources.files import SharedPath
 from stayscope.sources.quarantine import store_by_outcome
-from stayscope.sources.warehouse import AUDIT_FINDINGS, IMPORTED, STAGING, Warehouse
+from stayscope.sources.warehouse import AUDIT_FINDINGS, IMPORTED, PARSED_LINES, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def import_exports(
         open_export_files(warehouse.spark, folder) as exports,
         warehouse.replacing(IMPORTED.unit) as draft,
     ):
-        store_by_outcome(parse_exports(exports, header_names), draft.folder)
+        store_by_outcome(parse_exports(exports, header_names), f"{draft.folder}/{PARSED_LINES}")
 
 
 def ensure_staging(warehouse: Warehouse) -> None:

@@ -58,7 +58,7 @@ def archived_exports(archive: DataFrame) -> Exports:
 
 
 def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Restore archived exports as CSV files in ``file_id=<id>/part=<n>/`` of an empty folder.
+    """Restore archived exports as CSV files in ``file_id=<id>/part=<n>/`` of a new folder.
 
     One task writes one file, so a long export becomes several files that each repeat its header.
     An export whose header is lost gets an empty first line.
@@ -75,8 +75,7 @@ def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = LINES_
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
         .drop("line_no")
-        .write.mode("append")
-        .partitionBy("file_id", "part")
+        .write.partitionBy("file_id", "part")
         .text(folder, lineSep="\r\n")
     )
 

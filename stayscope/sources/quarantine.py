@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from stayscope.sources.files import SharedPath
 
+ACCEPTED, REFUSED = "outcome=accepted", "outcome=refused"
+
 
 @dataclass(frozen=True)
-class SortedRows:
+class Outcomes:
     """The two folders that ``store_by_outcome`` wrote."""
 
     spark: SparkSession
@@ -27,15 +29,15 @@ class SortedRows:
         return self.spark.read.schema(self.columns).parquet(self.refused_path)
 
 
-def store_by_outcome(checked: DataFrame, folder: str) -> SortedRows:
+def store_by_outcome(checked: DataFrame, folder: str) -> Outcomes:
     """Write rows whose ``reason`` is null to one subfolder of a new ``folder``, others to another.
 
     It is a single write, so the check runs once and every row lands on exactly one side.
     """
     spark = checked.sparkSession
     labelled = checked.selectExpr("*", "IF(reason IS NULL, 'accepted', 'refused') AS outcome")
-    labelled.write.mode("append").partitionBy("outcome").parquet(folder)
-    paths = [f"{folder}/outcome={outcome}" for outcome in ("accepted", "refused")]
+    labelled.write.partitionBy("outcome").parquet(folder)
+    paths = [f"{folder}/{ACCEPTED}", f"{folder}/{REFUSED}"]
     for path in paths:
         SharedPath(spark, path).make_folder()
-    return SortedRows(spark, *paths, checked.schema)
+    return Outcomes(spark, *paths, checked.schema)

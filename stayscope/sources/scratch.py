@@ -29,11 +29,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new shared folder that is removed again when the block ends."""
+    """An unused path in the shared folder; what is written there is gone when the block ends."""
     path = new_folder(spark, purpose)
     folder = OwnFolder(spark, path)
     try:
-        yield path
+        yield f"{path}/work"
     finally:
         folder.remove()
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from stayscope import schema
 from stayscope.functions.expressions import literal
 from stayscope.sources.files import SharedPath
+from stayscope.sources.quarantine import ACCEPTED, REFUSED
 from stayscope.sources.scratch import new_folder
 from stayscope.sources.versions import VersionedFolder
 
@@ -40,6 +41,7 @@ class Table:
 
 
 _RECORD = schema.ddl(schema.EMPLOYEE_COLUMNS)
+_IMPORTED = f"source_file string, {_RECORD}"
 _FINDINGS = "audit string, item string, row_count bigint"
 _REJECTED = "source_file string, line_text string, reason string"
 _CUBE = (
@@ -47,10 +49,13 @@ _CUBE = (
     "attrition_yes bigint, attrition_rate_pct decimal(5,2), avg_monthly_income decimal(12,2)"
 )
 
-IMPORTED = Table(
-    STAGING_LAYER, "imported", "import", f"source_file string, {_RECORD}", "outcome=accepted"
+# Both tables of an import come from one write, into this subfolder.
+PARSED_LINES = "lines"
+
+IMPORTED = Table(STAGING_LAYER, "imported", "import", _IMPORTED, f"{PARSED_LINES}/{ACCEPTED}")
+REJECTED_LINES = Table(
+    STAGING_LAYER, "rejected_lines", "import", _REJECTED, f"{PARSED_LINES}/{REFUSED}"
 )
-REJECTED_LINES = Table(STAGING_LAYER, "rejected_lines", "import", _REJECTED, "outcome=refused")
 STAGING = Table(STAGING_LAYER, "employees", "staging", _RECORD)
 AUDIT_FINDINGS = Table(STAGING_LAYER, "audit_findings", "audit", _FINDINGS)
 DIM_JOB = Table(STAR_LAYER, "dim_job", "star", schema.ddl(schema.DIM_JOB_COLUMNS))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscope.schema import CHANGE_COLUMNS, ddl
 from stayscope.session import default_settings, run_together
 from stayscope.sources.files import SharedPath
+from stayscope.sources.sizes import partitions_for
 
 # State lives on disk and only its changes are uploaded, so it may outgrow the executors' memory.
 STATE_STORE_SETTINGS = {
@@ -82,8 +83,12 @@ def backfill(job: FeedJob, archive: DataFrame, folder: str, deliveries: int = 3)
     writes = (partial(df.write.parquet, f"{folder}/pending/{at}") for at, df in enumerate(parts))
     run_together(spark, *writes)
 
+    # State keeps the partitions of its first run for good, and adaptive execution can't merge them.
+    sized_to_archive = {"spark.sql.shuffle.partitions": str(partitions_for(archive))}
     feed = f"{folder}/feed"
     SharedPath(spark, feed).make_folder()
     for at in range(len(parts)):
         SharedPath(spark, f"{folder}/pending/{at}").move_to(SharedPath(spark, f"{feed}/{at}"))
-        job.start(read_feed(spark, feed)).awaitTermination()
+        with default_settings(spark, sized_to_archive):
+            query = job.start(read_feed(spark, feed))
+        query.awaitTermination()

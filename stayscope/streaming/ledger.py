@@ -10,6 +10,10 @@ from stayscope.operators.grouping import one_row_per
 from stayscope.sources.files import SharedPath
 from stayscope.sources.versions import empty_table
 
+# By default, the files of a killed write stay hidden from ``unseen`` and are then published by the
+# next write, next to their replacements. Here a task's files are visible at once, or never.
+_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class Extent(NamedTuple):
     """The months and the range of change ids that a batch covers."""
@@ -65,4 +69,5 @@ class Ledger:
     def append(self, rows: DataFrame) -> None:
         """Store rows that came from ``unseen``."""
         dated = rows.selectExpr("*", f"{self.month} AS month")
-        dated.write.mode("append").partitionBy("month").parquet(self.path)
+        writer = dated.write.options(**_PUBLISH_PER_TASK)
+        writer.mode("append").partitionBy("month").parquet(self.path)

@@ -120,9 +120,9 @@ def test_a_long_archived_export_is_unpacked_in_parts_and_loses_nothing(spark, wa
     people = [employee(number, job_role="a\rb") for number in range(25)]
     archive = frame(spark, archive_rows({-7: csv_lines(people)})[::-1], ARCHIVE)
 
-    unpack_archive(archive, str(tmp_path), lines_per_part=10)
-    import_exports(warehouse, str(tmp_path))
+    unpack_archive(archive, str(tmp_path / "files"), lines_per_part=10)
+    import_exports(warehouse, str(tmp_path / "files"))
 
-    assert len(list(tmp_path.glob("*/*/*.txt"))) == 3
+    assert len(list(tmp_path.glob("files/*/*/*.txt"))) == 3
     assert imported(warehouse) == people
     assert warehouse.read(IMPORTED).selectExpr(archive_file_id()).distinct().collect() == [(-7,)]

@@ -97,6 +97,15 @@ def test_a_strict_load_names_the_broken_constraints_and_changes_nothing(spark, w
     assert contents(warehouse) == before
 
 
+def test_a_strict_load_stages_nothing_if_a_line_was_rejected(warehouse, tmp_path):
+    exports = write_export(tmp_path, "all.csv", csv_lines([employee(1), employee(2, age="old")]))
+
+    with pytest.raises(LoadRefused, match="CSV"):
+        load.load_exports(warehouse, exports, strict=True)
+
+    assert warehouse.read(STAGING).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("builder", "complaint"), [("build_dim_job", "foreign_key"), ("build_fact", "were offered")]
 )

@@ -210,7 +210,10 @@ def test_reasons_are_the_attributes_whose_removal_lowers_the_odds_most(spark, mo
     ]
     scores = sorted(prediction.predict(model, frame(spark, [person, *without])).collect())
     odds, *odds_without = (row.leave_probability / (1 - row.leave_probability) for row in scores)
-    factors = sorted(zip((odds / other for other in odds_without), prediction.ATTRIBUTES))[::-1]
+    drops = dict(zip(prediction.ATTRIBUTES, (odds / other for other in odds_without)))
+    # Pay is judged against the level, so removing the level removes the effect of pay as well.
+    drops["job_level"] /= drops["monthly_income"]
+    factors = sorted(((factor, attribute) for attribute, factor in drops.items()), reverse=True)
 
     leaver = employee(1, attrition="Yes")
     (explained,) = prediction.explain(model, frame(spark, [person, leaver])).collect()

@@ -60,6 +60,7 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
 def test_a_working_folder_lies_in_the_shared_folder_and_is_removed(spark):
     with working_folder(spark, "test") as folder:
         assert folder.startswith(scratch_root(spark) + "/")
+        spark.range(1).write.parquet(folder)
         assert SharedPath(spark, folder).exists()
     assert not SharedPath(spark, folder).exists()
 

@@ -97,3 +97,15 @@ def test_a_half_stored_batch_is_completed_not_doubled(spark, tmp_path):
 
     assert rows(ledger.read()) == rows(batch)
     assert rows(ledger.read([202503]).select("change_id")) == [(3,)]
+
+
+def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), CHANGE, "entered_at")
+    changes = [change(1, 7, "2025-01-01")]
+    finished_task = tmp_path / "_temporary/0/task_202501010000_0001_m_000000/month=202501"
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(changes, CHANGE), finished_task / "part-00000.parquet")
+
+    ledger.append(ledger.unseen(frame(spark, changes, CHANGE)))
+
+    assert ledger.read().count() == 1
