@@ -17,6 +17,7 @@ SNAKE_CASE_HEADERS = EMPLOYEE_COLUMNS
 CAMEL_CASE_HEADERS = tuple(column.replace("_", "") for column in EMPLOYEE_COLUMNS)
 
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_LINE_IDENTITY = "struct(line_no, xxhash64(line_text) AS text_hash)"
 _CONTENTS = {field: f"get(fields, positions[{at}])" for at, field in enumerate(EMPLOYEE_FIELDS)}
 
 
@@ -32,7 +33,7 @@ def file_layouts(headers: DataFrame, names: Sequence[str] = SNAKE_CASE_HEADERS)
     problems = f"'header lacks ' || {listed('= 0')}, 'header repeats ' || {listed('> 1')}"
     return headers.selectExpr("*", f"{split_fields(header)} AS found").selectExpr(
         "source_file",
-        "line_no AS header_line_no",
+        f"{_LINE_IDENTITY} AS header_line",
         "size(found) AS width",
         f"transform({expected}, name -> CAST(array_position(found, name) - 1 AS int)) AS positions",
         f"""IF(found IS NULL, 'header has broken quoting', nullif(concat_ws('; ', {problems}), ''))
@@ -44,14 +45,14 @@ def _split_lines(exports: Exports, names: Sequence[str]) -> DataFrame:
     """Every non-empty line after a header with its ``fields``, layout and any ``shape_problem``."""
     layouts = materialized(file_layouts(exports.headers, names))
     shape_problem = """CASE
-        WHEN header_line_no IS NULL THEN 'file has no header'
+        WHEN header_line IS NULL THEN 'file has no header'
         WHEN header_problem IS NOT NULL THEN header_problem
         WHEN fields IS NULL THEN 'broken quoting'
         WHEN size(fields) != width THEN size(fields) || ' fields instead of ' || width
     END"""
     return (
         lookup_join(exports.lines, layouts, ["source_file"], "left", spread_by="line_no")
-        .where("line_text != '' AND NOT line_no <=> header_line_no")
+        .where(f"line_text != '' AND NOT {_LINE_IDENTITY} <=> header_line")
         .selectExpr("*", f"{split_fields('line_text')} AS fields")
         .selectExpr("*", f"{shape_problem} AS shape_problem")
     )

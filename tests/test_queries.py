@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pytest
 
+from stayscope.operators import joins
 from stayscope.queries import expected
 from stayscope.queries.index import QUERIES
 from stayscope.schema import JOB_ATTRIBUTES
@@ -27,12 +28,17 @@ class Results:
         return duck(self.folder).register("result", self[name]).sql(statement).fetchall()
 
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "messy", "salted", "empty"])
 def results(request, spark, data_root, tmp_path_factory) -> Iterator[Results]:
-    """Runs the selected tests' queries, several at a time, since none of them fills the cores."""
+    """Runs the selected tests' queries, several at a time, since none of them fills the cores.
+
+    'salted' treats messy tables as if they were huge: nothing is broadcast, and any key on three
+    rows counts as heavy.
+    """
     folder = {
         "sample": lambda: str(data_root / "sf0.01"),
         "messy": lambda: Mess(seed=1).write(tmp_path_factory.mktemp("messy")),
+        "salted": lambda: Mess(seed=2).write(tmp_path_factory.mktemp("salted")),
         "empty": lambda: write_tables(tmp_path_factory.mktemp("empty")),
     }[request.param]()
     selected = dict.fromkeys(
@@ -42,9 +48,15 @@ def results(request, spark, data_root, tmp_path_factory) -> Iterator[Results]:
     )
 
     def run(name: str) -> pa.Table:
-        return QUERIES[name](spark.newSession(), folder).toArrow()
-
-    with ThreadPoolExecutor(4) as pool:
+        session = spark.newSession()
+        if request.param == "salted":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return QUERIES[name](session, folder).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "salted":
+            for setting, value in {"SAMPLE_FRACTION": 1.0, "HEAVY_KEY_ROWS": 3, "SALTS": 5}.items():
+                patch.setattr(joins, setting, value)
         yield Results(folder, {name: pool.submit(run, name) for name in selected})
         pool.shutdown(cancel_futures=True)
 
