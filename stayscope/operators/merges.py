@@ -14,6 +14,7 @@ from stayscope.operators.labels import respell
 from stayscope.operators.numbering import number_by_hash
 from stayscope.operators.screening import loadable_rows
 from stayscope.schema import EMPLOYEE_ATTRIBUTES, JOB_ATTRIBUTES, JOB_LABELS, Star
+from stayscope.sources.scratch import materialized
 
 _RECORD_PARTS = {"employee": EMPLOYEE_ATTRIBUTES, "job": JOB_ATTRIBUTES, "fact": schema.FACT_VALUES}
 
@@ -36,7 +37,7 @@ def merge_employees(dimension: DataFrame, loadable: DataFrame) -> DataFrame:
             "IF(offered != stored, 'updated', 'unchanged') AS merge_action",
         )
     )
-    unknown = offered.join(dimension, "employee_number", "left_anti")
+    unknown = materialized(offered.join(dimension, "employee_number", "left_anti"))
     inserted = _continue_keys(unknown, ["employee_number"], dimension, "employee_key").selectExpr(
         "employee_key", "employee_number", "offered AS merged", "'inserted' AS merge_action"
     )

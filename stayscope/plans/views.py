@@ -18,6 +18,7 @@ from stayscope.sources.warehouse import (
     STAR_TABLES,
     Warehouse,
 )
+from stayscope.sources.writing import write_parquet
 
 KPI_VIEWS = {
     "v_attrition_overall": reports.ATTRITION_OVERALL,
@@ -106,7 +107,7 @@ def deliver_briefing(warehouse: Warehouse) -> str:
     briefings = VersionedFolder(warehouse.spark, f"{warehouse.root}/briefings")
     with briefings.next_version() as folder:
         writes = (
-            partial(report.write.parquet, f"{folder}/{name}")
+            partial(write_parquet, report, f"{folder}/{name}")
             for name, report in executive_briefing(warehouse).items()
         )
         run_together(warehouse.spark, *writes)

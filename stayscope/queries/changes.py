@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import history
 from stayscope.plans.roster import Roster
 from stayscope.sources.inputs import InputTables
-from stayscope.sources.scratch import new_folder, working_folder
+from stayscope.sources.scratch import new_folder
 from stayscope.sources.versions import VersionedTable
 from stayscope.streaming.alerts import HighRiskAlerts
 from stayscope.streaming.feed import FeedJob, backfill
@@ -41,8 +41,7 @@ def approx_changed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: FeedJob, data_dir: str) -> DataFrame:
-    with working_folder(job.spark, "feed") as folder:
-        backfill(job, InputTables(job.spark, data_dir).changes, folder)
+    backfill(job, InputTables(job.spark, data_dir).changes)
     return job.result()
 
 

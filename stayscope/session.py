@@ -8,8 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark fuses the work on a 35-column row into one method so long that the JVM takes many seconds to
+# compile it, or gives up. Above this many bytes it uses several short methods instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2000"}
+
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every micro-batch and every merge runs the same generated code again; keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",

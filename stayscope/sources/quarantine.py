@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayscope.sources.files import SharedPath
+from stayscope.sources.writing import write_parquet
 
 ACCEPTED, REFUSED = "outcome=accepted", "outcome=refused"
 
@@ -36,7 +37,7 @@ def store_by_outcome(checked: DataFrame, folder: str) -> Outcomes:
     """
     spark = checked.sparkSession
     labelled = checked.selectExpr("*", "IF(reason IS NULL, 'accepted', 'refused') AS outcome")
-    labelled.write.partitionBy("outcome").parquet(folder)
+    write_parquet(labelled, folder, partition_by=["outcome"])
     paths = [f"{folder}/{ACCEPTED}", f"{folder}/{REFUSED}"]
     for path in paths:
         SharedPath(spark, path).make_folder()

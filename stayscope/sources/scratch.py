@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.sources.files import OwnFolder
+from stayscope.sources.writing import write_parquet
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -39,7 +40,7 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, for a summary of a large table that several steps go on to read.
+    """Compute ``df`` once, for a result of costly work that several steps go on to read.
 
     Unlike a checkpoint, a written table tells the planner its true size, so it is broadcast
     exactly when it is small. Its folder is removed when the application ends.
@@ -47,5 +48,5 @@ def materialized(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "summary")
     OwnFolder(spark, path).remove_at_exit()
-    df.write.mode("append").parquet(path)
+    write_parquet(df, path, append=True)
     return spark.read.schema(df.schema).parquet(path)

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayscope.functions.expressions import literal
+from stayscope.session import WIDE_ROW_SETTINGS, default_settings
 from stayscope.sources.files import OwnFolder, SharedPath
+from stayscope.sources.writing import write_parquet
 
 MARKER = "_COMPLETE"
 
@@ -95,7 +97,7 @@ class VersionedTable(VersionedFolder):
     def replace(self, df: DataFrame, **notes: Any) -> None:
         """Store ``df``, which may itself be computed from this table."""
         with self.next_version(schema=df.schema.jsonValue(), **notes) as folder:
-            df.write.mode("append").parquet(folder)
+            write_parquet(df, folder, append=True)
 
     def read(self) -> DataFrame:
         if self._initial_schema is not None and self.current() is None:
@@ -120,6 +122,7 @@ class BucketedTable(VersionedFolder):
         with (
             self.next_version(columns=df.schema.toDDL(), buckets=buckets, **notes) as folder,
             self._passing_name() as name,
+            default_settings(self.spark, WIDE_ROW_SETTINGS),
         ):
             df.write.bucketBy(buckets, self.key).saveAsTable(name, format="parquet", path=folder)
 

@@ -20,6 +20,7 @@ from stayscope.sources.files import SharedPath
 from stayscope.sources.quarantine import ACCEPTED, REFUSED
 from stayscope.sources.scratch import new_folder
 from stayscope.sources.versions import VersionedFolder
+from stayscope.sources.writing import write_parquet
 
 STAGING_LAYER, STAR_LAYER, REPORTING_LAYER = "stg", "dw", "rpt"
 
@@ -91,7 +92,7 @@ class Draft:
         """Store ``df`` as ``table``, taking its columns by name and in their declared types."""
         declared = StructType.fromDDL(table.columns)
         typed = df.selectExpr(*declared.names).to(declared)
-        typed.write.parquet(table.path_in(self.folder))
+        write_parquet(typed, table.path_in(self.folder))
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.columns).parquet(table.path_in(self.folder))

@@ -1,15 +1,17 @@
 """Reading the change feed, and what all jobs on it have in common."""
 
 from abc import ABC, abstractmethod
-from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.schema import CHANGE_COLUMNS, ddl
-from stayscope.session import default_settings, run_together
+from stayscope.session import WIDE_ROW_SETTINGS, default_settings
 from stayscope.sources.files import SharedPath
+from stayscope.sources.scratch import working_folder
 from stayscope.sources.sizes import partitions_for
+from stayscope.sources.writing import write_parquet
 
 # State lives on disk and only its changes are uploaded, so it may outgrow the executors' memory.
 STATE_STORE_SETTINGS = {
@@ -56,7 +58,7 @@ class FeedJob(ABC):
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '5 minutes', or else catch up once and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, STATE_STORE_SETTINGS):
+        with default_settings(self.spark, STATE_STORE_SETTINGS | WIDE_ROW_SETTINGS):
             return (
                 self.prepare(changes)
                 .writeStream.outputMode(self.output_mode)
@@ -67,28 +69,24 @@ class FeedJob(ABC):
             )
 
 
-def backfill(job: FeedJob, archive: DataFrame, folder: str, deliveries: int = 3) -> None:
-    """Replay an archived table of changes through ``job``, by way of the new ``folder``.
+def backfill(job: FeedJob, archive: DataFrame, deliveries: int = 3) -> None:
+    """Replay an archived table of changes through ``job``, in the order in which it is stored.
 
-    The archive is cut by ``change_id`` into deliveries of about equal size. The job catches up and
-    stops after each, and resumes from its saved progress for the next.
+    The archive is copied into deliveries of about equal size. The job catches up and stops after
+    each, and resumes from its saved progress for the next. An archive that already consists of
+    many Parquet files needs no copy: give its folder to ``read_feed``.
     """
     spark = job.spark
-    shares = ", ".join(str(step / deliveries) for step in range(1, deliveries + 1))
-    percentiles = f"approx_percentile(change_id, array({shares}), 100)"
-    cuts = sorted(set((archive.selectExpr(percentiles).first()[0] or [])[:-1]))
-    starts = ["true", *(f"change_id > {cut}" for cut in cuts)]
-    ends = [*(f"change_id <= {cut}" for cut in cuts), "true"]
-    parts = [archive.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
-    writes = (partial(df.write.parquet, f"{folder}/pending/{at}") for at, df in enumerate(parts))
-    run_together(spark, *writes)
-
     # State keeps the partitions of its first run for good, and adaptive execution can't merge them.
     sized_to_archive = {"spark.sql.shuffle.partitions": str(partitions_for(archive))}
-    feed = f"{folder}/feed"
-    SharedPath(spark, feed).make_folder()
-    for at in range(len(parts)):
-        SharedPath(spark, f"{folder}/pending/{at}").move_to(SharedPath(spark, f"{feed}/{at}"))
-        with default_settings(spark, sized_to_archive):
-            query = job.start(read_feed(spark, feed))
-        query.awaitTermination()
+    with working_folder(spark, "backfill") as folder:
+        pending, feed = f"{folder}/pending", f"{folder}/feed"
+        write_parquet(archive, pending, maxRecordsPerFile=str(archive.count() // deliveries + 1))
+        files = [name for name in SharedPath(spark, pending).names() if name.endswith(".parquet")]
+        SharedPath(spark, feed).make_folder()
+        for delivery in np.array_split(files, min(deliveries, len(files))):
+            for name in delivery:
+                SharedPath(spark, f"{pending}/{name}").move_to(SharedPath(spark, f"{feed}/{name}"))
+            with default_settings(spark, sized_to_archive):
+                query = job.start(read_feed(spark, feed))
+            query.awaitTermination()

@@ -49,7 +49,10 @@ class StagingIngest(FeedJob):
 
 
 class FactAppend(FeedJob):
-    """Appends a dated fact per change. A key that the dimensions don't know stays null."""
+    """Appends a dated fact per change. A key that the dimensions don't know stays null.
+
+    The dimensions are those given at the start; restart the job to use newer ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, job: DataFrame, employee: DataFrame):
         super().__init__(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators.grouping import one_row_per
 from stayscope.sources.files import SharedPath
 from stayscope.sources.versions import empty_table
+from stayscope.sources.writing import write_parquet
 
 # By default, the files of a killed write stay hidden from ``unseen`` and are then published by the
 # next write, next to their replacements. Here a task's files are visible at once, or never.
@@ -69,5 +70,4 @@ class Ledger:
     def append(self, rows: DataFrame) -> None:
         """Store rows that came from ``unseen``."""
         dated = rows.selectExpr("*", f"{self.month} AS month")
-        writer = dated.write.options(**_PUBLISH_PER_TASK)
-        writer.mode("append").partitionBy("month").parquet(self.path)
+        write_parquet(dated, self.path, append=True, partition_by=["month"], **_PUBLISH_PER_TASK)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stayscope.sources.inputs import InputTables
 from stayscope.streaming.alerts import HighRiskAlerts
-from stayscope.streaming.feed import FeedJob, read_feed
+from stayscope.streaming.feed import FeedJob, backfill, read_feed
 from stayscope.streaming.ingest import FactAppend, StagingIngest
 from stayscope.streaming.kpis import DepartmentAttrition, WeeklyExits
 from stayscope.streaming.ledger import Ledger
@@ -74,6 +74,24 @@ def test_a_late_change_withdraws_one_alert_and_raises_another(spark, tmp_path):
     assert alerts_after(change(4, 7, "2025-04-01")) == [(2, 70, 0), (3, 70, None)]
 
 
+def test_a_backfilled_job_carries_on_with_the_live_feed(spark, tmp_path):
+    job = DepartmentAttrition(spark, str(tmp_path / "job"))
+    history = [change(n, n, "2025-01-01", department="Old", attrition="Yes") for n in (1, 2)]
+    backfill(job, frame(spark, history, CHANGE))
+    assert rows(job.result()) == [("old", 2, 2, 100)]
+
+    (tmp_path / "feed").mkdir()
+    rehire = change(3, 1, "2025-02-01", department="New")
+    pq.write_table(arrow_table([rehire], CHANGE), tmp_path / "feed/live.parquet")
+    query = job.start(read_feed(spark, str(tmp_path / "feed")), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows(job.result()) == [("new", 1, 0, 0), ("old", 1, 1, 100)]
+
+
 def test_staged_and_quarantined_records_keep_all_their_columns(spark, tmp_path):
     job = StagingIngest(spark, str(tmp_path / "job"))
     complete = change(1, 7, "2025-03-01", department=" ", education_field=None)
