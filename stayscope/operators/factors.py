@@ -1,13 +1,14 @@
 """Which attributes, alone or combined, go with leaving."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import literal, named, rows_of, struct
+from stayscope.functions.expressions import literal, named, rows_of
 from stayscope.functions.ratios import ATTRITION_RATE, quotient
 from stayscope.functions.text import HAS_LEFT, HAS_OUTCOME, folded
+from stayscope.operators.dimensions import denormalize
 from stayscope.operators.grouping import (
     COUNT_TOTALS,
     add_up,
@@ -15,50 +16,54 @@ from stayscope.operators.grouping import (
     group_by_all_of,
     with_overall,
 )
-from stayscope.operators.joins import with_employees
 from stayscope.operators.labels import folded_jobs
 from stayscope.operators.reports import MIN_GROUP_SIZE
 from stayscope.schema import JOB_ATTRIBUTES, MEASURES, RATINGS, Star
 from stayscope.sources.scratch import materialized
 
 PERSONAL_ATTRIBUTES = ("marital_status", "education", "stock_option_level", *RATINGS)
+SCANNED_ATTRIBUTES = (*JOB_ATTRIBUTES, *PERSONAL_ATTRIBUTES)
 
-PATTERN_JOB_ATTRIBUTES = ("business_travel", "department", "job_level", "over_time")
-PATTERN_FACT_ATTRIBUTES = (
-    "environment_satisfaction",
-    "job_satisfaction",
-    "stock_option_level",
-    "work_life_balance",
+# The attributes that a pattern can fix, in the steps in which they are searched.
+PATTERN_STEPS = (
+    ("business_travel", "department", "job_level", "over_time"),
+    ("environment_satisfaction", "job_satisfaction"),
+    ("stock_option_level", "work_life_balance"),
 )
+PATTERN_ATTRIBUTES = tuple(sorted(chain(*PATTERN_STEPS)))
 
 
-def attribute_counts(star: Star, personal: Sequence[str] = PERSONAL_ATTRIBUTES) -> DataFrame:
-    """Employees and leavers per value of the six job attributes and of the ``personal`` ones.
+def attribute_counts(star: Star) -> DataFrame:
+    """Employees and leavers per value of each scanned attribute, and ``overall``.
 
     A fact is counted twice, under its job and under its combination of personal values, rather
     than once per attribute. Only those counts are then listed attribute by attribute.
     """
-    facts = with_employees(star.fact, star.employee).join(star.job, "job_key", "left_semi")
     cells = (
-        facts.selectExpr("job_key", *personal, f"{HAS_LEFT} AS has_left")
-        .groupingSets([["job_key"], list(personal)], "job_key", *personal)
-        .agg(*named(employees="count(*)", attrition_yes="count_if(has_left)"))
+        denormalize(star)
+        .selectExpr(*SCANNED_ATTRIBUTES, f"{HAS_LEFT} AS has_left")
+        .groupingSets([JOB_ATTRIBUTES, PERSONAL_ATTRIBUTES], *SCANNED_ATTRIBUTES)
+        .agg(
+            *named(
+                is_job="grouping(job_level) = 0",
+                employees="count(*)",
+                attrition_yes="count_if(has_left)",
+            )
+        )
     )
     attributes = rows_of(
         {
             "attribute": literal(name),
             "attribute_value": f"CAST({folded(name)} AS string)",
-            "applies": f"job_key IS {'NOT NULL' if name in JOB_ATTRIBUTES else 'NULL'}",
+            "applies": "is_job" if name in JOB_ATTRIBUTES else "NOT is_job",
         }
-        for name in (*JOB_ATTRIBUTES, *personal)
+        for name in SCANNED_ATTRIBUTES
     )
-    values = cells.join(star.job, "job_key", "left").selectExpr(attributes, *COUNT_TOTALS)
-    counts = materialized(add_up(values.where("applies"), ["attribute", "attribute_value"]))
-    repeats = len(JOB_ATTRIBUTES) + len(personal)
+    values = cells.selectExpr(attributes, *COUNT_TOTALS).where("applies")
     return with_overall(
-        counts,
-        employees=f"sum(employees) DIV {repeats}",
-        leavers=f"sum(attrition_yes) DIV {repeats}",
+        materialized(add_up(values, ["attribute", "attribute_value"])),
+        employees=f"sum(employees) DIV {len(SCANNED_ATTRIBUTES)}",
+        leavers=f"sum(attrition_yes) DIV {len(SCANNED_ATTRIBUTES)}",
     )
 
 
@@ -78,9 +83,8 @@ def attribute_strength(star: Star) -> DataFrame:
     excess = "double(attrition_yes) * overall.employees - double(employees) * overall.leavers"
     expected = "double(employees) * overall.leavers * (overall.employees - overall.leavers)"
     chi_square = f"IF(count(employees) > 1, sum(try_divide(pow({excess}, 2), {expected})), NULL)"
-    attributes = (*JOB_ATTRIBUTES, *PERSONAL_ATTRIBUTES)
     return (
-        group_by_all_of(attribute_counts(star), "attribute", attributes)
+        group_by_all_of(attribute_counts(star), "attribute", SCANNED_ATTRIBUTES)
         .agg(*named(value_count="count(employees)", chi_square=chi_square, facts="sum(employees)"))
         .selectExpr(
             "* EXCEPT (facts)", "IF(chi_square > facts, 1D, sqrt(chi_square / facts)) AS cramers_v"
@@ -142,40 +146,32 @@ def high_attrition_patterns(
 ) -> DataFrame:
     """Every sizeable combination of up to eight conditions with well above average attrition.
 
-    A plain cube would turn each row into 256. Instead the job conditions are generalised first,
-    and combinations that are already too small are dropped, since more conditions can only make
-    them smaller. The conditions on the fact are then generalised for those that remain.
+    A plain cube would turn each fact into 256 rows. Instead the facts are counted once, and the
+    counts are cubed a few attributes at a time. Combinations that are already too small are
+    dropped between the steps, since further conditions can only make them smaller.
     """
-    per_job = count_leavers(fact, ["job_key", *PATTERN_FACT_ATTRIBUTES])
-    cells = materialized(
-        add_up(
-            per_job.join(folded_jobs(job), "job_key"),
-            [*PATTERN_JOB_ATTRIBUTES, *PATTERN_FACT_ATTRIBUTES],
-        )
-    )
+    on_fact = [name for name in PATTERN_ATTRIBUTES if name not in JOB_ATTRIBUTES]
+    per_job = count_leavers(fact, ["job_key", *on_fact])
+    cells = materialized(add_up(per_job.join(folded_jobs(job), "job_key"), PATTERN_ATTRIBUTES))
     company = cells.selectExpr(*(f"coalesce({total}, 0)" for total in COUNT_TOTALS.values()))
     all_employees, all_leavers = company.first()
-    is_sizeable = (
-        f"employees >= {min_employees} AND 100 * employees >= {min_share_pct * all_employees}"
-    )
+    smallest = max(min_employees, (min_share_pct * all_employees + 99) // 100)
     stands_out = (
         f"CAST(attrition_yes AS DECIMAL(19, 0)) * {100 * all_employees}"
         f" >= CAST(employees AS DECIMAL(19, 0)) * {min_lift_pct * all_leavers}"
     )
 
-    by_job = cells.selectExpr("*", f"{_generalisations(PATTERN_JOB_ATTRIBUTES)} AS job_part")
-    sizeable_job_parts = add_up(by_job, ["job_part"]).where(is_sizeable)
-    candidates = add_up(
-        by_job.join(sizeable_job_parts, "job_part", "left_semi"),
-        ["job_part", *PATTERN_FACT_ATTRIBUTES],
-    ).selectExpr("*", f"{_generalisations(PATTERN_FACT_ATTRIBUTES)} AS fact_part")
+    searched: list[str] = []
+    for step in PATTERN_STEPS:
+        if searched:
+            reach = f"sum(employees) OVER (PARTITION BY {', '.join(searched)}) AS reach"
+            cells = cells.selectExpr("*", reach).where(f"reach >= {smallest}")
+        cells = _cube_some(cells, step)
+        searched += step
 
-    attributes = sorted((*PATTERN_JOB_ATTRIBUTES, *PATTERN_FACT_ATTRIBUTES))
-    terms = ", ".join(f"'{name}=' || {name}" for name in attributes)
+    terms = ", ".join(f"'{name}=' || {name}" for name in PATTERN_ATTRIBUTES)
     return (
-        add_up(candidates, ["job_part", "fact_part"])
-        .where(f"{is_sizeable} AND attrition_yes > 0 AND {stands_out}")
-        .selectExpr("job_part.*", "fact_part.*", *COUNT_TOTALS)
+        cells.where(f"employees >= {smallest} AND attrition_yes > 0 AND {stands_out}")
         .selectExpr(
             f"concat_ws(';', {terms}) AS conditions",
             f"size(array_compact(array({terms}))) AS condition_count",
@@ -186,7 +182,8 @@ def high_attrition_patterns(
     )
 
 
-def _generalisations(columns: Sequence[str]) -> str:
-    """One row per subset of the non-null ``columns``, as a struct in which null means "any"."""
-    choices = ((column, f"NULL AS {column}") for column in columns)
-    return f"explode(array({', '.join(struct(fields) for fields in product(*choices))}))"
+def _cube_some(cells: DataFrame, cubed: Sequence[str]) -> DataFrame:
+    """Add subtotals over the ``cubed`` attributes, in which null then means "any value"."""
+    kept = [name for name in PATTERN_ATTRIBUTES if name not in cubed]
+    sets = [[*kept, *some] for size in range(len(cubed) + 1) for some in combinations(cubed, size)]
+    return cells.groupingSets(sets, *PATTERN_ATTRIBUTES).agg(*named(**COUNT_TOTALS))

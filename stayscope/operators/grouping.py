@@ -56,7 +56,7 @@ def add_up(counts: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
 def with_overall(groups: DataFrame, **aggregates: str) -> DataFrame:
     """Add a struct ``overall`` that holds ``aggregates`` over all rows of ``groups``.
 
-    It is a scalar subquery, which reuses the shuffle that produced the groups.
+    It is a scalar subquery, so the groups are not gathered in one task as they are by a window.
     """
     fields = struct(f"{sql} AS {name}" for name, sql in aggregates.items())
     return groups.withColumn("overall", groups.selectExpr(fields).scalar())

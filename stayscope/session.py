@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Spark fuses the work on a 35-column row into one method so long that the JVM takes many seconds to
 # compile it, or gives up. Above this many bytes it uses several short methods instead.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2000"}
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "4000"}
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
