@@ -53,7 +53,7 @@ def results(request, spark, data_root, tmp_path_factory) -> Iterator[Results]:
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         return QUERIES[name](session, folder).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         if request.param == "salted":
             for setting, value in {"SAMPLE_FRACTION": 1.0, "HEAVY_KEY_ROWS": 3, "SALTS": 5}.items():
                 patch.setattr(joins, setting, value)
