@@ -7,6 +7,7 @@ all where the next step reuses the join's partitioning. Salting the heavy keys a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import is_in
 from stayscope.sources.sizes import fits_broadcast
@@ -29,18 +30,20 @@ def lookup_join(
     """``rows.join(table, keys, how)`` for a ``table`` with one row per key, with even tasks.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A table below Spark's broadcast
-    threshold is left to be broadcast. Otherwise the rows of each heavy key are spread over many
-    tasks, and only that key's row of the table is repeated for them.
+    threshold is broadcast. Otherwise the rows of each heavy key are spread over many tasks, and
+    only that key's row of the table is repeated for them.
 
     Rows are spread by a hash of ``spread_by``, at best a unique column. The default also separates
     exact copies, and unlike a random number it sends a row the same way when a task is retried.
     Pass as ``sampled`` a DataFrame with about the same keys that is cheaper to read than ``rows``.
     """
     keys = list(keys)
+    if fits_broadcast(table):
+        # Without the hint the planner could still choose a shuffle, which would then be unsalted.
+        return rows.join(F.broadcast(table), keys, how)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    sampled = rows if sampled is None else sampled
-    heavy = [] if fits_broadcast(table) else _heavy_values(sampled, key_hash)
+    heavy = _heavy_values(rows if sampled is None else sampled, key_hash)
     if not heavy:
         return rows.join(table, keys, how)
     is_heavy = is_in(key_hash, heavy)

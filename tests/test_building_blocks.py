@@ -1,6 +1,8 @@
 """The skew-proof operators, each against the plain computation that it replaces."""
 
+import io
 import random
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -125,3 +127,12 @@ def test_a_salted_join_gives_the_plain_result_in_even_tasks(spark, how):
         assert rows(salted) == rows(events.join(table, "key", how))
 
     assert max(sizes) < 1.3 * sum(sizes) / 8
+
+
+def test_a_table_that_was_found_small_is_never_shuffled_unsalted(spark):
+    joined = lookup_join(spark.range(1000), spark.range(10), ["id"])
+
+    with default_settings(spark, SHUFFLE_EVERYTHING), redirect_stdout(io.StringIO()) as plan:
+        joined.explain()
+
+    assert "BroadcastHashJoin" in plan.getvalue()
