@@ -1,4 +1,4 @@
-"""Joining two large tables when a few keys may hold much of one of them.
+"""Joining two large tables when some keys may hold much of one of them.
 
 Adaptive execution splits a skewed join partition only once it is hundreds of megabytes, and not at
 all where the next step reuses the join's partitioning. Salting the heavy keys always works.
@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.expressions import is_in
 from stayscope.sources.sizes import fits_broadcast
 
 # A sample finds the heavy keys; it decides where rows are joined, never which rows are.
-SAMPLE_FRACTION = 0.01
-HEAVY_KEY_ROWS = 20_000
-MAX_HEAVY_KEYS = 100
-SALTS = 4096
+SAMPLE_ONE_IN = 100
+
+# A key is cut into slices of half an average shuffle partition, but of no fewer rows than this.
+SLICES_PER_PARTITION = 2
+MIN_SLICE_ROWS = 1000
 
 
 def lookup_join(
@@ -24,42 +24,54 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread_by: str = "spark_partition_id(), *",
+    spread_by: str | None = None,
     sampled: DataFrame | None = None,
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
-    """``rows.join(table, keys, how)`` for a ``table`` with one row per key, with even tasks.
+    """``rows.join(table, keys, how)`` for a ``table`` with few rows per key, with even tasks.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A table below Spark's broadcast
-    threshold is broadcast. Otherwise the rows of each heavy key are spread over many tasks, and
-    only that key's row of the table is repeated for them.
+    threshold, or below ``broadcast_bytes``, is broadcast. Otherwise the rows of every heavy key are
+    spread over as many tasks as they fill, and only that key's rows of the table are repeated for
+    them. No job runs until the result is used.
 
-    Rows are spread by a hash of ``spread_by``, at best a unique column. The default also separates
-    exact copies, and unlike a random number it sends a row the same way when a task is retried.
-    Pass as ``sampled`` a DataFrame with about the same keys that is cheaper to read than ``rows``.
+    Rows are sampled and spread by a hash of ``spread_by``, at best a unique column. Without it all
+    rows are counted, and exact copies are told apart by the partition they come from. Pass as
+    ``sampled`` a DataFrame with about the same keys that is cheaper to read than ``rows``.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if fits_broadcast(table, broadcast_bytes):
         # Without the hint the planner could still choose a shuffle, which would then be unsalted.
         return rows.join(F.broadcast(table), keys, how)
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    heavy = _heavy_values(rows if sampled is None else sampled, key_hash)
-    if not heavy:
-        return rows.join(table, keys, how)
-    is_heavy = is_in(key_hash, heavy)
-    spread = rows.selectExpr("*", f"IF({is_heavy}, pmod(hash({spread_by}), {SALTS}), 0) AS salt")
-    repeated = table.selectExpr(
-        "*", f"explode(IF({is_heavy}, sequence(0, {SALTS - 1}), array(0))) AS salt"
-    )
-    return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+    heavy = F.broadcast(heavy_keys(rows if sampled is None else sampled, key_hash, spread_by))
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        sliced = df.selectExpr("*", f"{key_hash} AS _key").join(heavy, "_key", "left")
+        return sliced.selectExpr("* EXCEPT (_key, _slices)", f"{salt} AS _salt")
+
+    slices = "coalesce(_slices, 1)"
+    spread = salted(rows, f"pmod(hash({spread_by or 'spark_partition_id(), *'}), {slices})")
+    repeated = salted(table, f"explode(sequence(0, {slices} - 1))")
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def heavy_keys(df: DataFrame, key: str, sample_by: str | None = None) -> DataFrame:
+    """Every value ``_key`` of the expression ``key`` that fills several ``_slices``.
+
+    The table has only so many slices, so the result has fewer rows than twice the number of
+    shuffle partitions, whatever the data. It is the same each time it is computed.
+    """
+    one_in = 1 if sample_by is None else SAMPLE_ONE_IN
+    sample = df if sample_by is None else df.where(f"pmod(xxhash64({sample_by}), {one_in}) = 0")
+    counts = sample.selectExpr(f"{key} AS _key").groupBy("_key").count()
+    slices = SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = counts.selectExpr(f"greatest(sum(count) / {slices}, {MIN_SLICE_ROWS} / {one_in})")
+    filled = F.ceil(F.col("count") / slice_rows.scalar()).cast("int")
+    return counts.select("_key", filled.alias("_slices")).where("_slices > 1")
 
 
 def with_employees(fact: DataFrame, employee: DataFrame) -> DataFrame:
     """The facts whose employee is in the dimension, with that employee's columns."""
     return lookup_join(fact, employee, ["employee_key"], spread_by="snapshot_id")
-
-
-def _heavy_values(df: DataFrame, expression: str) -> list[int]:
-    sample = df.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=0)
-    heavy = sample.groupBy("value").count().where(f"count >= {HEAVY_KEY_ROWS * SAMPLE_FRACTION}")
-    return [row.value for row in heavy.orderBy("count", ascending=False).take(MAX_HEAVY_KEYS)]

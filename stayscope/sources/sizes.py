@@ -17,14 +17,17 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return size if size < _UNKNOWN_FROM else None
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is expected to stay within the session's broadcast threshold."""
+def fits_broadcast(df: DataFrame, at_least: int = 0) -> bool:
+    """Whether ``df`` is expected to stay within the session's broadcast threshold.
+
+    ``at_least`` raises the threshold to so many bytes, unless the session forbids broadcasts.
+    """
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = estimated_bytes(df)
-    return size is not None and size <= threshold
+    return size is not None and threshold >= 0 and size <= max(threshold, at_least)
 
 
-def partitions_for(df: DataFrame) -> int:
-    """How many lasting partitions suit ``df``: one per 128 MB, and at least one per core."""
+def partitions_for(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> int:
+    """How many partitions suit ``df``: one per ``partition_bytes``, and at least one per core."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(max((estimated_bytes(df) or 0) // PARTITION_BYTES, cores), MAX_PARTITIONS)
+    return min(max((estimated_bytes(df) or 0) // partition_bytes, cores), MAX_PARTITIONS)
