@@ -85,6 +85,8 @@ class RememberingTokenizer:
         is_cut[spaces] = self._opens_word[data[1:][spaces]]
         after_letter = (data[:-1] | 0x20) - ord("a") < 26
         is_cut[1:-1] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        # A text's last space leads no word, whatever the next text begins with.
+        is_cut[raw.offsets - 1] = False
         is_cut[raw.offsets] = True
         return np.flatnonzero(is_cut)
 
