@@ -70,7 +70,8 @@ def log10_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     that are only to be scored have a count of 0.
     """
     subtree = f"shiftright(gram, {8 * (depth - MIN_DEPTH)}) & 65535 AS subtree"
-    dealt = counts.selectExpr("*", subtree).repartition("subtree").sortWithinPartitions("subtree")
+    grams = counts.selectExpr("gram", "count", subtree)
+    dealt = grams.repartition("subtree").sortWithinPartitions("subtree")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in _whole_subtrees(batches):
