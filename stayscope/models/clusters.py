@@ -1,23 +1,28 @@
 """Grouping current employees by their five satisfaction ratings, with k-means.
 
-Ratings take few values, so the work is done on the distinct combinations, each weighted by its
-headcount. The facts are read twice in all: to count the combinations, and to label them.
+Ratings take few values, so the work is done on all distinct combinations, each weighted by its
+headcount. Several differently seeded trials advance together, one aggregation per step. The facts
+are read twice in all: to count the combinations, and to label them.
 """
 
+import json
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import literal, named
+from stayscope.functions.expressions import named
 from stayscope.functions.text import IS_CURRENT
 from stayscope.schema import RATINGS
 from stayscope.sources.scratch import materialized
 
-# Starting centres are tried out on this many of the most common combinations.
-STARTING_POINTS = 5000
-STARTS = 12
-MAX_PASSES = 100
+# After so many steps, only the best of the trials goes on, until nobody changes cluster.
+TRIALS = 12
+TRIAL_STEPS = 4
+
+Centres = list[list[float]]
+
+_POINT = f"CAST(array({', '.join(RATINGS)}) AS array<double>)"
+_MEANS = {f"avg_{rating}": f"sum({rating} * count) / sum(count)" for rating in RATINGS}
 
 
 class Clustering(NamedTuple):
@@ -27,85 +32,67 @@ class Clustering(NamedTuple):
     profiles: DataFrame
 
 
+class _Step(NamedTuple):
+    """The means of a trial's non-empty clusters. A higher ``fit`` leaves less variance."""
+
+    fit: float
+    means: Centres
+
+
 def cluster_by_ratings(fact: DataFrame, clusters: int = 6) -> Clustering:
     """Cluster the current employees. Totals are integers, so a rerun gives the same clusters."""
     current = fact.where(IS_CURRENT).select("snapshot_id", *RATINGS)
     points = materialized(current.groupBy(*RATINGS).count())
-    centres = _starting_centres(points, clusters)
-    means = _cluster_means(points, centres)
-    for _ in range(MAX_PASSES):
-        if len(means) == 0 or np.allclose(means, centres, rtol=0, atol=1e-4):
-            break
-        moved = _cluster_means(points, means)
-        if len(moved) < len(means):
-            break
-        centres, means = means, moved
-
-    to_own_mean = f"element_at({_distances(means)}, cluster_id)"
-    members = _assign(current, centres).selectExpr(
-        "snapshot_id", "cluster_id", f"{to_own_mean} AS squared_distance"
+    clusters = min(clusters, points.count())
+    steps = [_Step(0, [])] * TRIALS
+    for _ in range(TRIAL_STEPS):
+        steps = _step(points, _seeded(points, [step.means for step in steps], clusters))
+
+    # Every step lowers the variance, so no grouping comes twice and this ends.
+    centres, means = None, max(steps).means
+    while means != centres:
+        (centres,) = _seeded(points, [means], clusters)
+        means = _step(points, [centres])[0].means
+
+    members = _assign(current, [centres]).select("snapshot_id", "cluster_id", "squared_distance")
+    by_cluster = _assign(points, [centres]).groupBy("cluster_id")
+    return Clustering(members, by_cluster.agg(*named(employees="sum(count)", **_MEANS)))
+
+
+def _assign(rows: DataFrame, trials: list[Centres]) -> DataFrame:
+    """Each row once per ``trial``, with its nearest centre there, if the trial has any."""
+    # As one constant, the centres can change without Spark generating new code.
+    listed = f"from_json('{json.dumps(trials)}', 'array<array<array<double>>>')"
+    gaps = " + ".join(f"pow({rating} - centre[{at}], 2)" for at, rating in enumerate(RATINGS))
+    return (
+        rows.selectExpr("*", f"posexplode({listed}) AS (trial, centres)")
+        .selectExpr("* EXCEPT (centres)", f"transform(centres, centre -> {gaps}) AS distances")
+        .selectExpr(
+            "* EXCEPT (distances)",
+            "CAST(array_position(distances, array_min(distances)) AS int) AS cluster_id",
+            "array_min(distances) AS squared_distance",
+        )
     )
-    return Clustering(members, _profiles(points, centres))
-
-
-def _distances(centres: np.ndarray) -> str:
-    """SQL for the array of a row's squared distances to ``centres``."""
-    gaps = (
-        [f"({rating} - {literal(value)})" for rating, value in zip(RATINGS, centre)]
-        for centre in centres
-    )
-    sums = (" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps)
-    return f"CAST(array({', '.join(sums)}) AS array<double>)"
-
-
-def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    nearest = "CAST(array_position(distances, array_min(distances)) AS int)"
-    return rows.selectExpr("*", f"{_distances(centres)} AS distances").selectExpr(
-        *rows.columns, f"{nearest} AS cluster_id"
-    )
-
-
-def _profiles(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    means = {f"avg_{rating}": f"sum({rating} * count) / sum(count)" for rating in RATINGS}
-    clusters = _assign(points, centres).groupBy("cluster_id")
-    return clusters.agg(*named(employees="sum(count)", **means))
-
-
-def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    return np.array([row[2:] for row in sorted(_profiles(points, centres).collect())])
-
-
-def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several seeded k-means runs on the most common combinations."""
-    order = ["count", *RATINGS]
-    common = np.array(points.orderBy(order, ascending=False).take(STARTING_POINTS), dtype=float)
-    if len(common) <= clusters:
-        return common.reshape(-1, len(order))[:, :-1]
-    ratings, weights = common[:, :-1], common[:, -1]
-    random = np.random.default_rng(0)
-    trials = (_k_means(ratings, weights, clusters, random) for _ in range(STARTS))
-    return min(trials, key=lambda centres: weights @ _squared(ratings, centres).min(axis=1))
 
 
-def _k_means(
-    ratings: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Pick centres far apart (k-means++), then move them for as long as each keeps a member."""
-    centres = ratings[[random.choice(len(ratings), p=weights / weights.sum())]]
-    while len(centres) < clusters:
-        pull = weights * _squared(ratings, centres).min(axis=1)
-        centres = np.vstack([centres, ratings[random.choice(len(ratings), p=pull / pull.sum())]])
+def _seeded(points: DataFrame, trials: list[Centres], clusters: int) -> list[Centres]:
+    """Fill each trial up with points drawn by headcount times squared distance (k-means++).
 
-    nearest = _squared(ratings, centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        members = np.eye(clusters)[nearest].T * weights
-        moved = members @ ratings / members.sum(axis=1, keepdims=True)
-        nearest = _squared(ratings, moved).argmin(axis=1)
-        if np.array_equal(moved, centres) or len(set(nearest)) < clusters:
-            break
-        centres = moved
-    return centres
+    A draw is a race that each point finishes after an exponential time, taken from a hash.
+    """
+    while (fewest := min(map(len, trials))) < clusters:
+        uniform = f"(pmod(xxhash64({_POINT}, trial, {fewest}), {2**50}) + 0.5D) / {2**50}"
+        speed = f"count * coalesce(squared_distance, 1) / -ln({uniform})"
+        draws = _assign(points, trials).groupBy("trial").agg(*named(won=f"max_by({_POINT}, {speed})"))
+        drawn = dict(draws.collect())
+        trials = [[*centres, drawn[trial]][:clusters] for trial, centres in enumerate(trials)]
+    return trials
 
 
-def _squared(ratings: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((ratings[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _step(points: DataFrame, trials: list[Centres]) -> list[_Step]:
+    by_cluster = _assign(points, trials).groupBy("trial", "cluster_id")
+    steps = [_Step(0, [])] * len(trials)
+    for trial, _, size, *mean in sorted(by_cluster.agg(*named(n="sum(count)", **_MEANS)).collect()):
+        fit, means = steps[trial]
+        steps[trial] = _Step(fit + size * sum(value**2 for value in mean), [*means, mean])
+    return steps

@@ -7,58 +7,84 @@ purpose: a score that steers decisions about people must not rest on them.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.expressions import each, literal, rows_of, struct
 from stayscope.functions.risk import risk_score
 from stayscope.functions.tenure import IS_NEW_HIRE
 from stayscope.functions.text import HAS_LEFT, HAS_OUTCOME, IS_CURRENT, canonical, cleaned
+from stayscope.operators.audits import PLAUSIBLE_RANGES, PlausibleRange
 from stayscope.operators.dimensions import denormalize
 from stayscope.operators.grouping import COUNT_TOTALS, add_up, count_leavers, single_rows
+from stayscope.operators.joins import lookup_join
 from stayscope.schema import JOB_LABELS, RATINGS, Star
+from stayscope.sources.scratch import materialized
+from stayscope.sources.writing import write_parquet
 
 
-def _within(column: str, lowest: int, highest: int) -> str:
-    return f"IF({column} BETWEEN {lowest} AND {highest}, {column}, NULL)"
+def _plausible(column: str) -> str:
+    """The value, unless the audits call it impossible; where they have no rule, unless negative."""
+    ranges = {expected.column: expected for expected in PLAUSIBLE_RANGES}
+    return f"IF({ranges.get(column, PlausibleRange(column, 0)).holds}, {column}, NULL)"
 
 
+# Amounts without an upper limit enter by their logarithm, so that a huge one has a bounded pull.
+_OPEN_ENDED = (
+    "distance_from_home",
+    "num_companies_worked",
+    "total_working_years",
+    "years_since_last_promotion",
+)
 NUMERIC_INPUTS = {
-    **{rating: _within(rating, 1, 4) for rating in RATINGS},
-    "job_level": _within("job_level", 1, 5),
-    "stock_option_level": _within("stock_option_level", 0, 3),
-    "distance_from_home": _within("distance_from_home", 0, 200),
-    "num_companies_worked": _within("num_companies_worked", 0, 30),
-    "total_working_years": f"log1p({_within('total_working_years', 0, 60)})",
+    **{grade: _plausible(grade) for grade in (*RATINGS, "job_level", "stock_option_level")},
+    **{amount: f"log1p({_plausible(amount)})" for amount in _OPEN_ENDED},
     "years_at_company": f"CAST({IS_NEW_HIRE} AS int)",
-    "years_since_last_promotion": _within("years_since_last_promotion", 0, 60),
 }
-LOG_INCOME = f"ln({_within('monthly_income', 1, 200_000)})"
+LOG_INCOME = f"ln({_plausible('monthly_income')})"
 JOB_LEVELS = range(1, 6)
 ATTRIBUTES = (*NUMERIC_INPUTS, "monthly_income", *JOB_LABELS)
 
-# A label needs a thousandth of the facts to get an effect of its own, so no column has more than
-# 1,000 of them. Each effect is pulled towards zero as if by this many average employees.
-MIN_LABEL_SHARE = 0.001
+# Every label has an effect of its own, pulled towards zero as if by this many average employees.
 LABEL_SMOOTHING = 100
 
 # The ridge penalty weighs as much as this many facts, so it fades as the warehouse grows.
 PENALTY_FACTS = 20
 
 
+@dataclass(frozen=True)
+class AttritionModel:
+    """The fitted ``pipeline``, and a table with the ``effect`` of every ``label`` it has seen."""
+
+    pipeline: PipelineModel
+    label_effects: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "AttritionModel":
+        effects = spark.read.schema("label string, effect double").parquet(f"{folder}/labels")
+        return cls(PipelineModel.load(f"{folder}/pipeline"), effects)
+
+    def save(self, folder: str) -> None:
+        write_parquet(self.label_effects, f"{folder}/labels")
+        self.pipeline.save(f"{folder}/pipeline")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(_with_label_features(rows, self.label_effects))
+
+
 def training_rows(star: Star) -> DataFrame:
     """The attributes and outcome of every complete fact that says Yes or No."""
     rows = denormalize(star).selectExpr(*each(cleaned, (*ATTRIBUTES, "attrition")))
     return rows.where(HAS_OUTCOME)
 
 
-def train(rows: DataFrame) -> PipelineModel:
+def train(rows: DataFrame) -> AttritionModel:
     """Fit the model, input preparation included, on ``training_rows``."""
     averages = struct(f"round(avg({sql}), 6)" for sql in NUMERIC_INPUTS.values())
     usual_pay = struct(
@@ -69,22 +95,24 @@ def train(rows: DataFrame) -> PipelineModel:
     features = {
         **{name: _centred(sql, mean) for (name, sql), mean in zip(NUMERIC_INPUTS.items(), means)},
         "monthly_income": _pay_feature(pay_by_level),
-        **_label_features(rows, facts, leavers),
     }
-    selected = ", ".join(f"{features[name]} AS {_feature(name)}" for name in ATTRIBUTES)
+    selected = ", ".join(f"{sql} AS {_feature(name)}" for name, sql in features.items())
     preparation = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
+    effects = materialized(_label_effects(rows, facts, leavers))
+    prepared = preparation.transform(_with_label_features(rows, effects))
 
     # One average leaver and one average stayer keep the fit defined if nobody, or everybody, left.
     columns = [_feature(name) for name in ATTRIBUTES]
     prior = rows.sparkSession.range(2, numPartitions=1).selectExpr(*["0D"] * len(columns), "id")
-    examples = preparation.transform(rows).selectExpr(*columns, f"IF({HAS_LEFT}, 1, 0) AS label")
+    examples = prepared.selectExpr(*columns, f"IF({HAS_LEFT}, 1, 0) AS label")
     learner = Pipeline(
         stages=[
             VectorAssembler(inputCols=columns, outputCol="features"),
             LogisticRegression(family="binomial", regParam=PENALTY_FACTS / (facts + 2)),
         ]
     )
-    return PipelineModel([preparation, *learner.fit(examples.union(prior)).stages])
+    fitted = learner.fit(examples.union(prior))
+    return AttritionModel(PipelineModel([preparation, *fitted.stages]), effects)
 
 
 def _feature(attribute: str) -> str:
@@ -108,33 +136,34 @@ def _pay_feature(pay_by_level: Sequence[float | None]) -> str:
     return f"CASE job_level {' '.join(cases)} ELSE 0D END"
 
 
-def _label_features(rows: DataFrame, facts: int, leavers: int) -> dict[str, str]:
-    """Per label column, SQL for how far a label's log-odds of leaving are from the company's."""
+def _tagged_label(column: str) -> str:
+    return f"concat('{column}=', {canonical(column)})"
 
-    def log_odds(share: float) -> float:
-        return math.log(share / (1 - share))
 
+def _label_effects(rows: DataFrame, facts: int, leavers: int) -> DataFrame:
+    """How far each label's log-odds of leaving are from the company's."""
     company = (leavers + 1) / (facts + 2)
     by_label = count_leavers(rows, JOB_LABELS).selectExpr(
-        rows_of({"attribute": literal(name), "label": canonical(name)} for name in JOB_LABELS),
-        *COUNT_TOTALS,
-    )
-    common = add_up(by_label, ["attribute", "label"]).where(
-        f"label IS NOT NULL AND employees >= {facts * MIN_LABEL_SHARE}"
+        rows_of({"label": _tagged_label(name)} for name in JOB_LABELS), *COUNT_TOTALS
     )
-    entries = defaultdict(list)
-    for attribute, label, employees, left in sorted(common.collect()):
-        share = (left + LABEL_SMOOTHING * company) / (employees + LABEL_SMOOTHING)
-        effect = round(log_odds(share) - log_odds(company), 6)
-        entries[attribute] += [literal(label), literal(effect)]
-    return {
-        name: f"""coalesce(try_element_at(
-            CAST(map({", ".join(entries[name])}) AS map<string, double>), {canonical(name)}), 0)"""
-        for name in JOB_LABELS
-    }
+    left = f"attrition_yes + {literal(LABEL_SMOOTHING * company)}"
+    stayed = f"employees - attrition_yes + {literal(LABEL_SMOOTHING * (1 - company))}"
+    effect = f"ln(({left}) / ({stayed})) - {literal(math.log(company / (1 - company)))}"
+    labels = add_up(by_label, ["label"]).where("label IS NOT NULL")
+    return labels.selectExpr("label", f"round({effect}, 6) AS effect")
+
+
+def _with_label_features(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    joined = rows
+    for name in JOB_LABELS:
+        label = f"{_tagged_label(name)} AS label"
+        joined = lookup_join(
+            joined.selectExpr("*", label), effects, ["label"], "left", sampled=rows.selectExpr(label)
+        ).selectExpr(*joined.columns, f"coalesce(effect, 0) AS {_feature(name)}")
+    return joined
 
 
-def _score(model: PipelineModel, extract: DataFrame) -> DataFrame:
+def _score(model: AttritionModel, extract: DataFrame) -> DataFrame:
     columns = ("employee_number", *ATTRIBUTES, "attrition")
     employees = single_rows(extract.selectExpr(*each(cleaned, columns)))
     return (
@@ -144,7 +173,7 @@ def _score(model: PipelineModel, extract: DataFrame) -> DataFrame:
     )
 
 
-def predict(model: PipelineModel, extract: DataFrame) -> DataFrame:
+def predict(model: AttritionModel, extract: DataFrame) -> DataFrame:
     """A ``leave_probability`` for every employee whom the extract describes exactly once.
 
     The rule score and the extract's own label, which the model never sees, come along for
@@ -155,13 +184,13 @@ def predict(model: PipelineModel, extract: DataFrame) -> DataFrame:
     )
 
 
-def explain(model: PipelineModel, extract: DataFrame, reasons: int = 3) -> DataFrame:
+def explain(model: AttritionModel, extract: DataFrame, reasons: int = 3) -> DataFrame:
     """Each current employee's probability, and the attributes that raise it most.
 
     Every reason has the attribute's name, the employee's value, and the factor by which that
     value multiplies their odds of leaving. They are null where fewer attributes raise the odds.
     """
-    weights = model.stages[-1].coefficients
+    weights = model.pipeline.stages[-1].coefficients
     effects = (
         struct(
             [

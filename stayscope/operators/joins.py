@@ -14,9 +14,12 @@ from stayscope.sources.sizes import fits_broadcast
 # A sample finds the heavy keys; it decides where rows are joined, never which rows are.
 SAMPLE_ONE_IN = 100
 
-# A key is cut into slices of half an average shuffle partition, but of no fewer rows than this.
-SLICES_PER_PARTITION = 2
-MIN_SLICE_ROWS = 1000
+# A key is heavy if it has more rows than one of so many shares of an average shuffle partition.
+SHARES_PER_PARTITION = 4
+MIN_SHARE_ROWS = 1000
+
+# Slices land in partitions at random, so they must be small for the partitions to come out even.
+SLICES_PER_SHARE = 32
 
 
 def lookup_join(
@@ -32,8 +35,8 @@ def lookup_join(
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A table below Spark's broadcast
     threshold, or below ``broadcast_bytes``, is broadcast. Otherwise the rows of every heavy key are
-    spread over as many tasks as they fill, and only that key's rows of the table are repeated for
-    them. No job runs until the result is used.
+    spread over many tasks, and only that key's rows of the table are repeated for them.
+    No job runs until the result is used.
 
     Rows are sampled and spread by a hash of ``spread_by``, at best a unique column. Without it all
     rows are counted, and exact copies are told apart by the partition they come from. Pass as
@@ -58,18 +61,18 @@ def lookup_join(
 
 
 def heavy_keys(df: DataFrame, key: str, sample_by: str | None = None) -> DataFrame:
-    """Every value ``_key`` of the expression ``key`` that fills several ``_slices``.
+    """Every heavy value ``_key`` of the expression ``key``, and the ``_slices`` to cut it into.
 
-    The table has only so many slices, so the result has fewer rows than twice the number of
-    shuffle partitions, whatever the data. It is the same each time it is computed.
+    A table has only so many shares, so the result has fewer than four rows per shuffle partition,
+    whatever the data. It is the same each time it is computed.
     """
     one_in = 1 if sample_by is None else SAMPLE_ONE_IN
     sample = df if sample_by is None else df.where(f"pmod(xxhash64({sample_by}), {one_in}) = 0")
     counts = sample.selectExpr(f"{key} AS _key").groupBy("_key").count()
-    slices = SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = counts.selectExpr(f"greatest(sum(count) / {slices}, {MIN_SLICE_ROWS} / {one_in})")
-    filled = F.ceil(F.col("count") / slice_rows.scalar()).cast("int")
-    return counts.select("_key", filled.alias("_slices")).where("_slices > 1")
+    shares = SHARES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share_rows = counts.selectExpr(f"greatest(sum(count) / {shares}, {MIN_SHARE_ROWS} / {one_in})")
+    slices = F.ceil(SLICES_PER_SHARE * F.col("count") / share_rows.scalar()).cast("int")
+    return counts.select("_key", slices.alias("_slices")).where(f"_slices > {SLICES_PER_SHARE}")
 
 
 def with_employees(fact: DataFrame, employee: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.models import prediction
@@ -32,13 +31,13 @@ def train_model(star: Star, folder: str) -> None:
         rows.replace(prediction.training_rows(star))
         model = prediction.train(rows.read())
     with VersionedFolder(spark, f"{folder}/models").next_version() as version:
-        model.save(f"{version}/model")
+        model.save(version)
 
 
-def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+def load_model(spark: SparkSession, folder: str) -> prediction.AttritionModel:
     """The newest model that ``train_model`` saved under ``folder``."""
     version = VersionedFolder(spark, f"{folder}/models").require_current()
-    return PipelineModel.load(f"{version.folder}/model")
+    return prediction.AttritionModel.load(spark, version.folder)
 
 
 def score_extract(extract: DataFrame, folder: str) -> Scores:

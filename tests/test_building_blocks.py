@@ -10,7 +10,7 @@ import pytest
 
 from stayscope.operators import numbering
 from stayscope.operators.grouping import latest_rows, one_row_per, single_rows
-from stayscope.operators.joins import lookup_join
+from stayscope.operators.joins import heavy_keys, lookup_join
 from stayscope.operators.labels import respell
 from stayscope.operators.runs import state_runs
 from stayscope.session import default_settings
@@ -136,3 +136,11 @@ def test_a_table_that_was_found_small_is_never_shuffled_unsalted(spark):
         joined.explain()
 
     assert "BroadcastHashJoin" in plan.getvalue()
+
+
+def test_every_heavy_key_is_split_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    events = session.range(400_000).selectExpr("IF(id < 300000, id % 150, id) AS key")
+
+    assert [key for key, _ in rows(heavy_keys(events, "key"))] == list(range(150))

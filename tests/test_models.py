@@ -130,13 +130,17 @@ def test_everyone_is_in_the_cluster_with_the_nearest_mean(spark, sample, folder)
         assert members.squared_distance.mean() <= 0.6 * facts[list(RATINGS)].var(ddof=0).sum()
 
 
-def test_clusters_settle_on_all_combinations_not_just_the_starting_ones(sample, monkeypatch):
-    monkeypatch.setattr(clusters, "STARTING_POINTS", 40)
+def test_clusters_are_seeded_from_rare_combinations_too(spark):
+    grid = [f"int(id DIV {6**place} % 6) AS {rating}" for place, rating in enumerate(RATINGS)]
+    far_away = [f"int(id * 5) AS {rating}" for rating in RATINGS]
+    common = spark.range(2 * 6**5).selectExpr("id AS snapshot_id", *grid)
+    fact = common.union(spark.range(-300, -297).selectExpr("id", *far_away))
 
-    clustering = clusters.cluster_by_ratings(sample.fact)
+    clustering = clusters.cluster_by_ratings(fact.selectExpr("*", "'No' AS attrition"))
 
     members = clustering.members.toPandas()
-    assert_settled_clusters(members, duck(sample.folder).sql(CURRENT).df())
+    assert_settled_clusters(members, fact.toPandas())
+    assert members.cluster_id.value_counts().min() == 3
     sizes = dict(clustering.profiles.select("cluster_id", "employees").collect())
     assert sizes == members.cluster_id.value_counts().to_dict()
 
@@ -225,6 +229,22 @@ def test_reasons_are_the_attributes_whose_removal_lowers_the_odds_most(spark, mo
         assert explained[f"reason_{place}_odds_factor"] == pytest.approx(factor, rel=1e-3)
 
 
+def test_a_rare_label_and_a_very_high_income_have_their_effect(spark, tmp_path):
+    def person(n: int) -> dict:
+        department, income = "AB"[n % 2], 1000 * 3 ** (n // 2 % 2)
+        leaves = n // 4 % 20 < 1 + 5 * (department == "B") + 3 * (income == 1000)
+        return employee(n, department=department, monthly_income=income, attrition="Yes" if leaves else "No")
+
+    rare = [employee(-n, department="Rare", attrition="Yes", monthly_income=1000) for n in range(1, 10)]
+    scoring.train_model(star_of(spark, [*map(person, range(12_000)), *rare]), str(tmp_path))
+    asked = [("Rare", 3000), ("Unseen", 3000), ("Unseen", 150_000), ("Unseen", 900_000)]
+    extract = [employee(n, department=name, monthly_income=pay) for n, (name, pay) in enumerate(asked)]
+
+    scores = prediction.predict(scoring.load_model(spark, str(tmp_path)), frame(spark, extract))
+
+    assert (np.diff([row.leave_probability for row in sorted(scores.collect())]) < 0).all()
+
+
 def test_every_current_employee_is_explained(spark, sample):
     explained = learning.attrition_prediction_reasons(spark, sample.folder).toPandas()
 

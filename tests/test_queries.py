@@ -55,7 +55,7 @@ def results(request, spark, data_root, tmp_path_factory) -> Iterator[Results]:
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         if request.param == "salted":
-            for setting, value in {"SAMPLE_ONE_IN": 1, "MIN_SLICE_ROWS": 2}.items():
+            for setting, value in {"SAMPLE_ONE_IN": 1, "MIN_SHARE_ROWS": 2}.items():
                 patch.setattr(joins, setting, value)
         yield Results(folder, {name: pool.submit(run, name) for name in selected})
         pool.shutdown(cancel_futures=True)
