@@ -1,4 +1,4 @@
-"""The command line: load CSV exports, run a ready-made query, or follow the change feed."""
+"""The command line: load CSV exports, read a view, run a ready-made query, or follow the feed."""
 
 import argparse
 import inspect
@@ -67,6 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail rather than set rows aside")
     load.set_defaults(run=_load)
 
+    view = commands.add_parser("view", help="read a view of a stored warehouse, without a load")
+    view.add_argument("name", nargs="?", help="leave it out to list the published views")
+    view.add_argument("--warehouse", required=True, help="where the tables are stored")
+    view.add_argument("--prefix", default="", help="prefix of the schemas stg, dw and rpt")
+    view.add_argument("--output", help="new folder for the whole result, as Parquet")
+    view.set_defaults(run=_view)
+
     listing = commands.add_parser("list", help="name the ready-made queries")
     listing.set_defaults(run=_list)
 
@@ -111,8 +118,22 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _view(options: argparse.Namespace) -> None:
+    warehouse = Warehouse.open(build_session(), options.warehouse, options.prefix)
+    published = warehouse.published_views()
+    if options.name is None:
+        print(*published, sep="\n")
+    elif options.name in published:
+        _deliver(warehouse.read_view(options.name), options)
+    else:
+        sys.exit(f"{options.warehouse} has no view {options.name}")
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](build_session(), options.tables)
+    _deliver(QUERIES[options.name](build_session(), options.tables), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -4,6 +4,7 @@ They are written in Spark SQL because a stored view needs SQL text. The same tex
 DataFrames, so a report and its view cannot drift apart.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from stayscope.functions.tenure import tenure_band
 from stayscope.functions.text import HAS_LEFT, IS_CURRENT, folded, shown_spelling
 from stayscope.operators.joins import with_employees
 from stayscope.operators.numbering import with_list_position
+from stayscope.schema import FACT_COLUMNS, JOB_ATTRIBUTES
 
 # Below this headcount a rate says more about chance than about the group.
 MIN_GROUP_SIZE = 15
@@ -42,7 +44,10 @@ _RATE = f"{_LEAVERS} AS attrition_yes, {percent(_LEAVERS, 'count(*)')} AS attrit
 
 @dataclass(frozen=True)
 class Report:
-    """A query over ``{fact}``, ``{job}`` and ``{staff}``, the facts joined to their employees."""
+    """A query over ``{fact}``, ``{job}`` and ``{staff}``, the facts joined to their employees.
+
+    Of the employee's columns, ``{staff}`` is sure to have only those that the text names.
+    """
 
     sql: str
 
@@ -50,16 +55,20 @@ class Report:
         self, fact: DataFrame, job: DataFrame | None = None, employee: DataFrame | None = None
     ) -> DataFrame:
         """Run the report on DataFrames; a dimension that it doesn't need can be left out."""
-        staff = with_employees(fact, employee) if "{staff}" in self.sql else None
+        staff = None
+        if "{staff}" in self.sql:
+            # Whether the dimension can be broadcast depends on the columns that are used.
+            words = {"employee_key", *re.findall(r"\w+", self.sql.lower())}
+            used = [column for column in employee.columns if column.lower() in words]
+            staff = with_employees(fact, employee.select(*used))
         given = {"fact": fact, "job": job, "staff": staff}
         # Spark uncaches the DataFrames that are handed to a query, so it gets stand-ins.
         tables = {role: df.where("true") for role, df in given.items() if df is not None}
         return fact.sparkSession.sql(self.sql, **tables)
 
-    def over_tables(self, fact: str, job: str, employee: str) -> str:
-        """The SQL text for a view over the catalog tables of these names."""
-        staff = f"(SELECT * FROM {fact} JOIN {employee} USING (employee_key))"
-        return self.sql.format(fact=fact, job=job, staff=staff)
+    def view_definition(self) -> str:
+        """The same query over ``{fact}``, ``{job}`` and ``{employee}``."""
+        return self.sql.replace("{staff}", "(SELECT * FROM {fact} JOIN {employee} USING (employee_key))")
 
     def without(self, column: str) -> "Report":
         return Report(f"SELECT * EXCEPT ({column}) FROM ({self.sql})")
@@ -124,13 +133,14 @@ def attrition_by_job(
         HAVING sum(facts) >= {min_employees}""")
 
 
-def current_employees(rules: Sequence[Rule] = SEGMENT_RULES) -> Report:
-    """Every fact of someone still employed, with both dimensions' columns and a ``risk_score``.
+def current_employees(rules: Sequence[Rule] = SEGMENT_RULES, shown: Sequence[str] = ()) -> Report:
+    """Every fact of someone still employed, with its job, ``shown`` columns and ``risk_score``.
 
     The job's labels are joined last, to keep them out of the shuffle of the two large tables.
     """
     return Report(f"""
-        SELECT *, {risk_score(rules)} AS risk_score
+        SELECT {", ".join([*FACT_COLUMNS, *JOB_ATTRIBUTES, *shown])},
+               {risk_score(rules)} AS risk_score
         FROM {{staff}} JOIN {{job}} USING (job_key)
         WHERE {IS_CURRENT}""")
 
@@ -155,11 +165,12 @@ def action_list(size: int = ACTION_LIST_SIZE, rules: Sequence[Rule] = ACTION_RUL
     A dense rank depends only on higher scores, and those all make the list. So the list is cut
     first, which each task does for its own rows, and only the survivors are ranked.
     """
+    scored = current_employees(rules, ["employee_number"])
     return Report(f"""
         SELECT {", ".join(ACTION_COLUMNS)},
                CAST(dense_rank() OVER (ORDER BY risk_score DESC) AS bigint) AS risk_rank,
                row_number() OVER (ORDER BY {ACTION_ORDER}) AS list_position
-        FROM ({current_employees(rules).sql} ORDER BY {ACTION_ORDER} LIMIT {size})
+        FROM ({scored.sql} ORDER BY {ACTION_ORDER} LIMIT {size})
         ORDER BY list_position""")
 
 
@@ -168,14 +179,13 @@ ATTRITION_BY_DEPARTMENT = attrition_by_job(["department"])
 ATTRITION_BY_JOBROLE = attrition_by_job(["department", "job_role"])
 ATTRITION_BY_OVERTIME = attrition_by_job(["over_time"])
 ATTRITION_BY_TENURE_BAND = attrition_by_fact("tenure_band", tenure_band())
-EXECUTIVE_SUMMARY = company_attrition(
-    [
-        Mean("avg_monthly_income", "monthly_income", 12),
-        Mean("avg_years_at_company", "years_at_company", 12),
-        Mean("avg_worklife_balance", "work_life_balance", 12),
-        Mean("avg_job_satisfaction", "job_satisfaction", 12),
-    ]
+EXECUTIVE_MEANS = (
+    Mean("avg_monthly_income", "monthly_income", 12),
+    Mean("avg_years_at_company", "years_at_company", 12),
+    Mean("avg_worklife_balance", "work_life_balance", 12),
+    Mean("avg_job_satisfaction", "job_satisfaction", 12),
 )
+EXECUTIVE_SUMMARY = company_attrition(EXECUTIVE_MEANS)
 SIZEABLE_DEPARTMENT_ROLES = attrition_by_job(
     ["department", "job_role"], min_employees=MIN_GROUP_SIZE
 )

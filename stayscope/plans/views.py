@@ -10,14 +10,7 @@ from stayscope.operators import reports
 from stayscope.operators.breakdowns import attrition_cube
 from stayscope.session import run_together
 from stayscope.sources.versions import VersionedFolder
-from stayscope.sources.warehouse import (
-    ATTRITION_CUBE,
-    DIM_JOB,
-    FACT,
-    REPORTING_LAYER,
-    STAR_TABLES,
-    Warehouse,
-)
+from stayscope.sources.warehouse import ATTRITION_CUBE, DIM_JOB, FACT, Warehouse
 from stayscope.sources.writing import write_parquet
 
 KPI_VIEWS = {
@@ -42,11 +35,7 @@ _HEADCOUNTS = ("employees", "total_employees")
 
 def publish_views(warehouse: Warehouse, views: Mapping[str, reports.Report] = ALL_VIEWS) -> None:
     """Create or replace ``views`` in the reporting schema, which is created if absent."""
-    schema = warehouse.create_schema(REPORTING_LAYER)
-    tables = {role: warehouse.name_of(table) for role, table in STAR_TABLES.items()}
-    for name, report in views.items():
-        query = report.over_tables(**tables)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
+    warehouse.publish({name: report.view_definition() for name, report in views.items()})
 
 
 def publish_cube(warehouse: Warehouse) -> None:

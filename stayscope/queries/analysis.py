@@ -10,9 +10,9 @@ from stayscope.sources.warehouse import ATTRITION_CUBE
 
 def attrition_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dashboard table by department, role, overtime and tenure, with all subtotals."""
-    warehouse = InputTables(spark, data_dir).standing_warehouse("fact", "job")
-    publish_cube(warehouse)
-    return warehouse.read(ATTRITION_CUBE)
+    with InputTables(spark, data_dir).standing_warehouse("fact", "job") as warehouse:
+        publish_cube(warehouse)
+        return warehouse.read(ATTRITION_CUBE)
 
 
 def attrition_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,9 +71,9 @@ def report_tenure_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _through_view(spark: SparkSession, data_dir: str, view: str, *roles: str) -> DataFrame:
-    warehouse = InputTables(spark, data_dir).standing_warehouse(*roles)
-    views.publish_views(warehouse, {view: views.ALL_VIEWS[view]})
-    return warehouse.read_view(view)
+    with InputTables(spark, data_dir).standing_warehouse(*roles) as warehouse:
+        views.publish_views(warehouse, {view: views.ALL_VIEWS[view]})
+        return warehouse.read_view(view)
 
 
 def key_driver_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,21 +94,21 @@ def report_overtime_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five KPI views and return all their rows, each read by its name."""
-    warehouse = InputTables(spark, data_dir).standing_warehouse("fact", "job")
-    views.publish_views(warehouse, views.KPI_VIEWS)
-    return views.kpi_rows(warehouse)
+    with InputTables(spark, data_dir).standing_warehouse("fact", "job") as warehouse:
+        views.publish_views(warehouse, views.KPI_VIEWS)
+        return views.kpi_rows(warehouse)
 
 
 def publish_executive_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six executive views, deliver the briefing, and show what each view covers."""
-    warehouse = InputTables(spark, data_dir).standing_warehouse()
-    views.publish_views(warehouse, views.EXECUTIVE_VIEWS)
-    views.deliver_briefing(warehouse)
-    return views.view_coverage(warehouse, views.EXECUTIVE_VIEWS)
+    with InputTables(spark, data_dir).standing_warehouse() as warehouse:
+        views.publish_views(warehouse, views.EXECUTIVE_VIEWS)
+        views.deliver_briefing(warehouse)
+        return views.view_coverage(warehouse, views.EXECUTIVE_VIEWS)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all eleven views and show how many rows and employees each one covers."""
-    warehouse = InputTables(spark, data_dir).standing_warehouse()
-    views.publish_views(warehouse)
-    return views.view_coverage(warehouse, views.ALL_VIEWS)
+    with InputTables(spark, data_dir).standing_warehouse() as warehouse:
+        views.publish_views(warehouse)
+        return views.view_coverage(warehouse, views.ALL_VIEWS)

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the standing fact table by its qualified name."""
-    return InputTables(spark, data_dir).standing_warehouse("fact").read(FACT)
+    with InputTables(spark, data_dir).standing_warehouse("fact") as warehouse:
+        return warehouse.read(FACT)
 
 
 def dim_job(spark: SparkSession, data_dir: str) -> DataFrame:

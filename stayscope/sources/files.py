@@ -24,6 +24,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

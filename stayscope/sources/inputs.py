@@ -1,11 +1,13 @@
 """A folder of input tables, one Parquet file or folder each."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope import schema
-from stayscope.sources.warehouse import IMPORTED, STAR_TABLES, Warehouse
+from stayscope.sources.warehouse import IMPORTED, STAR_TABLES, Warehouse, temporary_warehouse
 
 EXTRACT = "employee_raw"
 CSV_ARCHIVE = "employee_csv"
@@ -59,18 +61,20 @@ class InputTables:
         """The standing fact and dimensions under their table names."""
         return {STANDING_STAR[role]: df for role, df in self.star._asdict().items()}
 
-    def standing_warehouse(self, *roles: str) -> Warehouse:
+    @contextmanager
+    def standing_warehouse(self, *roles: str) -> Iterator[Warehouse]:
         """A temporary warehouse that names the standing star's tables, or those in ``roles``."""
-        warehouse = Warehouse.temporary(self.spark)
-        for role in roles or STANDING_STAR:
-            warehouse.attach(STAR_TABLES[role], self.path(STANDING_STAR[role]))
-        return warehouse
+        with temporary_warehouse(self.spark) as warehouse:
+            for role in roles or STANDING_STAR:
+                warehouse.attach(STAR_TABLES[role], self.path(STANDING_STAR[role]))
+            yield warehouse
 
-    def warehouse_with_import(self) -> Warehouse:
+    @contextmanager
+    def warehouse_with_import(self) -> Iterator[Warehouse]:
         """A temporary warehouse whose imported table is the extract."""
-        warehouse = Warehouse.temporary(self.spark)
-        warehouse.attach(IMPORTED, self.path(EXTRACT))
-        return warehouse
+        with temporary_warehouse(self.spark) as warehouse:
+            warehouse.attach(IMPORTED, self.path(EXTRACT))
+            yield warehouse
 
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(self.path(table))

@@ -1,4 +1,7 @@
-"""Intermediate results that outlive an executor, kept under ``spark.checkpoint.dir``."""
+"""Intermediate results that outlive an executor, kept under ``spark.checkpoint.dir``.
+
+They all lie in one folder that the application makes there, and that is removed when it ends.
+"""
 
 import tempfile
 import uuid
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.sources.files import OwnFolder
 from stayscope.sources.writing import write_parquet
 
+_application_folders: dict[str, str] = {}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session gets a temporary one instead."""
@@ -25,7 +30,12 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for results that are read after the job returns."""
-    return f"{scratch_root(spark)}/stayscope-{purpose}-{uuid.uuid4().hex}"
+    root = scratch_root(spark)
+    if root not in _application_folders:
+        path = f"{root}/stayscope-{uuid.uuid4().hex}"
+        OwnFolder(spark, path).remove_at_exit()
+        _application_folders[root] = path
+    return f"{_application_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -43,10 +53,9 @@ def materialized(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for a result of costly work that several steps go on to read.
 
     Unlike a checkpoint, a written table tells the planner its true size, so it is broadcast
-    exactly when it is small. Its folder is removed when the application ends.
+    exactly when it is small.
     """
     spark = df.sparkSession
     path = new_folder(spark, "summary")
-    OwnFolder(spark, path).remove_at_exit()
-    write_parquet(df, path, append=True)
+    write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)

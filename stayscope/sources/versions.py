@@ -8,7 +8,7 @@ marker file written last makes that folder the current one. One writer at a time
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -22,15 +22,16 @@ from stayscope.sources.writing import write_parquet
 
 MARKER = "_COMPLETE"
 
-# The previous version stays, for queries that were still reading it.
-VERSIONS_KEPT = 2
-
 
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from joins and unions."""
     return spark.createDataFrame([], columns).limit(0)
 
 
+def version_number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2])
+
+
 class Version(NamedTuple):
     """A complete folder, and what its writer noted about it."""
 
@@ -41,21 +42,31 @@ class Version(NamedTuple):
 class VersionedFolder:
     """Numbered folders under ``root``, of which the newest complete one is current.
 
-    A long job removes its own superseded versions. Those of earlier runs are never touched.
+    A long job removes its own superseded versions, except the previous one, which queries may still
+    be reading. Those of earlier runs are never touched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._written: list[OwnFolder] = []
+        self._written: dict[str, OwnFolder] = {}
 
     def current(self) -> Version | None:
-        for number in reversed(self._numbers()):
-            marker = SharedPath(self.spark, f"{self._folder(number)}/{MARKER}")
-            if marker.exists():
-                return Version(self._folder(number), json.loads(marker.read_text()))
+        for folder in map(self._folder, reversed(self._numbers())):
+            if SharedPath(self.spark, f"{folder}/{MARKER}").exists():
+                return Version(folder, self.notes_of(folder))
         return None
 
+    def notes_of(self, folder: str) -> dict[str, Any]:
+        return json.loads(SharedPath(self.spark, f"{folder}/{MARKER}").read_text())
+
+    def folders_in_use(self) -> list[str]:
+        """The folders that the current version extends, and last its own."""
+        version = self.current()
+        if version is None:
+            return []
+        return [*map(self._folder, version.notes.get("extends", ())), version.folder]
+
     def require_current(self) -> Version:
         version = self.current()
         if version is None:
@@ -63,17 +74,21 @@ class VersionedFolder:
         return version
 
     @contextmanager
-    def next_version(self, **notes: Any) -> Iterator[str]:
-        """Yield an empty folder that becomes current, with ``notes``, unless the block fails."""
+    def next_version(self, extends: Sequence[str] = (), **notes: Any) -> Iterator[str]:
+        """Yield an empty folder that becomes current, with ``notes``, unless the block fails.
+
+        It supersedes all earlier folders but those that it ``extends``.
+        """
+        previous = self.folders_in_use() if self._written else []
         path = self._folder(max(self._numbers(), default=0) + 1)
         folder = OwnFolder(self.spark, path)
         yield path
         draft = SharedPath(self.spark, f"{path}/{MARKER}.draft")
-        draft.write_text(json.dumps(notes))
+        draft.write_text(json.dumps(notes | {"extends": list(map(version_number, extends))}))
         draft.move_to(SharedPath(self.spark, f"{path}/{MARKER}"))
-        self._written.append(folder)
-        if len(self._written) > VERSIONS_KEPT:
-            self._written.pop(0).remove()
+        for superseded in self._written.keys() - {*previous, *extends}:
+            self._written.pop(superseded).remove()
+        self._written[path] = folder
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"

@@ -2,12 +2,17 @@
 
 It has three layers, each a catalog schema: ``stg`` holds rows as they were imported, ``dw`` the
 star schema, and ``rpt`` what readers query. The catalog only points at the location, so a new
-session gets all tables back by opening it.
+session gets all tables and views back by opening it.
+
+Sessions remember the files of a table, so no table is ever given new files. Each version is
+registered under names of its own, in a fourth schema, ``store``. One view there unites the current
+version of all tables that belong together, and the names that readers use select from that view. A
+load takes effect by altering this one view, for every table and every session at once.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,12 +24,13 @@ from stayscope.functions.expressions import literal
 from stayscope.sources.files import SharedPath
 from stayscope.sources.quarantine import ACCEPTED, REFUSED
 from stayscope.sources.scratch import new_folder
-from stayscope.sources.versions import VersionedFolder
+from stayscope.sources.versions import VersionedFolder, version_number
 from stayscope.sources.writing import write_parquet
 
-STAGING_LAYER, STAR_LAYER, REPORTING_LAYER = "stg", "dw", "rpt"
+LAYERS = STAGING_LAYER, STAR_LAYER, REPORTING_LAYER, STORE_LAYER = "stg", "dw", "rpt", "store"
 
 _SCHEMA_COMMENT = "attrition warehouse at "
+_VIEWS = "views"
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,10 @@ class Table:
     columns: str
     subfolder: str = ""
 
+    @property
+    def column_names(self) -> list[str]:
+        return [column.split()[0] for column in self.columns.split(", ")]
+
     def path_in(self, version_folder: str) -> str:
         return f"{version_folder}/{self.subfolder or self.name}"
 
@@ -64,6 +74,7 @@ DIM_EMPLOYEE = Table(STAR_LAYER, "dim_employee", "star", schema.ddl(schema.DIM_E
 FACT = Table(STAR_LAYER, "fact_employee_snapshot", "star", schema.ddl(schema.FACT_COLUMNS))
 QUARANTINE = Table(STAR_LAYER, "quarantine", "star", f"{_RECORD}, reason string")
 LOAD_REPORT = Table(STAR_LAYER, "load_report", "star", _FINDINGS)
+MERGED_FACTS = Table(STAR_LAYER, "merged_facts", "star", "snapshot_id bigint, merge_action string")
 ATTRITION_CUBE = Table(REPORTING_LAYER, "attrition_cube", "cube", _CUBE)
 
 TABLES = (
@@ -76,6 +87,7 @@ TABLES = (
     FACT,
     QUARANTINE,
     LOAD_REPORT,
+    MERGED_FACTS,
     ATTRITION_CUBE,
 )
 STAR_TABLES = {"fact": FACT, "job": DIM_JOB, "employee": DIM_EMPLOYEE}
@@ -112,21 +124,19 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> "Warehouse":
-        """Point the catalog at the newest complete version of everything stored under ``root``."""
+        """Name the newest complete tables under ``root``, and the views published over them."""
         warehouse = cls(spark, SharedPath(spark, root).absolute(), prefix)
         warehouse._require_own_names()
         for unit in dict.fromkeys(table.unit for table in TABLES):
-            version = warehouse._versions(unit).current()
-            if version is not None:
-                warehouse._attach_unit(unit, version.folder)
+            # Looking again keeps a load that ends meanwhile from being switched back.
+            shown = None
+            while (version := warehouse._versions(unit).current()) != shown:
+                warehouse._switch(unit, version.folder)
+                shown = version
+        if warehouse.has(FACT):
+            warehouse._define_reports(warehouse.published_views())
         return warehouse
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared scratch folder, with schema names of its own."""
-        root = SharedPath(spark, new_folder(spark, "warehouse")).absolute()
-        return cls(spark, root, f"stayscope_{uuid.uuid4().hex[:12]}_")
-
     def create_schema(self, layer: str) -> str:
         """Create the layer's schema if it is absent, and return its name."""
         name = self.prefix + layer
@@ -145,7 +155,13 @@ class Warehouse:
         return self.spark.table(self.name_of(table))
 
     def read_star(self) -> schema.Star:
-        return schema.Star(**{role: self.read(table) for role, table in STAR_TABLES.items()})
+        """The three tables, all of the same load."""
+        united = self._united_name(FACT.unit)
+        if not self.spark.catalog.tableExists(united):
+            return schema.Star(*map(self.read, STAR_TABLES.values()))
+        rows = self.spark.table(united)
+        parts = (rows.where(_is_part(table)).select(*table.column_names) for table in STAR_TABLES.values())
+        return schema.Star(*parts)
 
     def star_tables(self) -> dict[str, DataFrame]:
         """The fact and the two dimensions under their table names."""
@@ -154,16 +170,23 @@ class Warehouse:
     def read_view(self, view: str) -> DataFrame:
         return self.spark.table(f"{self.prefix}{REPORTING_LAYER}.{view}")
 
+    def published_views(self) -> dict[str, str]:
+        """The definitions that ``publish`` has stored, by name."""
+        version = self._versions(_VIEWS).current()
+        return version.notes["definitions"] if version else {}
+
+    def publish(self, definitions: Mapping[str, str]) -> None:
+        """Create or replace reporting views over ``{fact}``, ``{job}`` and ``{employee}``."""
+        self._define_reports(definitions)
+        stored = self.published_views()
+        if not definitions.items() <= stored.items():
+            with self._versions(_VIEWS).next_version(definitions={**stored, **definitions}):
+                pass
+
     def attach(self, table: Table, path: str) -> None:
-        """Make the table's name stand for the Parquet data at ``path``; nothing is copied."""
-        name = self.name_of(table)
-        location = literal(SharedPath(self.spark, path).absolute())
-        if self.has(table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            self.create_schema(table.layer)
-            definition = f"({table.columns}) USING parquet LOCATION {location}"
-            self.spark.sql(f"CREATE TABLE {name} {definition}")
+        """Make an unused table name stand for the Parquet data at ``path``; nothing is copied."""
+        self.create_schema(table.layer)
+        self._register(self.name_of(table), table, SharedPath(self.spark, path).absolute())
 
     @contextmanager
     def replacing(self, unit: str) -> Iterator[Draft]:
@@ -172,7 +195,7 @@ class Warehouse:
             yield Draft(self.spark, folder)
             for table in _tables_of(unit):
                 SharedPath(self.spark, table.path_in(folder)).make_folder()
-        self._attach_unit(unit, folder)
+        self._switch(unit, folder)
 
     def replace(self, table: Table, df: DataFrame) -> None:
         """Replace a table that is a unit by itself."""
@@ -183,7 +206,7 @@ class Warehouse:
 
     def _require_own_names(self) -> None:
         catalog = self.spark.catalog
-        for name in dict.fromkeys(self.prefix + table.layer for table in TABLES):
+        for name in (self.prefix + layer for layer in LAYERS):
             owner = catalog.getDatabase(name).description if catalog.databaseExists(name) else None
             if owner and owner.startswith(_SCHEMA_COMMENT) and owner != _SCHEMA_COMMENT + self.root:
                 raise ValueError(f"schema {name} belongs to the {owner}; choose another prefix")
@@ -191,10 +214,96 @@ class Warehouse:
     def _versions(self, unit: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{unit}")
 
-    def _attach_unit(self, unit: str, version_folder: str) -> None:
-        for table in _tables_of(unit):
-            self.attach(table, table.path_in(version_folder))
+    def _united_name(self, unit: str) -> str:
+        return f"{self.prefix}{STORE_LAYER}.current_{unit}"
+
+    def _switch(self, unit: str, version_folder: str) -> None:
+        """Make the unit's names stand for this version. One statement decides it."""
+        store, tables = self.create_schema(STORE_LAYER), _tables_of(unit)
+        known, version = self._names_in(store), f"{unit}_{version_number(version_folder):09d}"
+        stored = {table: f"{store}.{version}_{table.name}" for table in tables}
+        for table, name in stored.items():
+            if name not in known:
+                self._register(name, table, table.path_in(version_folder))
+        self.create_schema(tables[0].layer)
+        if len(tables) == 1:
+            self._define(self.name_of(tables[0]), f"SELECT * FROM {stored[tables[0]]}")
+        else:
+            united = self._united_name(unit)
+            self._define(united, _union_of(stored))
+            for table in tables:
+                if not self._is_view(self.name_of(table)):
+                    part = f"SELECT {', '.join(table.column_names)} FROM {united}"
+                    self._define(self.name_of(table), f"{part} WHERE {_is_part(table)}")
+        # The previous version keeps its names, for queries that are just being planned.
+        earlier = sorted(name for name in known if f"{store}.{unit}_" < name < f"{store}.{version}")
+        for name in earlier[: -len(tables)]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _names_in(self, schema_name: str) -> set[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {schema_name}").collect()
+        return {f"{schema_name}.{row.tableName}" for row in listed if not row.isTemporary}
+
+    def _register(self, name: str, table: Table, path: str) -> None:
+        self.spark.sql(f"CREATE TABLE {name} ({table.columns}) USING parquet LOCATION {literal(path)}")
+
+    def _is_view(self, name: str) -> bool:
+        schema_name, view = name.split(".")
+        listed = self.spark.sql(f"SHOW VIEWS IN {schema_name} LIKE '{view}'").collect()
+        return any(not row.isTemporary for row in listed)
+
+    def _define(self, view: str, query: str) -> None:
+        if self._is_view(view):
+            # Replacing it instead would leave the name undefined for a moment.
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+            return
+        if self.spark.catalog.tableExists(view):
+            if self.spark.catalog.getTable(view).tableType != "EXTERNAL":
+                raise ValueError(f"{view} is a table that this warehouse did not attach")
+            # Only the name of an attached table goes; its files stay.
+            self.spark.sql(f"DROP TABLE {view}")
+        self.spark.sql(f"CREATE VIEW {view} AS {query}")
+
+    def _define_reports(self, definitions: Mapping[str, str]) -> None:
+        reporting = self.create_schema(REPORTING_LAYER)
+        tables = {role: self.name_of(table) for role, table in STAR_TABLES.items()}
+        for name, definition in definitions.items():
+            self._define(f"{reporting}.{name}", definition.format(**tables))
+
+
+@contextmanager
+def temporary_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A new, empty warehouse in the scratch folder, whose names last as long as the block.
+
+    So do names whose prefix begins with its own. DataFrames that were read inside the block stay
+    usable until the application ends.
+    """
+    root = SharedPath(spark, new_folder(spark, "warehouse")).absolute()
+    warehouse = Warehouse(spark, root, f"stayscope_{uuid.uuid4().hex[:12]}_")
+    try:
+        yield warehouse
+    finally:
+        for (name,) in spark.sql(f"SHOW SCHEMAS LIKE '{warehouse.prefix}*'").collect():
+            if spark.catalog.getDatabase(name).description == _SCHEMA_COMMENT + root:
+                spark.sql(f"DROP SCHEMA {name} CASCADE")
 
 
 def _tables_of(unit: str) -> list[Table]:
     return [table for table in TABLES if table.unit == unit]
+
+
+def _is_part(table: Table) -> str:
+    return f"part = '{table.name}'"
+
+
+def _union_of(stored: Mapping[Table, str]) -> str:
+    """All rows of the tables. For a filter on ``part``, the optimizer leaves a plain scan of one."""
+    columns = dict.fromkeys(column for table in stored for column in table.column_names)
+
+    def padded(table: Table) -> str:
+        own = table.column_names
+        return ", ".join(column if column in own else f"NULL AS {column}" for column in columns)
+
+    return " UNION ALL ".join(
+        f"SELECT '{table.name}' AS part, {padded(table)} FROM {name}" for table, name in stored.items()
+    )

@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stayscope.session import build_session
-from stayscope.sources.warehouse import Warehouse
+from stayscope.sources.warehouse import Warehouse, temporary_warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
 # Tiny inputs never repay the JVM's optimising compiler.
 QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# Some tests count rows in the event log. None reads the query plans there.
+BULKY_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,6 +27,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_COMPILATION,
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
             # No checksum file beside each of the thousands of small files that the tests write.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
@@ -37,9 +48,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
-def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.temporary(spark)
+def warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    with temporary_warehouse(spark) as temporary:
+        yield temporary

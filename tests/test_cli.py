@@ -32,7 +32,7 @@ def test_query_writes_its_whole_result(data_root, tmp_path):
     assert_as_expected("tenure_banding", pq.read_table(output), tables)
 
 
-def test_load_then_a_refused_extract_then_a_stream(tmp_path, capsys):
+def test_load_then_a_refused_extract_then_a_view_then_a_stream(tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_"]
     first = write_export(tmp_path / "first", "all.csv", csv_lines(small_company()))
     second = write_export(tmp_path / "second", "all.csv", csv_lines([employee(1), employee(1)]))
@@ -45,6 +45,12 @@ def test_load_then_a_refused_extract_then_a_stream(tmp_path, capsys):
     assert main(["load", "--exports", second, "--restage", "--strict", *warehouse]) == 1
     assert "unique employee_number" in capsys.readouterr().err
 
+    later = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_reader_"]
+    assert main(["view", "v_top_high_risk_employees", *later, "--output", str(tmp_path / "list")]) == 0
+    assert pq.read_table(tmp_path / "list").num_rows == 8
+    with pytest.raises(SystemExit, match="no view"):
+        main(["view", "v_unknown", *later])
+
     folders = ["--feed", str(tmp_path / "feed"), "--output", str(tmp_path / "stream")]
     assert main(["stream", "facts", *folders, *warehouse]) == 0
     (fact,) = pq.read_table(tmp_path / "stream/facts").to_pylist()

@@ -1,11 +1,15 @@
 """The standard reports and their views, against figures worked out by hand."""
 
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import count
+
 import pytest
 
 from stayscope.functions.risk import Rule
 from stayscope.operators import reports
 from stayscope.plans import refresh, views
-from stayscope.sources.warehouse import ATTRITION_CUBE, Warehouse
+from stayscope.sources.warehouse import ATTRITION_CUBE, DIM_JOB, FACT, Warehouse, temporary_warehouse
 from tests.builders import employee, frame, small_company, star_of
 from tests.comparing import rows
 
@@ -51,12 +55,12 @@ SMALL_COMPANY_VIEWS = {
 
 
 @pytest.fixture(scope="module")
-def published(spark) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    refresh.refresh_star(warehouse, frame(spark, small_company()))
-    views.publish_views(warehouse)
-    views.publish_views(warehouse)
-    return warehouse
+def published(spark) -> Iterator[Warehouse]:
+    with temporary_warehouse(spark) as warehouse:
+        refresh.refresh_star(warehouse, frame(spark, small_company()))
+        views.publish_views(warehouse)
+        views.publish_views(warehouse)
+        yield warehouse
 
 
 @pytest.mark.parametrize("view", views.ALL_VIEWS)
@@ -87,6 +91,51 @@ def test_views_follow_the_tables_without_being_published_again(spark, warehouse)
     assert rows(warehouse.read_view("v_attrition_by_department")) == [("New", 1, 1, 100)]
 
 
+def test_another_session_sees_one_whole_star_wherever_a_switch_fails(spark, warehouse, monkeypatch):
+    old = star_of(spark, [employee(1, department="A"), employee(2, department="B")])
+    new = star_of(spark, [employee(n, department="DCC"[n]) for n in range(3)])
+    refresh.copy_star(warehouse, old)
+    views.publish_views(warehouse, views.KPI_VIEWS)
+    reader, run_statement = spark.newSession(), spark.sql
+    joined = f"{warehouse.name_of(FACT)} JOIN {warehouse.name_of(DIM_JOB)} USING (job_key)"
+
+    def seen() -> list[tuple]:
+        by_view = reader.table(f"{warehouse.prefix}rpt.v_attrition_by_department")
+        by_hand = rows(reader.sql(f"SELECT department, count(*) FROM {joined} GROUP BY ALL"))
+        assert rows(by_view.select("department", "employees")) == by_hand
+        return by_hand
+
+    def load_failing_after(allowed: int) -> bool:
+        changes = count()
+
+        def failing(statement: str, **tables):
+            if statement.startswith(("CREATE TABLE", "ALTER", "DROP")) and next(changes) == allowed:
+                raise ConnectionError
+            return run_statement(statement, **tables)
+
+        with monkeypatch.context() as patch, suppress(ConnectionError):
+            patch.setattr(spark, "sql", failing)
+            refresh.copy_star(warehouse, new)
+            return False
+        return True
+
+    before, after, steps = [("A", 1), ("B", 1)], [("C", 2), ("D", 1)], count()
+    assert seen() == before
+    while load_failing_after(next(steps)):
+        assert seen() in (before, after)
+    assert seen() == after and next(steps) > 3
+
+
+def test_opening_a_location_restores_its_views_without_a_load(spark, published):
+    reopened = Warehouse.open(spark.newSession(), published.root, f"{published.prefix}later_")
+
+    assert list(reopened.published_views()) == list(views.ALL_VIEWS)
+    action_list = "v_top_high_risk_employees"
+    assert rows(reopened.read_view(action_list)) == rows(published.read_view(action_list))
+    plan = reopened.read_view("v_attrition_overall")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "struct<attrition:string>" in plan
+
+
 def test_publishing_the_cube_again_replaces_its_rows(spark, warehouse):
     for department in ("Old", "New"):
         refresh.copy_star(warehouse, star_of(spark, [employee(1, department=department)]))

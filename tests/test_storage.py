@@ -10,7 +10,7 @@ from stayscope.session import default_settings, run_together
 from stayscope.sources.files import OwnFolder, SharedPath
 from stayscope.sources.scratch import scratch_root, working_folder
 from stayscope.sources.versions import VersionedTable
-from stayscope.sources.warehouse import FACT, STAGING, Warehouse
+from stayscope.sources.warehouse import FACT, STAGING, Warehouse, temporary_warehouse
 from tests.builders import employee, frame
 from tests.comparing import rows
 
@@ -84,6 +84,17 @@ def test_a_warehouse_is_reopened_from_its_location_alone(spark, tmp_path):
     assert not reopened.has(FACT)
 
 
+def test_a_temporary_warehouse_takes_its_names_along_but_leaves_results_readable(spark):
+    with temporary_warehouse(spark) as warehouse:
+        for number in range(4):
+            warehouse.replace(STAGING, frame(spark, [employee(number)]))
+        staged = warehouse.read(STAGING)
+        assert spark.sql(f"SHOW TABLES IN {warehouse.prefix}store").where("NOT isTemporary").count() == 2
+
+    assert spark.catalog.listDatabases(f"{warehouse.prefix}*") == []
+    assert staged.first().asDict() == employee(3)
+
+
 def test_two_locations_cannot_share_their_schema_names(spark, warehouse, tmp_path):
     warehouse.create_schema(STAGING.layer)
 
