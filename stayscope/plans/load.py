@@ -31,31 +31,39 @@ def load_exports(
     """Import the CSV files below ``folder``, then go on as ``load_imported`` does.
 
     Staging is filled once, so a rerun doesn't read the files again. With ``restage``, the files
-    are a new extract that replaces the staged one. With ``strict``, a rejected line stops the load.
+    are a new extract that replaces the staged one. With ``strict``, a rejected line or a row that
+    is not loadable stops the load before staging or the star is touched.
     """
     if restage or staging.needs_staging(warehouse):
         staging.import_exports(warehouse, folder, header_names)
         after_step("import")
         if strict and (rejected := warehouse.read(REJECTED_LINES).count()):
             raise LoadRefused(rejected, ["CSV layout, types and lengths"])
-    if restage:
-        warehouse.replace(STAGING, warehouse.read(IMPORTED))
-    return load_imported(warehouse, strict=strict, after_step=after_step)
+    return load_imported(warehouse, restage=restage, strict=strict, after_step=after_step)
 
 
 def load_imported(
-    warehouse: Warehouse, *, strict: bool = False, after_step: StepListener = log_step
+    warehouse: Warehouse,
+    *,
+    restage: bool = False,
+    strict: bool = False,
+    after_step: StepListener = log_step,
 ) -> LoadCounts:
-    """Stage the imported table once, audit it, rebuild the star and publish all views.
+    """Stage the imported table, audit it, rebuild the star and publish all views.
 
-    With ``strict``, a row that is not loadable stops the load instead of being quarantined.
+    Rows that were staged before are used instead, unless ``restage`` is set. With ``strict``, a row
+    that is not loadable stops the load, and no table changes.
     """
-    staging.load_staging_once(warehouse)
+    if strict:
+        takes_import = (restage or staging.needs_staging(warehouse)) and warehouse.has(IMPORTED)
+        require_loadable(warehouse.read(IMPORTED if takes_import else STAGING))
+    if restage:
+        warehouse.replace(STAGING, warehouse.read(IMPORTED))
+    else:
+        staging.load_staging_once(warehouse)
     after_step("staging")
     staging.audit_staging(warehouse)
     after_step("audits")
-    if strict:
-        require_loadable(warehouse.read(STAGING))
     counts = refresh_star(warehouse, warehouse.read(STAGING), after_step)
     after_step("star")
     publish_views(warehouse)

@@ -106,6 +106,22 @@ def test_a_strict_load_stages_nothing_if_a_line_was_rejected(warehouse, tmp_path
     assert warehouse.read(STAGING).isEmpty()
 
 
+def test_a_refused_strict_load_leaves_staging_and_the_star_for_a_plain_rerun(warehouse, tmp_path):
+    good = write_export(tmp_path / "good", "all.csv", csv_lines(small_company()))
+    bad = write_export(tmp_path / "bad", "all.csv", csv_lines([employee(1), *UNLOADABLE]))
+
+    with pytest.raises(LoadRefused):
+        load.load_exports(warehouse, bad, strict=True)
+    assert warehouse.read(STAGING).isEmpty()
+    counts = load.load_exports(warehouse, good)
+    before = rows(warehouse.read(STAGING)), contents(warehouse)
+    with pytest.raises(LoadRefused):
+        load.load_exports(warehouse, bad, restage=True, strict=True)
+
+    assert (rows(warehouse.read(STAGING)), contents(warehouse)) == before
+    assert load.load_exports(warehouse, good) == counts == LoadCounts(6, 12, 12, 0)
+
+
 @pytest.mark.parametrize(
     ("builder", "complaint"), [("build_dim_job", "foreign_key"), ("build_fact", "were offered")]
 )
