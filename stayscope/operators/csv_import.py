@@ -1,13 +1,15 @@
 """Binding CSV lines to the employee record by header name, and judging every line."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.functions.csv_fields import misfit_columns, split_fields, typed_value
 from stayscope.functions.expressions import is_in, literal, named
 from stayscope.operators.grouping import group_by_all_of
-from stayscope.operators.joins import lookup_join
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_FIELDS, TEXT_COLUMNS
 from stayscope.sources.csv_exports import Exports
 from stayscope.sources.scratch import materialized
@@ -16,8 +18,10 @@ from stayscope.sources.scratch import materialized
 SNAKE_CASE_HEADERS = EMPLOYEE_COLUMNS
 CAMEL_CASE_HEADERS = tuple(column.replace("_", "") for column in EMPLOYEE_COLUMNS)
 
+# A file's name and layout take well under a kilobyte, so those of this many can be broadcast.
+FILES_PER_GROUP = 100_000
+
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE_IDENTITY = "struct(line_no, xxhash64(line_text) AS text_hash)"
 _CONTENTS = {field: f"get(fields, positions[{at}])" for at, field in enumerate(EMPLOYEE_FIELDS)}
 
 
@@ -33,7 +37,7 @@ def file_layouts(headers: DataFrame, names: Sequence[str] = SNAKE_CASE_HEADERS)
     problems = f"'header lacks ' || {listed('= 0')}, 'header repeats ' || {listed('> 1')}"
     return headers.selectExpr("*", f"{split_fields(header)} AS found").selectExpr(
         "source_file",
-        f"{_LINE_IDENTITY} AS header_line",
+        "xxhash64(line_text) AS header_hash",
         "size(found) AS width",
         f"transform({expected}, name -> CAST(array_position(found, name) - 1 AS int)) AS positions",
         f"""IF(found IS NULL, 'header has broken quoting', nullif(concat_ws('; ', {problems}), ''))
@@ -41,25 +45,48 @@ def file_layouts(headers: DataFrame, names: Sequence[str] = SNAKE_CASE_HEADERS)
     )
 
 
+def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Bring each line its file's layout, without ever shuffling the lines.
+
+    The files are taken in ranges whose layouts can be broadcast. A range's scan skips the others.
+    """
+    groups = -(-layouts.count() // FILES_PER_GROUP)
+    starts = []
+    if groups > 1:
+        dealt = layouts.select("source_file").repartitionByRange(groups, "source_file")
+        firsts = dealt.groupBy(F.spark_partition_id()).agg(F.min("source_file")).collect()
+        starts = [literal(first) for _, first in sorted(firsts)[1:]]
+
+    def joined(start: str | None, end: str | None) -> DataFrame:
+        bounds = [start and f"source_file >= {start}", end and f"source_file < {end}"]
+        in_range = " AND ".join(filter(None, bounds)) or "true"
+        return lines.where(in_range).join(F.broadcast(layouts.where(in_range)), "source_file", "left")
+
+    return reduce(DataFrame.union, (joined(*bounds) for bounds in pairwise([None, *starts, None])))
+
+
 def _split_lines(exports: Exports, names: Sequence[str]) -> DataFrame:
-    """Every non-empty line after a header with its ``fields``, layout and any ``shape_problem``."""
+    """Every non-empty line with its ``fields``, layout and any ``shape_problem``."""
     layouts = materialized(file_layouts(exports.headers, names))
     shape_problem = """CASE
-        WHEN header_line IS NULL THEN 'file has no header'
+        WHEN header_hash IS NULL THEN 'file has no header'
         WHEN header_problem IS NOT NULL THEN header_problem
         WHEN fields IS NULL THEN 'broken quoting'
         WHEN size(fields) != width THEN size(fields) || ' fields instead of ' || width
     END"""
     return (
-        lookup_join(exports.lines, layouts, ["source_file"], "left", spread_by="line_no")
-        .where(f"line_text != '' AND NOT {_LINE_IDENTITY} <=> header_line")
+        _with_layouts(exports.lines, layouts)
+        .where("line_text != ''")
         .selectExpr("*", f"{split_fields('line_text')} AS fields")
         .selectExpr("*", f"{shape_problem} AS shape_problem")
     )
 
 
 def parse_exports(exports: Exports, names: Sequence[str] = SNAKE_CASE_HEADERS) -> DataFrame:
-    """One row per line: the 35 typed values, or its ``line_text`` and a ``reason`` to reject it."""
+    """One row per line: the 35 typed values, or its ``line_text`` and a ``reason`` to reject it.
+
+    A line that ``equals_header`` always has a reason.
+    """
     reason = "coalesce(shape_problem, 'bad value in ' || nullif(array_join(misfits, ','), ''))"
     return (
         _split_lines(exports, names)
@@ -67,6 +94,7 @@ def parse_exports(exports: Exports, names: Sequence[str] = SNAKE_CASE_HEADERS) -
             "source_file",
             *(f"{typed_value(field, text)} AS {field.name}" for field, text in _CONTENTS.items()),
             "line_text",
+            "xxhash64(line_text) <=> header_hash AS equals_header",
             "shape_problem",
             f"{misfit_columns(_CONTENTS)} AS misfits",
         )

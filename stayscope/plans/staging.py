@@ -9,8 +9,16 @@ from stayscope.operators.audits import staging_findings
 from stayscope.operators.csv_import import SNAKE_CASE_HEADERS, parse_exports
 from stayscope.sources.csv_exports import open_export_files
 from stayscope.sources.files import SharedPath
-from stayscope.sources.quarantine import store_by_outcome
-from stayscope.sources.warehouse import AUDIT_FINDINGS, IMPORTED, PARSED_LINES, STAGING, Warehouse
+from stayscope.sources.quarantine import OUTCOME
+from stayscope.sources.warehouse import (
+    AUDIT_FINDINGS,
+    IMPORTED,
+    PARSED_LINES,
+    REJECTED_LINES,
+    STAGING,
+    Warehouse,
+)
+from stayscope.sources.writing import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -18,20 +26,28 @@ log = logging.getLogger(__name__)
 def import_exports(
     warehouse: Warehouse, folder: str, header_names: Sequence[str] = SNAKE_CASE_HEADERS
 ) -> None:
-    """Replace the imported table and the rejected lines with the CSV files below ``folder``."""
-    with (
-        open_export_files(warehouse.spark, folder) as exports,
-        warehouse.replacing(IMPORTED.unit) as draft,
-    ):
-        store_by_outcome(parse_exports(exports, header_names), f"{draft.folder}/{PARSED_LINES}")
+    """Replace the imported table and the rejected lines with the CSV files below ``folder``.
+
+    The files are read once. Lines that read like their file's header are set aside meanwhile: one
+    per file is the header, and any others are rejected.
+    """
+    spark = warehouse.spark
+    with open_export_files(spark, folder) as exports, warehouse.replacing(IMPORTED.unit) as draft:
+        outcome = f"IF(equals_header, 'header', {OUTCOME}) AS outcome"
+        lines = parse_exports(exports, header_names).selectExpr("* EXCEPT (equals_header)", outcome)
+        write_parquet(lines, f"{draft.folder}/{PARSED_LINES}", partition_by=["outcome"])
+        set_aside = f"{draft.folder}/{PARSED_LINES}/outcome=header"
+        if SharedPath(spark, set_aside).exists():
+            alike = spark.read.schema(REJECTED_LINES.columns).parquet(set_aside)
+            repeats = alike.exceptAll(alike.distinct())
+            write_parquet(repeats, REJECTED_LINES.path_in(draft.folder), append=True)
 
 
 def ensure_staging(warehouse: Warehouse) -> None:
     """Create the empty, all-nullable staging table and its schema. An existing one stays."""
     if not warehouse.has(STAGING):
-        empty = f"{warehouse.root}/{STAGING.unit}/initial"
-        SharedPath(warehouse.spark, empty).make_folder()
-        warehouse.attach(STAGING, empty)
+        with warehouse.replacing(STAGING.unit):
+            log.info("created the staging table")
 
 
 def needs_staging(warehouse: Warehouse) -> bool:

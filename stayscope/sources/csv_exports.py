@@ -1,24 +1,29 @@
 """CSV exports as lines of text, from a folder of files or from an archive table."""
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.functions.expressions import named
 from stayscope.session import default_settings
+from stayscope.sources.executors import locate, ship_library
 
 LINES_PER_PART = 100_000
 
 # Checking a line costs far more than reading it, so a task gets less than the usual 128 MB.
 SPLIT_SIZE = "32m"
 
+_HEADER_READ_BYTES = 4096
+_LINE_TEXT = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+
 
 class Exports(NamedTuple):
-    """All lines, and each file's header line, as ``source_file``, ``line_no`` and ``line_text``.
+    """The files' lines, and each file's header, both as ``source_file`` and ``line_text``.
 
-    ``line_no`` tells the lines of a file apart; it need not count them.
+    Where a scan cannot tell which line is the first, the header is among the ``lines`` too.
     """
 
     lines: DataFrame
@@ -27,34 +32,44 @@ class Exports(NamedTuple):
 
 @contextmanager
 def open_export_files(spark: SparkSession, folder: str) -> Iterator[Exports]:
-    """Read all files below ``folder``. Lines end in LF or CRLF; large files are read in splits.
+    """Read, inside the block, all files below ``folder``: plain, gzip or bzip2.
 
-    Use the result inside the block only. There the files are split the same way on every scan,
-    however many executors come and go, so a line keeps its ``line_no``.
+    Lines end in LF or CRLF, and large files are read in splits. For the headers, tasks open each
+    file and read only up to its first line end.
     """
-    fixed_splits = {
-        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.maxPartitionBytes": SPLIT_SIZE,
-    }
-    with default_settings(spark, fixed_splits):
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS source_file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_no",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-        headers = (
-            lines.where("split_start = 0")
-            .groupBy("source_file")
-            .agg(*named(line_no="min(line_no)", line_text="min_by(line_text, line_no)"))
-        )
-        yield Exports(lines.drop("split_start"), headers)
+    ship_library(spark)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": SPLIT_SIZE}):
+        path = "_metadata.file_path AS source_file"
+        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(path)
+        first_lines = files.mapInArrow(_first_lines, "source_file string, line binary")
+        headers = first_lines.selectExpr("source_file", "string(line) AS value")
+        yield Exports(text.selectExpr(path, _LINE_TEXT), headers.selectExpr("source_file", _LINE_TEXT))
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        lines = pa.array(map(_first_line, files["source_file"].to_pylist()), pa.binary())
+        yield files.append_column("line", lines)
+
+
+def _first_line(uri: str) -> bytes:
+    """As Spark's text reader gives it, which is without a byte-order mark."""
+    system, path = locate(uri)
+    parts = []
+    with system.open_input_stream(path) as stream:
+        while part := stream.read(_HEADER_READ_BYTES):
+            head, line_end, _ = part.partition(b"\n")
+            parts.append(head)
+            if line_end:
+                break
+    return b"".join(parts).removeprefix(BOM_UTF8)
 
 
 def archived_exports(archive: DataFrame) -> Exports:
     """View a table of ``file_id``, ``line_no`` and ``line_text`` as exports, without unpacking."""
-    lines = archive.where("line_no >= 1").withColumnRenamed("file_id", "source_file")
-    return Exports(lines, lines.where("line_no = 1"))
+    lines = archive.withColumnRenamed("file_id", "source_file")
+    return Exports(lines.where("line_no > 1"), lines.where("line_no = 1"))
 
 
 def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

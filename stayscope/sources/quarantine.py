@@ -9,6 +9,7 @@ from stayscope.sources.files import SharedPath
 from stayscope.sources.writing import write_parquet
 
 ACCEPTED, REFUSED = "outcome=accepted", "outcome=refused"
+OUTCOME = "IF(reason IS NULL, 'accepted', 'refused')"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def store_by_outcome(checked: DataFrame, folder: str) -> Outcomes:
     It is a single write, so the check runs once and every row lands on exactly one side.
     """
     spark = checked.sparkSession
-    labelled = checked.selectExpr("*", "IF(reason IS NULL, 'accepted', 'refused') AS outcome")
+    labelled = checked.selectExpr("*", f"{OUTCOME} AS outcome")
     write_parquet(labelled, folder, partition_by=["outcome"])
     paths = [f"{folder}/{ACCEPTED}", f"{folder}/{REFUSED}"]
     for path in paths:

@@ -2,8 +2,12 @@
 
 import gzip
 
+import pytest
+
+from stayscope.operators import csv_import
 from stayscope.operators.csv_import import CAMEL_CASE_HEADERS
 from stayscope.plans.staging import import_exports
+from stayscope.queries.index import QUERIES
 from stayscope.schema import EMPLOYEE_COLUMNS
 from stayscope.session import default_settings
 from stayscope.sources.csv_exports import archive_file_id, unpack_archive
@@ -16,7 +20,10 @@ from tests.builders import (
     employee,
     frame,
     write_export,
+    write_tables,
 )
+from tests.comparing import assert_as_expected
+from tests.observing import rows_moved
 
 
 def imported(warehouse) -> list[dict]:
@@ -126,3 +133,28 @@ def test_a_long_archived_export_is_unpacked_in_parts_and_loses_nothing(spark, wa
     assert len(list(tmp_path.glob("files/*/*/*.txt"))) == 3
     assert imported(warehouse) == people
     assert warehouse.read(IMPORTED).selectExpr(archive_file_id()).distinct().collect() == [(-7,)]
+
+
+def test_many_files_are_read_once_and_no_line_is_shuffled(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_import, "FILES_PER_GROUP", 8)
+    people = [employee(number) for number in range(10_000)]
+    for file in range(20):
+        columns = [*EMPLOYEE_COLUMNS[file:], *EMPLOYEE_COLUMNS[:file]]
+        write_export(tmp_path, f"{file} é.csv", csv_lines(people[file::20], columns))
+
+    no_broadcasts = default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, rows_moved(spark) as moved:
+        import_exports(warehouse, str(tmp_path))
+
+    assert imported(warehouse) == people and reasons(warehouse) == {}
+    assert len(people) < moved.read < 1.05 * len(people)
+    assert moved.shuffled < 0.02 * len(people)
+
+
+@pytest.mark.parametrize("name", ["csv_ingest", "csv_rejected_lines", "check_types_and_lengths"])
+def test_exports_that_were_edited_by_hand_are_judged_line_by_line(spark, data_root, tmp_path, name):
+    folder = write_tables(tmp_path)
+    edited = (data_root / "sf0.01/employee_csv_edited.parquet").read_bytes()
+    (tmp_path / "employee_csv.parquet").write_bytes(edited)
+
+    assert_as_expected(name, QUERIES[name](spark, folder).toArrow(), folder)
