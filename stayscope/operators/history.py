@@ -4,10 +4,12 @@ Changes count where they take effect, not where they arrive. At equal times the
 wins, and a change that is delivered twice counts once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import each, named, struct
-from stayscope.functions.ratios import ATTRITION_RATE
+from stayscope.functions.ratios import ATTRITION_RATE, percent
 from stayscope.functions.risk import HIGH_RISK_FROM, risk_score
 from stayscope.functions.text import HAS_LEFT, IS_CURRENT, canonical, cleaned
 from stayscope.operators.grouping import latest_rows, single_rows
@@ -20,6 +22,8 @@ JOB_STATE = ("attrition", *JOB_ATTRIBUTES)
 
 EFFECTIVE_MONTH = "trunc(CAST(effective_at AS date), 'month')"
 
+RETENTION_HORIZON_DAYS = (30, 90, 180)
+
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
 SKETCH_BITS = 14
 
@@ -68,8 +72,7 @@ def job_periods(changes: DataFrame) -> DataFrame:
     states = usable_changes(changes).selectExpr(
         "employee_number", *CHANGE_ORDER, *each(canonical, JOB_STATE)
     )
-    timeline = latest_rows(states, ["employee_number", "effective_at"], ["change_id"])
-    runs = state_runs(timeline.drop("change_id"), "employee_number", "effective_at", JOB_STATE)
+    runs = state_runs(states, "employee_number", "effective_at", JOB_STATE, tie_break="change_id")
     return runs.selectExpr(
         "employee_number", "effective_at AS valid_from", "run_end AS valid_to", *JOB_STATE
     )
@@ -118,6 +121,41 @@ def monthly_attrition(extract: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def new_hire_retention(
+    extract: DataFrame, changes: DataFrame, horizons: Sequence[int] = RETENTION_HORIZON_DAYS
+) -> DataFrame:
+    """Per month of hire and department: how many of the hires left within each horizon, in days.
+
+    A hire is someone whom the feed knows and the extract doesn't. They count for a horizon only if
+    the feed reaches its end, even if they have left, so that recent months don't look worse.
+    """
+    records = usable_changes(changes).selectExpr(
+        "employee_number", *CHANGE_ORDER, *each(canonical, ["department", "attrition"])
+    )
+    hires = (
+        latest_rows(records, ["employee_number", "effective_at"], ["change_id"])
+        .groupBy("employee_number")
+        .agg(
+            *named(
+                hired_at="min(effective_at)",
+                department="min_by(department, effective_at)",
+                left_at=f"min(effective_at) FILTER (WHERE {HAS_LEFT})",
+            )
+        )
+        .join(extract.select("employee_number").distinct(), "employee_number", "left_anti")
+    )
+    deadline = "hired_at + make_dt_interval(horizon_days)"
+    month = "trunc(CAST(hired_at AS date), 'month')"
+    return (
+        hires.withColumn("feed_end", records.selectExpr("max(effective_at)").scalar())
+        .selectExpr("*", f"explode(array({', '.join(map(str, horizons))})) AS horizon_days")
+        .where(f"{deadline} <= feed_end")
+        .groupBy(*named(hire_month=month), "department", "horizon_days")
+        .agg(*named(hires="count(*)", attrition_yes=f"count_if(left_at <= {deadline})"))
+        .selectExpr("*", f"{percent('attrition_yes', 'hires')} AS attrition_rate_pct")
+    )
+
+
 def scored_changes(changes: DataFrame) -> DataFrame:
     """Each usable change's five-factor score, and whether it shows a current employee at risk."""
     return (
@@ -132,12 +170,9 @@ def scored_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def high_risk_entries(timeline: DataFrame) -> DataFrame:
-    """The changes that take an employee into high risk, with the ``previous_score``.
-
-    ``timeline`` holds ``scored_changes``, at most one per employee and instant.
-    """
-    runs = state_runs(timeline, "employee_number", "effective_at", ["is_high"], ["risk_score"])
+def high_risk_entries(timeline: DataFrame, key: str = "employee_number") -> DataFrame:
+    """The ``scored_changes`` that take a ``key`` into high risk, with the ``previous_score``."""
+    runs = state_runs(timeline, key, "effective_at", ["is_high"], ["risk_score"], "change_id")
     return runs.where("is_high").selectExpr(
         *timeline.columns, "previous.risk_score AS previous_score"
     )

@@ -13,24 +13,34 @@ from stayscope.functions.expressions import struct
 
 
 def state_runs(
-    df: DataFrame, key: str, time: str, state: Sequence[str], carried: Sequence[str] = ()
+    df: DataFrame,
+    key: str,
+    time: str,
+    state: Sequence[str],
+    carried: Sequence[str] = (),
+    tie_break: str | None = None,
 ) -> DataFrame:
     """The first row of every maximal run of equal ``state`` columns; null equals null.
 
-    ``key`` and ``time`` together must be unique and not null. Two columns are added:
+    ``key`` and ``time`` must not be null. Of rows that are equal in both, only the one with the
+    highest ``tie_break`` counts; without a ``tie_break`` there must be none. Two columns are added:
 
     - ``previous``: the ``state`` and ``carried`` columns of the row before the run, or null;
     - ``run_end``: the time at which the key's next run starts, or null.
     """
     remembered = struct([*state, *carried])
     differs = " OR ".join(f"NOT {column} <=> previous.{column}" for column in state)
-    in_hour = f"OVER (PARTITION BY {key}, day, hour ORDER BY {time})"
+    order = f"{time}, {tie_break}" if tie_break else time
+    in_hour = f"OVER (PARTITION BY {key}, day, hour ORDER BY {order})"
     across_hours = f"OVER (PARTITION BY {key} ORDER BY {time})"
     result = [*df.columns, "previous", "run_end"]
 
+    timed = df.selectExpr("*", f"CAST({time} AS date) AS day", f"hour({time}) AS hour")
+    if tie_break:
+        overruled = f"lead({time}) {in_hour} <=> {time} AS overruled"
+        timed = timed.selectExpr("*", overruled).where("NOT overruled")
     hours = (
-        df.selectExpr("*", f"CAST({time} AS date) AS day", f"hour({time}) AS hour")
-        .selectExpr(
+        timed.selectExpr(
             "*",
             f"lag({remembered}) {in_hour} AS previous",
             f"lead({time}) {in_hour} IS NULL AS closes_hour",

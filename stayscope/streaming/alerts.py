@@ -2,54 +2,86 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.functions.expressions import named
-from stayscope.operators.grouping import latest_rows
-from stayscope.operators.history import CHANGE_ORDER, high_risk_entries, scored_changes
+from stayscope.functions.expressions import is_in, named, struct
+from stayscope.operators.history import high_risk_entries, scored_changes
 from stayscope.operators.joins import lookup_join
 from stayscope.schema import ddl
-from stayscope.sources.versions import VersionedTable
 from stayscope.streaming.feed import FeedJob
 from stayscope.streaming.ledger import Ledger
 
+# Scores are stored in the order of this many groups of employees, and read by group.
+EMPLOYEE_GROUPS = 4096
+
+_IDENTITY = ("change_id", "employee_number", "effective_at")
+_ALERT = (*_IDENTITY, "risk_score", "previous_score")
+
 
 class HighRiskAlerts(FeedJob):
-    """Keeps the table of alerts true to the order in which changes took effect.
+    """Keeps the alerts true to the order in which changes took effect.
 
     A late change can slip between any two earlier ones, raising one alert or withdrawing another,
     so every score is kept. They are kept in a table rather than in per-employee state, which
     would have to hold all records of an employee who floods the feed in one task.
+
+    A change affects only its two neighbours in time. They are in its own month, or else the last
+    or first of another, and those are stored a second time. So a batch reads its own employees'
+    scores of its own months, and these edges; it writes only the alerts that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        identity = ("change_id", "employee_number", "effective_at")
-        scores = ddl(identity, risk_score="int", is_high="boolean")
-        alerts = ddl(identity, risk_score="int", previous_score="int")
-        self.scores = Ledger(spark, f"{folder}/scores", scores, "effective_at")
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", initially=alerts)
+        score = ddl(_IDENTITY, risk_score="int", is_high="boolean", employee_group="int")
+        event = ddl(_IDENTITY, risk_score="int", previous_score="int", raised="bigint")
+        self.scores = Ledger(spark, f"{folder}/scores", score, "effective_at", "employee_group")
+        self.edges = Ledger(spark, f"{folder}/edges", score, "effective_at", "employee_group")
+        self.alerts = Ledger(spark, f"{folder}/alerts", event, "effective_at")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return scored_changes(changes)
+        group = f"pmod(hash(employee_number), {EMPLOYEE_GROUPS}) AS employee_group"
+        return scored_changes(changes).selectExpr("*", group)
 
-    def store(self, batch: DataFrame) -> None:
-        """Redo the alerts of the batch's employees, from the earliest new change of each."""
-        self.scores.append(self.scores.unseen(batch))
-        affected = batch.groupBy("employee_number").agg(*named(since="min(effective_at)"))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add to ``alerts`` a row with ``raised`` 1 for each new one, and -1 for each withdrawn."""
+        extent = batch.selectExpr(f"collect_set({self.scores.month})", "collect_set(employee_group)")
+        months, groups = extent.first()
+        if not months:
+            return
+        stored = self.scores.read(months).union(self.edges.read())
+        if 2 * len(groups) < EMPLOYEE_GROUPS:
+            stored = stored.where(is_in("employee_group", groups))
+        employees = batch.select("employee_number").distinct()
+        known = lookup_join(stored, employees, ["employee_number"], "left_semi", "change_id")
+        # The alerts come first: if the batch is offered again, they must not see its own scores.
+        self.alerts.append(_changed_alerts(known, batch), batch_id)
+        self.edges.append(_month_edges(batch, self.scores.month), batch_id)
+        self.scores.append(batch, batch_id)
 
-        def with_since(rows: DataFrame, how: str) -> DataFrame:
-            return lookup_join(rows, affected, ["employee_number"], how, spread_by="change_id")
+    def result(self) -> DataFrame:
+        return _net(self.alerts.read()).drop("raised")
 
-        # All older scores share the instant null, so only the last of them goes on.
-        scores = with_since(self.scores.read(), "inner").selectExpr(
-            "* EXCEPT (since)", "IF(effective_at >= since, effective_at, NULL) AS instant"
-        )
-        timeline = latest_rows(scores, ["employee_number", "instant"], CHANGE_ORDER)
-        redone = high_risk_entries(timeline).where("instant IS NOT NULL")
 
-        stored = self.alerts.read()
-        standing = with_since(stored, "left").where("since IS NULL OR effective_at < since")
-        alerts = standing.select(*stored.columns).union(redone.select(*stored.columns))
-        self.alerts.replace(alerts.hint("rebalance"))
+def _changed_alerts(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The alerts of the timelines with the batch, less those without it.
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    Where ``known`` has gaps both timelines err alike, and the errors cancel.
+    """
+    timelines = known.selectExpr("*", "explode(array(-1, 1)) AS raised").unionByName(
+        batch.selectExpr("*", "1 AS raised")
+    )
+    return _net(high_risk_entries(timelines, "employee_number, raised"))
+
+
+def _net(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_ALERT).agg(*named(raised="sum(raised)")).where("raised != 0")
+
+
+def _month_edges(scores: DataFrame, month: str) -> DataFrame:
+    """Per employee and month, the scores that count at the first and at the last instant."""
+    score = struct(scores.columns)
+    first = f"min_by({score}, struct(effective_at, ~change_id))"
+    last = f"max_by({score}, struct(effective_at, change_id))"
+    return (
+        scores.groupBy("employee_number", *named(month=month))
+        .agg(*named(edges=f"array_distinct(array({first}, {last}))"))
+        .selectExpr("inline(edges)")
+    )

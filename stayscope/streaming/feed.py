@@ -2,15 +2,13 @@
 
 from abc import ABC, abstractmethod
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.schema import CHANGE_COLUMNS, ddl
 from stayscope.session import WIDE_ROW_SETTINGS, default_settings
-from stayscope.sources.files import SharedPath
-from stayscope.sources.scratch import working_folder
 from stayscope.sources.sizes import partitions_for
+from stayscope.sources.versions import VersionedFolder
 from stayscope.sources.writing import write_parquet
 
 # State lives on disk and only its changes are uploaded, so it may outgrow the executors' memory.
@@ -37,8 +35,6 @@ class FeedJob(ABC):
     tables whether or not some or all of that batch was stored before.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -48,7 +44,7 @@ class FeedJob(ABC):
         """The streaming part of the job."""
 
     @abstractmethod
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
     @abstractmethod
@@ -61,8 +57,7 @@ class FeedJob(ABC):
         with default_settings(self.spark, STATE_STORE_SETTINGS | WIDE_ROW_SETTINGS):
             return (
                 self.prepare(changes)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(lambda batch, _: self.store(batch))
+                .writeStream.foreachBatch(self.store)
                 .option("checkpointLocation", f"{self.folder}/progress")
                 .trigger(**trigger)
                 .start()
@@ -72,21 +67,30 @@ class FeedJob(ABC):
 def backfill(job: FeedJob, archive: DataFrame, deliveries: int = 3) -> None:
     """Replay an archived table of changes through ``job``, in the order in which it is stored.
 
-    The archive is copied into deliveries of about equal size. The job catches up and stops after
-    each, and resumes from its saved progress for the next. An archive that already consists of
+    The archive is copied once, into deliveries of about equal size in the job's folder. The job
+    catches up and stops after each, and resumes from its saved progress for the next. So a backfill
+    that failed is simply run again, and goes on where it was. An archive that already consists of
     many Parquet files needs no copy: give its folder to ``read_feed``.
     """
     spark = job.spark
+    copies = VersionedFolder(spark, f"{job.folder}/backfill")
+    if copies.current() is None:
+        with copies.next_version(deliveries=deliveries) as folder:
+            dealt = _with_deliveries(archive, deliveries)
+            write_parquet(dealt, folder, append=True, partition_by=["delivery"])
+    folder, notes = copies.require_current()
     # State keeps the partitions of its first run for good, and adaptive execution can't merge them.
     sized_to_archive = {"spark.sql.shuffle.partitions": str(partitions_for(archive))}
-    with working_folder(spark, "backfill") as folder:
-        pending, feed = f"{folder}/pending", f"{folder}/feed"
-        write_parquet(archive, pending, maxRecordsPerFile=str(archive.count() // deliveries + 1))
-        files = [name for name in SharedPath(spark, pending).names() if name.endswith(".parquet")]
-        SharedPath(spark, feed).make_folder()
-        for delivery in np.array_split(files, min(deliveries, len(files))):
-            for name in delivery:
-                SharedPath(spark, f"{pending}/{name}").move_to(SharedPath(spark, f"{feed}/{name}"))
-            with default_settings(spark, sized_to_archive):
-                query = job.start(read_feed(spark, feed))
-            query.awaitTermination()
+    for delivery in range(notes["deliveries"]):
+        # As a pattern, the path of an empty delivery need not exist.
+        feed = read_feed(spark, f"{folder}/delivery={{{delivery}}}")
+        with default_settings(spark, sized_to_archive):
+            query = job.start(feed)
+        query.awaitTermination()
+
+
+def _with_deliveries(archive: DataFrame, deliveries: int) -> DataFrame:
+    placed = archive.selectExpr("*", "monotonically_increasing_id() AS place")
+    ends = placed.approxQuantile("place", [n / deliveries for n in range(1, deliveries)], 0.001)
+    delivery = " + ".join(["0", *(f"int(place > {int(end)})" for end in ends)])
+    return placed.selectExpr(*archive.columns, f"{delivery} AS delivery")

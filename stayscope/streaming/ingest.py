@@ -30,7 +30,7 @@ class StagingIngest(FeedJob):
         missing = missing_columns([*REQUIRED_COLUMNS, "effective_at"])
         return changes.selectExpr(*CHANGE_COLUMNS, f"{missing} AS missing_columns")
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         complete = batch.where("missing_columns = ''").drop("missing_columns")
         incomplete = batch.where("missing_columns != ''")
         extent = self.staging.extent_of(batch)
@@ -64,7 +64,7 @@ class FactAppend(FeedJob):
         values = each(cleaned, (*JOB_ATTRIBUTES, *FACT_VALUES))
         return usable_changes(changes).selectExpr(*_IDENTITY, *values)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = with_job_keys(self.facts.unseen(batch), self.job)
         keyed = lookup_join(
             fresh, self.employee_keys, ["employee_number"], "left", "change_id", sampled=batch

@@ -6,10 +6,11 @@ from stayscope.functions.expressions import each, is_in, named
 from stayscope.functions.ratios import ATTRITION_RATE
 from stayscope.functions.tenure import IS_NEW_HIRE
 from stayscope.functions.text import HAS_LEFT, canonical, is_yes
-from stayscope.operators.grouping import count_leavers, latest_rows
-from stayscope.operators.history import CHANGE_ORDER, usable_changes
+from stayscope.operators.grouping import add_up
+from stayscope.operators.history import usable_changes
 from stayscope.sources.versions import VersionedTable
 from stayscope.streaming.feed import FeedJob
+from stayscope.streaming.headcounts import headcount_changes
 from stayscope.streaming.ledger import Ledger
 
 # An exit that is entered more than a week after it took effect was reported late.
@@ -19,13 +20,10 @@ LATE_AFTER_HOURS = 168
 class DepartmentAttrition(FeedJob):
     """Attrition per department, counting each employee once, by their newest record.
 
-    The state is one small record per employee, so it grows with the workforce and not with the
-    feed. A batch shuffles only its own newest record per employee; the figures are then added up
-    from the state where it lies, which takes back the count of anyone who moved or returned.
+    A batch yields only what it changes in each department's counts, which takes back the count of
+    anyone who moved or returned. That is added to the stored figures once per batch.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = (
@@ -35,14 +33,17 @@ class DepartmentAttrition(FeedJob):
         self.rates = VersionedTable(spark, f"{folder}/rates", initially=columns)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        records = usable_changes(changes).selectExpr(
-            "employee_number", *CHANGE_ORDER, *each(canonical, ["department", "attrition"])
-        )
-        return latest_rows(records, ["employee_number"], CHANGE_ORDER)
+        return headcount_changes(changes)
 
-    def store(self, batch: DataFrame) -> None:
-        rates = count_leavers(batch, ["department"]).selectExpr("*", ATTRITION_RATE)
-        self.rates.replace(rates)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.rates.current()
+        if stored and stored.notes["batch_id"] == batch_id:
+            # The state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        counts = add_up(self.rates.read().select(*batch.columns).union(batch), ["department"])
+        rates = counts.where("employees > 0").selectExpr("*", ATTRITION_RATE)
+        self.rates.replace(rates, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.rates.read()
@@ -82,7 +83,7 @@ class WeeklyExits(FeedJob):
             )
         )
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         extent = self.exits.extent_of(batch)
         if not extent.months:
             return

@@ -1,19 +1,20 @@
-"""An append-only table that takes each change once, however often or late it is delivered."""
+"""An append-only table for what a stream stores, which takes nothing twice and keeps few files."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators.grouping import one_row_per
 from stayscope.sources.files import SharedPath
-from stayscope.sources.versions import empty_table
+from stayscope.sources.versions import VersionedFolder, empty_table
 from stayscope.sources.writing import write_parquet
 
-# By default, the files of a killed write stay hidden from ``unseen`` and are then published by the
-# next write, next to their replacements. Here a task's files are visible at once, or never.
-_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# So many appends of similar size are rewritten as one.
+MERGED_AT_ONCE = 4
+
+# With small pages, a filter on the sort order reads little more than it asks for.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "512"}
 
 
 class Extent(NamedTuple):
@@ -24,33 +25,31 @@ class Extent(NamedTuple):
     highest_id: int | None
 
 
-@dataclass(frozen=True)
 class Ledger:
     """Rows with a ``change_id``, stored at ``path`` by the month of their ``dated_by`` column.
 
-    The table is its own memory of what has arrived, so no streaming state grows with the feed,
-    and a batch that is offered again adds only what is still missing. A copy equals its original
-    in every column, so it can only collide within its own month.
+    The table is its own memory of what has arrived, so no streaming state grows with the feed. A
+    copy equals its original in every column, so it can only collide within its own month. Each
+    append is a folder that counts once it is complete.
     """
 
-    spark: SparkSession
-    path: str
-    columns: str
-    dated_by: str
-
-    @property
-    def month(self) -> str:
-        """SQL for the partition that a row belongs to, such as 202503."""
-        return f"year({self.dated_by}) * 100 + month({self.dated_by})"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        dated_by: str,
+        sorted_by: str = "change_id",
+    ):
+        self.spark = spark
+        self.columns = columns
+        self.sorted_by = sorted_by
+        self.month = f"year({dated_by}) * 100 + month({dated_by})"
+        self._versions = VersionedFolder(spark, path)
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows of ``months``, or all of them. Other months' files aren't even listed."""
-        stored = [name for name in SharedPath(self.spark, self.path).names() if "month=" in name]
-        wanted = stored if months is None else [f"month={month}" for month in months]
-        folders = [f"{self.path}/{name}" for name in stored if name in wanted]
-        if not folders:
-            return empty_table(self.spark, self.columns)
-        return self.spark.read.schema(self.columns).parquet(*folders)
+        """The stored rows of ``months``, such as 202503, or all. Other files aren't even listed."""
+        return self._read(self._versions.folders_in_use(), months)
 
     def extent_of(self, batch: DataFrame) -> Extent:
         bounds = batch.selectExpr(f"collect_set({self.month})", "min(change_id)", "max(change_id)")
@@ -67,7 +66,38 @@ class Ledger:
         nearby = self.read(months).where(f"change_id BETWEEN {lowest} AND {highest}")
         return one_row_per(batch, "change_id").join(nearby, "change_id", "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Store rows that came from ``unseen``."""
-        dated = rows.selectExpr("*", f"{self.month} AS month")
-        write_parquet(dated, self.path, append=True, partition_by=["month"], **_PUBLISH_PER_TASK)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store all ``rows`` or none. If the last append had this ``batch_id``, do nothing."""
+        current = self._versions.current()
+        if batch_id is not None and current and current.notes["batch_id"] == batch_id:
+            return
+        self._write(rows, self._versions.folders_in_use(), batch_id)
+        folders = self._versions.folders_in_use()
+        if len(folders) >= MERGED_AT_ONCE and (alike := self._alike(folders)) >= MERGED_AT_ONCE:
+            self._write(self._read(folders[-alike:]), folders[:-alike], batch_id)
+
+    def _alike(self, folders: list[str]) -> int:
+        """How many of the newest folders to merge: none much larger than all after it together.
+
+        A row is thus rewritten only when its folder grows by half, and the number of folders grows
+        with the logarithm of the table's size.
+        """
+        sizes = [SharedPath(self.spark, folder).size() for folder in reversed(folders)]
+        return max((n + 1 for n, size in enumerate(sizes) if size <= 2 * sum(sizes[:n])), default=0)
+
+    def _read(self, folders: list[str], months: Sequence[int] | None = None) -> DataFrame:
+        paths = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in SharedPath(self.spark, folder).names()
+            if name.startswith("month=") and (months is None or int(name[6:]) in months)
+        ]
+        if not paths:
+            return empty_table(self.spark, self.columns)
+        return self.spark.read.schema(self.columns).parquet(*paths)
+
+    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
+        dated = rows.selectExpr("*", f"{self.month} AS month").hint("rebalance", "month")
+        ordered = dated.sortWithinPartitions("month", self.sorted_by)
+        with self._versions.next_version(extends=kept, batch_id=batch_id) as folder:
+            write_parquet(ordered, folder, append=True, partition_by=["month"], **_PAGE_ROWS)

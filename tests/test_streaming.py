@@ -16,6 +16,7 @@ from stayscope.streaming.kpis import DepartmentAttrition, WeeklyExits
 from stayscope.streaming.ledger import Ledger
 from tests.builders import CHANGE, Mess, arrow_table, change, frame, write_tables
 from tests.comparing import assert_as_expected, rows
+from tests.observing import rows_moved
 
 JOBS = {
     "stream_staging_ingest": StagingIngest,
@@ -44,8 +45,8 @@ def test_shuffled_batches_and_a_crash_give_the_result_of_the_whole_feed(spark, t
     random.Random(6).shuffle(changes)
 
     class Crashing(JOBS[name]):
-        def store(self, batch):
-            super().store(batch)
+        def store(self, batch, batch_id):
+            super().store(batch, batch_id)
             raise RuntimeError("stored, but the progress was not saved")
 
     def job(kind: type[FeedJob] = JOBS[name]) -> FeedJob:
@@ -120,10 +121,83 @@ def test_a_half_stored_batch_is_completed_not_doubled(spark, tmp_path):
 def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), CHANGE, "entered_at")
     changes = [change(1, 7, "2025-01-01")]
-    finished_task = tmp_path / "_temporary/0/task_202501010000_0001_m_000000/month=202501"
+    finished_task = tmp_path / "v000001/_temporary/0/task_202501010000_0001_m_000000/month=202501"
     finished_task.mkdir(parents=True)
     pq.write_table(arrow_table(changes, CHANGE), finished_task / "part-00000.parquet")
 
     ledger.append(ledger.unseen(frame(spark, changes, CHANGE)))
 
     assert ledger.read().count() == 1
+
+
+@pytest.mark.parametrize("kind", [HighRiskAlerts, DepartmentAttrition])
+def test_one_row_after_a_long_history_costs_little(spark, tmp_path, kind):
+    handed = []
+
+    class Counting(kind):
+        def store(self, batch, batch_id):
+            handed.append(batch.count())
+            super().store(batch, batch_id)
+
+    job = Counting(spark, str(tmp_path / "job"))
+    at_risk = {"over_time": "Yes", "job_satisfaction": 1, "work_life_balance": 1}
+    history = [change(n, n // 3, f"2025-0{n % 3 + 1}-10", **at_risk) for n in range(60_000)]
+    deliver(job, tmp_path / "feed", history)
+    before = job.result().count()
+
+    with rows_moved(spark) as moved:
+        deliver(job, tmp_path / "feed", [change(-1, 77, "2025-02-20", department="New")])
+
+    assert job.result().count() == before + 1
+    assert handed[-1] <= 2 and moved.written <= 3 and moved.read < len(history) / 12
+
+
+def test_alerts_survive_a_crash_between_their_three_tables(spark, tmp_path, monkeypatch):
+    changes = Mess(seed=7).changes()
+    random.Random(8).shuffle(changes)
+    job = HighRiskAlerts(spark, str(tmp_path / "job"))
+    deliver(job, tmp_path / "feed", changes[:500])
+
+    for table, batch in [(job.edges, changes[500:900]), (job.scores, [])]:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(table, "append", lambda *_: 1 / 0)
+            deliver(job, tmp_path / "feed", batch)
+    in_march = [row for row in changes[900:] if row["effective_at"] and row["effective_at"].month == 3]
+    deliver(job, tmp_path / "feed", in_march, changes[900:])
+
+    folder = write_tables(tmp_path, changes=changes)
+    assert_as_expected("stream_high_risk_alerts", job.result().toArrow(), folder)
+
+
+def test_a_backfill_that_crashed_goes_on_with_the_delivery_it_was_at(spark, tmp_path):
+    archive = frame(spark, [change(n, n, "2025-01-01") for n in range(9)], CHANGE)
+    streamed = []
+
+    class CrashingOnce(StagingIngest):
+        def store(self, batch, batch_id):
+            streamed.append([change_id for (change_id,) in rows(batch.select("change_id"))])
+            if len(streamed) == 2:
+                raise RuntimeError("lost")
+            super().store(batch, batch_id)
+
+    with pytest.raises(StreamingQueryException, match="lost"):
+        backfill(CrashingOnce(spark, str(tmp_path)), archive)
+    backfill(job := CrashingOnce(spark, str(tmp_path)), archive)
+
+    assert streamed == [[0, 1, 2], [3, 4, 5], [3, 4, 5], [6, 7, 8]]
+    assert job.result().count() == 9
+
+
+def test_a_month_keeps_few_files_and_small_batches_never_rewrite_a_large_one(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "change_id bigint, day date", "day")
+    day = "DATE '2025-03-01' AS day"
+    ledger.append(spark.range(100, 100_000).selectExpr("id AS change_id", day))
+    history = ledger.read().inputFiles()
+
+    for number in range(16):
+        ledger.append(spark.range(number, number + 1).selectExpr("id AS change_id", day), number)
+        assert len(ledger.read().inputFiles()) <= 7
+
+    assert set(history) < set(ledger.read().inputFiles())
+    assert ledger.read().count() == ledger.read().distinct().count() == 99_916
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 12
