@@ -33,6 +33,9 @@ NEW_HIRE = Rule("years_at_company", IS_NEW_HIRE, 10)
 SEGMENT_RULES = (OVERTIME, LOW_JOB_SATISFACTION, POOR_BALANCE, POOR_ENVIRONMENT, NEW_HIRE)
 ACTION_RULES = (OVERTIME, LOW_JOB_SATISFACTION, POOR_BALANCE, NEW_HIRE)
 
+# The signs that an employer can do something about.
+REMEDIABLE_RULES = (OVERTIME, LOW_JOB_SATISFACTION, POOR_BALANCE, POOR_ENVIRONMENT)
+
 # The lowest score of the High and of the Medium bucket.
 HIGH_RISK_FROM = 60
 MEDIUM_RISK_FROM = 30

@@ -40,17 +40,23 @@ def check_not_null(
     return df.selectExpr(rows_of(checks))
 
 
-def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+def check_keys(
+    tables: Mapping[str, DataFrame], keys: Sequence[Key], with_sizes: bool = False
+) -> DataFrame:
     """Check that each key is unique, and that the rows which point to it find it.
 
     A 'unique' check counts the values that are on several rows, and a 'foreign_key' check the rows
     that point nowhere. All checks share one shuffle, of counts per value, and need no join.
+    ``with_sizes`` adds a 'size' row per key, which counts all rows of its table.
     """
     values, checks = [], []
     for number, (table, column, used_by) in enumerate(keys):
         value = (f"{number} AS key", f"{column} AS value")
         values.append(tables[table].selectExpr(*value, "1 AS owners", "0 AS users"))
         checks.append(_check(table, "unique", column, f"count_if(key = {number} AND owners > 1)"))
+        if with_sizes:
+            size = f"coalesce(sum(IF(key = {number}, owners, 0)), 0)"
+            checks.append(_check(table, "size", column, size))
         if used_by is not None:
             values.append(tables[used_by].selectExpr(*value, "0 AS owners", "1 AS users"))
             orphans = f"coalesce(sum(IF(key = {number} AND owners = 0, users, 0)), 0)"

@@ -13,6 +13,16 @@ from stayscope.operators.screening import refusal_reason
 from stayscope.schema import EMPLOYEE_COLUMNS, JOB_ATTRIBUTES, JOB_LABELS, REQUIRED_COLUMNS
 from stayscope.sources.scratch import materialized
 
+DENORMALIZED_COLUMNS = (
+    "snapshot_id",
+    "employee_key",
+    "job_key",
+    "employee_number",
+    *schema.EMPLOYEE_ATTRIBUTES,
+    *JOB_ATTRIBUTES,
+    *schema.FACT_VALUES,
+)
+
 
 def surrogate_keys(
     df: DataFrame, natural_key: str = "employee_number", name: str = "employee_key"
@@ -108,18 +118,11 @@ def look_up_keys(extract: DataFrame, job: DataFrame, employee: DataFrame) -> Dat
     )
 
 
-def denormalize(star: schema.Star) -> DataFrame:
-    """The facts that have both dimension rows, with the attributes of both."""
-    return (
-        with_employees(star.fact, star.employee)
-        .join(star.job, "job_key")
-        .selectExpr(
-            "snapshot_id",
-            "employee_key",
-            "job_key",
-            "employee_number",
-            *schema.EMPLOYEE_ATTRIBUTES,
-            *JOB_ATTRIBUTES,
-            *schema.FACT_VALUES,
-        )
-    )
+def denormalize(star: schema.Star, one_fact_each: bool = False) -> DataFrame:
+    """The facts that have both dimension rows, with the attributes of both.
+
+    If employees are known to have ``one_fact_each``, there is no need to look for heavy keys.
+    """
+    fact, job, employee = star
+    staff = fact.join(employee, "employee_key") if one_fact_each else with_employees(fact, employee)
+    return staff.join(job, "job_key").selectExpr(*DENORMALIZED_COLUMNS)

@@ -1,6 +1,7 @@
 """Comparing a new extract with the standing warehouse, and merging it in without changing keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +9,9 @@ from stayscope import schema
 from stayscope.functions.expressions import each, named, struct
 from stayscope.functions.ratios import percent
 from stayscope.functions.text import canonical, cleaned
-from stayscope.operators.dimensions import merge_spellings, with_job_keys
+from stayscope.operators.dimensions import DENORMALIZED_COLUMNS, merge_spellings, with_job_keys
 from stayscope.operators.grouping import latest_rows
+from stayscope.operators.joins import lookup_join
 from stayscope.operators.labels import respell
 from stayscope.operators.numbering import number_by_hash
 from stayscope.operators.screening import loadable_rows
@@ -19,10 +21,11 @@ from stayscope.sources.scratch import materialized
 _RECORD_PARTS = {"employee": EMPLOYEE_ATTRIBUTES, "job": JOB_ATTRIBUTES, "fact": schema.FACT_VALUES}
 
 
-def merge_employees(dimension: DataFrame, loadable: DataFrame) -> DataFrame:
+def merge_employees(dimension: DataFrame, loadable: DataFrame, *users: DataFrame) -> DataFrame:
     """The employee dimension after taking in loadable rows, with each ``merge_action``.
 
-    Known employees keep their keys, so existing facts stay valid.
+    Known employees keep their keys, so existing facts stay valid. New keys are above those of the
+    dimension and of its ``users``, so a reference that points nowhere never gains a meaning.
     """
     attributes = struct(EMPLOYEE_ATTRIBUTES)
     cleaned_attributes = struct(each(cleaned, EMPLOYEE_ATTRIBUTES))
@@ -38,7 +41,8 @@ def merge_employees(dimension: DataFrame, loadable: DataFrame) -> DataFrame:
         )
     )
     unknown = materialized(offered.join(dimension, "employee_number", "left_anti"))
-    inserted = _continue_keys(unknown, ["employee_number"], dimension, "employee_key").selectExpr(
+    keyed = _continue_keys(unknown, ["employee_number"], "employee_key", dimension, *users)
+    inserted = keyed.selectExpr(
         "employee_key", "employee_number", "offered AS merged", "'inserted' AS merge_action"
     )
     return known.union(inserted).selectExpr(
@@ -46,20 +50,49 @@ def merge_employees(dimension: DataFrame, loadable: DataFrame) -> DataFrame:
     )
 
 
-def unseen_jobs(job: DataFrame, spelled: DataFrame) -> DataFrame:
+def unseen_jobs(job: DataFrame, spelled: DataFrame, *users: DataFrame) -> DataFrame:
     """The rows to append to the job dimension so that all of ``spelled_jobs`` find a key.
 
-    A label that the dimension already knows keeps the dimension's spelling.
+    A label that the dimension already knows keeps the dimension's spelling. New keys are above
+    those of the dimension and of its ``users``.
     """
     unseen = with_job_keys(merge_spellings(spelled), job).where("job_key IS NULL").drop("job_key")
-    keyed = _continue_keys(unseen, JOB_ATTRIBUTES, job, "job_key")
+    keyed = _continue_keys(unseen, JOB_ATTRIBUTES, "job_key", job, *users)
     return respell(keyed, JOB_LABELS, job, spelled).selectExpr(*schema.DIM_JOB_COLUMNS, "employees")
 
 
-def _continue_keys(
-    new: DataFrame, identity: Sequence[str], dimension: DataFrame, key: str
-) -> DataFrame:
-    last_key = dimension.selectExpr(f"coalesce(max({key}), 0)").scalar()
+def incoming_facts(fact: DataFrame, job: DataFrame, employee: DataFrame, loadable: DataFrame) -> DataFrame:
+    """A fact for each loadable row, keyed to dimensions that already hold it, and its ``merge_action``.
+
+    It has 'replaced' its employee's newest fact, whose id it takes, or else is 'inserted'.
+    """
+    newest = fact.groupBy("employee_key").agg(*named(snapshot_id="max(snapshot_id)"))
+    keys = employee.select("employee_number", "employee_key").join(newest, "employee_key", "left")
+    records = with_job_keys(loadable.selectExpr(*each(cleaned, loadable.columns)), job)
+    offered = materialized(records.join(keys, "employee_number").select(*schema.FACT_COLUMNS))
+    new = offered.where("snapshot_id IS NULL").drop("snapshot_id")
+    inserted = _continue_keys(new, ["employee_key"], "snapshot_id", fact)
+    replaced = offered.where("snapshot_id IS NOT NULL").selectExpr("*", "'replaced' AS merge_action")
+    return replaced.unionByName(inserted.selectExpr("*", "'inserted' AS merge_action"))
+
+
+def merge_outcome(star: Star, actions: DataFrame) -> DataFrame:
+    """Every fact of a merged star with its id before, its dimensions' columns and what befell it."""
+    facts = star.fact.join(actions, "snapshot_id", "left")
+    return (
+        lookup_join(facts, star.employee, ["employee_key"], "left", "snapshot_id", sampled=star.fact)
+        .join(star.job, "job_key", "left")
+        .selectExpr(
+            "IF(merge_action <=> 'inserted', NULL, snapshot_id) AS old_snapshot_id",
+            *DENORMALIZED_COLUMNS,
+            "coalesce(merge_action, 'kept') AS merge_action",
+        )
+    )
+
+
+def _continue_keys(new: DataFrame, identity: Sequence[str], key: str, *old: DataFrame) -> DataFrame:
+    taken = reduce(DataFrame.union, (table.select(key) for table in old))
+    last_key = taken.selectExpr(f"coalesce(max({key}), 0)").scalar()
     return (
         number_by_hash(new, "new_row", identity)
         .withColumn("last_key", last_key)

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.operators.joins import lookup_join
+from stayscope.sources.scratch import materialized
+
 BLOCK_BITS = 16
 HASH_BLOCKS = 4096
 
-# A row of file offsets is a path and a number, so this many stay well below 100 MB.
-MAX_BROADCAST_FILES = 500_000
-
 
 def with_running_totals(
     df: DataFrame, weight: str, position: str, groups: Sequence[str] = (), bits: int = 64
@@ -66,10 +66,8 @@ def number_as_stored(stored: DataFrame, name: str) -> DataFrame:
     there are too many files to broadcast their offsets.
     """
     rows = stored.selectExpr("*", "_metadata.file_name AS block", "_metadata.row_index AS place")
-    offsets = _block_offsets(rows)
-    if len(stored.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return rows.join(offsets, "block").selectExpr(
+    offsets = materialized(_block_offsets(rows))
+    return lookup_join(rows, offsets, ["block"], spread_by="block, place").selectExpr(
         *stored.columns, f"rows_before + place + 1 AS {name}"
     )
 

@@ -1,14 +1,16 @@
 """Using the risk score: who is at risk, where, whether the score is fair, and whether it works."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.expressions import each, is_in, literal, named, rows_of
+from stayscope.functions.expressions import each, literal, named, rows_of
 from stayscope.functions.ratios import percent, quotient
 from stayscope.functions.risk import (
     ACTION_RULES,
     HIGH_RISK_FROM,
+    REMEDIABLE_RULES,
     SEGMENT_RULES,
     Rule,
     risk_bucket,
@@ -35,9 +37,11 @@ PARITY_GROUPS = {
 }
 
 
-def scored_employees(star: Star, rules: Sequence[Rule] = SEGMENT_RULES) -> DataFrame:
-    """Every current employee's fact, with both dimensions' columns and a ``risk_score``."""
-    return reports.current_employees(rules).run(*star)
+def scored_employees(
+    star: Star, rules: Sequence[Rule] = SEGMENT_RULES, shown: Sequence[str] = ("employee_number",)
+) -> DataFrame:
+    """Every current employee's fact, job and ``risk_score``, with the employee's ``shown`` columns."""
+    return reports.current_employees(rules, shown).run(*star)
 
 
 def bucketed_employees(star: Star, rules: Sequence[Rule] = SEGMENT_RULES) -> DataFrame:
@@ -66,29 +70,10 @@ def ranked_employees(star: Star, rules: Sequence[Rule] = ACTION_RULES) -> DataFr
     occur, so the employees are never sorted.
     """
     scored = scored_employees(star, rules)
-    falling = ", ".join(map(str, sorted(_occurring_scores(star, rules, scored), reverse=True)))
-    rank = f"array_position(CAST(array({falling}) AS array<int>), risk_score)"
-    return scored.selectExpr("snapshot_id", *reports.ACTION_COLUMNS, f"{rank} AS risk_rank")
-
-
-def _occurring_scores(star: Star, rules: Sequence[Rule], scored: DataFrame) -> set[int]:
-    """The distinct scores of ``scored``, as a rule without joining the two large tables for it.
-
-    One fact per score is looked up in the employee dimension. Only if that employee is missing do
-    the score's other facts have to be joined.
-    """
-    witnesses = dict(
-        star.fact.where(IS_CURRENT)
-        .join(star.job, "job_key")
-        .groupBy(*named(risk_score=risk_score(rules)))
-        .agg(*named(witness="min_by(employee_key, xxhash64(snapshot_id))"))
-        .collect()
+    falling = scored.selectExpr("sort_array(collect_set(risk_score), false)").scalar()
+    return scored.withColumn("scores", falling).selectExpr(
+        "snapshot_id", *reports.ACTION_COLUMNS, "array_position(scores, risk_score) AS risk_rank"
     )
-    found = star.employee.where(is_in("employee_key", witnesses.values())).select("employee_key")
-    known = {key for (key,) in found.collect()}
-    doubtful = {score for score, key in witnesses.items() if key not in known}
-    confirmed = scored.where(is_in("risk_score", doubtful)).select("risk_score").distinct()
-    return (witnesses.keys() - doubtful) | {score for (score,) in confirmed.collect()}
 
 
 def action_lists_by_department(
@@ -121,7 +106,7 @@ def action_lists_by_department(
 def risk_by_job(star: Star, labels: Sequence[str] = ("department", "job_role")) -> DataFrame:
     """Current employees per risk bucket, and the monthly pay of those at high risk."""
     groups = (
-        scored_employees(star)
+        scored_employees(star, shown=())
         .selectExpr(*each(folded, labels), "monthly_income", f"{risk_bucket()} AS bucket")
         .groupBy(*labels)
         .agg(
@@ -137,13 +122,45 @@ def risk_by_job(star: Star, labels: Sequence[str] = ("department", "job_role"))
     return respell(groups, labels, star.job)
 
 
+def remedy_scenarios(star: Star, remediable: Sequence[Rule] = REMEDIABLE_RULES) -> DataFrame:
+    """Per department and set of ``remedies``: where its high-risk employees would then stand.
+
+    A remedy cancels the points of one rule. Employees who earn the same points are counted together
+    first, so only those counts are multiplied by the scenarios.
+    """
+    points = {rule.column: risk_score([rule]) for rule in remediable}
+    scenarios = rows_of(
+        {"remedies": literal(",".join(chosen)), "relief": " + ".join(chosen)}
+        for size in range(1, len(points) + 1)
+        for chosen in combinations(points, size)
+    )
+    bucket = risk_bucket("risk_score - relief")
+    outcomes = {
+        "high_risk": "true",
+        "reached": "relief > 0",
+        "still_high": f"{bucket} = 'High'",
+        "to_medium": f"{bucket} = 'Medium'",
+        "to_low": f"{bucket} = 'Low'",
+    }
+    counts = {name: f"sum(IF({IS_HIGH_RISK} AND {sql}, count, 0))" for name, sql in outcomes.items()}
+    groups = (
+        scored_employees(star, shown=())
+        .groupBy(*named(department=folded("department"), **points), "risk_score")
+        .count()
+        .selectExpr("*", scenarios)
+        .groupBy("department", "remedies")
+        .agg(*named(**counts))
+    )
+    return respell(groups, ["department"], star.job)
+
+
 def flag_parity(star: Star) -> DataFrame:
     """How often each gender, marital status and age group is rated High, against everyone."""
     memberships = rows_of(
         {"attribute": literal(name), "attribute_value": name} for name in PARITY_GROUPS
     )
     groups = (
-        scored_employees(star)
+        scored_employees(star, shown=list(PARITY_GROUPS))
         .groupBy(*named(**PARITY_GROUPS))
         .agg(*named(employees="count(*)", high_risk=f"count_if({IS_HIGH_RISK})"))
         .selectExpr(memberships, "employees", "high_risk")
@@ -203,7 +220,7 @@ def backtest_scores(star: Star, later_extract: DataFrame) -> DataFrame:
     """
     outcome = f"IF({HAS_OUTCOME}, {HAS_LEFT}, NULL)"
     by_rule_set = (
-        scored_employees(_with_later(star, later_extract, outcome))
+        scored_employees(_with_later(star, later_extract, outcome), shown=["later"])
         .where("later IS NOT NULL")
         .groupBy(*named(**{name: risk_score(rules) for name, rules in RULE_SETS.items()}))
         .agg(*named(employees="count(*)", attrition_yes="count_if(later)"))
@@ -229,7 +246,7 @@ def bucket_migration(star: Star, later_extract: DataFrame) -> DataFrame:
     END"""
     from_bucket_total = "sum(employees) OVER (PARTITION BY from_bucket)"
     return (
-        scored_employees(_with_later(star, later_extract, destination))
+        scored_employees(_with_later(star, later_extract, destination), shown=["later"])
         .groupBy(*named(from_bucket=risk_bucket(), to_bucket="coalesce(later, 'Unknown')"))
         .agg(*named(employees="count(*)"))
         .selectExpr("*", f"{percent('employees', from_bucket_total)} AS share_pct")

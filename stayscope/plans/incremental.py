@@ -1,25 +1,66 @@
-"""Merging a new extract into stored dimensions, whose keys facts already use.
+"""Merging a new extract into a stored star, or one of its dimensions, keeping the keys in use.
 
-Each merge writes a new version of its table, so one that fails leaves the old version whole, and
+Each merge writes a new version of its tables, so one that fails leaves the old version whole, and
 one that is repeated changes nothing.
 """
 
 from pyspark.sql import DataFrame
 
 from stayscope.operators import dimensions, merges, screening
-from stayscope.plans.refresh import InconsistentLoad
-from stayscope.schema import EMPLOYEE_ATTRIBUTES, JOB_ATTRIBUTES
-from stayscope.sources.scratch import materialized
+from stayscope.plans.refresh import InconsistentLoad, LoadCounts, store_load_report
+from stayscope.schema import JOB_ATTRIBUTES
+from stayscope.session import run_together
+from stayscope.sources.quarantine import store_by_outcome
+from stayscope.sources.scratch import materialized, working_folder
 from stayscope.sources.versions import VersionedTable
+from stayscope.sources.warehouse import (
+    DIM_EMPLOYEE,
+    DIM_JOB,
+    FACT,
+    MERGED_FACTS,
+    QUARANTINE,
+    Warehouse,
+)
+
+
+def merge_star(warehouse: Warehouse, extract: DataFrame) -> LoadCounts:
+    """Merge an extract's loadable rows into both dimensions and the fact, all or nothing.
+
+    A row replaces its employee's newest fact, or becomes their first. All other facts stay as they
+    are, even those whose employee or job is missing. Rows that are not loadable are quarantined.
+    """
+    spark, old = warehouse.spark, warehouse.read_star()
+    with working_folder(spark, "screened") as folder, warehouse.replacing(FACT.unit) as draft:
+        screened = store_by_outcome(screening.screen(extract), folder)
+        loadable = screened.accepted
+
+        def write_jobs() -> None:
+            added = merges.unseen_jobs(old.job, dimensions.spelled_jobs(loadable), old.fact)
+            draft.write(DIM_JOB, old.job.unionByName(added.drop("employees")))
+
+        def write_employees() -> None:
+            draft.write(DIM_EMPLOYEE, merges.merge_employees(old.employee, loadable, old.fact))
+
+        run_together(spark, write_jobs, write_employees, lambda: draft.write(QUARANTINE, screened.refused))
+
+        job, employee = draft.read(DIM_JOB), draft.read(DIM_EMPLOYEE)
+        incoming = merges.incoming_facts(old.fact, job, employee, loadable)
+        draft.write(MERGED_FACTS, incoming)
+        merged_ids = draft.read(MERGED_FACTS)
+        kept = old.fact.join(merged_ids, "snapshot_id", "left_anti")
+        draft.write(FACT, kept.unionByName(incoming.drop("merge_action")))
+        new_facts = draft.read(FACT).join(merged_ids, "snapshot_id", "left_semi")
+        return store_load_report(draft, extract, new_facts)
 
 
 def upsert_employees(
     dimension: VersionedTable, quarantine: VersionedTable, extract: DataFrame
 ) -> None:
     """Merge an extract's loadable rows into the employee dimension and quarantine the others."""
-    quarantine.replace(screening.unloadable_rows(extract))
-    loadable = screening.loadable_rows(extract, EMPLOYEE_ATTRIBUTES)
-    dimension.replace(merges.merge_employees(dimension.read(), loadable))
+    with working_folder(extract.sparkSession, "screened") as folder:
+        screened = store_by_outcome(screening.screen(extract), folder)
+        quarantine.replace(screened.refused)
+        dimension.replace(merges.merge_employees(dimension.read(), screened.accepted))
 
 
 def append_jobs(dimension: VersionedTable, extract: DataFrame) -> DataFrame:

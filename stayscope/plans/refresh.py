@@ -1,7 +1,7 @@
 """Rebuilding the star schema from an extract.
 
-The new tables are written and verified beside the old ones, and only then take their place. A
-rebuild that fails or is stopped at any point leaves the old star as it was.
+The new tables are written and verified beside the old ones, and only then take their place, all in
+one step. However a rebuild fails or is stopped, readers see wholly the old star or wholly the new.
 """
 
 import logging
@@ -88,7 +88,9 @@ def refresh_star(
         draft.write(FACT, dimensions.build_fact(keyed, draft.read(DIM_JOB)))
         after_step("fact")
 
-        counts = _verify(draft, extract)
+        counts = store_load_report(draft, extract, draft.read(FACT))
+        if counts.facts != counts.employees:
+            raise InconsistentLoad(f"every employee should have one fact, but stored were {counts}")
         after_step("verification")
     log.info("stored %s", counts)
     return counts
@@ -115,20 +117,29 @@ def copy_star(warehouse: Warehouse, star: Star) -> None:
         run_together(warehouse.spark, *copies)
 
 
-def _verify(draft: Draft, extract: DataFrame) -> LoadCounts:
-    """Store the load report, and fail unless all keys hold and no row was lost or doubled."""
-    tables = {table.name: draft.read(table) for table in _COUNTED_TABLES}
-    sizes = audits.table_counts(tables | {"offered": extract})
+def store_load_report(draft: Draft, extract: DataFrame, new_facts: DataFrame) -> LoadCounts:
+    """Store the report, and fail unless all keys are unique and the ``new_facts`` find theirs.
+
+    Every row of the extract must have become either one of the ``new_facts`` or a quarantined row.
+    """
+    tables = {table.name: draft.read(table) for table in _COUNTED_TABLES} | {"new": new_facts}
     keys = constraints.star_keys(FACT.name, DIM_JOB.name, DIM_EMPLOYEE.name)
-    violations = constraints.check_keys(tables, keys).selectExpr(
-        "concat(check_name, ' ', table_name, '.', column_name) AS item", "violations"
+    keys = [key._replace(used_by="new") if key.used_by else key for key in keys]
+    constraint = "concat(check_name, ' ', table_name, '.', column_name)"
+    key_checks = (
+        constraints.check_keys(tables, keys, with_sizes=True)
+        .where("check_name != 'size' OR column_name != 'employee_number'")
+        .selectExpr(
+            "IF(check_name = 'size', 'row_count', 'violations') AS audit",
+            f"IF(check_name = 'size', table_name, {constraint}) AS item",
+            "violations AS row_count",
+        )
     )
+    others = {"offered": extract, "new": new_facts, QUARANTINE.name: tables[QUARANTINE.name]}
+    sizes = audits.as_findings("row_count", audits.table_counts(others))
     labels = audits.label_counts(tables[FACT.name], "attrition")
     draft.write(
-        LOAD_REPORT,
-        audits.as_findings("row_count", sizes)
-        .union(audits.as_findings("violations", violations))
-        .union(audits.as_findings("attrition_distribution", labels)),
+        LOAD_REPORT, key_checks.union(sizes).union(audits.as_findings("attrition_distribution", labels))
     )
 
     checks = draft.read(LOAD_REPORT).where("audit IN ('row_count', 'violations')").collect()
@@ -137,6 +148,6 @@ def _verify(draft: Draft, extract: DataFrame) -> LoadCounts:
     counts = LoadCounts(*(rows[table.name] for table in _COUNTED_TABLES))
     if broken:
         raise InconsistentLoad(f"the new tables break constraints: {broken}")
-    if not counts.facts == counts.employees == rows["offered"] - counts.quarantined:
+    if rows["new"] + counts.quarantined != rows["offered"]:
         raise InconsistentLoad(f"{rows['offered']} rows were offered, but stored were {counts}")
     return counts

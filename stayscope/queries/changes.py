@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import history
+from stayscope.plans.month_end import MonthEndArchive
 from stayscope.plans.roster import Roster
 from stayscope.sources.inputs import InputTables
 from stayscope.sources.scratch import new_folder
@@ -35,6 +36,20 @@ def monthly_attrition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_attrition(tables.extract, tables.changes)
 
 
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close every month of the feed; return its executive summary as reported and as restated."""
+    tables = InputTables(spark, data_dir)
+    archive = MonthEndArchive(spark, new_folder(spark, "month-end"))
+    archive.close(tables.extract, tables.changes)
+    return archive.summaries()
+
+
+def new_hire_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's hires left within 30, 90 and 180 days, per department."""
+    tables = InputTables(spark, data_dir)
+    return history.new_hire_retention(tables.extract, tables.changes)
+
+
 def approx_changed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records against approximate distinct employees, to expose an interface that resends."""
     return history.feed_volume(InputTables(spark, data_dir).changes)

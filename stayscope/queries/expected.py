@@ -19,6 +19,7 @@ OPEN_COLUMNS = {
     "dim_job_append": ("job_key",),
     "fact_employee_snapshot": ("snapshot_id", "employee_key", "job_key"),
     "unloadable_rows": ("reason",),
+    "warehouse_merge": ("snapshot_id", "employee_key", "job_key"),
     "warehouse_refresh": ("snapshot_id", "employee_key", "job_key"),
 }
 

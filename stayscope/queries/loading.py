@@ -6,14 +6,23 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.expressions import literal, rows_of
-from stayscope.operators import audits, dimensions, screening
-from stayscope.plans import load, refresh, staging
-from stayscope.schema import EMPLOYEE_COLUMNS
+from stayscope.operators import audits, dimensions, merges, screening
+from stayscope.plans import incremental, load, refresh, staging, views
+from stayscope.schema import EMPLOYEE_COLUMNS, Star
 from stayscope.sources.csv_exports import archive_file_id, unpack_archive
 from stayscope.sources.inputs import EXTRACT, InputTables
 from stayscope.sources.quarantine import store_by_outcome
-from stayscope.sources.scratch import materialized, working_folder
-from stayscope.sources.warehouse import FACT, IMPORTED, REJECTED_LINES, STAGING, Warehouse
+from stayscope.sources.scratch import materialized, new_folder, working_folder
+from stayscope.sources.warehouse import (
+    IMPORTED,
+    MERGED_FACTS,
+    REJECTED_LINES,
+    STAGING,
+    Table,
+    Warehouse,
+    temporary_warehouse,
+)
+from stayscope.sources.writing import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -22,71 +31,70 @@ class _PlannedStop(Exception):
     """Ends a load on purpose, to rehearse its restart."""
 
 
-def _import_archive(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    with working_folder(spark, "exports") as folder:
+def _import_archive(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    with temporary_warehouse(spark) as warehouse, working_folder(spark, "exports") as folder:
         unpack_archive(InputTables(spark, data_dir).csv_archive, folder)
         staging.import_exports(warehouse, folder)
-    return warehouse
+        return warehouse.read(table)
 
 
-def _rebuild(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    refresh.refresh_star(warehouse, InputTables(spark, data_dir).extract)
-    return warehouse
+def _rebuild(spark: SparkSession, data_dir: str) -> Star:
+    with temporary_warehouse(spark) as warehouse:
+        refresh.refresh_star(warehouse, InputTables(spark, data_dir).extract)
+        return warehouse.read_star()
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV exports as files, import them, and return the accepted rows."""
-    imported = _import_archive(spark, data_dir).read(IMPORTED)
+    imported = _import_archive(spark, data_dir, IMPORTED)
     return imported.selectExpr(f"{archive_file_id()} AS file_id", *EMPLOYEE_COLUMNS)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the CSV import sets aside, with the reason, to send back to their source."""
-    rejected = _import_archive(spark, data_dir).read(REJECTED_LINES)
+    rejected = _import_archive(spark, data_dir, REJECTED_LINES)
     return rejected.selectExpr(f"{archive_file_id()} AS file_id", "line_text", "reason")
 
 
 def staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the staging table, and describe it: each column's type and filled rows."""
-    warehouse = InputTables(spark, data_dir).warehouse_with_import()
-    staging.load_staging_once(warehouse)
-    stored = warehouse.read(STAGING)
-    return stored.selectExpr(
-        rows_of(
-            {"column_name": literal(name), "data_type": literal(kind), "filled": f"count({name})"}
-            for name, kind in stored.dtypes
+    with InputTables(spark, data_dir).warehouse_with_import() as warehouse:
+        staging.load_staging_once(warehouse)
+        stored = warehouse.read(STAGING)
+        return stored.selectExpr(
+            rows_of(
+                {"column_name": literal(name), "data_type": literal(kind), "filled": f"count({name})"}
+                for name, kind in stored.dtypes
+            )
         )
-    )
 
 
 def staging_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the guarded load before the import exists, after it, and again; return staging."""
     tables = InputTables(spark, data_dir)
-    warehouse = Warehouse.temporary(spark)
-    staging.load_staging_once(warehouse)
-    warehouse.attach(IMPORTED, tables.path(EXTRACT))
-    staging.load_staging_once(warehouse)
-    staging.load_staging_once(warehouse)
-    return warehouse.read(STAGING)
+    with temporary_warehouse(spark) as warehouse:
+        staging.load_staging_once(warehouse)
+        warehouse.attach(IMPORTED, tables.path(EXTRACT))
+        staging.load_staging_once(warehouse)
+        staging.load_staging_once(warehouse)
+        return warehouse.read(STAGING)
 
 
 def stage_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the extract and return the findings of the four import audits."""
-    warehouse = InputTables(spark, data_dir).warehouse_with_import()
-    staging.load_staging_once(warehouse)
-    return staging.audit_staging(warehouse)
+    with InputTables(spark, data_dir).warehouse_with_import() as warehouse:
+        staging.load_staging_once(warehouse)
+        return staging.audit_staging(warehouse)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from the extract; return the stored fact with both dimensions' columns."""
-    return dimensions.denormalize(_rebuild(spark, data_dir).read_star())
+    return dimensions.denormalize(_rebuild(spark, data_dir), one_fact_each=True)
 
 
 def fact_employee_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from the extract and return its fact table."""
-    return _rebuild(spark, data_dir).read(FACT)
+    return _rebuild(spark, data_dir).fact
 
 
 def unloadable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +108,8 @@ def warehouse_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     Both loads are all or nothing. Returns each one's outcome and the tables' sizes after it.
     """
     tables = InputTables(spark, data_dir)
-    warehouse = Warehouse.temporary(spark)
-    refresh.copy_star(warehouse, tables.star)
 
-    def attempt(number: int, offered: DataFrame) -> DataFrame:
+    def attempt(warehouse: Warehouse, number: int, offered: DataFrame) -> DataFrame:
         status, bad_rows = "loaded", 0
         try:
             refresh.refresh_star_strictly(warehouse, offered)
@@ -119,19 +125,28 @@ def warehouse_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             "row_count",
         )
 
-    whole = attempt(1, tables.extract)
-    with working_folder(spark, "screened") as folder:
+    with temporary_warehouse(spark) as warehouse, working_folder(spark, "screened") as folder:
+        refresh.copy_star(warehouse, tables.star)
+        whole = attempt(warehouse, 1, tables.extract)
         loadable = store_by_outcome(screening.screen(tables.extract), folder).accepted
-        return whole.union(attempt(2, loadable))
+        return whole.union(attempt(warehouse, 2, loadable))
+
+
+def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract into a copy of the standing star, and show what became of every fact."""
+    tables = InputTables(spark, data_dir)
+    with temporary_warehouse(spark) as warehouse:
+        refresh.copy_star(warehouse, tables.star)
+        incremental.merge_star(warehouse, tables.extract)
+        return merges.merge_outcome(warehouse.read_star(), warehouse.read(MERGED_FACTS))
 
 
 def csv_to_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load on the archived CSV exports and return the published summary."""
-    warehouse = Warehouse.temporary(spark)
-    with working_folder(spark, "exports") as folder:
+    with temporary_warehouse(spark) as warehouse, working_folder(spark, "exports") as folder:
         unpack_archive(InputTables(spark, data_dir).csv_archive, folder)
         load.load_exports(warehouse, folder)
-    return warehouse.read_view("v_executive_summary")
+        return warehouse.read_view("v_executive_summary")
 
 
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +160,31 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if step == "dimensions":
             raise _PlannedStop
 
-    stopped = InputTables(spark, data_dir).warehouse_with_import()
-    with suppress(_PlannedStop):
-        load.load_imported(stopped, after_step=stop_after_dimensions)
-    restarted = Warehouse.open(spark, stopped.root, f"{stopped.prefix}restarted_")
-    load.load_imported(restarted)
-    return restarted.read_view("v_attrition_by_department")
+    with InputTables(spark, data_dir).warehouse_with_import() as stopped:
+        with suppress(_PlannedStop):
+            load.load_imported(stopped, after_step=stop_after_dimensions)
+        restarted = Warehouse.open(spark, stopped.root, f"{stopped.prefix}restarted_")
+        load.load_imported(restarted)
+        return restarted.read_view("v_attrition_by_department")
+
+
+def reopen_stored_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a stored warehouse's action list before and after another session rebuilds it.
+
+    The reader has a session and catalog names of its own, and knows only the location.
+    """
+    tables = InputTables(spark, data_dir)
+    with temporary_warehouse(spark) as stored:
+        refresh.copy_star(stored, tables.star)
+        views.publish_views(stored)
+        reader = Warehouse.open(spark.newSession(), stored.root, f"{stored.prefix}reader_")
+        readings = new_folder(spark, "readings")
+
+        def read(number: int) -> None:
+            listed = reader.read_view("v_top_high_risk_employees")
+            write_parquet(listed.selectExpr(f"{number} AS reading", "*"), readings, append=True)
+
+        read(1)
+        refresh.refresh_star(Warehouse(spark, reader.root, reader.prefix), tables.extract)
+        read(2)
+        return spark.read.parquet(readings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.operators import audits, constraints, csv_import, profiling
+from stayscope.operators import audits, constraints, csv_import, drift, profiling
 from stayscope.sources.csv_exports import archived_exports
 from stayscope.sources.inputs import CSV_ARCHIVE, EXTRACT, STANDING_STAR, InputTables
 
@@ -35,7 +35,8 @@ def audit_implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the three warehouse tables, each read by its qualified name."""
-    return audits.table_counts(InputTables(spark, data_dir).standing_warehouse().star_tables())
+    with InputTables(spark, data_dir).standing_warehouse() as warehouse:
+        return audits.table_counts(warehouse.star_tables())
 
 
 def audit_fact_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,9 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeated employee number, tell harmless copies from records that disagree."""
     return profiling.duplicate_conflicts(InputTables(spark, data_dir).extract)
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each column's distribution in the extract is from that in the warehouse."""
+    tables = InputTables(spark, data_dir)
+    return drift.column_drift(tables.star, tables.extract)

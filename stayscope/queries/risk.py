@@ -62,3 +62,8 @@ def risk_bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the warehouse's current employees had moved between buckets by the newer extract."""
     tables = InputTables(spark, data_dir)
     return risk.bucket_migration(tables.star, tables.extract)
+
+
+def retention_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many would leave the High bucket, per department, under each mix of remedies."""
+    return risk.remedy_scenarios(InputTables(spark, data_dir).star)

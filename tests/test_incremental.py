@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from stayscope.operators import merges
-from stayscope.plans import incremental
+from stayscope.plans import incremental, refresh
 from stayscope.plans.roster import Roster
+from stayscope.schema import Star
 from stayscope.sources.versions import VersionedTable
+from stayscope.sources.warehouse import MERGED_FACTS, QUARANTINE
 from tests.builders import CHANGE, change, employee, frame, star_of
 from tests.comparing import rows
 
@@ -92,6 +94,35 @@ def test_unseen_jobs_are_appended_once_in_the_dimensions_spelling(spark, table):
     assert rows(dimension.read()) == rows(standing) + rows(added.drop("employees"))
 
 
+def test_a_star_merge_skips_dangling_keys_and_is_repeatable_and_atomic(spark, warehouse, monkeypatch):
+    fact, job, people = star_of(spark, [employee(10), employee(20), employee(30, job_level=9)])
+    refresh.copy_star(warehouse, Star(fact, job.where("job_key < 2"), people.where("employee_key < 3")))
+    extract = frame(spark, [employee(10, age=50), employee(20, age=None), employee(40, job_level=9)])
+
+    def stored() -> list[list[tuple]]:
+        return [rows(table) for table in warehouse.read_star()]
+
+    incremental.merge_star(warehouse, extract)
+
+    outcome = merges.merge_outcome(warehouse.read_star(), warehouse.read(MERGED_FACTS))
+    assert rows(outcome.select(*outcome.columns[:6], "merge_action")) == [
+        (None, 4, 4, 3, 40, 3, "inserted"),
+        (1, 1, 1, 1, 10, 50, "replaced"),
+        (2, 2, 2, 1, 20, 3, "kept"),
+        (3, 3, 3, 2, None, None, "kept"),
+    ]
+    assert rows(warehouse.read(QUARANTINE).select("reason")) == [("null in age",)]
+    merged = stored()
+    incremental.merge_star(warehouse, extract)
+    assert stored() == merged
+
+    unseen_jobs = merges.unseen_jobs
+    monkeypatch.setattr(merges, "unseen_jobs", lambda *tables: unseen_jobs(*tables).limit(0))
+    with pytest.raises(refresh.InconsistentLoad, match="job_key"):
+        incremental.merge_star(warehouse, frame(spark, [employee(50, job_level=7)]))
+    assert stored() == merged
+
+
 def test_the_roster_resumes_after_a_stop_and_notices_additions(spark, tmp_path):
     def reopened() -> Roster:
         roster = Roster(spark, str(tmp_path))

@@ -14,6 +14,7 @@ from stayscope.session import default_settings
 from stayscope.sources.inputs import InputTables
 from stayscope.streaming.ledger import Ledger
 from tests.builders import CHANGE, change, frame
+from tests.observing import rows_moved
 
 ANALYSES = [
     name
@@ -47,7 +48,17 @@ def plan_of(tables: InputTables, name: str, mode: str = "simple") -> str:
 def test_no_python_no_pairing_and_no_unchecked_broadcast(tables, name):
     text = plan_of(tables, name)
 
-    assert not re.search("Python|CartesianProduct|NestedLoopJoin|BroadcastExchange", text)
+    assert not re.search("Python|CartesianProduct|NestedLoopJoin", text)
+    # The list of a join's heavy keys is bounded by the number of partitions.
+    assert set(re.findall(r"BroadcastHashJoin \[(.*?)\]", text)) <= {"_key"}
+
+
+@pytest.mark.parametrize("name", ["risk_score_action", "risk_score_segment", "retention_what_if"])
+def test_building_a_risk_query_reads_nothing(spark, tables, name):
+    with rows_moved(spark) as moved:
+        QUERIES[name](spark, tables.folder)
+
+    assert moved.read == 0
 
 
 def test_a_report_reads_only_its_columns_and_counts_before_it_joins(tables):
