@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import literal, named
-from stayscope.llm.tasks import join_beside_text, on_all_cores, unused_name
+from stayscope.llm.tasks import join_stored, on_all_cores, unused_name
 from stayscope.operators.joins import lookup_join
 from stayscope.sources.scratch import materialized
 
@@ -113,7 +113,7 @@ def drop_contaminated(
     hits = _hits_per_row(docs, benchmark, window, percent)
     found = hits.where("contaminated").selectExpr(f"row AS {row}")
     keyed = docs.selectExpr("*", f"{_ROW} AS {row}")
-    return join_beside_text(keyed, found, [row], "left_anti").drop(row)
+    return join_stored(keyed, found, [row], "left_anti").drop(row)
 
 
 def _hits_per_row(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
@@ -125,7 +125,7 @@ def _hits_per_row(docs: DataFrame, benchmark: DataFrame, window: int, percent: i
     segments = _segments(docs, window)
     candidates = [_extended_hits(segments, windows, Winnowing(span), window) for span in spans]
     passages = windows.selectExpr("concat_ws(' ', words) AS passage", "item_ids")
-    occurrences = join_beside_text(
+    occurrences = join_stored(
         reduce(DataFrame.union, candidates), passages, ["passage"], "inner", "row.doc_id"
     )
     covered = "flatten(transform(collect_set(struct(start, end)), s -> sequence(s.start, s.end - 1)))"
@@ -199,7 +199,7 @@ def _extended_hits(
         f"slice(words, at - {before} + 1, {before} + {window}) AS context",
     )
     return (
-        join_beside_text(found, anchors.distinct(), ["fingerprint"], "inner", "row.doc_id")
+        join_stored(found, anchors.distinct(), ["fingerprint"], "inner", "row.doc_id")
         .where("lead <= before AND before - lead + length <= size(context)")
         .selectExpr(
             "row",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from stayscope.functions.expressions import named
 from stayscope.llm.components import connected_components
 from stayscope.llm.shingles import Similarity, overlap
-from stayscope.llm.tasks import Columns, join_beside_text, map_chunks, on_all_cores
+from stayscope.llm.tasks import Columns, join_stored, map_chunks, on_all_cores
 from stayscope.llm.tiles import TILE, describe_sets, tile_members
 from stayscope.operators.joins import lookup_join
 from stayscope.sources.scratch import materialized
@@ -48,10 +48,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where("rows > 1 OR NOT stays")
     )
     wrapped = docs.selectExpr("doc_id", "struct(*) AS row")
-    kept = join_beside_text(wrapped, verdicts.select("doc_id"), ["doc_id"], "left_anti")
+    kept = join_stored(wrapped, verdicts.select("doc_id"), ["doc_id"], "left_anti")
     repeated = verdicts.where("stays").select("doc_id")
     if not repeated.isEmpty():
-        copies = join_beside_text(wrapped, repeated, ["doc_id"], "left_semi")
+        copies = join_stored(wrapped, repeated, ["doc_id"], "left_semi")
         once = copies.groupBy("doc_id", "row.text").agg(*named(row="first(row)"))
         kept = kept.union(once.drop("text"))
     return kept.select("row.*")
@@ -62,10 +62,10 @@ class JaccardJoin:
     """The stored tables that both results of the join, ``groups`` and ``links``, are read from."""
 
     similarity: Similarity
+    texts: DataFrame
     sets: DataFrame
     distinct_sets: DataFrame
     members: DataFrame
-    contents: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity = Similarity()) -> "JaccardJoin":
@@ -74,13 +74,11 @@ class JaccardJoin:
         sets = materialized(describe_sets(texts, similarity))
         distinct_sets = materialized(
             sets.where("id IS NOT NULL AND size > 0")
-            .groupBy("digest", "size", "home_band", "band_end")
+            .groupBy("digest", "size", "home_band", "band_end", "home_signature", "guest_signature")
             .agg(*named(id="min(id)"))
         )
         members = materialized(tile_members(sets, distinct_sets, similarity))
-        tiled = join_beside_text(texts, members.select("id").distinct(), ["id"], "left_semi")
-        contents = materialized(_with_signatures(tiled.distinct(), similarity))
-        return cls(similarity, sets, distinct_sets, members, contents)
+        return cls(similarity, texts, sets, distinct_sets, members)
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the ``representative`` of all equal sets."""
@@ -100,7 +98,7 @@ class JaccardJoin:
         pivots = self.members.selectExpr("*", "id AS label", "id = pivot AS is_probe", "1 AS n_probes")
         components = connected_components(self._compare(pivots).select("probe", "member"))
         outsiders = _mark_outsiders(_labelled(self.members.where("n_members > 2"), components))
-        bridges = materialized(self._compare(outsiders).select("probe", "member"))
+        bridges = materialized(self._compare(materialized(outsiders)).select("probe", "member"))
         if not bridges.isEmpty():
             components = connected_components(components.union(bridges))
         labels = _labelled(self.distinct_sets, components).select("digest", "label")
@@ -116,12 +114,9 @@ class JaccardJoin:
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """The similar pairs of a ``probe`` and a ``member`` of its tile with another ``label``."""
-        signature = "IF(band = home_band, home_signature, guest_signature) AS signature"
-        signed = members.join(self.contents.drop("text"), "id").selectExpr(
-            *TILE, "n_members", "n_probes", f"struct(id, size, reach, label, is_probe, {signature}) AS set"
-        )
-        pairs = materialized(self._candidates(materialized(signed)))
-        texts = self.contents.select("id", "text")
+        pairs = materialized(self._candidates(members))
+        paired = pairs.selectExpr("explode(array(probe, member)) AS id").distinct()
+        texts = materialized(join_stored(self.texts, paired, ["id"], "left_semi").distinct())
         with_one = lookup_join(pairs, texts.toDF("member", "first"), ["member"], spread_by="probe")
         with_both = lookup_join(
             with_one, texts.toDF("probe", "second"), ["probe"], spread_by="member", sampled=pairs
@@ -140,7 +135,7 @@ class JaccardJoin:
         measured = map_chunks(with_both, intersect, "probe long, member long, shared long, sizes long")
         return measured.where(self._suffices("shared", "sizes"))
 
-    def _candidates(self, signed: DataFrame) -> DataFrame:
+    def _candidates(self, members: DataFrame) -> DataFrame:
         """The pairs whose sizes, positions and signatures leave room for enough overlap."""
 
         def own(count: str) -> str:
@@ -149,10 +144,11 @@ class JaccardJoin:
         def every(count: str) -> str:
             return f"explode(sequence(0, ceil({count} / {CELL_SIDE}) - 1))"
 
+        signed = members.selectExpr("*", "struct(id, size, reach, label, is_probe, signature) AS set")
         probes = signed.where("set.is_probe").selectExpr(
             *TILE, f"{own('n_probes')} AS x", f"{every('n_members')} AS y", "set AS a"
         )
-        members = signed.selectExpr(
+        others = signed.selectExpr(
             *TILE, f"{every('n_probes')} AS x", f"{own('n_members')} AS y", "set AS b"
         )
         plausible = (
@@ -162,7 +158,7 @@ class JaccardJoin:
         flips = "zip_with(a.signature, b.signature, (p, q) -> bit_count(p ^ q))"
         most_shared = f"(a.size + b.size - aggregate({flips}, 0L, (sum, n) -> sum + n)) DIV 2"
         return (
-            probes.join(members, [*TILE, "x", "y"])
+            probes.join(others, [*TILE, "x", "y"])
             .where(f"IF({plausible}, {self._suffices(most_shared, 'a.size + b.size')}, false)")
             .selectExpr("a.id AS probe", "b.id AS member")
             .distinct()
@@ -173,21 +169,6 @@ class JaccardJoin:
         return f"({shared}) * {share.denominator} >= ({sizes}) * {share.numerator}"
 
 
-def _with_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def sign(rows: pa.RecordBatch) -> Columns:
-        sets = similarity.sets(rows["text"])
-        bands = similarity.bands(sets.lengths)
-        return {
-            "id": rows["id"],
-            "text": rows["text"],
-            "home_signature": similarity.signatures(sets, bands).to_lists(),
-            "guest_signature": similarity.signatures(sets, bands + 1).to_lists(),
-        }
-
-    schema = "id long, text string, home_signature array<long>, guest_signature array<long>"
-    return map_chunks(texts, sign, schema)
-
-
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, "id", "left")
     return joined.selectExpr(*rows.columns, "coalesce(component, id) AS label")
@@ -202,5 +183,5 @@ def _mark_outsiders(members: DataFrame) -> DataFrame:
         .agg(*named(largest="max(struct(count, label)).label", n_probes="sum(count) - max(count)"))
         .where("n_probes > 0")
     )
-    joined = lookup_join(members, divided, TILE, spread_by="id")
+    joined = join_stored(members, divided, TILE, "inner", spread_by="id")
     return joined.selectExpr("*", "label != largest AS is_probe")

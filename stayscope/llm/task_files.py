@@ -9,11 +9,9 @@ import xxhash
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from stayscope.sources.executors import locate
 from stayscope.sources.files import OwnFolder
 
-# The file systems that Hadoop and Arrow call by different names.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def create_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that must not exist yet, and return the URI by which tasks reach it."""
@@ -44,5 +42,4 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return locate(quote(uri, safe="/:@"))

@@ -1,22 +1,18 @@
 """Running NumPy and Arrow code on the executors, on chunks of rows whose size is bounded."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import stayscope
 from stayscope.operators.joins import lookup_join
-from stayscope.sources.files import OwnFolder, SharedPath
-from stayscope.sources.scratch import materialized, new_folder
+from stayscope.sources.executors import ship_library
+from stayscope.sources.scratch import materialized
 from stayscope.sources.sizes import estimated_bytes
 
 Columns = Mapping[str, Any]
@@ -27,10 +23,8 @@ CHUNK_BYTES = 4 * 2**20
 # Less input than this doesn't repay starting a task.
 MIN_TASK_BYTES = 2**19
 
-# A stored table up to this size is broadcast where the alternative is to shuffle whole texts.
-BROADCAST_BESIDE_TEXT_BYTES = 8 * 2**20
-
-_applications_with_library: set[str] = set()
+# A stored table up to this size is broadcast where the alternative is to shuffle far more.
+STORED_BROADCAST_BYTES = 8 * 2**20
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -137,33 +131,12 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(min(cores, size // MIN_TASK_BYTES))
 
 
-def join_beside_text(
+def join_stored(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str | None = None
 ) -> DataFrame:
     """``lookup_join`` for bulky ``rows``. ``table`` is stored first, so that its size is known."""
     stored = materialized(table)
-    limit = BROADCAST_BESIDE_TEXT_BYTES
-    return lookup_join(rows, stored, keys, how, spread_by, broadcast_bytes=limit)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_library:
-        return
-    package = Path(stayscope.__file__).parent
-    # If the package is not a folder, it came in an archive that spark-submit has sent on.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = new_folder(spark, "code")
-        OwnFolder(spark, folder).remove_at_exit()
-        target = SharedPath(spark, f"{folder}/stayscope-{uuid.uuid4().hex}.zip")
-        target.write_bytes(content.getvalue())
-        context.addPyFile(target.absolute())
-    _applications_with_library.add(context.applicationId)
+    return lookup_join(rows, stored, keys, how, spread_by, broadcast_bytes=STORED_BROADCAST_BYTES)
 
 
 def _halved(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:

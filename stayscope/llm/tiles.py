@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from stayscope.functions.expressions import named
 from stayscope.llm.ragged import Ragged
 from stayscope.llm.shingles import Similarity
-from stayscope.llm.tasks import Columns, chunks, map_chunks, map_partitions
-from stayscope.operators.joins import lookup_join
+from stayscope.llm.tasks import Columns, chunks, join_stored, map_chunks, map_partitions
 from stayscope.sources.scratch import materialized
 
 TILE = ["shingle", "band"]
@@ -30,7 +29,7 @@ SALTS = 4096
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``id`` and ``text``: the set's ``size``, ``digest`` and size band, and its ``prefix``.
+    """Per ``id`` and ``text``: the set's ``size``, ``digest``, size band, signatures and ``prefix``.
 
     The first ``n_rare`` shingles of the prefix don't stand out in the corpus.
     """
@@ -48,13 +47,15 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "digest": [xxhash.xxh3_128_digest(row) for row in sets],
             "home_band": bands,
             "band_end": similarity.band_ends[bands],
+            "home_signature": similarity.signatures(sets, bands).to_lists(),
+            "guest_signature": similarity.signatures(sets, bands + 1).to_lists(),
             "n_rare": sets.with_values(levels == 0).sums(),
             "prefix": prefixes.to_lists(),
         }
 
     schema = (
-        "id long, size long, digest binary, home_band int, band_end long, n_rare long, "
-        "prefix array<long>"
+        "id long, size long, digest binary, home_band int, band_end long, "
+        "home_signature array<long>, guest_signature array<long>, n_rare long, prefix array<long>"
     )
     return map_chunks(texts, describe, schema)
 
@@ -62,6 +63,8 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def tile_members(sets: DataFrame, distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each of the ``distinct_sets`` in each tile where it may find a partner.
 
+    It carries its ``signature`` in the width of the tile's band.
+
     ``reach`` is the largest set that it can be similar to if the tile's shingle is the first they
     share. Of the tile's ``n_members``, the ``pivot`` has the fewest rarer shingles: among edited
     copies, that is the one nearest to the original.
@@ -76,10 +79,12 @@ def tile_members(sets: DataFrame, distinct_sets: DataFrame, similarity: Similari
         .selectExpr("*", f"{reach} AS reach")
         .selectExpr("* EXCEPT (band_end)", f"explode({bands}) AS band")
     )
+    signature = "IF(band = home_band, home_signature, guest_signature) AS signature"
     return (
-        lookup_join(members, _useful_tiles(members), TILE, spread_by="id")
+        join_stored(members, _useful_tiles(members), TILE, "inner", spread_by="id")
         .where("reach >= smallest AND size <= farthest")
-        .select(*TILE, "id", "size", "reach", "home_band", "n_members", "pivot")
+        .join(distinct_sets.select("id", "size", "home_signature", "guest_signature"), ["id", "size"])
+        .selectExpr(*TILE, "id", "size", "reach", signature, "n_members", "pivot")
     )
 
 

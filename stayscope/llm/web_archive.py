@@ -25,7 +25,7 @@ from stayscope.llm.tasks import (
     CHUNK_BYTES,
     Columns,
     chunks,
-    join_beside_text,
+    join_stored,
     map_partitions,
     on_all_cores,
 )
@@ -97,7 +97,7 @@ class WebArchive:
             .where("copies > 1")
             .drop("copies")
         )
-        rows = join_beside_text(captures, originals, ["sha1"], "left", spread_by="capture")
+        rows = join_stored(captures, originals, ["sha1"], "left", spread_by="capture")
 
         def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             remaining = (row for chunk in chunks(batches) for row in chunk.to_pylist())

@@ -11,6 +11,6 @@ from stayscope.session import default_settings
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Nothing is small enough to broadcast, and a key on a few rows counts as heavy."""
     monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 1)
-    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 2)
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", 2)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
