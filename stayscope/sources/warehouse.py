@@ -5,9 +5,9 @@ star schema, and ``rpt`` what readers query. The catalog only points at the loca
 session gets all tables and views back by opening it.
 
 Sessions remember the files of a table, so no table is ever given new files. Each version is
-registered under names of its own, in a fourth schema, ``store``. One view there unites the current
-version of all tables that belong together, and the names that readers use select from that view. A
-load takes effect by altering this one view, for every table and every session at once.
+registered under names of its own, in a fourth schema, ``store``. The names that readers use are
+views. Those of the fact and its dimensions all select from one view that unites the three, so a
+load takes effect by altering that one view, for the whole star and every session at once.
 """
 
 import re
@@ -44,8 +44,8 @@ class Table:
     subfolder: str = ""
 
     @property
-    def column_names(self) -> list[str]:
-        return [column.split()[0] for column in self.columns.split(", ")]
+    def types(self) -> dict[str, str]:
+        return dict(column.split() for column in self.columns.split(", "))
 
     def path_in(self, version_folder: str) -> str:
         return f"{version_folder}/{self.subfolder or self.name}"
@@ -156,11 +156,11 @@ class Warehouse:
 
     def read_star(self) -> schema.Star:
         """The three tables, all of the same load."""
-        united = self._united_name(FACT.unit)
+        united = self._united_star
         if not self.spark.catalog.tableExists(united):
             return schema.Star(*map(self.read, STAR_TABLES.values()))
         rows = self.spark.table(united)
-        parts = (rows.where(_is_part(table)).select(*table.column_names) for table in STAR_TABLES.values())
+        parts = (rows.where(_is_part(table)).select(*table.types) for table in STAR_TABLES.values())
         return schema.Star(*parts)
 
     def star_tables(self) -> dict[str, DataFrame]:
@@ -214,11 +214,12 @@ class Warehouse:
     def _versions(self, unit: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{unit}")
 
-    def _united_name(self, unit: str) -> str:
-        return f"{self.prefix}{STORE_LAYER}.current_{unit}"
+    @property
+    def _united_star(self) -> str:
+        return f"{self.prefix}{STORE_LAYER}.current_star"
 
     def _switch(self, unit: str, version_folder: str) -> None:
-        """Make the unit's names stand for this version. One statement decides it."""
+        """Make the unit's names stand for this version."""
         store, tables = self.create_schema(STORE_LAYER), _tables_of(unit)
         known, version = self._names_in(store), f"{unit}_{version_number(version_folder):09d}"
         stored = {table: f"{store}.{version}_{table.name}" for table in tables}
@@ -226,15 +227,15 @@ class Warehouse:
             if name not in known:
                 self._register(name, table, table.path_in(version_folder))
         self.create_schema(tables[0].layer)
-        if len(tables) == 1:
-            self._define(self.name_of(tables[0]), f"SELECT * FROM {stored[tables[0]]}")
-        else:
-            united = self._united_name(unit)
-            self._define(united, _union_of(stored))
-            for table in tables:
+        if unit == FACT.unit:
+            star = {table: stored.pop(table) for table in STAR_TABLES.values()}
+            self._define(self._united_star, _union_of(star))
+            for table in star:
                 if not self._is_view(self.name_of(table)):
-                    part = f"SELECT {', '.join(table.column_names)} FROM {united}"
+                    part = f"SELECT {', '.join(table.types)} FROM {self._united_star}"
                     self._define(self.name_of(table), f"{part} WHERE {_is_part(table)}")
+        for table, name in stored.items():
+            self._define(self.name_of(table), f"SELECT * FROM {name}")
         # The previous version keeps its names, for queries that are just being planned.
         earlier = sorted(name for name in known if f"{store}.{unit}_" < name < f"{store}.{version}")
         for name in earlier[: -len(tables)]:
@@ -298,11 +299,13 @@ def _is_part(table: Table) -> str:
 
 def _union_of(stored: Mapping[Table, str]) -> str:
     """All rows of the tables. For a filter on ``part``, the optimizer leaves a plain scan of one."""
-    columns = dict.fromkeys(column for table in stored for column in table.column_names)
+    types = {name: kind for table in stored for name, kind in table.types.items()}
 
     def padded(table: Table) -> str:
-        own = table.column_names
-        return ", ".join(column if column in own else f"NULL AS {column}" for column in columns)
+        return ", ".join(
+            name if name in table.types else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in types.items()
+        )
 
     return " UNION ALL ".join(
         f"SELECT '{table.name}' AS part, {padded(table)} FROM {name}" for table, name in stored.items()
