@@ -19,7 +19,7 @@ SHARES_PER_PARTITION = 4
 MIN_SHARE_ROWS = 1000
 
 # Slices land in partitions at random, so they must be small for the partitions to come out even.
-SLICES_PER_SHARE = 32
+SLICES_PER_SHARE = 128
 
 
 def lookup_join(

@@ -141,12 +141,13 @@ def test_one_row_after_a_long_history_costs_little(spark, tmp_path, kind):
 
     job = Counting(spark, str(tmp_path / "job"))
     at_risk = {"over_time": "Yes", "job_satisfaction": 1, "work_life_balance": 1}
-    history = [change(n, n // 3, f"2025-0{n % 3 + 1}-10", **at_risk) for n in range(60_000)]
+    history = [change(n, n // 3, f"2025-0{n % 3 + 1}-10") for n in range(60_000)]
+    move = change(-1, 77, "2025-03-20", department="New", **at_risk)
     deliver(job, tmp_path / "feed", history)
     before = job.result().count()
 
     with rows_moved(spark) as moved:
-        deliver(job, tmp_path / "feed", [change(-1, 77, "2025-02-20", department="New")])
+        deliver(job, tmp_path / "feed", [move])
 
     assert job.result().count() == before + 1
     assert handed[-1] <= 2 and moved.written <= 3 and moved.read < len(history) / 12
