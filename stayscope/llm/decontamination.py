@@ -2,7 +2,7 @@
 
 Of every ``w`` consecutive hashes of ``k`` words, only the smallest is kept as a fingerprint. Texts
 that share ``w + k - 1`` words keep the same fingerprint there, so joining on fingerprints misses no
-shared window although it looks up only a fifth of the positions. Each hit is extended to the
+shared window although it looks up only a quarter of the positions. Each hit is extended to the
 benchmark windows that hold its fingerprint, and these are compared word for word.
 
 Only built-in Spark functions are used.
@@ -20,13 +20,15 @@ from stayscope.operators.joins import lookup_join
 from stayscope.sources.scratch import materialized
 
 WINDOW_WORDS = 13
+MAX_WINDOW_WORDS = 200
 CONTAMINATED_PERCENT = 5
 
-# Documents are winnowed in overlapping segments, so that no step repeats a long text's words.
-SEGMENT_WORDS = 1024
+# Documents are cut into ever shorter overlapping segments, so that no step repeats a long text. The
+# shortest have a column per hash: Spark compiles column expressions but interprets loops over arrays.
+SEGMENT_WORDS = (16384, 512, 16)
 
 # Digits, ASCII letters and everything beyond ASCII.
-_WORD = literal(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_WORD = literal(r"[\p{Alnum}\P{ASCII}]++")
 _LOWER_CASE = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_LOWER_CASE}, {_WORD}, 0)"
 
@@ -34,7 +36,7 @@ _WORDS = f"regexp_extract_all({_LOWER_CASE}, {_WORD}, 0)"
 _ROW = "struct(doc_id, xxhash64(text) AS text_hash)"
 
 # A hash carries its position in these low bits, so the leftmost of equal hashes is the smallest.
-_POSITION_BITS = 16
+_POSITION_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -51,20 +53,30 @@ class Winnowing:
     def w(self) -> int:
         return self.span - self.k + 1
 
-    def fingerprints(self, texts: DataFrame) -> DataFrame:
-        """A row for each ``fingerprint`` of the array ``words``, and the index it is ``at``."""
-        gram = ", ".join(f"words[i + {step}]" for step in range(self.k))
-        marked = f"shiftleft(xxhash64({gram}), {_POSITION_BITS}) | i"
-        hashes = f"transform(sequence(0, size(words) - {self.k}), i -> {marked})"
-        window = ", ".join(f"hashes[i + {step}]" for step in range(self.w))
-        least = f"least({window})" if self.w > 1 else window
-        kept = f"array_distinct(transform(sequence(0, size(hashes) - {self.w}), i -> {least}))"
-        long_enough = f"size(words) >= {self.span}"
+    def fingerprints(self, texts: DataFrame, starts: int) -> DataFrame:
+        """The ``fingerprint`` of the first ``starts`` spans of ``words``, and where each is ``at``."""
+        grams = range(starts + self.w - 1)
+        word_hashes = (f"xxhash64(get(words, {i})) AS word{i}" for i in range(len(grams) + self.k - 1))
+
+        def run(name: str, first: int, length: int) -> str:
+            return ", ".join(f"{name}{i}" for i in range(first, first + length))
+
+        gram_hashes = (
+            f"shiftleft(xxhash64({run('word', i, self.k)}), {_POSITION_BITS}) | {i} AS gram{i}"
+            for i in grams
+        )
+        least = "least" if self.w > 1 else ""
+        smallest = ", ".join(
+            f"IF(size(words) >= {i + self.span}, {least}({run('gram', i, self.w)}), NULL)"
+            for i in range(starts)
+        )
         # For a plain explode, Spark would copy these expressions into a filter on the array's size.
         return (
-            texts.selectExpr("*", f"IF({long_enough}, {hashes}, NULL) AS hashes")
-            .selectExpr(*texts.columns, f"IF({long_enough}, {kept}, NULL) AS kept")
+            texts.selectExpr("*", *word_hashes)
+            .selectExpr(*texts.columns, *gram_hashes)
+            .selectExpr(*texts.columns, f"array_distinct(array({smallest})) AS kept")
             .selectExpr(*texts.columns, "explode_outer(kept) AS marked")
+            .where("marked IS NOT NULL")
             .selectExpr(
                 *texts.columns,
                 f"shiftright(marked, {_POSITION_BITS}) AS fingerprint",
@@ -118,8 +130,8 @@ def drop_contaminated(
 
 def _hits_per_row(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
     """The rows in which any window occurs."""
-    if not 0 < window <= SEGMENT_WORDS:
-        raise ValueError(f"a window has from 1 to {SEGMENT_WORDS} words")
+    if not 0 < window <= MAX_WINDOW_WORDS:
+        raise ValueError(f"a window has from 1 to {MAX_WINDOW_WORDS} words")
     windows = materialized(_benchmark_windows(benchmark, window))
     spans = [row.span for row in windows.select("span").distinct().collect()] or [window]
     segments = _segments(docs, window)
@@ -168,17 +180,16 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
     """Parts of the documents such that every window lies wholly in at least one."""
-    return (
+    segments = (
         on_all_cores(docs.select("doc_id", "text"))
         .selectExpr(f"{_ROW} AS row", f"{_WORDS} AS words")
-        .selectExpr("*", f"explode(sequence(0, size(words), {SEGMENT_WORDS})) AS base")
-        .selectExpr(
-            "row",
-            "CAST(size(words) AS long) AS n_words",
-            "base",
-            f"slice(words, base + 1, {SEGMENT_WORDS + window - 1}) AS words",
-        )
+        .selectExpr("*", "CAST(size(words) AS long) AS n_words", "0 AS base")
     )
+    for size in SEGMENT_WORDS:
+        segments = segments.selectExpr("*", f"explode(sequence(0, size(words), {size})) AS cut").selectExpr(
+            "row", "n_words", "base + cut AS base", f"slice(words, cut + 1, {size + window - 1}) AS words"
+        )
+    return segments
 
 
 def _extended_hits(
@@ -188,24 +199,16 @@ def _extended_hits(
     openings = windows.where(f"span = {winnowing.span}").selectExpr(
         "size(words) AS length", "slice(words, 1, span) AS words"
     )
-    anchors = winnowing.fingerprints(openings).selectExpr("fingerprint", "at AS lead", "length")
-    before = f"least(at, {winnowing.w - 1})"
-    found = winnowing.fingerprints(segments).selectExpr(
-        "row",
-        "n_words",
-        "fingerprint",
-        "base + at AS position",
-        f"{before} AS before",
-        f"slice(words, at - {before} + 1, {before} + {window}) AS context",
-    )
+    anchors = winnowing.fingerprints(openings, 1).selectExpr("fingerprint", "at AS lead", "length")
+    found = winnowing.fingerprints(segments, SEGMENT_WORDS[-1])
     return (
         join_stored(found, anchors.distinct(), ["fingerprint"], "inner", "row.doc_id")
-        .where("lead <= before AND before - lead + length <= size(context)")
+        .where("lead <= at AND at - lead + length <= size(words)")
         .selectExpr(
             "row",
             "n_words",
-            "position - lead AS start",
-            "position - lead + length AS end",
-            "concat_ws(' ', slice(context, before - lead + 1, length)) AS passage",
+            "base + at - lead AS start",
+            "base + at - lead + length AS end",
+            "concat_ws(' ', slice(words, at - lead + 1, length)) AS passage",
         )
     )

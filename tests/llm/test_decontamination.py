@@ -55,7 +55,7 @@ def test_every_occurrence_of_a_window_is_found_however_short_the_item(spark):
 
 
 def test_segment_edges_and_shuffled_joins_lose_nothing(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 17)
+    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", (100, 17, 3))
     assert_like_brute_force(spark, 1, [40, 30, 13, 14, 11])
 
 
@@ -85,10 +85,12 @@ def test_empty_tables_and_no_python_on_the_executors(spark, monkeypatch, texts,
     assert plans and not any(map(runs_python, [*plans, report]))
 
 
-def test_winnowing_keeps_a_fifth_of_the_positions_and_leaves_no_wide_gap(spark):
-    text = table(spark, [(prose(random.Random(3), 5000).split(),)], "words array<string>")
+def test_winnowing_keeps_a_quarter_of_the_positions_and_one_in_every_window(spark):
+    rng, winnowing = random.Random(3), Winnowing(13)
+    texts = table(spark, [(prose(rng, 28).split(),) for _ in range(300)], "words array<string>")
 
-    kept = [at for (at,) in rows(Winnowing(13).fingerprints(text.select("words")).select("at"))]
+    kept = winnowing.fingerprints(texts.select("words"), 16).groupBy("words").agg({"at": "collect_set"})
 
-    assert 0.18 < len(kept) / 5000 < 0.22
-    assert max(after - before for before, after in zip(kept, kept[1:])) <= Winnowing(13).w
+    places = [set(at) for _, at in kept.collect()]
+    assert 0.23 < sum(map(len, places)) / 300 / 16 < 0.27
+    assert all(at & set(range(start, start + winnowing.w)) for at in places for start in range(16))
