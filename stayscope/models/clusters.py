@@ -83,8 +83,8 @@ def _seeded(points: DataFrame, trials: list[Centres], clusters: int) -> list[Cen
     while (fewest := min(map(len, trials))) < clusters:
         uniform = f"(pmod(xxhash64({_POINT}, trial, {fewest}), {2**50}) + 0.5D) / {2**50}"
         speed = f"count * coalesce(squared_distance, 1) / -ln({uniform})"
-        draws = _assign(points, trials).groupBy("trial").agg(*named(won=f"max_by({_POINT}, {speed})"))
-        drawn = dict(draws.collect())
+        races = _assign(points, trials).groupBy("trial")
+        drawn = dict(races.agg(*named(won=f"max_by({_POINT}, {speed})")).collect())
         trials = [[*centres, drawn[trial]][:clusters] for trial, centres in enumerate(trials)]
     return trials
 

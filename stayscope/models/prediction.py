@@ -158,7 +158,11 @@ def _with_label_features(rows: DataFrame, effects: DataFrame) -> DataFrame:
     for name in JOB_LABELS:
         label = f"{_tagged_label(name)} AS label"
         joined = lookup_join(
-            joined.selectExpr("*", label), effects, ["label"], "left", sampled=rows.selectExpr(label)
+            joined.selectExpr("*", label),
+            effects,
+            ["label"],
+            "left",
+            sampled=rows.selectExpr(label),
         ).selectExpr(*joined.columns, f"coalesce(effect, 0) AS {_feature(name)}")
     return joined
 

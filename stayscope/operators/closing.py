@@ -52,7 +52,7 @@ def reported_summaries(records: DataFrame, months: Sequence[date]) -> DataFrame:
 def restated_summaries(extract: DataFrame, changes: DataFrame, months: Sequence[date]) -> DataFrame:
     """The executive summary of each month, counting changes that were entered after it too.
 
-    Records that hold for the same span are added up first, so employees are not multiplied by months.
+    Records that hold for the same span are added up first, so only totals are spread over months.
     """
     spans = _spans(extract, changes, _SUMMARISED, EFFECTIVE_MONTH)
     totals = spans.groupBy("since", "until").agg(*named(**_TOTALS))
@@ -60,7 +60,7 @@ def restated_summaries(extract: DataFrame, changes: DataFrame, months: Sequence[
 
 
 def _spans(extract: DataFrame, changes: DataFrame, columns: Sequence[str], since: str) -> DataFrame:
-    """The records that are ever an employee's newest, from the month ``since`` ``until`` another."""
+    """The records that are an employee's newest ``since`` one month and ``until`` another."""
     values = (*columns, f"{IS_COMPLETE} AS is_complete")
     dated = usable_changes(changes).selectExpr(*values, *CHANGE_ORDER, f"{since} AS since")
     records = latest_rows(dated, ["employee_number", "since"], CHANGE_ORDER).unionByName(

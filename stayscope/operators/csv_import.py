@@ -60,7 +60,8 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     def joined(start: str | None, end: str | None) -> DataFrame:
         bounds = [start and f"source_file >= {start}", end and f"source_file < {end}"]
         in_range = " AND ".join(filter(None, bounds)) or "true"
-        return lines.where(in_range).join(F.broadcast(layouts.where(in_range)), "source_file", "left")
+        own_layouts = F.broadcast(layouts.where(in_range))
+        return lines.where(in_range).join(own_layouts, "source_file", "left")
 
     return reduce(DataFrame.union, (joined(*bounds) for bounds in pairwise([None, *starts, None])))
 

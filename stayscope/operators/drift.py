@@ -21,7 +21,8 @@ def column_drift(star: Star, extract: DataFrame) -> DataFrame:
     Both come from one count per value. Shares are compared as whole numbers, by cross-multiplying,
     so equal distributions give exactly 0; a side without values gives null.
     """
-    values = _values(denormalize(star), "false").union(_values(loadable_rows(extract, COMPARED), "true"))
+    old, new = denormalize(star), loadable_rows(extract, COMPARED)
+    values = _values(old, is_new=False).union(_values(new, is_new=True))
     counts = materialized(
         values.groupBy("place", "number", "label").agg(
             *named(old="count_if(NOT is_new)", new="count_if(is_new)")
@@ -50,8 +51,8 @@ def column_drift(star: Star, extract: DataFrame) -> DataFrame:
     )
 
 
-def _values(records: DataFrame, is_new: str) -> DataFrame:
-    """A row for each value that isn't null, as the ``number`` or ``label`` at a column's ``place``."""
+def _values(records: DataFrame, is_new: bool) -> DataFrame:
+    """Each value that isn't null, as the ``number`` or ``label`` at a column's ``place``."""
     cells = (
         {
             "place": str(place),

@@ -61,8 +61,10 @@ def unseen_jobs(job: DataFrame, spelled: DataFrame, *users: DataFrame) -> DataFr
     return respell(keyed, JOB_LABELS, job, spelled).selectExpr(*schema.DIM_JOB_COLUMNS, "employees")
 
 
-def incoming_facts(fact: DataFrame, job: DataFrame, employee: DataFrame, loadable: DataFrame) -> DataFrame:
-    """A fact for each loadable row, keyed to dimensions that already hold it, and its ``merge_action``.
+def incoming_facts(
+    fact: DataFrame, job: DataFrame, employee: DataFrame, loadable: DataFrame
+) -> DataFrame:
+    """A fact for each loadable row, keyed to the merged dimensions, and its ``merge_action``.
 
     It has 'replaced' its employee's newest fact, whose id it takes, or else is 'inserted'.
     """
@@ -72,15 +74,19 @@ def incoming_facts(fact: DataFrame, job: DataFrame, employee: DataFrame, loadabl
     offered = materialized(records.join(keys, "employee_number").select(*schema.FACT_COLUMNS))
     new = offered.where("snapshot_id IS NULL").drop("snapshot_id")
     inserted = _continue_keys(new, ["employee_key"], "snapshot_id", fact)
-    replaced = offered.where("snapshot_id IS NOT NULL").selectExpr("*", "'replaced' AS merge_action")
+    replaced = offered.where("snapshot_id IS NOT NULL").selectExpr(
+        "*", "'replaced' AS merge_action"
+    )
     return replaced.unionByName(inserted.selectExpr("*", "'inserted' AS merge_action"))
 
 
 def merge_outcome(star: Star, actions: DataFrame) -> DataFrame:
-    """Every fact of a merged star with its id before, its dimensions' columns and what befell it."""
+    """Every fact of a merged star with its former id, its dimensions' columns and its action."""
     facts = star.fact.join(actions, "snapshot_id", "left")
     return (
-        lookup_join(facts, star.employee, ["employee_key"], "left", "snapshot_id", sampled=star.fact)
+        lookup_join(
+            facts, star.employee, ["employee_key"], "left", "snapshot_id", sampled=star.fact
+        )
         .join(star.job, "job_key", "left")
         .selectExpr(
             "IF(merge_action <=> 'inserted', NULL, snapshot_id) AS old_snapshot_id",

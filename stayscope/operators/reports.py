@@ -68,7 +68,9 @@ class Report:
 
     def view_definition(self) -> str:
         """The same query over ``{fact}``, ``{job}`` and ``{employee}``."""
-        return self.sql.replace("{staff}", "(SELECT * FROM {fact} JOIN {employee} USING (employee_key))")
+        return self.sql.replace(
+            "{staff}", "(SELECT * FROM {fact} JOIN {employee} USING (employee_key))"
+        )
 
     def without(self, column: str) -> "Report":
         return Report(f"SELECT * EXCEPT ({column}) FROM ({self.sql})")

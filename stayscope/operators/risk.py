@@ -40,7 +40,7 @@ PARITY_GROUPS = {
 def scored_employees(
     star: Star, rules: Sequence[Rule] = SEGMENT_RULES, shown: Sequence[str] = ("employee_number",)
 ) -> DataFrame:
-    """Every current employee's fact, job and ``risk_score``, with the employee's ``shown`` columns."""
+    """Every current employee's fact, job and ``risk_score``, and their ``shown`` columns."""
     return reports.current_employees(rules, shown).run(*star)
 
 
@@ -142,7 +142,9 @@ def remedy_scenarios(star: Star, remediable: Sequence[Rule] = REMEDIABLE_RULES)
         "to_medium": f"{bucket} = 'Medium'",
         "to_low": f"{bucket} = 'Low'",
     }
-    counts = {name: f"sum(IF({IS_HIGH_RISK} AND {sql}, count, 0))" for name, sql in outcomes.items()}
+    counts = {
+        name: f"sum(IF({IS_HIGH_RISK} AND {sql}, count, 0))" for name, sql in outcomes.items()
+    }
     groups = (
         scored_employees(star, shown=())
         .groupBy(*named(department=folded("department"), **points), "risk_score")

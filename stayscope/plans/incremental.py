@@ -41,7 +41,9 @@ def merge_star(warehouse: Warehouse, extract: DataFrame) -> LoadCounts:
         def write_employees() -> None:
             draft.write(DIM_EMPLOYEE, merges.merge_employees(old.employee, loadable, old.fact))
 
-        run_together(spark, write_jobs, write_employees, lambda: draft.write(QUARANTINE, screened.refused))
+        run_together(
+            spark, write_jobs, write_employees, lambda: draft.write(QUARANTINE, screened.refused)
+        )
 
         job, employee = draft.read(DIM_JOB), draft.read(DIM_EMPLOYEE)
         incoming = merges.incoming_facts(old.fact, job, employee, loadable)

@@ -50,7 +50,9 @@ class MonthEndArchive:
         """The complete records behind a closed month's reported summary."""
         for folder in self._closings.folders_in_use():
             if str(month_start) in self._closings.notes_of(folder)["months"]:
-                records = self._records(folder).where(f"month_start = '{month_start}' AND is_complete")
+                records = self._records(folder).where(
+                    f"month_start = '{month_start}' AND is_complete"
+                )
                 return records.select(*ROSTER_COLUMNS)
         raise LookupError(f"the month of {month_start} is not closed")
 

@@ -139,7 +139,8 @@ def store_load_report(draft: Draft, extract: DataFrame, new_facts: DataFrame) ->
     sizes = audits.as_findings("row_count", audits.table_counts(others))
     labels = audits.label_counts(tables[FACT.name], "attrition")
     draft.write(
-        LOAD_REPORT, key_checks.union(sizes).union(audits.as_findings("attrition_distribution", labels))
+        LOAD_REPORT,
+        key_checks.union(sizes).union(audits.as_findings("attrition_distribution", labels)),
     )
 
     checks = draft.read(LOAD_REPORT).where("audit IN ('row_count', 'violations')").collect()

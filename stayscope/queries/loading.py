@@ -61,12 +61,12 @@ def staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     with InputTables(spark, data_dir).warehouse_with_import() as warehouse:
         staging.load_staging_once(warehouse)
         stored = warehouse.read(STAGING)
-        return stored.selectExpr(
-            rows_of(
-                {"column_name": literal(name), "data_type": literal(kind), "filled": f"count({name})"}
-                for name, kind in stored.dtypes
-            )
+    return stored.selectExpr(
+        rows_of(
+            {"column_name": literal(name), "data_type": literal(kind), "filled": f"count({name})"}
+            for name, kind in stored.dtypes
         )
+    )
 
 
 def staging_load_once(spark: SparkSession, data_dir: str) -> DataFrame:

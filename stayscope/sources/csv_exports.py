@@ -44,7 +44,9 @@ def open_export_files(spark: SparkSession, folder: str) -> Iterator[Exports]:
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(path)
         first_lines = files.mapInArrow(_first_lines, "source_file string, line binary")
         headers = first_lines.selectExpr("source_file", "string(line) AS value")
-        yield Exports(text.selectExpr(path, _LINE_TEXT), headers.selectExpr("source_file", _LINE_TEXT))
+        yield Exports(
+            text.selectExpr(path, _LINE_TEXT), headers.selectExpr("source_file", _LINE_TEXT)
+        )
 
 
 def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from pathlib import Path
 from threading import Lock
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -39,5 +40,6 @@ def ship_library(spark: SparkSession) -> None:
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and the path of a percent-encoded Hadoop URI."""
-    scheme, _, rest = uri.partition(":")
+    # Hadoop leaves letters beyond ASCII as they are, which Arrow refuses.
+    scheme, _, rest = quote(uri, safe="/:@%").partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

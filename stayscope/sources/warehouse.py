@@ -246,7 +246,9 @@ class Warehouse:
         return {f"{schema_name}.{row.tableName}" for row in listed if not row.isTemporary}
 
     def _register(self, name: str, table: Table, path: str) -> None:
-        self.spark.sql(f"CREATE TABLE {name} ({table.columns}) USING parquet LOCATION {literal(path)}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({table.columns}) USING parquet LOCATION {literal(path)}"
+        )
 
     def _is_view(self, name: str) -> bool:
         schema_name, view = name.split(".")
@@ -298,7 +300,7 @@ def _is_part(table: Table) -> str:
 
 
 def _union_of(stored: Mapping[Table, str]) -> str:
-    """All rows of the tables. For a filter on ``part``, the optimizer leaves a plain scan of one."""
+    """All rows of the tables. For a filter on ``part``, the optimizer leaves a scan of one."""
     types = {name: kind for table in stored for name, kind in table.types.items()}
 
     def padded(table: Table) -> str:
@@ -308,5 +310,6 @@ def _union_of(stored: Mapping[Table, str]) -> str:
         )
 
     return " UNION ALL ".join(
-        f"SELECT '{table.name}' AS part, {padded(table)} FROM {name}" for table, name in stored.items()
+        f"SELECT '{table.name}' AS part, {padded(table)} FROM {name}"
+        for table, name in stored.items()
     )

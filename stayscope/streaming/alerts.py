@@ -42,7 +42,9 @@ class HighRiskAlerts(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add to ``alerts`` a row with ``raised`` 1 for each new one, and -1 for each withdrawn."""
-        extent = batch.selectExpr(f"collect_set({self.scores.month})", "collect_set(employee_group)")
+        extent = batch.selectExpr(
+            f"collect_set({self.scores.month})", "collect_set(employee_group)"
+        )
         months, groups = extent.first()
         if not months:
             return

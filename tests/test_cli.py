@@ -46,7 +46,9 @@ def test_load_then_a_refused_extract_then_a_view_then_a_stream(tmp_path, capsys)
     assert "unique employee_number" in capsys.readouterr().err
 
     later = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_reader_"]
-    assert main(["view", "v_top_high_risk_employees", *later, "--output", str(tmp_path / "list")]) == 0
+    assert main(
+        ["view", "v_top_high_risk_employees", *later, "--output", str(tmp_path / "list")]
+    ) == 0
     assert pq.read_table(tmp_path / "list").num_rows == 8
     with pytest.raises(SystemExit, match="no view"):
         main(["view", "v_unknown", *later])

@@ -94,10 +94,16 @@ def test_unseen_jobs_are_appended_once_in_the_dimensions_spelling(spark, table):
     assert rows(dimension.read()) == rows(standing) + rows(added.drop("employees"))
 
 
-def test_a_star_merge_skips_dangling_keys_and_is_repeatable_and_atomic(spark, warehouse, monkeypatch):
+def test_a_star_merge_skips_dangling_keys_and_is_repeatable_and_atomic(
+    spark, warehouse, monkeypatch
+):
     fact, job, people = star_of(spark, [employee(10), employee(20), employee(30, job_level=9)])
-    refresh.copy_star(warehouse, Star(fact, job.where("job_key < 2"), people.where("employee_key < 3")))
-    extract = frame(spark, [employee(10, age=50), employee(20, age=None), employee(40, job_level=9)])
+    refresh.copy_star(
+        warehouse, Star(fact, job.where("job_key < 2"), people.where("employee_key < 3"))
+    )
+    extract = frame(
+        spark, [employee(10, age=50), employee(20, age=None), employee(40, job_level=9)]
+    )
 
     def stored() -> list[list[tuple]]:
         return [rows(table) for table in warehouse.read_star()]

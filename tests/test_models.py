@@ -233,12 +233,18 @@ def test_a_rare_label_and_a_very_high_income_have_their_effect(spark, tmp_path):
     def person(n: int) -> dict:
         department, income = "AB"[n % 2], 1000 * 3 ** (n // 2 % 2)
         leaves = n // 4 % 20 < 1 + 5 * (department == "B") + 3 * (income == 1000)
-        return employee(n, department=department, monthly_income=income, attrition="Yes" if leaves else "No")
+        return employee(
+            n, department=department, monthly_income=income, attrition="Yes" if leaves else "No"
+        )
 
-    rare = [employee(-n, department="Rare", attrition="Yes", monthly_income=1000) for n in range(1, 10)]
+    rare = [
+        employee(-n, department="Rare", attrition="Yes", monthly_income=1000) for n in range(1, 10)
+    ]
     scoring.train_model(star_of(spark, [*map(person, range(12_000)), *rare]), str(tmp_path))
     asked = [("Rare", 3000), ("Unseen", 3000), ("Unseen", 150_000), ("Unseen", 900_000)]
-    extract = [employee(n, department=name, monthly_income=pay) for n, (name, pay) in enumerate(asked)]
+    extract = [
+        employee(n, department=name, monthly_income=pay) for n, (name, pay) in enumerate(asked)
+    ]
 
     scores = prediction.predict(scoring.load_model(spark, str(tmp_path)), frame(spark, extract))
 

@@ -21,7 +21,9 @@ LATE_EXIT = change(4, 2, "2025-01-15", attrition="Yes", entered_at=datetime(2025
 
 def headcounts(archive: MonthEndArchive, basis: str) -> list[tuple]:
     summaries = archive.summaries().where(f"basis = '{basis}'")
-    return rows(summaries.select("month_start", "total_employees", "attrition_yes", "incomplete_employees"))
+    return rows(
+        summaries.select("month_start", "total_employees", "attrition_yes", "incomplete_employees")
+    )
 
 
 def test_closed_months_stay_as_reported_and_late_records_only_restate_them(spark, tmp_path):
@@ -35,8 +37,12 @@ def test_closed_months_stay_as_reported_and_late_records_only_restate_them(spark
     assert singly.close(extract, everything) == []
     together.close(extract, everything)
 
-    assert headcounts(singly, "reported") == [(JANUARY, 2, 1, 0), (FEBRUARY, 3, 1, 0), (APRIL, 2, 2, 1)]
-    assert headcounts(singly, "restated") == [(JANUARY, 2, 2, 0), (FEBRUARY, 3, 2, 0), (APRIL, 2, 2, 1)]
+    assert headcounts(singly, "reported") == [
+        (JANUARY, 2, 1, 0), (FEBRUARY, 3, 1, 0), (APRIL, 2, 2, 1)
+    ]
+    assert headcounts(singly, "restated") == [
+        (JANUARY, 2, 2, 0), (FEBRUARY, 3, 2, 0), (APRIL, 2, 2, 1)
+    ]
     assert rows(singly.summaries()) == rows(together.summaries())
     assert [row.asDict() for row in sorted(singly.snapshot(JANUARY).collect())] == [
         {column: value for column, value in CHANGES[0].items() if column != "entered_at"},

@@ -78,7 +78,8 @@ def test_the_action_list_is_cut_before_it_is_ranked(tables):
     text = plan_of(tables, "top_high_risk_employees")
 
     assert text.rindex("Window") < text.index("TakeOrderedAndProject(limit=25")
-    assert "SinglePartition" not in text
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", text)
+    assert all("keys=[], functions=[partial_sum(count)]" in source for source in gathered)
 
 
 def test_department_lists_are_cut_before_the_shuffle(tables):

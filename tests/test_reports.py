@@ -9,7 +9,13 @@ import pytest
 from stayscope.functions.risk import Rule
 from stayscope.operators import reports
 from stayscope.plans import refresh, views
-from stayscope.sources.warehouse import ATTRITION_CUBE, DIM_JOB, FACT, Warehouse, temporary_warehouse
+from stayscope.sources.warehouse import (
+    ATTRITION_CUBE,
+    DIM_JOB,
+    FACT,
+    Warehouse,
+    temporary_warehouse,
+)
 from tests.builders import employee, frame, small_company, star_of
 from tests.comparing import rows
 

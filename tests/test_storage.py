@@ -89,7 +89,9 @@ def test_a_temporary_warehouse_takes_its_names_along_but_leaves_results_readable
         for number in range(4):
             warehouse.replace(STAGING, frame(spark, [employee(number)]))
         staged = warehouse.read(STAGING)
-        assert spark.sql(f"SHOW TABLES IN {warehouse.prefix}store").where("NOT isTemporary").count() == 2
+        assert spark.sql(
+            f"SHOW TABLES IN {warehouse.prefix}store"
+        ).where("NOT isTemporary").count() == 2
 
     assert spark.catalog.listDatabases(f"{warehouse.prefix}*") == []
     assert staged.first().asDict() == employee(3)

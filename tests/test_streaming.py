@@ -163,7 +163,9 @@ def test_alerts_survive_a_crash_between_their_three_tables(spark, tmp_path, monk
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(table, "append", lambda *_: 1 / 0)
             deliver(job, tmp_path / "feed", batch)
-    in_march = [row for row in changes[900:] if row["effective_at"] and row["effective_at"].month == 3]
+    in_march = [
+        row for row in changes[900:] if row["effective_at"] and row["effective_at"].month == 3
+    ]
     deliver(job, tmp_path / "feed", in_march, changes[900:])
 
     folder = write_tables(tmp_path, changes=changes)
