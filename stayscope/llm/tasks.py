@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,14 +18,16 @@ from stayscope.sources.sizes import estimated_bytes
 Columns = Mapping[str, Any]
 
 # Work arrays are some tens of times the size of the text that they are made from.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
-# Less input than this doesn't repay starting a task.
-MIN_TASK_BYTES = 2**19
+# Less input than the first doesn't repay starting a task. Spark splits no scan below the second.
+MIN_TASK_BYTES, MIN_SPLIT_BYTES = 2**19, 4 * 2**20
 
 # A stored table up to this size is broadcast where the alternative is to shuffle far more.
 STORED_BROADCAST_BYTES = 8 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes; a larger row is a batch by itself."""
@@ -38,13 +40,15 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         filled += part.nbytes
     if waiting:
         yield pa.concat_batches(waiting)
+    # The worker outlives its task, and the next task may need the memory for something else.
+    pa.default_memory_pool().release_unused()
 
 
 def map_partitions(
     df: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``df.mapInArrow`` for a ``transform`` that yields its columns by name."""
-    ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     layout = _layout(schema)
     return df.mapInArrow(lambda rows: (_batch(part, layout) for part in transform(rows)), schema)
 
@@ -66,7 +70,7 @@ def map_groups(
     schema: str,
 ) -> DataFrame:
     """Apply ``transform`` to the rows of each key. The caller bounds their number."""
-    ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     layout = _layout(schema)
 
     def apply(rows: pa.Table) -> pa.Table:
@@ -83,7 +87,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """Apply ``transform`` to both sides' rows of each key. The caller bounds their number."""
-    ship_library(left.sparkSession)
+    _prepare(left.sparkSession)
     layout = _layout(schema)
 
     def apply(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
@@ -100,7 +104,7 @@ def with_computed(
     df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add, or replace, the columns that ``compute`` derives row by row from ``source``."""
-    ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     layout = _layout(schema)
 
     def apply(values: pa.Array) -> pa.Array:
@@ -126,7 +130,7 @@ def unused_name() -> str:
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out a table that is too small for its scan to keep the cores busy."""
     size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    if size is None or not 2 * MIN_TASK_BYTES <= size < cores * CHUNK_BYTES:
+    if size is None or not 2 * MIN_TASK_BYTES <= size < cores * MIN_SPLIT_BYTES:
         return df
     return df.repartition(min(cores, size // MIN_TASK_BYTES))
 
@@ -139,6 +143,13 @@ def join_stored(
     return lookup_join(rows, stored, keys, how, spread_by, broadcast_bytes=STORED_BROADCAST_BYTES)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send Python small batches unless the session has a limit."""
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
+
+
 def _halved(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     if len(batch) > 1 and batch.nbytes > size:
         yield from _halved(batch[: len(batch) // 2], size)

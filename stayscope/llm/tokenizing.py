@@ -22,7 +22,7 @@ MAX_REMEMBERED = 2**20
 FRAGMENTS_PER_CALL = 4096
 
 # Large chunks share more of their words.
-TOKENIZING_CHUNK_BYTES = 8 * 2**20
+TOKENIZING_CHUNK_BYTES = 3 * 2**20
 
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _UNICODE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
