@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 StepListener = Callable[[str], None]
 
 _COUNTED_TABLES = (DIM_JOB, DIM_EMPLOYEE, FACT, QUARANTINE)
+_NEW_FACTS = "new_facts"
 
 
 @dataclass(frozen=True)
@@ -122,12 +123,12 @@ def store_load_report(draft: Draft, extract: DataFrame, new_facts: DataFrame) ->
 
     Every row of the extract must have become either one of the ``new_facts`` or a quarantined row.
     """
-    tables = {table.name: draft.read(table) for table in _COUNTED_TABLES} | {"new": new_facts}
+    tables = {table.name: draft.read(table) for table in _COUNTED_TABLES}
     keys = constraints.star_keys(FACT.name, DIM_JOB.name, DIM_EMPLOYEE.name)
-    keys = [key._replace(used_by="new") if key.used_by else key for key in keys]
+    keys = [key._replace(used_by=_NEW_FACTS) if key.used_by else key for key in keys]
     constraint = "concat(check_name, ' ', table_name, '.', column_name)"
     key_checks = (
-        constraints.check_keys(tables, keys, with_sizes=True)
+        constraints.check_keys(tables | {_NEW_FACTS: new_facts}, keys, with_sizes=True)
         .where("check_name != 'size' OR column_name != 'employee_number'")
         .selectExpr(
             "IF(check_name = 'size', 'row_count', 'violations') AS audit",
@@ -135,7 +136,7 @@ def store_load_report(draft: Draft, extract: DataFrame, new_facts: DataFrame) ->
             "violations AS row_count",
         )
     )
-    others = {"offered": extract, "new": new_facts, QUARANTINE.name: tables[QUARANTINE.name]}
+    others = {"offered": extract, _NEW_FACTS: new_facts, QUARANTINE.name: tables[QUARANTINE.name]}
     sizes = audits.as_findings("row_count", audits.table_counts(others))
     labels = audits.label_counts(tables[FACT.name], "attrition")
     draft.write(
@@ -149,6 +150,6 @@ def store_load_report(draft: Draft, extract: DataFrame, new_facts: DataFrame) ->
     counts = LoadCounts(*(rows[table.name] for table in _COUNTED_TABLES))
     if broken:
         raise InconsistentLoad(f"the new tables break constraints: {broken}")
-    if rows["new"] + counts.quarantined != rows["offered"]:
+    if rows[_NEW_FACTS] + counts.quarantined != rows["offered"]:
         raise InconsistentLoad(f"{rows['offered']} rows were offered, but stored were {counts}")
     return counts

@@ -134,7 +134,7 @@ class Warehouse:
                 warehouse._switch(unit, version.folder)
                 shown = version
         if warehouse.has(FACT):
-            warehouse._define_reports(warehouse.published_views())
+            warehouse._restore_views()
         return warehouse
 
     def create_schema(self, layer: str) -> str:
@@ -267,6 +267,13 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {view}")
         self.spark.sql(f"CREATE VIEW {view} AS {query}")
 
+    def _restore_views(self) -> None:
+        reporting = self.create_schema(REPORTING_LAYER)
+        known, stored = self._names_in(reporting), self.published_views().items()
+        self._define_reports(
+            {name: sql for name, sql in stored if f"{reporting}.{name}" not in known}
+        )
+
     def _define_reports(self, definitions: Mapping[str, str]) -> None:
         reporting = self.create_schema(REPORTING_LAYER)
         tables = {role: self.name_of(table) for role, table in STAR_TABLES.items()}
