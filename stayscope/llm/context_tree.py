@@ -40,7 +40,7 @@ class Nodes(NamedTuple):
 
 
 class Level(NamedTuple):
-    """``nodes`` sorted by key, and how much each trusts its own estimate rather than its children."""
+    """``nodes`` sorted by key, and how much each trusts its own estimate over its children."""
 
     nodes: Nodes
     trust: np.ndarray
@@ -95,7 +95,8 @@ def log10_probabilities(counts: DataFrame, depth: int) -> DataFrame:
             probability = 0.5
             for level, at in [*levels, (first, at), (root, root_of[at])]:
                 probability = level.mix(at, bits, probability)
-            yield {"gram": rows["gram"], "log10_p": np.log10(probability).reshape(-1, 8).sum(axis=1)}
+            per_bit = np.log10(probability).reshape(-1, 8)
+            yield {"gram": rows["gram"], "log10_p": per_bit.sum(axis=1)}
 
     return map_partitions(dealt, predict, "gram long, log10_p double")
 

@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import literal, named
-from stayscope.llm.tasks import join_stored, on_all_cores, unused_name
+from stayscope.llm.frames import join_stored, on_all_cores, unused_name
 from stayscope.operators.joins import lookup_join
 from stayscope.sources.scratch import materialized
 
@@ -24,7 +24,7 @@ MAX_WINDOW_WORDS = 200
 CONTAMINATED_PERCENT = 5
 
 # Documents are cut into ever shorter overlapping segments, so that no step repeats a long text. The
-# shortest have a column per hash: Spark compiles column expressions but interprets loops over arrays.
+# shortest have a column per hash: Spark compiles column expressions but interprets array loops.
 SEGMENT_WORDS = (16384, 512, 16)
 
 # Digits, ASCII letters and everything beyond ASCII.
@@ -54,9 +54,11 @@ class Winnowing:
         return self.span - self.k + 1
 
     def fingerprints(self, texts: DataFrame, starts: int) -> DataFrame:
-        """The ``fingerprint`` of the first ``starts`` spans of ``words``, and where each is ``at``."""
+        """Each ``fingerprint`` of the first ``starts`` spans of ``words``, and its index ``at``."""
         grams = range(starts + self.w - 1)
-        word_hashes = (f"xxhash64(get(words, {i})) AS word{i}" for i in range(len(grams) + self.k - 1))
+        word_hashes = (
+            f"xxhash64(get(words, {i})) AS word{i}" for i in range(len(grams) + self.k - 1)
+        )
 
         def run(name: str, first: int, length: int) -> str:
             return ", ".join(f"{name}{i}" for i in range(first, first + length))
@@ -93,9 +95,10 @@ def contamination_report(
 ) -> DataFrame:
     """Compare each row's ``text`` with the benchmark's ``item_id`` and ``text``.
 
-    A window is ``window`` consecutive words of an item, or all of a shorter item. Per row the result
-    has ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a window), their ``spans``
-    as word offsets, the sorted ``item_ids``, and ``contaminated`` (at least ``percent`` are hit).
+    A window is ``window`` consecutive words of an item, or all of a shorter item. Per row the
+    result has ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a window), their
+    ``spans`` as word offsets, the sorted ``item_ids``, and ``contaminated`` (at least ``percent``
+    are hit).
 
     A null text has no words. Repeated rows, and rows with null or shared ids, are each judged by
     their own text. An item without an id hits words but is not listed; repeated items count once.
@@ -140,7 +143,8 @@ def _hits_per_row(docs: DataFrame, benchmark: DataFrame, window: int, percent: i
     occurrences = join_stored(
         reduce(DataFrame.union, candidates), passages, ["passage"], "inner", "row.doc_id"
     )
-    covered = "flatten(transform(collect_set(struct(start, end)), s -> sequence(s.start, s.end - 1)))"
+    places = "collect_set(struct(start, end))"
+    covered = f"flatten(transform({places}, s -> sequence(s.start, s.end - 1)))"
     starts = "filter(hit, (at, i) -> NOT get(hit, i - 1) <=> at - 1)"
     lasts = "filter(hit, (at, i) -> NOT get(hit, i + 1) <=> at + 1)"
     return (
@@ -186,9 +190,9 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
         .selectExpr("*", "CAST(size(words) AS long) AS n_words", "0 AS base")
     )
     for size in SEGMENT_WORDS:
-        segments = segments.selectExpr("*", f"explode(sequence(0, size(words), {size})) AS cut").selectExpr(
-            "row", "n_words", "base + cut AS base", f"slice(words, cut + 1, {size + window - 1}) AS words"
-        )
+        cuts = segments.selectExpr("*", f"explode(sequence(0, size(words), {size})) AS cut")
+        words = f"slice(words, cut + 1, {size + window - 1}) AS words"
+        segments = cuts.selectExpr("row", "n_words", "base + cut AS base", words)
     return segments
 
 

@@ -23,8 +23,8 @@ class Region(IntEnum):
 # Kinds of HTML element.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp "
+    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
@@ -134,7 +134,8 @@ class _Page:
         if not is_inline and not self._current.is_unshown:
             self.end_block()
         if tag not in _INLINE and tag not in _UNSHOWN and not self._open_tags["svg"]:
-            while (open_tag := self._containers[-1].tag) == "p" or open_tag in _ENDED_BY.get(tag, ()):
+            ended = _ENDED_BY.get(tag, ())
+            while (open_tag := self._containers[-1].tag) == "p" or open_tag in ended:
                 self.end(open_tag)
         if tag == "br":
             self.add_text(" ")

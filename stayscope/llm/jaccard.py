@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import named
 from stayscope.llm.components import connected_components
+from stayscope.llm.frames import join_stored, on_all_cores
 from stayscope.llm.shingles import Similarity, overlap
-from stayscope.llm.tasks import Columns, join_stored, map_chunks, on_all_cores
+from stayscope.llm.tasks import Columns, map_chunks
 from stayscope.llm.tiles import TILE, describe_sets, tile_members
 from stayscope.operators.joins import lookup_join
 from stayscope.sources.scratch import materialized
@@ -41,15 +42,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id are in no group, and all stay.
     """
-    verdicts = materialized(
+    exceptions = materialized(
         near_duplicate_groups(docs, similarity)
         .groupBy("doc_id")
         .agg(*named(rows="count(*)", stays="bool_or(doc_id = component_id)"))
         .where("rows > 1 OR NOT stays")
     )
     wrapped = docs.selectExpr("doc_id", "struct(*) AS row")
-    kept = join_stored(wrapped, verdicts.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = verdicts.where("stays").select("doc_id")
+    kept = join_stored(wrapped, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = exceptions.where("stays").select("doc_id")
     if not repeated.isEmpty():
         copies = join_stored(wrapped, repeated, ["doc_id"], "left_semi")
         once = copies.groupBy("doc_id", "row.text").agg(*named(row="first(row)"))
@@ -82,7 +83,9 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the ``representative`` of all equal sets."""
-        return self._per_row(self.distinct_sets.selectExpr("digest", "id AS label"), "representative")
+        return self._per_row(
+            self.distinct_sets.selectExpr("digest", "id AS label"), "representative"
+        )
 
     def links(self) -> DataFrame:
         """Every similar pair of representatives ``low`` < ``high``, with its ``jaccard`` index."""
@@ -95,7 +98,9 @@ class JaccardJoin:
 
     def groups(self) -> DataFrame:
         """See ``near_duplicate_groups``."""
-        pivots = self.members.selectExpr("*", "id AS label", "id = pivot AS is_probe", "1 AS n_probes")
+        pivots = self.members.selectExpr(
+            "*", "id AS label", "id = pivot AS is_probe", "1 AS n_probes"
+        )
         components = connected_components(self._compare(pivots).select("probe", "member"))
         outsiders = _mark_outsiders(_labelled(self.members.where("n_members > 2"), components))
         bridges = materialized(self._compare(materialized(outsiders)).select("probe", "member"))
@@ -132,7 +137,9 @@ class JaccardJoin:
                 "sizes": first.lengths + second.lengths,
             }
 
-        measured = map_chunks(with_both, intersect, "probe long, member long, shared long, sizes long")
+        measured = map_chunks(
+            with_both, intersect, "probe long, member long, shared long, sizes long"
+        )
         return measured.where(self._suffices("shared", "sizes"))
 
     def _candidates(self, members: DataFrame) -> DataFrame:
@@ -144,7 +151,9 @@ class JaccardJoin:
         def every(count: str) -> str:
             return f"explode(sequence(0, ceil({count} / {CELL_SIDE}) - 1))"
 
-        signed = members.selectExpr("*", "struct(id, size, reach, label, is_probe, signature) AS set")
+        signed = members.selectExpr(
+            "*", "struct(id, size, reach, label, is_probe, signature) AS set"
+        )
         probes = signed.where("set.is_probe").selectExpr(
             *TILE, f"{own('n_probes')} AS x", f"{every('n_members')} AS y", "set AS a"
         )

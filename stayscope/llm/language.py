@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import named
+from stayscope.llm.frames import on_all_cores, unused_name
 from stayscope.llm.ragged import Ragged
 from stayscope.llm.suffix_automaton import Lanes, SuffixAutomaton
-from stayscope.llm.tasks import Columns, map_chunks, on_all_cores, unused_name, with_computed
+from stayscope.llm.tasks import Columns, map_chunks, with_computed
 from stayscope.sources.scratch import materialized
 
 UNDETERMINED = "und"
@@ -126,15 +127,15 @@ def keep_identified(
         return docs.where(F.col("text").rlike(_LETTER))
     names = [language.name for language in languages] if wanted is None else list(wanted)
     shared = docs.sparkSession.sparkContext.broadcast(languages)
-    verdict = unused_name()
+    is_wanted = unused_name()
 
     def judge(texts: pa.Array) -> Columns:
         found = _predict(texts, shared.value)
         confident = (found["score"] >= min_score) & (found["score"] > 0)
-        return {verdict: confident & np.isin(found["lang_pred"], names)}
+        return {is_wanted: confident & np.isin(found["lang_pred"], names)}
 
-    judged = with_computed(on_all_cores(docs), F.col("text"), judge, f"{verdict} boolean")
-    return judged.where(verdict).drop(verdict)
+    judged = with_computed(on_all_cores(docs), F.col("text"), judge, f"{is_wanted} boolean")
+    return judged.where(is_wanted).drop(is_wanted)
 
 
 def _phrase_bits(reference_size: int) -> float:

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.llm.frames import on_all_cores
 from stayscope.llm.html_blocks import HEADINGS, Block, Region, split_blocks, tree_distance
 from stayscope.llm.min_cut import source_side
-from stayscope.llm.tasks import Columns, map_chunks, on_all_cores, with_computed
+from stayscope.llm.tasks import Columns, map_chunks, with_computed
 
 SAMPLE_PAGES = 1000
 
@@ -68,8 +69,9 @@ class BlockClassifier:
         Pages that mark their article supply the labels; without any, the prior weights stand.
         """
         lots = pages.selectExpr("html", "xxhash64(html) AS lot")
-        last_lot = lots.select("lot").distinct().orderBy("lot").limit(sample_pages).agg(F.max("lot"))
-        sample = lots.where(F.col("lot") <= last_lot.scalar()).select("html").distinct()
+        drawn = lots.select("lot").distinct().orderBy("lot").limit(sample_pages)
+        last_lot = drawn.agg(F.max("lot")).scalar()
+        sample = lots.where(F.col("lot") <= last_lot).select("html").distinct()
         labelled = map_chunks(sample, _count_labelled, "shape int, is_content int, blocks long")
         cells = labelled.groupBy("shape", "is_content").sum("blocks").collect()
         return cls(_regress(*np.array(sorted(cells)).T)) if cells else cls()
@@ -80,7 +82,9 @@ class BlockClassifier:
         return odds.clip(-MAX_SHAPE_ODDS, MAX_SHAPE_ODDS).tolist()
 
 
-def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier()
+) -> DataFrame:
     """Add the article in each row's ``html`` as ``text``, with its ``n_chars`` in code points.
 
     Blocks are joined by one space. A page that is null, empty or all boilerplate gets an empty
@@ -148,7 +152,9 @@ def _traits(shapes: np.ndarray) -> np.ndarray:
 
 
 def _decoded(htmls: pa.Array) -> Iterator[str]:
-    return ((raw or b"").decode(errors="replace") for raw in htmls.cast(pa.large_binary()).to_pylist())
+    return (
+        (raw or b"").decode(errors="replace") for raw in htmls.cast(pa.large_binary()).to_pylist()
+    )
 
 
 def _count_labelled(pages: pa.RecordBatch) -> Columns:
@@ -165,7 +171,7 @@ def _count_labelled(pages: pa.RecordBatch) -> Columns:
 
 
 def _regress(shapes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
-    """Minimise the logistic loss, plus the distance from the prior, by steps that always descend."""
+    """Minimise the logistic loss plus the distance from the prior; every step descends."""
     traits, shares = _traits(shapes), counts / counts.sum()
     weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
     curvature = traits.T * shares @ traits / 4 + PRIOR_STRENGTH * np.eye(len(prior))

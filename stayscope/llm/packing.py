@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import named
 from stayscope.llm.bin_slack import plan_fillings
+from stayscope.llm.frames import on_all_cores
 from stayscope.llm.ragged import Ragged
-from stayscope.llm.tasks import Columns, map_chunks, on_all_cores
+from stayscope.llm.tasks import Columns, map_chunks
 from stayscope.llm.tokenizing import TOKENIZING_CHUNK_BYTES, DocumentEncoder
 from stayscope.sources.scratch import materialized
 
@@ -79,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per sequence: its padded ``ids``, its ``n_tokens``, and where its ``pieces`` lie.
 
-    A sequence is padded to ``capacity`` unless its length is a power of two, which batches as it is.
+    A sequence is padded to ``capacity`` unless its length is a power of two.
     """
     pad = pad_id.to_bytes(4, "little").hex()
     padded_size = f"IF(bit_count(n_tokens) = 1, n_tokens, {capacity})"

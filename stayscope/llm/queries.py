@@ -1,7 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

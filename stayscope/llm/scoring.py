@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import named
 from stayscope.llm.context_tree import MAX_DEPTH, MIN_DEPTH, grams_of, log10_probabilities
+from stayscope.llm.frames import on_all_cores
 from stayscope.llm.lookups import MAX_BROADCAST_ENTRIES, Entries, map_with_entries
 from stayscope.llm.ragged import Ragged
-from stayscope.llm.tasks import Columns, chunks, map_partitions, on_all_cores
+from stayscope.llm.tasks import Columns, chunks, map_partitions
 from stayscope.llm.words import hash_words, word_lists
 from stayscope.sources.scratch import materialized
 
@@ -62,11 +63,11 @@ def score_documents(
     """Learn from the whole ``text`` of all rows that are not ``held_out``, and score every row.
 
     ``score`` is the text's log10 probability under contexts of up to ``depth`` bytes, and
-    ``bits_per_byte`` its code length. ``base_score`` is its log10 probability by word counts; of its
-    ``n_tokens`` (words and the end), ``n_known`` occur among the ``train_tokens``.
+    ``bits_per_byte`` its code length. ``base_score`` is its log10 probability by word counts; of
+    its ``n_tokens`` (words and the end), ``n_known`` occur among the ``train_tokens``.
 
-    A null or blank text is just the end mark, and a null in ``held_out`` means no. Repeated rows are
-    counted and scored as often as they occur. With nothing to learn from, a byte costs 8 bits.
+    A null or blank text is just the end mark, and a null in ``held_out`` means no. Repeated rows
+    are counted and scored as often as they occur. With nothing to learn from, a byte costs 8 bits.
     """
     if not MIN_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {MIN_DEPTH} to {MAX_DEPTH}")
@@ -77,7 +78,8 @@ def score_documents(
     words = counts.where("key < 0").selectExpr("key", "CAST(count AS double) AS value")
     grams = counts.where("key >= 0").withColumnRenamed("key", "gram")
     table = words.union(materialized(log10_probabilities(grams, depth)))
-    total, distinct = counts.where("key < 0").selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    sizes = counts.where("key < 0").selectExpr("coalesce(sum(count), 0)", "count(*)")
+    total, distinct = sizes.first()
 
     def keys_of(rows: pa.RecordBatch) -> np.ndarray:
         lists = word_lists(rows["text"])

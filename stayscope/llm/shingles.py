@@ -1,4 +1,4 @@
-"""Sets of word shingles as sorted arrays of hashes, and what a Jaccard threshold implies for them."""
+"""Sets of word shingles as sorted arrays of hashes, and what a Jaccard threshold implies."""
 
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,7 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are similar if their sets of ``words``-word shingles reach the Jaccard ``threshold``."""
+    """Texts are similar if their shingles of ``words`` words reach the Jaccard ``threshold``."""
 
     words: int = 5
     threshold: float = 0.8

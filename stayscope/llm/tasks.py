@@ -1,6 +1,5 @@
 """Running NumPy and Arrow code on the executors, on chunks of rows whose size is bounded."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -10,22 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscope.operators.joins import lookup_join
+from stayscope.llm.frames import unused_name
 from stayscope.sources.executors import ship_library
-from stayscope.sources.scratch import materialized
-from stayscope.sources.sizes import estimated_bytes
 
 Columns = Mapping[str, Any]
 
 # Work arrays are some tens of times the size of the text that they are made from.
 CHUNK_BYTES = 2 * 2**20
 
-# Less input than the first doesn't repay starting a task. Spark splits no scan below the second.
-MIN_TASK_BYTES, MIN_SPLIT_BYTES = 2**19, 4 * 2**20
-
-# A stored table up to this size is broadcast where the alternative is to shuffle far more.
-STORED_BROADCAST_BYTES = 8 * 2**20
-
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -122,27 +113,6 @@ def with_computed(
     )
 
 
-def unused_name() -> str:
-    """A name for a passing column that clashes with none of the caller's."""
-    return f"column_{uuid.uuid4().hex}"
-
-
-def on_all_cores(df: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for its scan to keep the cores busy."""
-    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    if size is None or not 2 * MIN_TASK_BYTES <= size < cores * MIN_SPLIT_BYTES:
-        return df
-    return df.repartition(min(cores, size // MIN_TASK_BYTES))
-
-
-def join_stored(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str | None = None
-) -> DataFrame:
-    """``lookup_join`` for bulky ``rows``. ``table`` is stored first, so that its size is known."""
-    stored = materialized(table)
-    return lookup_join(rows, stored, keys, how, spread_by, broadcast_bytes=STORED_BROADCAST_BYTES)
-
-
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and have Spark send Python small batches unless the session has a limit."""
     ship_library(spark)

@@ -13,9 +13,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import named
+from stayscope.llm.frames import join_stored
 from stayscope.llm.ragged import Ragged
 from stayscope.llm.shingles import Similarity
-from stayscope.llm.tasks import Columns, chunks, join_stored, map_chunks, map_partitions
+from stayscope.llm.tasks import Columns, chunks, map_chunks, map_partitions
 from stayscope.sources.scratch import materialized
 
 TILE = ["shingle", "band"]
@@ -29,7 +30,7 @@ SALTS = 4096
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``id`` and ``text``: the set's ``size``, ``digest``, size band, signatures and ``prefix``.
+    """Per ``id`` and ``text``: its ``size``, ``digest``, size band, signatures and ``prefix``.
 
     The first ``n_rare`` shingles of the prefix don't stand out in the corpus.
     """
@@ -83,7 +84,9 @@ def tile_members(sets: DataFrame, distinct_sets: DataFrame, similarity: Similari
     return (
         join_stored(members, _useful_tiles(members), TILE, "inner", spread_by="id")
         .where("reach >= smallest AND size <= farthest")
-        .join(distinct_sets.select("id", "size", "home_signature", "guest_signature"), ["id", "size"])
+        .join(
+            distinct_sets.select("id", "size", "home_signature", "guest_signature"), ["id", "size"]
+        )
         .selectExpr(*TILE, "id", "size", "reach", signature, "n_members", "pivot")
     )
 

@@ -34,7 +34,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
-    """For each query, its ``k`` best candidates as ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``k`` best candidates as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``. A query never matches its own id, ties
     go to the smaller id, and with fewer than ``k`` candidates it gets all of them. A shorter vector
@@ -69,7 +69,9 @@ def top_inner_products(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    typed = vectors.selectExpr(
+        "CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector"
+    )
     complete = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return materialized(complete.distinct())
 

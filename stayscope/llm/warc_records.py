@@ -17,7 +17,9 @@ COMPRESSION_LEVEL = 1
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
-_URL = re.compile(r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?"
+)
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
 
@@ -82,8 +84,10 @@ def info_record(first: Capture) -> bytes:
     return _member(headers, b"software: stayscope\r\nformat: WARC File Format 1.1\r\n")
 
 
-def capture_record(capture: Capture, payload: bytes, digest: str, original: Capture | None) -> bytes:
-    """A response with the payload, or a revisit with only its HTTP headers if it has an original."""
+def capture_record(
+    capture: Capture, payload: bytes, digest: str, original: Capture | None
+) -> bytes:
+    """A response with the payload, or, given an original, a revisit without it."""
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": capture.record_id(digest),
@@ -118,7 +122,9 @@ def parse_record(member: bytes) -> Record:
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError("malformed WARC record")
     kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    payload = rest[rest.index(_BLANK_LINE) + len(_BLANK_LINE) : length] if kind == RESPONSE else None
+    payload = rest[
+        rest.index(_BLANK_LINE) + len(_BLANK_LINE) : length
+    ] if kind == RESPONSE else None
     if payload is not None and base32(hashlib.sha1(payload).digest()) != digest:
         raise ValueError(f"the payload of {headers['WARC-Record-ID']} doesn't match its digest")
     page_id, refers_to = (

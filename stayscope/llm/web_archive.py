@@ -19,16 +19,10 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import named
 from stayscope.llm import warc_records
+from stayscope.llm.frames import join_stored, on_all_cores
 from stayscope.llm.loser_tree import merge_runs
 from stayscope.llm.task_files import create_folder, open_file, store_file
-from stayscope.llm.tasks import (
-    CHUNK_BYTES,
-    Columns,
-    chunks,
-    join_stored,
-    map_partitions,
-    on_all_cores,
-)
+from stayscope.llm.tasks import CHUNK_BYTES, Columns, chunks, map_partitions
 from stayscope.llm.warc_records import RESPONSE, REVISIT, Capture, Record
 from stayscope.operators.joins import lookup_join
 from stayscope.sources.files import SharedPath
@@ -113,7 +107,7 @@ class WebArchive:
         return self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
 
     def history(self, url: str) -> DataFrame:
-        """The index entries of one URL, oldest first. The index's order lets the scan skip others."""
+        """The index entries of one URL, oldest first. The scan skips the other ranges."""
         key = warc_records.url_key(Capture(None, url, 0).target)
         return self.index().where(F.col("url_key") == key).orderBy("index_order")
 

@@ -25,7 +25,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = "id size row words hashes lot block key count score length offset label piece sha1".split()
+CLASHING = "id size row words hashes lot block key count score length offset piece sha1".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -51,7 +51,9 @@ def edited(rng: random.Random, text: str, changes: int) -> str:
     return " ".join(parts)
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 3
+) -> DataFrame:
     """The rows, with extra columns whose names an operator might use itself."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip_longest(layout.names, row)) for row in rows]

@@ -41,7 +41,9 @@ def assert_like_brute_force(spark, seed: int, sizes: list[int]) -> None:
     for _, item in items * 4:
         passage = (item or "").split()[rng.randrange(3) :][: rng.choice([12, 13, 14, 50])]
         around = prose(rng, rng.randrange(300), 40), prose(rng, rng.randrange(3), 40)
-        texts.append(f"{around[0]}\n{rng.choice([' ', ',_', '--']).join(passage).upper()}.{around[1]}")
+        texts.append(
+            f"{around[0]}\n{rng.choice([' ', ',_', '--']).join(passage).upper()}.{around[1]}"
+        )
     given_rows = [*enumerate(texts), (12, texts[12]), (12, items[0][1]), (None, items[1][1])]
 
     docs = table(spark, given_rows, "doc_id long, text string")
@@ -89,7 +91,9 @@ def test_winnowing_keeps_a_quarter_of_the_positions_and_one_in_every_window(spar
     rng, winnowing = random.Random(3), Winnowing(13)
     texts = table(spark, [(prose(rng, 28).split(),) for _ in range(300)], "words array<string>")
 
-    kept = winnowing.fingerprints(texts.select("words"), 16).groupBy("words").agg({"at": "collect_set"})
+    kept = winnowing.fingerprints(
+        texts.select("words"), 16
+    ).groupBy("words").agg({"at": "collect_set"})
 
     places = [set(at) for _, at in kept.collect()]
     assert 0.23 < sum(map(len, places)) / 300 / 16 < 0.27

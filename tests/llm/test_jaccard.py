@@ -34,7 +34,7 @@ def smallest_reachable(count: int, links) -> list[int]:
 
 
 def tangled_corpus(seed: int) -> list:
-    """Copies, edits around the threshold, chains of edits, shared passages and a tiny vocabulary."""
+    """Copies, edits around the threshold, chains, shared passages and a tiny vocabulary."""
     rng, texts = random.Random(seed), list(ODD_TEXTS) * 2
     passage = prose(rng, 80)
     for size in (6, 20, 45, 90, 200):
@@ -95,7 +95,9 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_per_copy(spark, monk
     monkeypatch.setattr(JaccardJoin, "_candidates", counted)
     texts = [edited(rng, original, 2) for _ in range(1500)] + [original]
 
-    assert rows(near_duplicate_groups(documents(spark, texts)).select("component_id")) == [(0,)] * 1501
+    assert rows(
+        near_duplicate_groups(documents(spark, texts)).select("component_id")
+    ) == [(0,)] * 1501
     assert sum(compared) < 10 * len(texts)
 
 
@@ -107,7 +109,9 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     kept = drop_near_duplicates(docs)
 
     assert kept.dtypes == docs.dtypes
-    assert rows(kept.select("doc_id", "text")) == [(None, text), (3, None), (4, ""), (5, "x"), (7, text)]
+    assert rows(kept.select("doc_id", "text")) == [
+        (None, text), (3, None), (4, ""), (5, "x"), (7, text)
+    ]
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -119,7 +123,9 @@ def test_signatures_never_understate_an_overlap_and_rule_out_strangers():
     original = prose(rng, 300)
     texts = [edited(rng, original, changes) for changes in range(0, 60, 3)] + [prose(rng, 300)]
     sets = similarity.sets(pa.array(texts))
-    signatures = similarity.signatures(sets, np.full(len(texts), similarity.bands(sets.lengths).max()))
+    signatures = similarity.signatures(
+        sets, np.full(len(texts), similarity.bands(sets.lengths).max())
+    )
 
     for (a, a_bits), (b, b_bits) in combinations(zip(sets, signatures), 2):
         bound = (len(a) + len(b) - int(np.bitwise_count((a_bits ^ b_bits).view("u8")).sum())) // 2

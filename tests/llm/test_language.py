@@ -61,7 +61,9 @@ def test_unseen_texts_are_recognised_by_the_whole_text(spark, languages):
     texts = [speak(rng, name, 4) for name in ["aa", "bb"] * 20]
     texts.append(speak(rng, "aa", 50_000) + " " + speak(rng, "bb", 150_000).upper())
 
-    found = rows(identify_language(documents(spark, texts), languages).select("doc_id", "lang_pred"))
+    found = rows(
+        identify_language(documents(spark, texts), languages).select("doc_id", "lang_pred")
+    )
 
     assert [name for _, name in found] == ["aa", "bb"] * 20 + ["bb"]
 
@@ -88,7 +90,9 @@ def test_copies_ids_and_order_do_not_change_the_bounded_model(spark, training_ro
 
 
 def test_the_filter_keeps_wanted_rows_as_they_are(spark, languages):
-    given_rows = [(1, "katomi"), (1, "katomi"), (None, "sukato"), (2, "akotmu"), (3, "42"), (4, None)]
+    given_rows = [
+        (1, "katomi"), (1, "katomi"), (None, "sukato"), (2, "akotmu"), (3, "42"), (4, None)
+    ]
     docs = table(spark, given_rows, "doc_id long, text string")
 
     assert rows(keep_identified(docs, languages)) == rows(docs.where("length(text) = 6"))

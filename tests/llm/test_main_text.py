@@ -16,6 +16,7 @@ PAGES = "page_id long, url string, html string, text string"
 # All pages in this file are made up.
 LONG = "This sentence is long enough to be taken for a part of an article by its shape alone."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Link {n}</a>' for n in range(5)) + "</ul>"
+TAGS = [*"<p> </p> <b> </b> <li> <div> </div> <svg> <td> <a".split(), "<i hidden>", "<p hidden>"]
 FURNITURE = [
     f"<nav>{MENU}</nav>",
     f"<header><p>{LONG}</p></header>",
@@ -60,7 +61,9 @@ def test_without_markup_a_block_is_decided_by_its_neighbours():
     line = "<div>Nothing tells what this line is</div>"
     links = '<div><a href="/">Home</a></div>'
 
-    assert main_text(f"{MENU}<div><p>{LONG}</p>{line}<p>{LONG}</p></div>{MENU}").count("Nothing") == 1
+    assert main_text(
+        f"{MENU}<div><p>{LONG}</p>{line}<p>{LONG}</p></div>{MENU}"
+    ).count("Nothing") == 1
     assert main_text(f"<div>{links}{line}{links}</div><div><p>{LONG}</p></div>") == LONG
 
 
@@ -81,13 +84,14 @@ def test_text_is_decoded_and_spaced_like_a_browser_shows_it(inner, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <div> </div> <svg> <td> <i hidden> <a".split())))
+@given(st.lists(st.sampled_from(TAGS)))
 def test_no_soup_of_tags_is_an_error(tags):
     assert isinstance(main_text(" x ".join(tags)), str)
 
 
 @pytest.mark.parametrize(
-    "part", ["<div>x", "<b>", "</i>", "<a b='", "<!--", "<", "&#99999", "9", "<p>Text.<li><a>link</a>"]
+    "part",
+    ["<div>x", "<b>", "</i>", "<a b='", "<!--", "<", "&#99999", "9", "<p>Text.<li><a>link</a>"],
 )
 def test_hostile_pages_take_linear_time(part):
     started = time.process_time()

@@ -28,7 +28,9 @@ def total(copies) -> int:
 def test_the_subset_is_as_close_as_any(stock, room):
     chosen = closest_subset(stock, room)
 
-    sums = (total(zip(stock, counts)) for counts in product(*(range(n + 1) for n in stock.values())))
+    sums = (
+        total(zip(stock, counts)) for counts in product(*(range(n + 1) for n in stock.values()))
+    )
     assert total(chosen) == max(each for each in sums if each <= room)
     assert chosen <= Counter(stock)
 
@@ -85,7 +87,9 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = [(0, 0, 3, 1, 0, b"\7\0\0\0" * 3), (1, 0, 4, 2, 0, b"\7\0\0\0" * 4)]
     schema = "sequence_id long, offset long, length long, doc_id long, start long, ids binary"
 
-    found = assemble_sequences(table(spark, pieces, schema), 300, 8).orderBy("sequence_id").collect()
+    found = assemble_sequences(
+        table(spark, pieces, schema), 300, 8
+    ).orderBy("sequence_id").collect()
 
     assert [ids_of(row.ids) for row in found] == [[7] * 3 + [300] * 5, [7] * 4]
 

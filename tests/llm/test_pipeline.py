@@ -9,7 +9,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_inputs(spark, folder, docs: list[tuple], items: list[tuple]) -> str:
     table(spark, docs, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
-    table(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    table(
+        spark, items, "item_id long, text string"
+    ).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -27,7 +29,9 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, current, folder).write.parquet(f"{folder}/{name}")
         before, current = current, spark.read.parquet(f"{folder}/{name}")
-        dropped[name] = [n for (n,) in rows(before.select("doc_id").exceptAll(current.select("doc_id")))]
+        dropped[name] = [
+            n for (n,) in rows(before.select("doc_id").exceptAll(current.select("doc_id")))
+        ]
         assert name == "packing" or current.dtypes == before.dtypes
 
     assert dropped == {

@@ -25,16 +25,22 @@ def folder(data_root) -> str:
 
 
 def read(folder: str, name: str, *columns: str) -> list[tuple]:
-    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    return sorted(
+        zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def token_ids(folder: str, name: str, end_id: int) -> dict[int, np.ndarray]:
     doc_ids, texts = zip(*read(folder, "documents", "doc_id", "text"))
-    encoded = Tokenizer.from_file(str(tokenizer_file(name))).encode_batch(texts, add_special_tokens=False)
+    encoded = Tokenizer.from_file(str(tokenizer_file(name))).encode_batch(
+        texts, add_special_tokens=False
+    )
     return {doc_id: np.array([*each.ids, end_id], "<u4") for doc_id, each in zip(doc_ids, encoded)}
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "benchmark_contamination", "nearest_embeddings"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicates", "benchmark_contamination", "nearest_embeddings"]
+)
 def test_result_is_what_its_sql_states(spark, folder, name):
     connection = duckdb.connect()
     for table in ("documents", "benchmark", "embeddings"):
@@ -69,10 +75,13 @@ def test_held_out_documents_cost_about_as_much_as_learned_ones(spark, folder):
 def test_archived_pages_have_their_size_and_digest(spark, folder):
     payloads = [(n, page.encode()) for n, page in read(folder, "pages", "page_id", "html")]
 
-    found = queries.archived_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest")
+    found = queries.archived_pages(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest"
+    )
 
     assert rows(found) == [
-        (n, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for n, data in payloads
+        (n, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+        for n, data in payloads
     ]
 
 
@@ -93,7 +102,8 @@ def test_stored_tokens_are_those_of_the_tokenizer(spark, folder):
     starts = accumulate(map(len, docs.values()), initial=0)
 
     assert rows(queries.stored_tokens(spark, folder)) == [
-        (doc_id, start, len(ids), zlib.crc32(ids)) for (doc_id, ids), start in zip(docs.items(), starts)
+        (doc_id, start, len(ids), zlib.crc32(ids))
+        for (doc_id, ids), start in zip(docs.items(), starts)
     ]
 
 

@@ -103,7 +103,9 @@ def test_a_store_holds_all_rows_in_id_order_and_finds_any_token(spark, tmp_path)
     store = TokenStore.write(docs, str(tmp_path / "a store"), encode, shard_tokens=600)
 
     given_rows.sort(key=lambda row: (row[0] is not None, row[0]))
-    wanted = [plain.encode(text or "", add_special_tokens=False).ids + [2] for _, text in given_rows]
+    wanted = [
+        plain.encode(text or "", add_special_tokens=False).ids + [2] for _, text in given_rows
+    ]
     found = store.documents().orderBy("start").collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in given_rows]
     assert [ids_of(row.ids) for row in found] == wanted

@@ -15,7 +15,7 @@ from stayscope.llm.loser_tree import merge_runs
 from stayscope.llm.task_files import store_file
 from stayscope.llm.warc_records import Capture, capture_record, parse_record, url_key
 from stayscope.llm.web_archive import WebArchive, with_full_payloads
-from tests.comparing import in_order, rows
+from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
 PAGES = "page_id long, url string, html string, seconds long"
@@ -77,10 +77,11 @@ def test_every_page_comes_back_and_later_copies_revisit_the_first(archive, pages
     found = rows(records.select("page_id", "html", "payload_digest", "record_type", "refers_to"))
 
     first = {html or "": page_id for page_id, _, html, _ in reversed(pages)}
-    assert found == [
-        (at, html, digest(html), *(("response", None) if first[html] == at else ("revisit", first[html])))
-        for at, html in ((at, html or "") for at, _, html, _ in pages)
-    ]
+    assert len(found) == len(pages)
+    for (page_id, _, html, _), record in zip(pages, found):
+        original = first[html or ""]
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        assert record == (page_id, html or "", digest(html), *kind)
 
 
 def test_the_files_are_plain_warc_whose_revisits_name_responses(archive, pages):
@@ -103,12 +104,16 @@ def test_the_index_files_in_order_are_sorted_by_url_key_and_time(archive, pages)
     keys = [(entry["url_key"], entry["date"], entry["index_order"]) for entry in entries]
     assert keys == sorted(keys) == sorted(keys, key=lambda key: key[2]) and len(keys) == len(pages)
     assert max(pq.read_metadata(path).num_rows for path in files) < len(pages) / 3
-    history = [pages[row.page_id][3] for row in archive.history("https://www.example.com/hot").collect()]
+    history = [
+        pages[row.page_id][3] for row in archive.history("https://www.example.com/hot").collect()
+    ]
     assert history == sorted(seconds for _, url, _, seconds in pages if url and url.endswith("hot"))
 
 
 def test_small_payloads_repeated_rows_and_null_ids(spark, tmp_path, as_if_huge):
-    given_rows = [(1, "a", "tiny"), (2, "b", "tiny"), (None, "c", "large"), *[(4, "d", "large")] * 2]
+    given_rows = [
+        (1, "a", "tiny"), (2, "b", "tiny"), (None, "c", "large"), *[(4, "d", "large")] * 2
+    ]
     pages = table(spark, [*given_rows, *[(5, "e", "large")] * 20], PAGES)
 
     records = WebArchive.write(pages, str(tmp_path), min_revisit_bytes=5).records()
