@@ -50,27 +50,23 @@ def learn_languages(
 ) -> list[Language]:
     """Build an automaton for each ``lang`` from a sample of its ``text``.
 
-    The reference is ``reference_bytes`` of distinct lines from ``sample_documents`` distinct texts,
+    The reference is ``reference_bytes`` of distinct lines from up to ``sample_documents`` texts,
     both chosen by a hash of their content, so copies, ids and row order have no influence. Rows
     without a label or without a letter teach nothing; a table without others gives no language.
     """
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).selectExpr(
         "lang", "text", "xxhash64(text) AS lot"
     )
-    last_lots = materialized(
-        texts.select("lang", "lot")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY lot) AS place")
-        .where(f"place <= {sample_documents}")
-        .groupBy("lang")
-        .agg(*named(last_lot="max(lot)"))
+    # The texts fall into so many lotteries, and each has one winner.
+    lottery = f"pmod(lot, {sample_documents})"
+    winners = materialized(
+        texts.groupBy("lang", *named(lottery=lottery)).agg(*named(lot="min(lot)")).drop("lottery")
     )
-    count = last_lots.count()
+    count = winners.select("lang").distinct().count()
     if count * reference_bytes > MAX_MODEL_BYTES:
         raise ValueError(f"{count} languages allow {MAX_MODEL_BYTES // count} reference bytes each")
     lines = (
-        texts.join(F.broadcast(last_lots), "lang")
-        .where("lot <= last_lot")
+        texts.join(F.broadcast(winners), ["lang", "lot"])
         .selectExpr("lang", r"explode(split(text, '\n')) AS line")
         .where(F.col("line").rlike(_LETTER))
         .distinct()
