@@ -12,12 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayscope.llm.tasks import Columns, chunks, map_chunks, map_cogroups, map_groups
-from stayscope.operators.joins import lookup_join
-from stayscope.sources.scratch import materialized
 
 # An entry takes 16 bytes.
 MAX_BROADCAST_ENTRIES = 2**22
-BLOCK_TEXT_BYTES = 32 * 2**20
+BLOCK_TEXT_BYTES = 24 * 2**20
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ def map_with_entries(
 ) -> DataFrame:
     """Apply ``transform`` to chunks of ``docs``, with at least the entries of their ``keys_of``.
 
-    ``docs`` has ``doc_id`` and ``text``. ``table`` is stored, and has a unique ``key`` and a ``value``.
+    ``docs`` has ``doc_id`` and ``text``. ``table`` is stored, with a ``value`` for each ``key``.
     """
     if table.count() <= max_broadcast_entries:
         shared = docs.sparkSession.sparkContext.broadcast(Entries.of(table.toArrow()))
@@ -71,6 +69,6 @@ def map_with_entries(
     size = docs.selectExpr("coalesce(sum(64 + coalesce(octet_length(text), 0)), 0)").first()[0]
     blocks = max(size // BLOCK_TEXT_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
     blocked = docs.selectExpr("*", f"pmod(xxhash64(doc_id, text), {blocks}) AS block")
-    requests = materialized(map_groups(blocked, ["block"], ask, "block long, key long"))
-    answers = lookup_join(requests, table, ["key"], spread_by="block, key")
+    # Both uses of the blocks share one shuffle. No key is heavy, as a block asks for it only once.
+    answers = map_groups(blocked, ["block"], ask, "block long, key long").join(table, "key")
     return map_cogroups(blocked, answers, ["block"], apply, schema)

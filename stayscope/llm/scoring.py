@@ -26,7 +26,7 @@ from stayscope.sources.scratch import materialized
 DEPTH = 4
 
 # A task adds up so many bytes of counts before it hands them to the shuffle.
-COMBINED_BYTES = 32 * 2**20
+COMBINED_BYTES = 16 * 2**20
 
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -78,6 +79,17 @@ def test_scores_are_those_of_the_plain_definitions(spark, depth, max_broadcast_e
         assert (row.base_score, row.score) == pytest.approx((base, tree.score(text)), rel=1e-8)
 
 
+def test_a_model_too_large_to_broadcast_costs_one_shuffle_of_the_texts(spark, tmp_path):
+    documents(spark, ODD_TEXTS).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+
+    scored = score_documents(docs, F.lit(False), max_broadcast_entries=0)
+
+    assert len(scored.collect()) == len(ODD_TEXTS)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[[^\]]*text#", plan)
+
+
 def test_the_probabilities_of_all_bytes_add_up_to_one_in_every_context(spark):
     rng = random.Random(0)
     contexts = [0x616263, 0x616264, 0x617A7A, 0x000000]
@@ -108,7 +120,9 @@ def test_a_very_long_text_counts_whole_and_unseen_prose_beats_noise(spark):
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     scored = score_documents(documents(spark, ["two words"]), F.lit(True))
 
-    found = rows(scored.select("n_tokens", "n_known", "train_tokens", "base_score", "bits_per_byte"))
+    found = rows(
+        scored.select("n_tokens", "n_known", "train_tokens", "base_score", "bits_per_byte")
+    )
 
     assert found == [(3, 0, 0, 0, pytest.approx(8))]
     assert score_documents(documents(spark, []), F.lit(False)).count() == 0
