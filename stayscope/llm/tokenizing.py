@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from stayscope.llm.ragged import Ragged
 
-# About 40 MB in each Python worker.
-MAX_REMEMBERED = 2**20
+# About 30 MB in each Python worker.
+MAX_REMEMBERED = 800_000
 FRAGMENTS_PER_CALL = 4096
 
 # Large chunks share more of their words.
@@ -65,7 +65,9 @@ class RememberingTokenizer:
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_UNICODE_SPACE_LEADS, *(each.content.encode()[0] for each in added)]] = 0
         probe = pa.array([_PROBE])
-        self.splits_words = np.array_equal(self._by_word(probe).values, self._tokenize(probe).values)
+        self.splits_words = np.array_equal(
+            self._by_word(probe).values, self._tokenize(probe).values
+        )
 
     def encode(self, texts: pa.Array) -> Ragged:
         return self._by_word(texts) if self.splits_words else self._tokenize(texts.fill_null(""))
