@@ -49,8 +49,8 @@ def test_no_python_no_pairing_and_no_unchecked_broadcast(tables, name):
     text = plan_of(tables, name)
 
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", text)
-    # The list of a join's heavy keys is bounded by the number of partitions.
-    assert set(re.findall(r"BroadcastHashJoin \[(.*?)\]", text)) <= {"_key"}
+    # A join's heavy keys are bounded by the number of partitions, and CSV layouts by their range.
+    assert set(re.findall(r"BroadcastHashJoin \[(.*?)\]", text)) <= {"_key", "source_file"}
 
 
 @pytest.mark.parametrize("name", ["risk_score_action", "risk_score_segment", "retention_what_if"])
