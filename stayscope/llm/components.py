@@ -15,6 +15,8 @@ from stayscope.sources.scratch import materialized
 
 CONTRACTED_BYTES = 16 * 2**20
 
+_EDGE = "id long, parent long"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two id columns, each ``id`` and the smallest id it reaches as ``component``.
@@ -23,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("id", "parent").dropna()
     while True:
-        contracted = map_chunks(edges.distinct(), _contract, "id long, parent long", CONTRACTED_BYTES)
-        forest = materialized(contracted)
-        if _is_flat(forest):
-            return materialized(forest.distinct().withColumnRenamed("parent", "component"))
+        forest = materialized(map_chunks(edges.distinct(), _contract, _EDGE, CONTRACTED_BYTES))
+        claims = materialized(_claims(forest))
+        if claims.where("component < highest").isEmpty():
+            return claims.where("component < id").select("id", "component")
         edges = _small_star(materialized(_large_star(forest)))
 
 
@@ -44,10 +46,10 @@ def _contract(edges: pa.RecordBatch) -> Columns:
     return {"id": ids[moved], "parent": ids[root[moved]]}
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every id has one parent, and no parent has one."""
-    claims = forest.selectExpr("explode(array(id, parent)) AS id", "parent")
-    return claims.groupBy("id").agg(*named(torn="min(parent) < max(parent)")).where("torn").isEmpty()
+def _claims(forest: DataFrame) -> DataFrame:
+    """Each id's lowest and highest parent, a parent being its own. At the end they are equal."""
+    claimed = forest.selectExpr("explode(array(id, parent)) AS id", "parent")
+    return claimed.groupBy("id").agg(*named(component="min(parent)", highest="max(parent)"))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
