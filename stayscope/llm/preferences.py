@@ -1,7 +1,8 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training.
 
 The turns that both begin with are rendered once, as the prompt. What follows in each is rendered
-as its completion, with a mask that marks the characters to train on.
+as its completion, with a mask that marks the characters to train on. The place where the two
+part is found from checksums, so only the turns that are rendered are shuffled with their text.
 
 Only built-in Spark functions are used.
 """
@@ -11,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stayscope.functions.expressions import is_in, literal, named
-from stayscope.operators.joins import lookup_join
-from stayscope.sources.scratch import materialized
+from stayscope.llm.frames import join_stored
 
 TURNS_PER_PART = 1024
 
@@ -45,31 +45,27 @@ def format_preferences(
     count within their part. All other pairs are one row, with part 0.
 
     Turns are equal if number, role and text are. Repeated rows count once, different rows under one
-    number are ordered by role and text, and rows without a number come first. A null text is empty
-    and a null role is the template's ``missing_role``. Rows without a ``conv_id`` are left out. Equal
-    conversations are all prompt, and a conversation without a partner is all completion.
+    number are ordered by role and the MD5 of the text, and rows without a number come first. A null
+    text is empty and a null role is the template's ``missing_role``. Rows without a ``conv_id`` are
+    left out. Equal conversations are all prompt, and one without a partner is all completion.
     """
-    turns = materialized(
-        _turns(chosen, True, template)
-        .union(_turns(rejected, False, template))
-        .groupBy("conv_id", "turn")
-        .agg(*named(in_chosen="bool_or(is_chosen)", in_rejected="bool_or(NOT is_chosen)"))
-        .selectExpr("*", f"{is_in('turn.role', template.trained_roles)} AS is_trained")
-    )
+    turns = _turns(chosen, True, template).union(_turns(rejected, False, template))
     header = f"concat({literal(template.start)}, turn.role, {literal(template.separator)})"
     rendered = f"""struct(
-        turn, in_chosen, in_rejected, is_trained, coalesce(turn < fork, true) AS in_prompt,
-        length({header}) AS header_chars,
-        concat({header}, turn.text, {literal(template.end)}) AS rendering)"""
+        turn, is_chosen, is_trained, in_prompt, length({header}) AS header_chars,
+        concat({header}, text, {literal(template.end)}) AS rendering)"""
+    in_order = f"sort_array(collect_set({rendered}))"
     return (
-        lookup_join(turns, _forks(turns), ["conv_id"], spread_by="turn")
-        .groupBy("conv_id", *named(part=f"floor(coalesce(turn.number, start) / {turns_per_part})"))
-        .agg(*named(is_trainable="bool_or(is_trainable)", turns=f"sort_array(collect_list({rendered}))"))
+        join_stored(turns, _forks(turns), ["conv_id"], "inner", spread_by="conv_id, turn.number")
+        .selectExpr("*", "coalesce(turn < fork, true) AS in_prompt")
+        .where("is_chosen OR NOT in_prompt")
+        .groupBy("conv_id", *named(part=f"greatest(turn.number, 0) DIV {turns_per_part}"))
+        .agg(*named(is_trainable="bool_or(is_trainable)", turns=in_order))
         .selectExpr(
             "*",
             "filter(turns, t -> t.in_prompt) AS prompt",
-            "filter(turns, t -> NOT t.in_prompt AND t.in_chosen) AS chosen",
-            "filter(turns, t -> NOT t.in_prompt AND t.in_rejected) AS rejected",
+            "filter(turns, t -> NOT t.in_prompt AND t.is_chosen) AS chosen",
+            "filter(turns, t -> NOT t.is_chosen) AS rejected",
         )
         .selectExpr(
             "conv_id",
@@ -87,27 +83,28 @@ def format_preferences(
 
 def _turns(conversations: DataFrame, is_chosen: bool, template: ChatTemplate) -> DataFrame:
     """Each row's ``turn`` as a value that compares in the order of the conversation."""
-    role = f"coalesce(role, {literal(template.missing_role)})"
+    role, text = f"coalesce(role, {literal(template.missing_role)})", "coalesce(text, '')"
     return conversations.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"struct(turn AS number, {role} AS role, coalesce(text, '') AS text) AS turn",
+        f"struct(turn AS number, {role} AS role, unhex(md5({text})) AS checksum) AS turn",
+        f"{text} AS text",
         f"{is_chosen} AS is_chosen",
+        f"{is_in(role, template.trained_roles)} AS is_trained",
     )
 
 
 def _forks(turns: DataFrame) -> DataFrame:
-    """Per pair: the first turn that only one side has, its lowest turn number, and ``is_trainable``."""
+    """Per pair: the first turn that only one side has, and whether both are trained from there."""
     fork = "min(turn) FILTER (WHERE NOT (in_chosen AND in_rejected))"
     both_go_on = " AND ".join(
         f"max(turn) FILTER (WHERE {side} AND is_trained) >= {fork}"
         for side in ("in_chosen", "in_rejected")
     )
-    return turns.groupBy("conv_id").agg(
-        *named(
-            fork=fork,
-            start="coalesce(min(turn.number), 0)",
-            is_trainable=f"coalesce({both_go_on}, false)",
-        )
+    return (
+        turns.groupBy("conv_id", "turn", "is_trained")
+        .agg(*named(in_chosen="bool_or(is_chosen)", in_rejected="bool_or(NOT is_chosen)"))
+        .groupBy("conv_id")
+        .agg(*named(fork=fork, is_trainable=f"coalesce({both_go_on}, false)"))
     )
 
 

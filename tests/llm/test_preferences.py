@@ -1,3 +1,4 @@
+import hashlib
 import random
 from itertools import groupby, takewhile
 
@@ -11,7 +12,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def conversation(turns: list[tuple], conv_id: int) -> list[tuple]:
     own = (row[1:] for row in turns if row[0] == conv_id)
-    return sorted({(-1 if n is None else n, role or "unknown", text or "") for n, role, text in own})
+    filled = {(-1 if n is None else n, role or "unknown", text or "") for n, role, text in own}
+    return sorted(filled, key=lambda turn: (*turn[:2], hashlib.md5(turn[2].encode()).digest()))
 
 
 def plainly(chosen: list[tuple], rejected: list[tuple]) -> tuple:
@@ -65,7 +67,9 @@ def test_messy_pairs_and_the_parts_of_a_huge_one_match_a_plain_rendering(spark,
     pairs = {conv_id: list(parts) for conv_id, parts in groupby(found, lambda row: row.conv_id)}
     assert list(pairs) == [*range(121), 500, 501] and len(pairs[0]) == len(found) - 122 == 6
     for conv_id, parts in pairs.items():
-        assert joined(parts) == plainly(conversation(chosen, conv_id), conversation(rejected, conv_id))
+        assert joined(parts) == plainly(
+            conversation(chosen, conv_id), conversation(rejected, conv_id)
+        )
 
 
 def test_empty_tables_have_no_pairs(spark):
