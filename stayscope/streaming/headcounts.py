@@ -16,7 +16,7 @@ from stayscope.functions.text import canonical
 from stayscope.operators.history import usable_changes
 from stayscope.sources.executors import ship_library
 
-RANGE_BITS = 10
+RANGE_BITS = 13
 
 _RECORD = {
     "employee_number": "bigint",
