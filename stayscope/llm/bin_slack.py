@@ -5,6 +5,7 @@ as closely as possible. The filling is then repeated for as long as its lengths
 depends on the window's capacity and not on the number of pieces.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -16,6 +17,49 @@ class Filling(NamedTuple):
     copies: dict[int, int]
     windows: int
 
+    @property
+    def load(self) -> int:
+        return sum(length * count for length, count in self.copies.items())
+
+
+class Plan(NamedTuple):
+    """The ``fillings`` once each piece is cut into the lengths that ``splits`` has for its own."""
+
+    splits: dict[int, list[int]]
+    fillings: list[Filling]
+
+
+def plan_tightly(histogram: Mapping[int, int], capacity: int, max_padding: float) -> Plan:
+    """A plan whose windows, one aside, are on average at most ``max_padding`` empty.
+
+    Pieces stay whole if that is enough. Otherwise the lengths in the loose windows are cut at a
+    power of two, which gives lengths that complement each other, and the plan is made again.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
+    parts = {length: [length] for length in histogram}
+    while True:
+        stock = Counter()
+        for length, own in parts.items():
+            for part in own:
+                stock[part] += histogram[length]
+        fillings = list(plan_fillings(stock, capacity))
+        enough = capacity * (1 - max_padding)
+        allowed = math.ceil(sum(each.load * each.windows for each in fillings) / enough)
+        loose = {part for each in fillings if each.load < enough for part in each.copies} - {1}
+        if not loose or sum(each.windows for each in fillings) <= allowed:
+            return Plan({length: own for length, own in parts.items() if len(own) > 1}, fillings)
+        halves = {part: _cut_at_power_of_two(part) for part in loose}
+        parts = {
+            length: [half for part in own for half in halves.get(part, [part])]
+            for length, own in parts.items()
+        }
+
+
+def _cut_at_power_of_two(length: int) -> list[int]:
+    first = 1 << (length - 1).bit_length() - 1
+    return [first, length - first]
+
 
 def plan_fillings(histogram: Mapping[int, int], capacity: int) -> Iterator[Filling]:
     """Fillings that together hold exactly ``histogram[length]`` pieces of every length."""

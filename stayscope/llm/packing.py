@@ -1,17 +1,20 @@
 """Packing tokenized documents into training sequences with little padding.
 
-A document is cut only if it is longer than a sequence. The packing is planned once, for the whole
-corpus, on the histogram of the pieces' lengths; a piece then finds its place from its rank among
-the pieces of its length.
+A document is cut only if it is longer than a sequence, or if the corpus has too few short ones to
+fill the gaps. The packing is planned once, for the whole corpus, on the histogram of the pieces'
+lengths; a piece then finds its place from its rank among the pieces of its length.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import named
-from stayscope.llm.bin_slack import plan_fillings
+from stayscope.llm.bin_slack import Filling, plan_fillings, plan_tightly
 from stayscope.llm.frames import on_all_cores
 from stayscope.llm.ragged import Ragged
 from stayscope.llm.tasks import Columns, map_chunks
@@ -19,6 +22,7 @@ from stayscope.llm.tokenizing import TOKENIZING_CHUNK_BYTES, DocumentEncoder
 from stayscope.sources.scratch import materialized
 
 CAPACITY = 2048
+MAX_PADDING = 0.01
 
 # The pieces of one length are ranked in so many independent blocks.
 RANK_BLOCKS = 4096
@@ -26,8 +30,35 @@ RANK_BLOCKS = 4096
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
-def cut_pieces(docs: DataFrame, encode: DocumentEncoder, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize each ``text`` and cut it after every ``capacity`` ids.
+def pack_documents(
+    docs: DataFrame,
+    encode: DocumentEncoder,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    **facts: str,
+) -> DataFrame:
+    """``pack_pieces`` of ``cut_pieces``, with at most ``max_padding`` outside the last sequence.
+
+    If whole pieces leave more, the texts are tokenized a second time and cut where the plan needs
+    it. ``facts`` about the ids, such as ``checksum='crc32(ids)'``, are carried instead of the ids.
+    """
+
+    def stored_pieces(splits: Mapping[int, Sequence[int]] | None = None) -> DataFrame:
+        pieces = cut_pieces(docs, encode, capacity, splits)
+        return _store(pieces.select("*", *named(**facts)).drop("ids") if facts else pieces)
+
+    whole = stored_pieces()
+    splits, fillings = plan_tightly(_histogram(whole), capacity, max_padding)
+    return _place(stored_pieces(splits) if splits else whole, fillings)
+
+
+def cut_pieces(
+    docs: DataFrame,
+    encode: DocumentEncoder,
+    capacity: int = CAPACITY,
+    splits: Mapping[int, Sequence[int]] | None = None,
+) -> DataFrame:
+    """Tokenize each ``text``, cut it after every ``capacity`` ids, and apply a plan's ``splits``.
 
     A piece has its ``doc_id``, the document's ids before it as ``start``, its ``length``, the
     document's ``doc_tokens``, and its ``ids`` as little-endian unsigned 32-bit integers. A null or
@@ -36,13 +67,11 @@ def cut_pieces(docs: DataFrame, encode: DocumentEncoder, capacity: int = CAPACIT
 
     def cut(rows: pa.RecordBatch) -> Columns:
         ids = encode(rows["text"])
-        pieces = -(-ids.lengths // capacity)
-        doc = np.repeat(np.arange(len(ids)), pieces)
-        start = capacity * (np.arange(len(doc)) - (np.cumsum(pieces) - pieces)[doc])
-        content = Ragged(ids.values, np.append(ids.offsets[doc] + start, len(ids.values)))
+        content = Ragged.of_lengths(ids.values, _piece_lengths(ids.lengths, capacity, splits))
+        doc = np.searchsorted(ids.offsets, content.offsets[:-1], side="right") - 1
         return {
             "doc_id": rows["doc_id"].take(doc),
-            "start": start,
+            "start": content.offsets[:-1] - ids.offsets[doc],
             "length": content.lengths,
             "doc_tokens": ids.lengths[doc],
             "ids": content.to_binary(),
@@ -60,21 +89,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     are carried along, and pieces of equal length are ordered by a hash of them, so partitioning has
     no influence. Repeated rows are packed as often as they occur; no rows give no rows.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    stored = materialized(carried.selectExpr("length", "xxhash64(*) AS lot", "struct(*) AS piece"))
-    histogram = dict(stored.groupBy("length").count().collect())
-    slots = pieces.sparkSession.createDataFrame(_slots(histogram, capacity))
-    place = "(rank - first_rank)"
-    return (
-        _rank_by_length(stored)
-        .join(F.broadcast(slots), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            f"first_sequence + {place} DIV copies AS sequence_id",
-            f"first_offset + {place} % copies * length AS offset",
-        )
-    )
+    stored = _store(pieces.drop("sequence_id", "offset"))
+    return _place(stored, plan_fillings(_histogram(stored), capacity))
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -98,6 +114,41 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     )
 
 
+def _piece_lengths(
+    doc_tokens: np.ndarray, capacity: int, splits: Mapping[int, Sequence[int]] | None
+) -> np.ndarray:
+    ends = np.cumsum(-(-doc_tokens // capacity))
+    lengths = np.full(ends[-1], capacity)
+    lengths[ends - 1] = (doc_tokens - 1) % capacity + 1
+    if not splits:
+        return lengths
+    return np.array([part for length in lengths.tolist() for part in splits.get(length, [length])])
+
+
+def _store(pieces: DataFrame) -> DataFrame:
+    return materialized(pieces.selectExpr("length", "xxhash64(*) AS lot", "struct(*) AS piece"))
+
+
+def _histogram(stored: DataFrame) -> dict[int, int]:
+    """The number of pieces of each length; there are no more lengths than a sequence has ids."""
+    return dict(stored.groupBy("length").count().collect())
+
+
+def _place(stored: DataFrame, fillings: Iterable[Filling]) -> DataFrame:
+    slots = stored.sparkSession.createDataFrame(_slots(fillings))
+    place = "(rank - first_rank)"
+    return (
+        _rank_by_length(stored)
+        .join(F.broadcast(slots), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "piece.*",
+            f"first_sequence + {place} DIV copies AS sequence_id",
+            f"first_offset + {place} % copies * length AS offset",
+        )
+    )
+
+
 def _rank_by_length(pieces: DataFrame) -> DataFrame:
     blocked = pieces.selectExpr("*", f"pmod(lot, {RANK_BLOCKS}) AS block")
     before = "sum(count) OVER (PARTITION BY length ORDER BY block) - count AS before"
@@ -106,10 +157,10 @@ def _rank_by_length(pieces: DataFrame) -> DataFrame:
     return blocked.join(blocks, ["length", "block"]).selectExpr("length", "piece", rank)
 
 
-def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
+def _slots(fillings: Iterable[Filling]) -> pa.Table:
     """Where each range of ranks goes: some rows per length, however many pieces there are."""
-    slots, placed, sequence = [], dict.fromkeys(histogram, 0), 0
-    for copies, windows in plan_fillings(histogram, capacity):
+    slots, placed, sequence = [], Counter(), 0
+    for copies, windows in fillings:
         offset = 0
         for length, count in copies.items():
             end_rank = placed[length] + count * windows

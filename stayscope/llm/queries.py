@@ -11,7 +11,7 @@ from stayscope.llm.decontamination import contamination_report
 from stayscope.llm.jaccard import near_duplicate_groups
 from stayscope.llm.language import identify_language, learn_languages
 from stayscope.llm.main_text import BlockClassifier, extract_main_text
-from stayscope.llm.packing import cut_pieces, pack_pieces
+from stayscope.llm.packing import pack_documents
 from stayscope.llm.scoring import score_documents
 from stayscope.llm.shingles import Similarity
 from stayscope.llm.token_store import TokenStore
@@ -55,9 +55,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2048 tokens, with a checksum of its ids."""
     encode = DocumentEncoder(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"), end_id=1)
-    pieces = cut_pieces(docs, encode)
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pack_documents(docs, encode, ids_crc32="crc32(ids)").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stayscope.llm.bin_slack import closest_subset, plan_fillings
-from stayscope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from stayscope.llm.bin_slack import closest_subset, plan_fillings, plan_tightly
+from stayscope.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces
 from stayscope.llm.tokenizing import DocumentEncoder, tokenizer_file
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, prose, table
@@ -52,6 +52,44 @@ def test_exact_fillings_are_found_where_taking_the_largest_first_leaves_slack():
         list(plan_fillings({101: 1}, 100))
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.integers(1, 64), st.integers(1, 10**6)),
+    st.sampled_from([64, 100]),
+    st.sampled_from([0, 0.01, 0.2]),
+)
+def test_a_tight_plan_keeps_its_padding_whatever_the_lengths(histogram, capacity, max_padding):
+    splits, fillings = plan_tightly(histogram, capacity, max_padding)
+
+    windows = sum(each.windows for each in fillings)
+    assert all(sum(parts) == length for length, parts in splits.items())
+    assert sum(each.load * each.windows for each in fillings) == total(histogram)
+    assert (windows - 1) * capacity * (1 - max_padding) <= total(histogram) + 1e-6
+
+
+def test_pieces_are_split_only_if_whole_ones_leave_too_much_padding():
+    assert plan_tightly({1100: 1000, 940: 1000}, 2048, 0.01).splits == {}
+    assert plan_tightly({1100: 1000, 2048: 5}, 2048, 0.01).splits == {1100: [1024, 76]}
+
+
+def test_a_corpus_without_short_documents_is_cut_to_fill_its_sequences(spark, encode):
+    plain = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    texts = [f"{n}" + " one two three" * (23 + 43 * (n % 2)) for n in range(200)]
+    docs = table(spark, list(enumerate(texts)), "doc_id long, text string")
+
+    pieces = pack_documents(docs, encode, 128).orderBy("sequence_id", "offset").collect()
+
+    filled, found = Counter(), [[] for _ in texts]
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += ids_of(piece.ids)
+    assert found == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert max(filled.values()) == 128 and filled.total() >= 0.99 * 128 * (len(filled) - 1)
+
+
 def test_every_token_lies_in_exactly_one_place_of_a_nearly_full_sequence(spark, encode):
     rng, plain = random.Random(0), Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, rng.randrange(90)) for _ in range(300))]
@@ -87,12 +125,12 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = [(0, 0, 3, 1, 0, b"\7\0\0\0" * 3), (1, 0, 4, 2, 0, b"\7\0\0\0" * 4)]
     schema = "sequence_id long, offset long, length long, doc_id long, start long, ids binary"
 
-    found = assemble_sequences(
-        table(spark, pieces, schema), 300, 8
-    ).orderBy("sequence_id").collect()
+    sequences = assemble_sequences(table(spark, pieces, schema), 300, 8)
 
+    found = sequences.orderBy("sequence_id").collect()
     assert [ids_of(row.ids) for row in found] == [[7] * 3 + [300] * 5, [7] * 4]
 
 
 def test_an_empty_table_has_no_sequences(spark, encode):
     assert pack_pieces(cut_pieces(documents(spark, []), encode)).count() == 0
+    assert pack_documents(documents(spark, []), encode).count() == 0
