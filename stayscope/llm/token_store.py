@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.functions.expressions import named
 from stayscope.llm.addressable_codes import Shard, encode_shard
 from stayscope.llm.ragged import Ragged
 from stayscope.llm.task_files import create_folder, open_file, store_file
@@ -59,9 +60,11 @@ class TokenStore:
                     "n_docs": [len(tokens)],
                 }
 
-        texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text", "xxhash64(text) AS lot")
+        # Exact repeats may lie in any order; their origin lets a range end among them.
+        ties = named(lot="xxhash64(text)", origin="spark_partition_id()")
+        texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").select("*", *ties)
         tasks = partitions_for(docs, INPUT_BYTES_PER_TASK)
-        order = ("doc_id", "lot")
+        order = ("doc_id", "lot", "origin")
         ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         schema = "shard string, place long, n_tokens long, n_docs long"
         written = materialized(map_partitions(ordered, write_shards, schema))

@@ -118,6 +118,16 @@ def test_a_store_holds_all_rows_in_id_order_and_finds_any_token(spark, tmp_path)
     assert rows(store.tokens_at(positions)) == [(at, stream[at]) for at in asked]
 
 
+def test_a_row_that_is_repeated_throughout_is_stored_by_several_tasks(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=16).selectExpr("7L AS doc_id", "'one two' AS text")
+    encode = DocumentEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=2)
+
+    store = TokenStore.write(docs, str(tmp_path), encode)
+
+    assert rows(store.documents().select("doc_id", "start")) == [(7, 3 * n) for n in range(4000)]
+    assert store.manifest().count() >= min(spark.sparkContext.defaultParallelism, 16) // 2
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_never_overwritten(spark, tmp_path):
     encode = DocumentEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=2)
 
