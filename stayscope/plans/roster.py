@@ -1,4 +1,8 @@
-"""A stored roster with one current record per employee, kept up to date in batches."""
+"""A stored roster with one current record per employee, kept up to date in batches.
+
+A batch stores only its own employees' newest records, which readers lay over the bucketed table.
+That table is rewritten when enough of them have gathered, so a batch's cost follows its size.
+"""
 
 import logging
 from collections.abc import Callable
@@ -7,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.expressions import named
 from stayscope.operators import history
+from stayscope.sources.files import SharedPath
 from stayscope.sources.sizes import partitions_for
-from stayscope.sources.versions import BucketedTable
+from stayscope.sources.versions import BucketedTable, VersionedFolder
+from stayscope.sources.writing import write_parquet
 
 log = logging.getLogger(__name__)
 
 ENTRY_QUARTER = "concat(year(entered_at), 'Q', quarter(entered_at))"
 
+# The table is rewritten once the waiting batches are this many, or this large beside it.
+MAX_WAITING_BATCHES = 64
+MAX_WAITING_SHARE = 0.5
+
 
 def log_batch(quarter: str) -> None:
     log.info("merged the changes entered in %s", quarter)
@@ -26,7 +36,13 @@ class Roster:
         self._table = BucketedTable(spark, folder, "employee_number")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """One row per employee, with every merged batch applied."""
+        stored, waiting = self._table.read(), self._waiting().folders_in_use()
+        if not waiting:
+            return stored
+        records = self._table.spark.read.schema(stored.schema).parquet(*waiting)
+        newest = history.newest_records(records).repartition(self._buckets(), self._table.key)
+        return history.merge_into_roster(stored, newest)
 
     def start(self, extract: DataFrame, buckets: int | None = None) -> None:
         """Store the first roster from an extract, unless there is one already."""
@@ -38,10 +54,22 @@ class Roster:
 
     def merge(self, changes: DataFrame, **fingerprints: str) -> None:
         """Merge one batch of changes, all or nothing, and note its ``fingerprints`` with it."""
-        notes = self._table.require_current().notes
-        newest = history.newest_records(changes).repartition(notes["buckets"], self._table.key)
-        merged = history.merge_into_roster(self.read(), newest)
-        self._table.replace(merged, notes["buckets"], merged=notes["merged"] | fingerprints)
+        waiting = self._waiting()
+        earlier = waiting.folders_in_use()
+        with waiting.next_version(earlier, merged=self._merged() | fingerprints) as folder:
+            write_parquet(history.newest_records(changes), folder, append=True)
+        waiting_bytes, all_bytes = (
+            SharedPath(self._table.spark, folder).size()
+            for folder in (waiting.root, self._table.require_current().folder)
+        )
+        too_many = len(earlier) + 1 >= MAX_WAITING_BATCHES
+        if too_many or waiting_bytes > MAX_WAITING_SHARE * (all_bytes - waiting_bytes):
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the waiting batches into the table. What ``read`` returns stays the same."""
+        if self._waiting().current() is not None:
+            self._table.replace(self.read(), self._buckets(), merged=self._merged())
 
     def catch_up(self, changes: DataFrame, after_batch: Callable[[str], None] = log_batch) -> None:
         """Merge a table of changes, one batch per calendar quarter of ``entered_at``.
@@ -49,7 +77,7 @@ class Roster:
         A rerun skips the quarters that were merged before a stop, but takes one again if its
         changes are no longer the same.
         """
-        merged = self._table.require_current().notes["merged"]
+        merged = self._merged()
         quarters = changes.groupBy(*named(quarter=ENTRY_QUARTER)).agg(
             *named(
                 fingerprint="concat(count(*), ':', sum(shiftright(xxhash64(change_id), 44)))",
@@ -63,3 +91,14 @@ class Roster:
                 nearby = changes.where(f"change_id BETWEEN {first_id} AND {last_id}")
                 self.merge(nearby.where(f"{ENTRY_QUARTER} = '{quarter}'"), **{quarter: fingerprint})
                 after_batch(quarter)
+
+    def _waiting(self) -> VersionedFolder:
+        """The batches since the table was written. Its scan skips a name with an underscore."""
+        folder = self._table.require_current().folder
+        return VersionedFolder(self._table.spark, f"{folder}/_waiting")
+
+    def _buckets(self) -> int:
+        return self._table.require_current().notes["buckets"]
+
+    def _merged(self) -> dict[str, str]:
+        return (self._waiting().current() or self._table.require_current()).notes["merged"]

@@ -13,6 +13,7 @@ from stayscope.sources.versions import VersionedTable
 from stayscope.sources.warehouse import MERGED_FACTS, QUARANTINE
 from tests.builders import CHANGE, change, employee, frame, star_of
 from tests.comparing import rows
+from tests.observing import rows_moved
 
 EXTRACT = [employee(1, age=10), employee(2, age=20), employee(3), employee(3), employee(None)]
 CHANGES = [
@@ -161,5 +162,31 @@ def test_the_order_and_repetition_of_batches_do_not_matter(spark, tmp_path, buck
     for batch in (CHANGES[2:], CHANGES[1:2], CHANGES[2:], CHANGES[:1]):
         roster.merge(frame(spark, batch, CHANGE))
 
-    assert ages(roster) == FINAL_ROSTER + [(number, 3, None) for number in range(100, 300)]
+    wanted = FINAL_ROSTER + [(number, 3, None) for number in range(100, 300)]
+    assert ages(roster) == wanted
+    roster.compact()
+    assert ages(roster) == wanted
     assert len(roster.read().inputFiles()) == buckets
+
+
+def test_small_batches_leave_the_table_alone_until_enough_have_gathered(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("stayscope.plans.roster.MAX_WAITING_BATCHES", 3)
+    roster = Roster(spark, str(tmp_path))
+    roster.start(frame(spark, [employee(number) for number in range(1000)]), buckets=16)
+    batch = frame(spark, CHANGES[:1], CHANGE)
+
+    with rows_moved(spark) as moved:
+        roster.catch_up(batch)
+
+    assert moved.written == 1 and moved.read < 10
+    reopened, merged = Roster(spark, str(tmp_path)), []
+    reopened.catch_up(batch, merged.append)
+    assert merged == [] and ages(reopened)[:2] == [(0, 3, None), (1, 11, 1)]
+
+    for _ in range(2):
+        reopened.merge(frame(spark, CHANGES[4:5], CHANGE))
+    reopened.catch_up(batch, merged.append)
+    assert merged == [] and len(reopened.read().inputFiles()) == 16
+    assert [row for row in ages(reopened) if row[2]] == [(1, 11, 1), (9, 90, 5)]
