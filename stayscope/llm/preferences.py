@@ -16,6 +16,13 @@ from stayscope.llm.frames import join_stored
 
 TURNS_PER_PART = 1024
 
+# A part is crowded if it has more than so many different turns for each of its numbers.
+MAX_TURNS_PER_NUMBER = 4
+
+# The range of checksums that a turn falls into, of as many equal ``slices``.
+_SLICE = "shiftright(bigint(conv(hex(substr(turn.checksum, 1, 4)), 16, 10)) * slices, 32)"
+_SECTION = f"IF(slices > 1, struct(turn.number, turn.role, {_SLICE} AS slice), NULL)"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -42,24 +49,30 @@ def format_preferences(
 
     So that no conversation has to fit in one task, a row holds the turn numbers of one ``part``,
     ``turns_per_part`` of them. A longer pair's texts are those of its parts in order, and masks
-    count within their part. All other pairs are one row, with part 0.
+    count within their row. A pair in which a crowd of texts share their numbers is cut further,
+    into rows in the order of ``section``. All other pairs are one row, with part 0 and no section.
 
     Turns are equal if number, role and text are. Repeated rows count once, different rows under one
     number are ordered by role and the MD5 of the text, and rows without a number come first. A null
     text is empty and a null role is the template's ``missing_role``. Rows without a ``conv_id`` are
     left out. Equal conversations are all prompt, and one without a partner is all completion.
     """
-    turns = _turns(chosen, True, template).union(_turns(rejected, False, template))
+    turns = (
+        _turns(chosen, True, template)
+        .union(_turns(rejected, False, template))
+        .selectExpr("*", f"greatest(turn.number, 0) DIV {turns_per_part} AS part")
+    )
+    forks = _forks(turns, MAX_TURNS_PER_NUMBER * turns_per_part)
     header = f"concat({literal(template.start)}, turn.role, {literal(template.separator)})"
     rendered = f"""struct(
         turn, is_chosen, is_trained, in_prompt, length({header}) AS header_chars,
         concat({header}, text, {literal(template.end)}) AS rendering)"""
     in_order = f"sort_array(collect_set({rendered}))"
     return (
-        join_stored(turns, _forks(turns), ["conv_id"], "inner", spread_by="conv_id, turn.number")
+        join_stored(turns, forks, ["conv_id"], "inner", spread_by="conv_id, turn")
         .selectExpr("*", "coalesce(turn < fork, true) AS in_prompt")
         .where("is_chosen OR NOT in_prompt")
-        .groupBy("conv_id", *named(part=f"greatest(turn.number, 0) DIV {turns_per_part}"))
+        .groupBy("conv_id", "part", *named(section=_SECTION))
         .agg(*named(is_trainable="bool_or(is_trainable)", turns=in_order))
         .selectExpr(
             "*",
@@ -77,6 +90,7 @@ def format_preferences(
             f"{_mask('chosen')} AS chosen_mask",
             f"{_mask('rejected')} AS rejected_mask",
             "is_trainable",
+            "section",
         )
     )
 
@@ -93,18 +107,27 @@ def _turns(conversations: DataFrame, is_chosen: bool, template: ChatTemplate) ->
     )
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """Per pair: the first turn that only one side has, and whether both are trained from there."""
-    fork = "min(turn) FILTER (WHERE NOT (in_chosen AND in_rejected))"
-    both_go_on = " AND ".join(
-        f"max(turn) FILTER (WHERE {side} AND is_trained) >= {fork}"
-        for side in ("in_chosen", "in_rejected")
+def _forks(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Per pair: the first turn that only one side has, and whether both are trained from there.
+
+    Its fullest part needs so many ``slices`` to have no more than ``turns_per_row`` in each.
+    """
+    per_part = named(
+        first_unshared="min(turn) FILTER (WHERE NOT (in_chosen AND in_rejected))",
+        last_chosen="max(turn) FILTER (WHERE in_chosen AND is_trained)",
+        last_rejected="max(turn) FILTER (WHERE in_rejected AND is_trained)",
+        n_turns="count(*)",
     )
+    fork = "min(first_unshared)"
+    both_go_on = f"max(last_chosen) >= {fork} AND max(last_rejected) >= {fork}"
+    slices = f"ceil(max(n_turns) / {turns_per_row})"
     return (
-        turns.groupBy("conv_id", "turn", "is_trained")
+        turns.groupBy("conv_id", "part", "turn", "is_trained")
         .agg(*named(in_chosen="bool_or(is_chosen)", in_rejected="bool_or(NOT is_chosen)"))
+        .groupBy("conv_id", "part")
+        .agg(*per_part)
         .groupBy("conv_id")
-        .agg(*named(fork=fork, is_trainable=f"coalesce({both_go_on}, false)"))
+        .agg(*named(fork=fork, is_trainable=f"coalesce({both_go_on}, false)", slices=slices))
     )
 
 

@@ -44,7 +44,7 @@ def test_the_common_turns_are_rendered_once_and_only_answers_are_masked_in(spark
 
     prompt, mask = "'user: Hi;'bot: Hello;'user: 2+2?;", [(6, 8)]
     assert rows(pairs) == [
-        (1, 0, 3, prompt, "'bot: 4;'user: Ta;", "'bot: 5;'user: Ta;", mask, mask, True)
+        (1, 0, 3, prompt, "'bot: 4;'user: Ta;", "'bot: 5;'user: Ta;", mask, mask, True, None)
     ]
     assert not runs_python(pairs)
 
@@ -72,5 +72,17 @@ def test_messy_pairs_and_the_parts_of_a_huge_one_match_a_plain_rendering(spark,
         )
 
 
+def test_a_crowd_of_texts_under_few_numbers_is_cut_into_small_sections(spark):
+    roles = {None: "system", 0: "user", 1: "assistant"}
+    chosen = [(1, turn, role, f"text {n}") for turn, role in roles.items() for n in range(400)]
+    rejected = [*chosen[:-1], (1, 1, "assistant", "other")]
+
+    sides = (table(spark, side, TURNS) for side in (chosen, rejected))
+    found = format_preferences(*sides, turns_per_part=10).orderBy("part", "section").collect()
+
+    assert joined(found) == plainly(conversation(chosen, 1), conversation(rejected, 1))
+    assert max((row.prompt + row.chosen).count("<|im_start|>") for row in found) <= 40
+
+
 def test_empty_tables_have_no_pairs(spark):
     assert format_preferences(table(spark, [], TURNS), table(spark, [], TURNS)).count() == 0
