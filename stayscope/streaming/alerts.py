@@ -6,6 +6,7 @@ from stayscope.functions.expressions import is_in, named, struct
 from stayscope.operators.history import high_risk_entries, scored_changes
 from stayscope.operators.joins import lookup_join
 from stayscope.schema import ddl
+from stayscope.session import run_together
 from stayscope.streaming.feed import FeedJob
 from stayscope.streaming.ledger import Ledger
 
@@ -55,8 +56,11 @@ class HighRiskAlerts(FeedJob):
         known = lookup_join(stored, employees, ["employee_number"], "left_semi", "change_id")
         # The alerts come first: if the batch is offered again, they must not see its own scores.
         self.alerts.append(_changed_alerts(known, batch), batch_id)
-        self.edges.append(_month_edges(batch, self.scores.month), batch_id)
-        self.scores.append(batch, batch_id)
+        run_together(
+            self.spark,
+            lambda: self.edges.append(_month_edges(batch, self.scores.month), batch_id),
+            lambda: self.scores.append(batch, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return _net(self.alerts.read()).drop("raised")
