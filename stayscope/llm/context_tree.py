@@ -11,7 +11,7 @@ weighted by separate tasks. The two levels above them have at most 257 x 255 nod
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -63,14 +63,15 @@ def grams_of(padded: Ragged, depth: int) -> Ragged:
     return Ragged.of_lengths(grams, padded.lengths - depth)
 
 
-def log10_probabilities(counts: DataFrame, depth: int) -> DataFrame:
-    """For each ``gram``, the ``log10_p`` of its byte in its context.
+def log10_probabilities(counts: DataFrame, depth: int, carried: Sequence[str] = ()) -> DataFrame:
+    """Each ``gram``, its ``carried`` columns, and the ``log10_p`` of its byte in its context.
 
     ``counts`` is stored and has one row per ``gram`` with its ``count`` in the training text. Grams
     that are only to be scored have a count of 0.
     """
     subtree = f"shiftright(gram, {8 * (depth - MIN_DEPTH)}) & 65535 AS subtree"
-    grams = counts.selectExpr("gram", "count", subtree)
+    grams = counts.selectExpr("gram", "count", *carried, subtree)
+    kept = counts.select("gram", *carried).schema
     dealt = grams.repartition("subtree").sortWithinPartitions("subtree")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -96,9 +97,9 @@ def log10_probabilities(counts: DataFrame, depth: int) -> DataFrame:
             for level, at in [*levels, (first, at), (root, root_of[at])]:
                 probability = level.mix(at, bits, probability)
             per_bit = np.log10(probability).reshape(-1, 8)
-            yield {"gram": rows["gram"], "log10_p": per_bit.sum(axis=1)}
+            yield {name: rows[name] for name in kept.names} | {"log10_p": per_bit.sum(axis=1)}
 
-    return map_partitions(dealt, predict, "gram long, log10_p double")
+    return map_partitions(dealt, predict, f"{kept.toDDL()}, log10_p double")
 
 
 def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

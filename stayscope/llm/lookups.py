@@ -1,21 +1,22 @@
-"""Giving tasks the entries of a table that their texts need, however large the table is.
+"""Dividing a table of any size into the entries that every task holds and those that are joined.
 
-A table of few enough rows is broadcast. Otherwise the texts are dealt into blocks, each block asks
-once for its distinct keys, and a join brings it just those entries.
+Texts use their keys very unevenly. A fixed number of the most used entries therefore answers nearly
+all lookups where the text lies, and the join for the others is small and has no hot key: each of
+them is used about as often as a broadcast one at most.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayscope.llm.tasks import Columns, chunks, map_chunks, map_cogroups, map_groups
-
 # An entry takes 16 bytes.
-MAX_BROADCAST_ENTRIES = 2**22
-BLOCK_TEXT_BYTES = 24 * 2**20
+MAX_BROADCAST_ENTRIES = 2**21
+
+# Four tiers for each doubling, so there are at most 256.
+_TIER = "floor(4 * log2(uses))"
 
 
 @dataclass(frozen=True)
@@ -31,44 +32,25 @@ class Entries:
         order = np.argsort(keys)
         return cls(keys[order], table["value"].to_numpy()[order])
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The keys' values; 0 where there is none."""
-        found = np.zeros(len(keys))
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' values, with 0 where there is none, and which keys have none."""
+        values, missing = np.zeros(len(keys)), np.ones(len(keys), bool)
         if len(self.keys):
             order = np.argsort(keys)
             at = np.minimum(self.keys.searchsorted(keys[order]), len(self.keys) - 1)
-            found[order] = np.where(self.keys[at] == keys[order], self.values[at], 0)
-        return found
+            missing[order] = self.keys[at] != keys[order]
+            values[order] = np.where(missing[order], 0, self.values[at])
+        return values, missing
 
 
-def map_with_entries(
-    docs: DataFrame,
-    table: DataFrame,
-    keys_of: Callable[[pa.RecordBatch], np.ndarray],
-    transform: Callable[[pa.RecordBatch, Entries], Columns],
-    schema: str,
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
-) -> DataFrame:
-    """Apply ``transform`` to chunks of ``docs``, with at least the entries of their ``keys_of``.
+def split_by_use(table: DataFrame, limit: int = MAX_BROADCAST_ENTRIES) -> tuple[Entries, DataFrame]:
+    """At most ``limit`` of the most used entries, and the ``key`` and ``value`` of all others.
 
-    ``docs`` has ``doc_id`` and ``text``. ``table`` is stored, with a ``value`` for each ``key``.
+    ``table`` is stored, and has for each ``key`` a ``value`` and a positive number of ``uses``.
     """
-    if table.count() <= max_broadcast_entries:
-        shared = docs.sparkSession.sparkContext.broadcast(Entries.of(table.toArrow()))
-        return map_chunks(docs, lambda rows: transform(rows, shared.value), schema)
-
-    def ask(block: pa.Table) -> Iterator[Columns]:
-        keys = np.unique(np.concatenate([keys_of(rows) for rows in chunks(block.to_batches())]))
-        yield {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
-
-    def apply(block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
-        entries = Entries.of(answers)
-        return (transform(rows, entries) for rows in chunks(block.to_batches()))
-
-    # A row counts as 64 bytes more than its text, so that short rows fill their blocks too.
-    size = docs.selectExpr("coalesce(sum(64 + coalesce(octet_length(text), 0)), 0)").first()[0]
-    blocks = max(size // BLOCK_TEXT_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    blocked = docs.selectExpr("*", f"pmod(xxhash64(doc_id, text), {blocks}) AS block")
-    # Both uses of the blocks share one shuffle. No key is heavy, as a block asks for it only once.
-    answers = map_groups(blocked, ["block"], ask, "block long, key long").join(table, "key")
-    return map_cogroups(blocked, answers, ["block"], apply, schema)
+    tiered = table.selectExpr("key", "value", f"{_TIER} AS tier")
+    tiers = dict(sorted(tiered.groupBy("tier").count().collect(), reverse=True))
+    overflowing = (tier for tier, total in zip(tiers, accumulate(tiers.values())) if total > limit)
+    highest_rare = next(overflowing, -1)
+    common = tiered.where(f"tier > {highest_rare}").drop("tier")
+    return Entries.of(common.toArrow()), tiered.where(f"tier <= {highest_rare}").drop("tier")

@@ -2,6 +2,9 @@
 
 The main model is context-tree weighting over bytes. An add-one unigram model over words gives a
 baseline to hold it against. Both read a text as its lower-cased words followed by an end mark.
+
+Every score is a sum over a text's words or bytes. Tasks add up the common ones from a broadcast of
+bounded size and list the rare ones, whose share a join adds. No text is shuffled at any size.
 """
 
 from collections.abc import Iterator
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 from stayscope.functions.expressions import named
 from stayscope.llm.context_tree import MAX_DEPTH, MIN_DEPTH, grams_of, log10_probabilities
 from stayscope.llm.frames import on_all_cores
-from stayscope.llm.lookups import MAX_BROADCAST_ENTRIES, Entries, map_with_entries
+from stayscope.llm.lookups import MAX_BROADCAST_ENTRIES, Entries, split_by_use
 from stayscope.llm.ragged import Ragged
-from stayscope.llm.tasks import Columns, chunks, map_partitions
+from stayscope.llm.tasks import Columns, chunks, map_chunks, map_partitions
 from stayscope.llm.words import hash_words, word_lists
 from stayscope.sources.scratch import materialized
 
@@ -28,9 +31,9 @@ DEPTH = 4
 # A task adds up so many bytes of counts before it hands them to the shuffle.
 COMBINED_BYTES = 16 * 2**20
 
-SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-    "base_score double, score double, bits_per_byte double"
+_COMMON_SUMS = (
+    "doc_id long, held_out boolean, n_tokens long, n_bytes long, n_known long, "
+    "log10_counts double, log10_p double, rare_words array<long>, rare_grams array<long>"
 )
 
 # Words and grams are counted in one table: words have negative keys, and grams the others.
@@ -47,12 +50,24 @@ class _Tokens(NamedTuple):
     codes: Ragged
     keys: np.ndarray
 
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.codes.values, minlength=len(self.keys))
+    def tally(self, held_out: np.ndarray) -> pa.RecordBatch:
+        """Each ``key``, its ``uses`` in all texts, and its ``count`` in those not ``held_out``."""
+        codes = self.codes.values
+        uses, unlearned = (
+            np.bincount(part, minlength=len(self.keys)).astype(np.int32)
+            for part in (codes, codes[np.repeat(held_out, self.codes.lengths)])
+        )
+        return pa.record_batch({"key": self.keys, "uses": uses, "count": uses - unlearned})
 
     def sums(self, per_key: np.ndarray) -> np.ndarray:
         return self.codes.with_values(per_key[self.codes.values]).sums()
 
+    def listed(self, is_wanted: np.ndarray) -> pa.Array:
+        """Each text's occurrences of the wanted keys."""
+        places = np.flatnonzero(is_wanted[self.codes.values])
+        offsets = np.searchsorted(places, self.codes.offsets)
+        return Ragged(self.keys[self.codes.values[places]], offsets).to_lists()
+
 
 def score_documents(
     docs: DataFrame,
@@ -73,34 +88,63 @@ def score_documents(
         raise ValueError(f"depth must be from {MIN_DEPTH} to {MAX_DEPTH}")
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = on_all_cores(docs.select("doc_id", "text", flag))
-    counted = map_partitions(texts, partial(_count, depth=depth), "key long, count long")
-    counts = materialized(counted.groupBy("key").agg(*named(count="sum(count)")))
-    words = counts.where("key < 0").selectExpr("key", "CAST(count AS double) AS value")
-    grams = counts.where("key >= 0").withColumnRenamed("key", "gram")
-    table = words.union(materialized(log10_probabilities(grams, depth)))
-    sizes = counts.where("key < 0").selectExpr("coalesce(sum(count), 0)", "count(*)")
-    total, distinct = sizes.first()
-
-    def keys_of(rows: pa.RecordBatch) -> np.ndarray:
-        lists = word_lists(rows["text"])
-        return np.concatenate([_words(lists).keys, _grams(lists, depth).keys])
-
-    def score(rows: pa.RecordBatch, entries: Entries) -> Columns:
-        lists = word_lists(rows["text"])
-        words, grams = _words(lists), _grams(lists, depth)
-        seen, log10_p = entries.get(words.keys), grams.sums(entries.get(grams.keys))
-        return {
-            "doc_id": rows["doc_id"],
-            "held_out": rows["held_out"],
-            "n_tokens": words.codes.lengths,
-            "n_known": words.sums(seen > 0),
-            "train_tokens": np.full(len(rows), total),
-            "base_score": words.sums(np.log10((seen + 1) / (total + distinct + 1))),
-            "score": log10_p,
-            "bits_per_byte": -log10_p / np.log10(2) / grams.codes.lengths,
-        }
-
-    return map_with_entries(texts, table, keys_of, score, SCORES, max_broadcast_entries)
+    tallies = map_partitions(texts, partial(_count, depth=depth), "key long, uses long, count long")
+    counts = materialized(tallies.groupBy("key").agg(*named(uses="sum(uses)", count="sum(count)")))
+    words, grams = counts.where("key < 0"), counts.where("key >= 0")
+    total, distinct = words.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
+    predicted = log10_probabilities(grams.withColumnRenamed("key", "gram"), depth, carried=["uses"])
+    table = words.selectExpr("key", "uses", "double(count) AS value").union(materialized(predicted))
+    common, rare = split_by_use(table, max_broadcast_entries)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    sums = map_chunks(texts, lambda rows: _sum_common(rows, shared.value, depth), _COMMON_SUMS)
+    return _add_rare(sums, rare).selectExpr(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        f"{total}L AS train_tokens",
+        f"log10_counts - n_tokens * log10({total + distinct + 1}L) AS base_score",
+        "log10_p AS score",
+        "-log10_p / log10(2) / n_bytes AS bits_per_byte",
+    )
+
+
+def _sum_common(rows: pa.RecordBatch, common: Entries, depth: int) -> Columns:
+    """Each text's sums over the ``common`` entries, and the keys that it needs besides."""
+    lists = word_lists(rows["text"])
+    words, grams = _words(lists), _grams(lists, depth)
+    (seen, is_rare_word), (log10_p, is_rare_gram) = common.get(words.keys), common.get(grams.keys)
+    return {
+        "doc_id": rows["doc_id"],
+        "held_out": rows["held_out"],
+        "n_tokens": words.codes.lengths,
+        "n_bytes": grams.codes.lengths,
+        "n_known": words.sums(seen > 0),
+        "log10_counts": words.sums(np.log10(seen + 1)),
+        "log10_p": grams.sums(log10_p),
+        "rare_words": words.listed(is_rare_word),
+        "rare_grams": grams.listed(is_rare_gram),
+    }
+
+
+def _add_rare(sums: DataFrame, rare: DataFrame) -> DataFrame:
+    """Complete each row's ``sums`` with the ``rare`` entries that it lists."""
+    # Once stored, the numbers tell rows apart for good, even where ids are null or repeated.
+    rows = materialized(sums.withColumn("row", F.monotonically_increasing_id()))
+    shares = {
+        "n_known": "count_if(key < 0 AND value > 0)",
+        "log10_counts": "sum(log10(value + 1)) FILTER (WHERE key < 0)",
+        "log10_p": "sum(value) FILTER (WHERE key >= 0)",
+    }
+    # The planner underrates exploded lists, and without the hint might broadcast them.
+    remainders = (
+        rows.selectExpr("row", "explode(concat(rare_words, rare_grams)) AS key")
+        .join(rare.hint("merge"), "key")
+        .groupBy("row")
+        .agg(*named(**{f"more_{name}": share for name, share in shares.items()}))
+    )
+    completed = {name: F.expr(f"{name} + coalesce(more_{name}, 0)") for name in shares}
+    return rows.join(remainders, "row", "left").withColumns(completed)
 
 
 def _words(lists: pa.ListArray) -> _Tokens:
@@ -118,17 +162,18 @@ def _grams(lists: pa.ListArray, depth: int) -> _Tokens:
 
 
 def _count(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Columns]:
-    """Count the training rows' words and grams, and list the other rows' grams with count 0."""
+    """The tallies of a partition's words and grams, combined as far as memory allows."""
 
     def per_chunk() -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):
-            learned = word_lists(rows["text"].filter(pc.invert(rows["held_out"])))
-            for tokens in (_words(learned), _grams(learned, depth)) if len(learned) else ():
-                yield pa.record_batch({"key": tokens.keys, "count": tokens.counts()})
-            asked = _grams(word_lists(rows["text"].filter(rows["held_out"])), depth).keys
-            yield pa.record_batch({"key": asked, "count": np.zeros_like(asked)})
-
-    for counts in chunks(per_chunk(), COMBINED_BYTES):
-        keys = counts["key"].dictionary_encode()
-        sums = np.bincount(keys.indices.to_numpy(), counts["count"].to_numpy())
-        yield {"key": keys.dictionary, "count": sums.astype(np.int64)}
+            lists = word_lists(rows["text"])
+            held_out = rows["held_out"].to_numpy(zero_copy_only=False)
+            yield _words(lists).tally(held_out)
+            yield _grams(lists, depth).tally(held_out)
+
+    for tallies in chunks(per_chunk(), COMBINED_BYTES):
+        keys = tallies["key"].dictionary_encode()
+        yield {"key": keys.dictionary} | {
+            name: np.bincount(keys.indices.to_numpy(), tallies[name].to_numpy()).astype(np.int64)
+            for name in ("uses", "count")
+        }

@@ -54,22 +54,6 @@ def map_chunks(
     return map_partitions(df, lambda batches: map(transform, chunks(batches, size)), schema)
 
 
-def map_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    transform: Callable[[pa.Table], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Apply ``transform`` to the rows of each key. The caller bounds their number."""
-    _prepare(df.sparkSession)
-    layout = _layout(schema)
-
-    def apply(rows: pa.Table) -> pa.Table:
-        return _table(transform(rows), layout)
-
-    return df.groupBy(*keys).applyInArrow(apply, schema)
-
-
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

@@ -1,14 +1,16 @@
 import math
 import random
-import re
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.llm import scoring
 from stayscope.llm.context_tree import log10_probabilities
+from stayscope.llm.lookups import split_by_use
 from stayscope.llm.scoring import score_documents
+from stayscope.sources.scratch import materialized
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 
@@ -56,7 +58,9 @@ class PlainContextTree:
         return sum(math.log10(self.probability(*each)) for each in self.decisions(text))
 
 
-@pytest.mark.parametrize(("depth", "max_broadcast_entries"), [(2, 10**6), (4, 0), (6, 10**6)])
+@pytest.mark.parametrize(
+    ("depth", "max_broadcast_entries"), [(2, 10**6), (3, 150), (4, 0), (6, 10**6)]
+)
 def test_scores_are_those_of_the_plain_definitions(spark, depth, max_broadcast_entries):
     rng = random.Random(depth)
     texts = [*ODD_TEXTS, "", *ODD_TEXTS, *(prose(rng, rng.randrange(80), 40) for _ in range(30))]
@@ -79,15 +83,31 @@ def test_scores_are_those_of_the_plain_definitions(spark, depth, max_broadcast_e
         assert (row.base_score, row.score) == pytest.approx((base, tree.score(text)), rel=1e-8)
 
 
-def test_a_model_too_large_to_broadcast_costs_one_shuffle_of_the_texts(spark, tmp_path):
+def test_a_model_too_large_to_broadcast_costs_no_shuffle_of_the_texts(spark, tmp_path, monkeypatch):
     documents(spark, ODD_TEXTS).write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
+    steps = []
+    monkeypatch.setattr(scoring, "materialized", lambda df: steps.append(df) or materialized(df))
 
     scored = score_documents(docs, F.lit(False), max_broadcast_entries=0)
 
     assert len(scored.collect()) == len(ODD_TEXTS)
-    plan = scored._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"ReusedExchange \[[^\]]*text#", plan)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*steps, scored)]
+    handling_text = [plan[plan.index("text#") :] for plan in plans if "text#" in plan]
+    assert len(handling_text) == 2
+    assert not any("Exchange" in plan for plan in handling_text)
+
+
+@pytest.mark.parametrize("limit", [0, 1, 10, 99, 100])
+def test_the_most_used_entries_are_held_within_the_limit_and_the_others_kept(spark, limit):
+    entries = [(key, key / 2, 1 + 1000 // (key + 1) ** 2) for key in range(100)]
+
+    common, rare = split_by_use(table(spark, entries, "key long, value double, uses long"), limit)
+
+    held = len(common.keys)
+    assert min(limit, 9) <= held <= limit
+    assert common.keys.tolist() == list(range(held))
+    assert sorted(rows(rare)) == [entry[:2] for entry in entries[held:]]
 
 
 def test_the_probabilities_of_all_bytes_add_up_to_one_in_every_context(spark):
