@@ -8,6 +8,7 @@ benchmark windows that hold its fingerprint, and these are compared word for wor
 Only built-in Spark functions are used.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -53,38 +54,47 @@ class Winnowing:
     def w(self) -> int:
         return self.span - self.k + 1
 
-    def fingerprints(self, texts: DataFrame, starts: int) -> DataFrame:
-        """Each ``fingerprint`` of the first ``starts`` spans of ``words``, and its index ``at``."""
-        grams = range(starts + self.w - 1)
-        word_hashes = (
-            f"xxhash64(get(words, {i})) AS word{i}" for i in range(len(grams) + self.k - 1)
-        )
+    def gram_hashes(self, starts: int) -> list[str]:
+        """SQL for a column with each hash that lies in one of the first ``starts`` spans."""
+        return [
+            f"shiftleft(xxhash64({_run('word', i, self.k)}), {_POSITION_BITS}) | {i} "
+            f"AS gram{self.k}_{i}"
+            for i in range(starts + self.w - 1)
+        ]
 
-        def run(name: str, first: int, length: int) -> str:
-            return ", ".join(f"{name}{i}" for i in range(first, first + length))
+    def smallest(self, start: int) -> str:
+        """SQL for the least hash in the span from ``start``; null if the words end before it."""
+        grams = _run(f"gram{self.k}_", start, self.w)
+        least = f"least({grams})" if self.w > 1 else grams
+        return f"IF(size(words) >= {start + self.span}, {least}, NULL)"
 
-        gram_hashes = (
-            f"shiftleft(xxhash64({run('word', i, self.k)}), {_POSITION_BITS}) | {i} AS gram{i}"
-            for i in grams
-        )
-        least = "least" if self.w > 1 else ""
-        smallest = ", ".join(
-            f"IF(size(words) >= {i + self.span}, {least}({run('gram', i, self.w)}), NULL)"
-            for i in range(starts)
-        )
-        # For a plain explode, Spark would copy these expressions into a filter on the array's size.
-        return (
-            texts.selectExpr("*", *word_hashes)
-            .selectExpr(*texts.columns, *gram_hashes)
-            .selectExpr(*texts.columns, f"array_distinct(array({smallest})) AS kept")
-            .selectExpr(*texts.columns, "explode_outer(kept) AS marked")
-            .where("marked IS NOT NULL")
-            .selectExpr(
-                *texts.columns,
-                f"shiftright(marked, {_POSITION_BITS}) AS fingerprint",
-                f"CAST(marked & {2**_POSITION_BITS - 1} AS int) AS at",
-            )
+
+def fingerprints(texts: DataFrame, schemes: Sequence[Winnowing], starts: int) -> DataFrame:
+    """Each ``fingerprint`` of the first ``starts`` spans of ``words``, and its index ``at``.
+
+    All ``schemes`` are applied in one pass, and share the hashes that they have in common.
+    """
+    n_words = starts + max(scheme.span for scheme in schemes) - 1
+    word_hashes = (f"xxhash64(get(words, {i})) AS word{i}" for i in range(n_words))
+    gram_hashes = dict.fromkeys(sql for scheme in schemes for sql in scheme.gram_hashes(starts))
+    smallest = ", ".join(scheme.smallest(i) for scheme in schemes for i in range(starts))
+    # For a plain explode, Spark would copy these expressions into a filter on the array's size.
+    return (
+        texts.selectExpr("*", *word_hashes)
+        .selectExpr(*texts.columns, *gram_hashes)
+        .selectExpr(*texts.columns, f"array_distinct(array({smallest})) AS kept")
+        .selectExpr(*texts.columns, "explode_outer(kept) AS marked")
+        .where("marked IS NOT NULL")
+        .selectExpr(
+            *texts.columns,
+            f"shiftright(marked, {_POSITION_BITS}) AS fingerprint",
+            f"CAST(marked & {2**_POSITION_BITS - 1} AS int) AS at",
         )
+    )
+
+
+def _run(name: str, first: int, length: int) -> str:
+    return ", ".join(f"{name}{i}" for i in range(first, first + length))
 
 
 def contamination_report(
@@ -137,12 +147,10 @@ def _hits_per_row(docs: DataFrame, benchmark: DataFrame, window: int, percent: i
         raise ValueError(f"a window has from 1 to {MAX_WINDOW_WORDS} words")
     windows = materialized(_benchmark_windows(benchmark, window))
     spans = [row.span for row in windows.select("span").distinct().collect()] or [window]
-    segments = _segments(docs, window)
-    candidates = [_extended_hits(segments, windows, Winnowing(span), window) for span in spans]
+    schemes = [Winnowing(span) for span in sorted(spans)]
+    candidates = _extended_hits(_segments(docs, window), windows, schemes)
     passages = windows.selectExpr("concat_ws(' ', words) AS passage", "item_ids")
-    occurrences = join_stored(
-        reduce(DataFrame.union, candidates), passages, ["passage"], "inner", "row.doc_id"
-    )
+    occurrences = join_stored(candidates, passages, ["passage"], "inner", "row.doc_id")
     places = "collect_set(struct(start, end))"
     covered = f"flatten(transform({places}, s -> sequence(s.start, s.end - 1)))"
     starts = "filter(hit, (at, i) -> NOT get(hit, i - 1) <=> at - 1)"
@@ -196,15 +204,20 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
     return segments
 
 
+def _anchors(windows: DataFrame, scheme: Winnowing) -> DataFrame:
+    """For each window of the scheme's span: a ``fingerprint``, and the words that ``lead`` it."""
+    openings = windows.where(f"span = {scheme.span}").selectExpr(
+        "size(words) AS length", "slice(words, 1, span) AS words"
+    )
+    return fingerprints(openings, [scheme], 1).selectExpr("fingerprint", "at AS lead", "length")
+
+
 def _extended_hits(
-    segments: DataFrame, windows: DataFrame, winnowing: Winnowing, window: int
+    segments: DataFrame, windows: DataFrame, schemes: Sequence[Winnowing]
 ) -> DataFrame:
     """Each ``passage`` that lies around a fingerprint as some window lies around the same one."""
-    openings = windows.where(f"span = {winnowing.span}").selectExpr(
-        "size(words) AS length", "slice(words, 1, span) AS words"
-    )
-    anchors = winnowing.fingerprints(openings, 1).selectExpr("fingerprint", "at AS lead", "length")
-    found = winnowing.fingerprints(segments, SEGMENT_WORDS[-1])
+    anchors = reduce(DataFrame.union, (_anchors(windows, scheme) for scheme in schemes))
+    found = fingerprints(segments, schemes, SEGMENT_WORDS[-1])
     return (
         join_stored(found, anchors.distinct(), ["fingerprint"], "inner", "row.doc_id")
         .where("lead <= at AND at - lead + length <= size(words)")

@@ -87,14 +87,25 @@ def test_empty_tables_and_no_python_on_the_executors(spark, monkeypatch, texts,
     assert plans and not any(map(runs_python, [*plans, report]))
 
 
+def test_items_of_all_lengths_are_sought_in_one_scan_of_the_documents(spark, tmp_path, monkeypatch):
+    rng, plans, write = random.Random(4), [], scratch.write_parquet
+    items = [(size, prose(rng, size)) for size in (1, 3, 5, 9, 20)]
+    documents(spark, [text for _, text in items]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    monkeypatch.setattr(scratch, "write_parquet", lambda df, to: plans.append(df) or write(df, to))
+
+    assert drop_contaminated(docs, table(spark, items, ITEMS)).count() == 0
+
+    steps = "\n".join(df._jdf.queryExecution().sparkPlan().toString() for df in plans)
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", steps)) == 1
+
+
 def test_winnowing_keeps_a_quarter_of_the_positions_and_one_in_every_window(spark):
     rng, winnowing = random.Random(3), Winnowing(13)
     texts = table(spark, [(prose(rng, 28).split(),) for _ in range(300)], "words array<string>")
 
-    kept = winnowing.fingerprints(
-        texts.select("words"), 16
-    ).groupBy("words").agg({"at": "collect_set"})
+    kept = decontamination.fingerprints(texts.select("words"), [winnowing], 16)
 
-    places = [set(at) for _, at in kept.collect()]
+    places = [set(at) for _, at in kept.groupBy("words").agg({"at": "collect_set"}).collect()]
     assert 0.23 < sum(map(len, places)) / 300 / 16 < 0.27
     assert all(at & set(range(start, start + winnowing.w)) for at in places for start in range(16))
