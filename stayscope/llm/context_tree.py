@@ -76,9 +76,9 @@ def log10_probabilities(counts: DataFrame, depth: int, carried: Sequence[str] =
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in _whole_subtrees(batches):
-            _, levels = _weigh_subtrees(rows, depth)
-            roots = levels[-1][0].nodes
-            yield _merge(roots._replace(key=_parent(roots.key)))[0]._asdict()
+            for _, levels in _weigh_subtrees(rows, depth):
+                roots = levels[-1][0].nodes
+                yield _merge(roots._replace(key=_parent(roots.key)))[0]._asdict()
 
     schema = "key long, zeros double, ones double, log_weighted double"
     sums = named(zeros="sum(zeros)", ones="sum(ones)", log_weighted="sum(log_weighted)")
@@ -90,14 +90,15 @@ def log10_probabilities(counts: DataFrame, depth: int, carried: Sequence[str] =
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first, root, root_of = shared.value
         for rows in _whole_subtrees(batches):
-            bits, levels = _weigh_subtrees(rows, depth)
-            second, at = levels[-1]
-            at = np.searchsorted(first.nodes.key, _parent(second.nodes.key))[at]
-            probability = 0.5
-            for level, at in [*levels, (first, at), (root, root_of[at])]:
-                probability = level.mix(at, bits, probability)
-            per_bit = np.log10(probability).reshape(-1, 8)
-            yield {name: rows[name] for name in kept.names} | {"log10_p": per_bit.sum(axis=1)}
+            log10_p = np.zeros(len(rows))
+            for bits, levels in _weigh_subtrees(rows, depth):
+                second, at = levels[-1]
+                at = np.searchsorted(first.nodes.key, _parent(second.nodes.key))[at]
+                probability = 0.5
+                for level, at in [*levels, (first, at), (root, root_of[at])]:
+                    probability = level.mix(at, bits, probability)
+                log10_p += np.log10(probability)
+            yield {name: rows[name] for name in kept.names} | {"log10_p": log10_p}
 
     return map_partitions(dealt, predict, f"{kept.toDDL()}, log10_p double")
 
@@ -117,19 +118,22 @@ def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _weigh_subtrees(
     rows: pa.RecordBatch, depth: int
-) -> tuple[np.ndarray, list[tuple[Level, np.ndarray]]]:
-    """All eight bits of each gram, and from the leaves up each level with every bit's node."""
-    grams, counts = rows["gram"].to_numpy()[:, None], np.repeat(rows["count"].to_numpy(), 8)
+) -> Iterator[tuple[np.ndarray, list[tuple[Level, np.ndarray]]]]:
+    """Per place in a byte: each gram's bit, and from the leaves up each level with the bits' nodes.
+
+    Places share no node, so the trees of only one need to be in memory.
+    """
+    grams, counts = rows["gram"].to_numpy(), rows["count"].to_numpy()
     marked_byte, context = grams >> 8 * depth | 256, grams & (1 << 8 * depth) - 1
-    bits = (marked_byte >> np.arange(8) & 1).ravel()
-    leaves = (context << 8 | marked_byte >> np.arange(1, 9)).ravel()
-    level, at = _weigh(Nodes(leaves, counts * (1 - bits), counts * bits, None))
-    levels = [(level, at)]
-    for _ in range(depth - MIN_DEPTH):
-        level, parent_of = _weigh(level.nodes._replace(key=_parent(level.nodes.key)))
-        at = parent_of[at]
-        levels.append((level, at))
-    return bits, levels
+    for place in range(8):
+        bits, leaves = marked_byte >> place & 1, context << 8 | marked_byte >> place + 1
+        level, at = _weigh(Nodes(leaves, counts * (1 - bits), counts * bits, None))
+        levels = [(level, at)]
+        for _ in range(depth - MIN_DEPTH):
+            level, parent_of = _weigh(level.nodes._replace(key=_parent(level.nodes.key)))
+            at = parent_of[at]
+            levels.append((level, at))
+        yield bits, levels
 
 
 def _parent(keys: np.ndarray) -> np.ndarray:
