@@ -113,11 +113,15 @@ def keep_identified(
     languages: list[Language],
     min_score: float = 0.5,
     wanted: Collection[str] | None = None,
+    max_bits_per_byte: float = np.inf,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the ``wanted`` languages with ``min_score``.
 
     By default every learned language is wanted. Texts without a letter always go; if no language
     was learned, there is no evidence against the others, and they stay.
+
+    The score only compares the learned languages. To refuse other languages and noise as well, set
+    ``max_bits_per_byte``; at 8, parsing no longer compresses. Texts of a word or two may exceed it.
     """
     if not languages:
         return docs.where(F.col("text").rlike(_LETTER))
@@ -128,7 +132,8 @@ def keep_identified(
     def judge(texts: pa.Array) -> Columns:
         found = _predict(texts, shared.value)
         confident = (found["score"] >= min_score) & (found["score"] > 0)
-        return {is_wanted: confident & np.isin(found["lang_pred"], names)}
+        familiar = found["bits_per_byte"].fill_null(0).to_numpy() <= max_bits_per_byte
+        return {is_wanted: confident & familiar & np.isin(found["lang_pred"], names)}
 
     judged = with_computed(on_all_cores(docs), F.col("text"), judge, f"{is_wanted} boolean")
     return judged.where(is_wanted).drop(is_wanted)

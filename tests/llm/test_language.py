@@ -99,6 +99,14 @@ def test_the_filter_keeps_wanted_rows_as_they_are(spark, languages):
     assert rows(keep_identified(docs, languages, wanted=["bb"])) == rows(docs.where("doc_id = 2"))
 
 
+def test_an_entropy_limit_refuses_a_language_that_was_not_learned(spark, languages):
+    known = speak(random.Random(2), "aa", 30)
+    docs = documents(spark, [known, "neither of the two ever heard a sentence like this", None])
+
+    assert keep_identified(docs, languages).count() == 2
+    assert rows(keep_identified(docs, languages, max_bits_per_byte=8).select("text")) == [(known,)]
+
+
 def test_without_labels_nothing_is_learned_and_only_letterless_texts_go(spark):
     nothing = learn_languages(table(spark, [], LABELLED))
     docs = documents(spark, ["some text", "42"])
