@@ -2,21 +2,21 @@
 
 from codecs import BOM_UTF8
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.session import default_settings
-from stayscope.sources.executors import locate, ship_library
+from stayscope.sources.compression import read_in_parts
+from stayscope.sources.executors import ship_library
 
 LINES_PER_PART = 100_000
 
 # Checking a line costs far more than reading it, so a task gets less than the usual 128 MB.
 SPLIT_SIZE = "32m"
 
-_HEADER_READ_BYTES = 4096
 _LINE_TEXT = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
 
 
@@ -32,7 +32,7 @@ class Exports(NamedTuple):
 
 @contextmanager
 def open_export_files(spark: SparkSession, folder: str) -> Iterator[Exports]:
-    """Read, inside the block, all files below ``folder``: plain, gzip or bzip2.
+    """Read, inside the block, all files below ``folder``, plain or compressed.
 
     Lines end in LF or CRLF, and large files are read in splits. For the headers, tasks open each
     file and read only up to its first line end.
@@ -57,10 +57,9 @@ def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_line(uri: str) -> bytes:
     """As Spark's text reader gives it, which is without a byte-order mark."""
-    system, path = locate(uri)
     parts = []
-    with system.open_input_stream(path) as stream:
-        while part := stream.read(_HEADER_READ_BYTES):
+    with closing(read_in_parts(uri)) as content:
+        for part in content:
             head, line_end, _ = part.partition(b"\n")
             parts.append(head)
             if line_end:

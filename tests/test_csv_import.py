@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayscope.operators import csv_import
 from stayscope.operators.csv_import import CAMEL_CASE_HEADERS
@@ -10,6 +11,7 @@ from stayscope.plans.staging import import_exports
 from stayscope.queries.index import QUERIES
 from stayscope.schema import EMPLOYEE_COLUMNS
 from stayscope.session import default_settings
+from stayscope.sources.compression import read_in_parts
 from stayscope.sources.csv_exports import archive_file_id, unpack_archive
 from stayscope.sources.warehouse import IMPORTED, REJECTED_LINES
 from tests.builders import (
@@ -25,6 +27,8 @@ from tests.builders import (
 from tests.comparing import assert_as_expected
 from tests.observing import rows_moved
 
+CODECS = ("none", "gzip", "deflate", "bzip2", "snappy", "lz4")
+
 
 def imported(warehouse) -> list[dict]:
     table = warehouse.read(IMPORTED).select(*EMPLOYEE_COLUMNS).orderBy("employee_number")
@@ -54,6 +58,31 @@ def test_each_file_is_bound_by_its_own_header(warehouse, tmp_path):
     assert reasons(warehouse) == {}
 
 
+def write_compressed(spark, folder, lines: list[str], codec: str) -> None:
+    text = spark.sql("SELECT explode(:lines)", {"lines": F.array(*map(F.lit, lines))})
+    text.coalesce(1).write.text(str(folder), compression=codec)
+
+
+def test_files_in_each_of_sparks_compressions_are_imported(spark, warehouse, tmp_path):
+    people = [employee(number) for number in range(1, len(CODECS) + 1)]
+    for person, codec in zip(people, CODECS):
+        write_compressed(spark, tmp_path / codec, csv_lines([person]), codec)
+
+    import_exports(warehouse, str(tmp_path))
+
+    assert imported(warehouse) == people
+    assert reasons(warehouse) == {}
+
+
+@pytest.mark.parametrize("codec", CODECS)
+def test_a_task_reads_what_spark_wrote_across_blocks_and_chunks(spark, tmp_path, codec):
+    lines = ["short", ",".join(map(str, range(100_000))), "last"]
+    write_compressed(spark, tmp_path / "text", lines, codec)
+    (file,) = (tmp_path / "text").glob("part-*")
+
+    assert b"".join(read_in_parts(file.as_uri())).decode().splitlines() == lines
+
+
 def test_every_bad_line_is_kept_with_its_reason(warehouse, tmp_path):
     header, good, fraction, overflow, too_long = csv_lines(
         [
