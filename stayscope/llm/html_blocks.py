@@ -1,11 +1,14 @@
 """Cutting HTML, however broken, into blocks of text that know their place in the element tree."""
 
 import re
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -51,6 +54,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 
+# A block with so many characters outside links counts as prose.
+_PROSE_CHARS = 80
+
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
             | ({_RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -66,6 +72,8 @@ _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """The element with the page's ``number``-th start tag. It holds ``blocks[first:end]``."""
+
     tag: str
     parent: "Element | None"
     depth: int
@@ -73,6 +81,9 @@ class Element:
     is_link: bool
     is_unshown: bool
     is_inline: bool
+    number: int = 0
+    first: int = 0
+    end: int | None = None
 
 
 class Block(NamedTuple):
@@ -83,8 +94,14 @@ class Block(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The visible text in page order, with references decoded and white space made one space."""
-    parts = _MARKUP.split(_ENDLESS_NUMBER.sub("�", html.removeprefix("﻿")))
-    page = _Page()
+    parts = _MARKUP.split(_ENDLESS_NUMBER.sub("\ufffd", html.removeprefix("\ufeff")))
+    blocks = _read_blocks(parts, wrappers=())
+    wrappers = _wrappers(blocks)
+    return _read_blocks(parts, wrappers) if wrappers else blocks
+
+
+def _read_blocks(parts: Sequence[str], wrappers: Collection[int]) -> list[Block]:
+    page = _Page(wrappers)
     page.add_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
@@ -97,6 +114,27 @@ def split_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
+def _wrappers(blocks: Sequence[Block]) -> set[int]:
+    """The elements that are named like furniture, as 'sidebar-right' is, but enclose the article.
+
+    They hold a headline and most of the prose of a page that marks no content elsewhere.
+    """
+    if any(block.element.region > Region.UNMARKED for block in blocks):
+        return set()
+    sizes = (len(block.text) - block.link_chars for block in blocks)
+    prose = list(accumulate((size * (size >= _PROSE_CHARS) for size in sizes), initial=0))
+    headlines = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
+    # Whatever holds most of the prose holds its middle.
+    element = blocks[bisect_right(prose, prose[-1] / 2) - 1].element if prose[-1] else None
+    found = set()
+    while element and element.region == Region.FURNITURE:
+        first, end = element.first, element.end or len(blocks)
+        if headlines[end] > headlines[first] and 2 * (prose[end] - prose[first]) > prose[-1]:
+            found.add(element.number)
+        element = element.parent
+    return found
+
+
 def tree_distance(one: Element, other: Element, limit: int) -> int:
     """The number of steps between two elements of a page, but at most ``limit``."""
     steps = 0
@@ -107,10 +145,14 @@ def tree_distance(one: Element, other: Element, limit: int) -> int:
 
 
 class _Page:
-    """The open elements and the unfinished block while a page is read."""
+    """The open elements and the unfinished block while a page is read.
+
+    The elements whose numbers are among ``wrappers`` are judged by their tag alone.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int]) -> None:
         self.blocks: list[Block] = []
+        self._wrappers, self._started = wrappers, 0
         self._current = Element("", None, 0, Region.UNMARKED, False, False, False)
         self._containers = [self._current]
         self._open_tags: Counter[str] = Counter()
@@ -129,7 +171,8 @@ class _Page:
             self._texts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        claim, is_unshown = _describe(tag, attributes)
+        self._started += 1
+        claim, is_unshown = _describe(tag, "" if self._started in self._wrappers else attributes)
         is_inline = (tag in _INLINE or tag in _UNSHOWN) and claim == Region.UNMARKED
         if not is_inline and not self._current.is_unshown:
             self.end_block()
@@ -150,6 +193,8 @@ class _Page:
             parent.is_link or tag == "a",
             parent.is_unshown or is_unshown,
             is_inline or parent.is_unshown,
+            number=self._started,
+            first=len(self.blocks),
         )
         self._open_tags[tag] += 1
         if not self._current.is_inline:
@@ -167,6 +212,7 @@ class _Page:
                     return
                 self.end_block()
                 self._containers.pop()
+            element.end = len(self.blocks)
             self._open_tags[element.tag] -= 1
             self._current = element.parent
 

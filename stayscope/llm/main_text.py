@@ -6,6 +6,7 @@ are joined by edges, so that labelling them differently has a cost. A short line
 thus stays, and a wordy one amid menus goes.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -52,6 +53,13 @@ REGION_ODDS = {
 NEIGHBOUR_COST_BY_DISTANCE = (1.5, 1.5, 1.5, 1.0, 0.5, 0.25, 0.1)
 SIBLING_COST = 0.5
 
+# Headings that open readers' comments or a list of other articles.
+_APPENDIX_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 # Capacities are whole numbers, so that the flow is exact.
 _UNITS = 100
 
@@ -110,7 +118,7 @@ def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str
 
 def _region_odds(blocks: Sequence[Block]) -> list[float]:
     """The page's best-marked region gains its odds, and lesser ones lose the difference."""
-    regions = [block.element.region for block in blocks]
+    regions = list(_regions(blocks))
     best = max([Region.UNMARKED, *regions])
     odds = {
         region: own - REGION_ODDS[best] if Region.UNMARKED <= region < best else own
@@ -119,6 +127,20 @@ def _region_odds(blocks: Sequence[Block]) -> list[float]:
     return [odds[region] for region in regions]
 
 
+def _regions(blocks: Sequence[Block]) -> Iterator[Region]:
+    """Each block's region. Outside an article, the section under 'Comments' is furniture."""
+    heading = None
+    for at, (text, _, element) in enumerate(blocks):
+        is_heading = element.tag in HEADINGS
+        if heading:
+            is_peer = is_heading and element.parent is heading.parent and element.tag <= heading.tag
+            heading = None if is_peer or at >= (heading.parent.end or len(blocks)) else heading
+        may_open = is_heading and element.tag != "h1" and element.region != Region.ARTICLE
+        if may_open and not heading and _APPENDIX_HEADING.fullmatch(text):
+            heading = element
+        yield Region.FURNITURE if heading else element.region
+
+
 def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     farthest, latest_of_kind = len(NEIGHBOUR_COST_BY_DISTANCE) - 1, {}
     for at, (_, _, element) in enumerate(blocks):

@@ -57,13 +57,36 @@ def test_furniture_goes_from_around_and_from_within_the_article(furniture, conta
     assert main_text(html) == f"Title {LONG} Short. {LONG}"
 
 
+@pytest.mark.parametrize("wrapper", ["div class='sidebar-right'", "article class='comments-open'"])
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(wrapper):
+    article = f"<h1>Title</h1>{f'<p>{LONG}</p>' * 3}<div class=sidebar><p>{LONG}</p></div>"
+    html = f"{MENU}<{wrapper}>{article}</{wrapper.split()[0]}><footer><p>{LONG}</footer>"
+
+    assert main_text(html) == f"Title {LONG} {LONG} {LONG}"
+
+
+def test_a_page_of_furniture_alone_stays_empty():
+    assert main_text("".join(FURNITURE)) == ""
+    assert main_text(f"<header><h1>Site</h1><p>{LONG}</p></header>") == ""
+    assert main_text(f"<div class=comments><h3>Title</h3><p>{LONG}<p>{LONG}</div>") == ""
+
+
+@pytest.mark.parametrize("title", ["Comments", "12 replies", "Responses (3)", "Related stories"])
+def test_unnamed_comments_are_known_by_their_heading_except_within_an_article(title):
+    story, appendix = f"<h1>Title</h1><p>{LONG}</p>", f"<h2>{title}</h2><div><p>No. {LONG}</div>"
+
+    assert main_text(f"<div>{story}</div><div>{appendix}</div>") == f"Title {LONG}"
+    assert main_text(f"<main><div>{appendix}</div>{story}</main>") == f"Title {LONG}"
+    assert main_text(f"<main>{story}{appendix}<h2>Next</h2></main>") == f"Title {LONG} Next"
+    assert main_text(f"<article>{story}{appendix}</article>") == f"Title {LONG} {title} No. {LONG}"
+
+
 def test_without_markup_a_block_is_decided_by_its_neighbours():
     line = "<div>Nothing tells what this line is</div>"
     links = '<div><a href="/">Home</a></div>'
+    amid_prose = f"{MENU}<div><p>{LONG}</p>{line}<p>{LONG}</p></div>{MENU}"
 
-    assert main_text(
-        f"{MENU}<div><p>{LONG}</p>{line}<p>{LONG}</p></div>{MENU}"
-    ).count("Nothing") == 1
+    assert main_text(amid_prose).count("Nothing") == 1
     assert main_text(f"<div>{links}{line}{links}</div><div><p>{LONG}</p></div>") == LONG
 
 
