@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "x",
     "12345 ... ???",
     "  Leading,\ttabs\r\nand trailing  ",
-    "ÉCOLE école ΟΔΟΣ İstanbul no break  space   end",
+    "ÉCOLE école ΟΔΟΣ İstanbul no\u00a0break\u2003 space \u00a0 end",
     "日本語のテキスト 😀 \x00 nul",
     "same same same same same same same same same same same same same same same",
 ]

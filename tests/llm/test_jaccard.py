@@ -95,9 +95,9 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_per_copy(spark, monk
     monkeypatch.setattr(JaccardJoin, "_candidates", counted)
     texts = [edited(rng, original, 2) for _ in range(1500)] + [original]
 
-    assert rows(
-        near_duplicate_groups(documents(spark, texts)).select("component_id")
-    ) == [(0,)] * 1501
+    groups = near_duplicate_groups(documents(spark, texts))
+
+    assert rows(groups.select("component_id")) == [(0,)] * 1501
     assert sum(compared) < 10 * len(texts)
 
 

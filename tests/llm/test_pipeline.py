@@ -5,13 +5,12 @@ from tests.comparing import rows
 from tests.llm.corpus import edited, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+ITEMS = "item_id long, text string"
 
 
 def write_inputs(spark, folder, docs: list[tuple], items: list[tuple]) -> str:
     table(spark, docs, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
-    table(
-        spark, items, "item_id long, text string"
-    ).write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, items, ITEMS).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

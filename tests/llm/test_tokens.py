@@ -18,7 +18,7 @@ from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, prose, table
 
 AWKWARD_PARTS = [
-    *" \n\t\r.,'<aZé1Σ \u0085 　́\x1c\x7f日😀",
+    *" \n\t\r.,'<aZé1Σ\u00a0\u0085\u2003\u3000\u0301\x1c\x7f日😀",
     *["  ", "\n\n", "'s", "word", "<|endoftext|>", "..."],
 ]
 
