@@ -56,17 +56,15 @@ def test_hashed_numbers_have_no_gaps_and_ignore_partitioning(spark):
     assert rows(numbering.number_by_hash(df.repartition(3), "n", ["a", "b"])) == numbered
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_stored_rows_keep_their_numbers_however_they_are_read(
-    spark, tmp_path, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(numbering, "MAX_BROADCAST_FILES", broadcast_limit)
-    path = str(tmp_path / "rows")
-    spark.range(9000, numPartitions=3).write.option("parquet.block.size", 4096).parquet(path)
-
-    numbered = rows(numbering.number_as_stored(spark.read.parquet(path), "n"))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        some = rows(numbering.number_as_stored(spark.read.parquet(path), "n").where("id >= 8000"))
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_stored_rows_keep_their_numbers_however_they_are_read(spark, tmp_path, broadcast_limit):
+    session, path = spark.newSession(), str(tmp_path / "rows")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    session.range(9000, numPartitions=3).write.option("parquet.block.size", 4096).parquet(path)
+
+    numbered = rows(numbering.number_as_stored(session.read.parquet(path), "n"))
+    with default_settings(session, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        some = rows(numbering.number_as_stored(session.read.parquet(path), "n").where("id >= 8000"))
 
     assert sorted(n for _, n in numbered) == list(range(1, 9001))
     assert some == numbered[8000:]
