@@ -42,10 +42,28 @@ def lookup_join(
     rows are counted, and exact copies are told apart by the partition they come from. Pass as
     ``sampled`` a DataFrame with about the same keys that is cheaper to read than ``rows``.
     """
-    keys = list(keys)
-    if fits_broadcast(table, broadcast_bytes):
-        # Without the hint the planner could still choose a shuffle, which would then be unsalted.
-        return rows.join(F.broadcast(table), keys, how)
+    return lookup_joins(rows, [table], keys, how, spread_by, sampled, broadcast_bytes)
+
+
+def lookup_joins(
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    sampled: DataFrame | None = None,
+    broadcast_bytes: int = 0,
+) -> DataFrame:
+    """A ``lookup_join`` with each of ``tables``, for which ``rows`` are shuffled once at most."""
+    keys, joined, large = list(keys), rows, []
+    for table in tables:
+        if fits_broadcast(table, broadcast_bytes):
+            # Without the hint the planner could still choose a shuffle, which would be unsalted.
+            joined = joined.join(F.broadcast(table), keys, how)
+        else:
+            large.append(table)
+    if not large:
+        return joined
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     heavy = F.broadcast(heavy_keys(rows if sampled is None else sampled, key_hash, spread_by))
@@ -55,9 +73,11 @@ def lookup_join(
         return sliced.selectExpr("* EXCEPT (_key, _slices)", f"{salt} AS _salt")
 
     slices = "coalesce(_slices, 1)"
-    spread = salted(rows, f"pmod(hash({spread_by or 'spark_partition_id(), *'}), {slices})")
-    repeated = salted(table, f"explode(sequence(0, {slices} - 1))")
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    spread = salted(joined, f"pmod(hash({spread_by or 'spark_partition_id(), *'}), {slices})")
+    for table in large:
+        repeated = salted(table, f"explode(sequence(0, {slices} - 1))")
+        spread = spread.join(repeated, [*keys, "_salt"], how)
+    return spread.drop("_salt")
 
 
 def heavy_keys(df: DataFrame, key: str, sample_by: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from stayscope.functions.ratios import percent
 from stayscope.functions.text import canonical, cleaned
 from stayscope.operators.dimensions import DENORMALIZED_COLUMNS, merge_spellings, with_job_keys
 from stayscope.operators.grouping import latest_rows
-from stayscope.operators.joins import lookup_join
+from stayscope.operators.joins import lookup_joins
 from stayscope.operators.labels import respell
 from stayscope.operators.numbering import number_by_hash
 from stayscope.operators.screening import loadable_rows
@@ -30,23 +30,20 @@ def merge_employees(dimension: DataFrame, loadable: DataFrame, *users: DataFrame
     attributes = struct(EMPLOYEE_ATTRIBUTES)
     cleaned_attributes = struct(each(cleaned, EMPLOYEE_ATTRIBUTES))
     offered = loadable.selectExpr("employee_number", f"{cleaned_attributes} AS offered")
-    known = (
+    numbers = loadable.select("employee_number")
+    unknown = materialized(numbers.join(dimension, "employee_number", "left_anti"))
+    new_keys = _continue_keys(unknown, ["employee_number"], "employee_key", dimension, *users)
+    action = """CASE
+        WHEN stored IS NULL THEN 'inserted'
+        WHEN offered != stored THEN 'updated'
+        ELSE 'unchanged'
+    END"""
+    return (
         dimension.selectExpr("employee_key", "employee_number", f"{attributes} AS stored")
+        .unionByName(new_keys, allowMissingColumns=True)
         .join(offered, "employee_number", "left")
-        .selectExpr(
-            "employee_key",
-            "employee_number",
-            "coalesce(offered, stored) AS merged",
-            "IF(offered != stored, 'updated', 'unchanged') AS merge_action",
-        )
-    )
-    unknown = materialized(offered.join(dimension, "employee_number", "left_anti"))
-    keyed = _continue_keys(unknown, ["employee_number"], "employee_key", dimension, *users)
-    inserted = keyed.selectExpr(
-        "employee_key", "employee_number", "offered AS merged", "'inserted' AS merge_action"
-    )
-    return known.union(inserted).selectExpr(
-        "employee_key", "employee_number", "merged.*", "merge_action"
+        .selectExpr("*", "coalesce(offered, stored) AS merged")
+        .selectExpr("employee_key", "employee_number", "merged.*", f"{action} AS merge_action")
     )
 
 
@@ -81,17 +78,27 @@ def incoming_facts(
 
 
 def merge_outcome(star: Star, actions: DataFrame) -> DataFrame:
-    """Every fact of a merged star with its former id, its dimensions' columns and its action."""
-    facts = star.fact.join(actions, "snapshot_id", "left")
+    """Every fact of a merged star with its former id, its dimensions' columns and its action.
+
+    A merge touches one fact per employee at most, so ``actions`` are looked up by employee, in the
+    same shuffle of the facts as the dimension. An employee without a key had no fact to replace.
+    """
+    owned = actions.join(star.fact.select("snapshot_id", "employee_key"), "snapshot_id")
+    touched = owned.selectExpr("employee_key", "snapshot_id AS touched_id", "merge_action")
+    keyless_id = owned.where("employee_key IS NULL").selectExpr("max(snapshot_id)").scalar()
+    action = """CASE snapshot_id
+        WHEN touched_id THEN merge_action
+        WHEN keyless_id THEN 'inserted'
+        ELSE 'kept'
+    END"""
     return (
-        lookup_join(
-            facts, star.employee, ["employee_key"], "left", "snapshot_id", sampled=star.fact
-        )
+        lookup_joins(star.fact, [star.employee, touched], ["employee_key"], "left", "snapshot_id")
         .join(star.job, "job_key", "left")
+        .withColumn("keyless_id", keyless_id)
         .selectExpr(
-            "IF(merge_action <=> 'inserted', NULL, snapshot_id) AS old_snapshot_id",
+            f"IF({action} = 'inserted', NULL, snapshot_id) AS old_snapshot_id",
             *DENORMALIZED_COLUMNS,
-            "coalesce(merge_action, 'kept') AS merge_action",
+            f"{action} AS merge_action",
         )
     )
 

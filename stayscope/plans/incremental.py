@@ -48,10 +48,11 @@ def merge_star(warehouse: Warehouse, extract: DataFrame) -> LoadCounts:
         job, employee = draft.read(DIM_JOB), draft.read(DIM_EMPLOYEE)
         incoming = merges.incoming_facts(old.fact, job, employee, loadable)
         draft.write(MERGED_FACTS, incoming)
-        merged_ids = draft.read(MERGED_FACTS)
-        kept = old.fact.join(merged_ids, "snapshot_id", "left_anti")
-        draft.write(FACT, kept.unionByName(incoming.drop("merge_action")))
-        new_facts = draft.read(FACT).join(merged_ids, "snapshot_id", "left_semi")
+        draft.write(FACT, incoming)
+        # Read before the kept facts are added, so that no join has to tell them apart again.
+        new_facts = draft.read(FACT)
+        kept = old.fact.join(draft.read(MERGED_FACTS), "snapshot_id", "left_anti")
+        draft.write(FACT, kept, append=True)
         return store_load_report(draft, extract, new_facts)
 
 

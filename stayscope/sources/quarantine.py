@@ -38,7 +38,7 @@ def store_by_outcome(checked: DataFrame, folder: str) -> Outcomes:
     """
     spark = checked.sparkSession
     labelled = checked.selectExpr("*", f"{OUTCOME} AS outcome")
-    write_parquet(labelled, folder, partition_by=["outcome"])
+    write_parquet(labelled, folder, partition_by=["outcome"], folders_per_task=2)
     paths = [f"{folder}/{ACCEPTED}", f"{folder}/{REFUSED}"]
     for path in paths:
         SharedPath(spark, path).make_folder()

@@ -100,13 +100,14 @@ class Draft:
     spark: SparkSession
     folder: str
 
-    def write(self, table: Table, df: DataFrame) -> None:
+    def write(self, table: Table, df: DataFrame, *, append: bool = False) -> None:
         """Store ``df`` as ``table``, taking its columns by name and in their declared types."""
         declared = StructType.fromDDL(table.columns)
         typed = df.selectExpr(*declared.names).to(declared)
-        write_parquet(typed, table.path_in(self.folder))
+        write_parquet(typed, table.path_in(self.folder), append=append)
 
     def read(self, table: Table) -> DataFrame:
+        """The rows stored so far; the result does not see those that are appended later."""
         return self.spark.read.schema(table.columns).parquet(table.path_in(self.folder))
 
 

@@ -13,9 +13,18 @@ def write_parquet(
     *,
     append: bool = False,
     partition_by: Sequence[str] = (),
+    folders_per_task: int | None = None,
     **options: str,
 ) -> None:
-    """Write to a new folder, or add files to one. Nothing is ever overwritten."""
+    """Write to a new folder, or add files to one. Nothing is ever overwritten.
+
+    For ``partition_by``, Spark sorts all rows of a task, on disk if they are many. If a task is
+    known to fill only a few ``folders_per_task``, it keeps a file open in each instead.
+    """
+    settings = dict(WIDE_ROW_SETTINGS)
+    if folders_per_task:
+        # Spark goes back to sorting as soon as it has this many files open.
+        settings["spark.sql.maxConcurrentOutputFileWriters"] = str(folders_per_task + 1)
     writer = df.write.mode("append" if append else "errorifexists").options(**options)
-    with default_settings(df.sparkSession, WIDE_ROW_SETTINGS):
+    with default_settings(df.sparkSession, settings):
         writer.partitionBy(*partition_by).parquet(path)

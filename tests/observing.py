@@ -14,6 +14,9 @@ class RowsMoved:
     read: int = 0
     written: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
+    # Written by tasks that first held rows in memory, as a sort does.
+    buffered: int = 0
 
 
 @contextmanager
@@ -30,6 +33,9 @@ def rows_moved(spark: SparkSession) -> Iterator[RowsMoved]:
                 moved.read += metrics["Input Metrics"]["Records Read"]
                 moved.written += metrics["Output Metrics"]["Records Written"]
                 moved.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                if metrics["Peak Execution Memory"]:
+                    moved.buffered += metrics["Output Metrics"]["Records Written"]
 
 
 def _event_log(spark: SparkSession) -> Path:

@@ -1,5 +1,6 @@
 """Merging into stored dimensions and into the roster."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,8 @@ from stayscope.operators import merges
 from stayscope.plans import incremental, refresh
 from stayscope.plans.roster import Roster
 from stayscope.schema import Star
+from stayscope.session import default_settings
+from stayscope.sources.quarantine import store_by_outcome
 from stayscope.sources.versions import VersionedTable
 from stayscope.sources.warehouse import MERGED_FACTS, QUARANTINE
 from tests.builders import CHANGE, change, employee, frame, star_of
@@ -25,6 +28,7 @@ CHANGES = [
     change(6, 2, None, age=21),
 ]
 FINAL_ROSTER = [(1, None, 3), (2, 20, None), (9, 90, 5)]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class Stopped(Exception):
@@ -130,6 +134,64 @@ def test_a_star_merge_skips_dangling_keys_and_is_repeatable_and_atomic(
     assert stored() == merged
 
 
+def test_a_star_too_large_to_broadcast_is_not_shuffled_over_and_over(spark, warehouse):
+    staff = 1000
+    refresh.copy_star(warehouse, star_of(spark, [employee(n) for n in range(staff)]))
+    extract = frame(spark, [employee(n, age=50) for n in range(staff)])
+
+    with default_settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        incremental.merge_star(warehouse, extract)
+
+    outcome = merges.merge_outcome(warehouse.read_star(), warehouse.read(MERGED_FACTS))
+    assert rows(outcome.select("age", "merge_action")) == [(50, "replaced")] * staff
+    assert moved.shuffled < 19 * staff
+
+
+def test_the_outcome_of_a_merge_shuffles_the_facts_values_once(spark):
+    staff, label_bytes = 500, 2000
+    # Made-up labels that don't compress, so that they outweigh all else in a shuffle.
+    labels = (random.Random(n).randbytes(label_bytes // 2).hex() for n in range(staff))
+    fact, job, people = star_of(spark, [employee(n, attrition=x) for n, x in enumerate(labels)])
+    actions = fact.selectExpr("snapshot_id", "'replaced' AS merge_action")
+
+    with default_settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        found = merges.merge_outcome(Star(fact, job.hint("broadcast"), people), actions).collect()
+
+    assert [row.merge_action for row in found] == ["replaced"] * staff
+    assert moved.shuffled_bytes < 1.5 * staff * label_bytes
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_an_action_belongs_to_one_of_an_employees_facts(spark, settings):
+    fact, job, people = star_of(spark, [employee(n) for n in range(5)])
+    owner = "CASE WHEN snapshot_id < 3 THEN 1L WHEN snapshot_id = 3 THEN 3L END AS employee_key"
+    star = Star(fact.selectExpr("* EXCEPT (employee_key)", owner), job, people)
+    done = [(2, "replaced"), (3, "inserted"), (5, "inserted")]
+    actions = frame(spark, done, MERGED_FACTS.columns)
+
+    with default_settings(spark, settings):
+        outcome = merges.merge_outcome(star, actions)
+        found = rows(outcome.select("snapshot_id", "old_snapshot_id", "merge_action"))
+
+    assert found == [
+        (1, 1, "kept"),
+        (2, 2, "replaced"),
+        (3, None, "inserted"),
+        (4, 4, "kept"),
+        (5, None, "inserted"),
+    ]
+
+
+def test_rows_are_stored_by_outcome_without_being_sorted(spark, tmp_path):
+    checked = spark.range(1000).selectExpr("id", "IF(id % 10 = 0, 'tenth', NULL) AS reason")
+
+    with rows_moved(spark) as moved:
+        stored = store_by_outcome(checked, str(tmp_path / "rows"))
+
+    assert (stored.accepted.count(), stored.refused.count()) == (900, 100)
+    assert (moved.written, moved.buffered) == (1000, 0)
+
+
 def test_the_roster_resumes_after_a_stop_and_notices_additions(spark, tmp_path):
     def reopened() -> Roster:
         roster = Roster(spark, str(tmp_path))
