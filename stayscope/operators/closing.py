@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.functions.expressions import named, struct
 from stayscope.functions.ratios import percent
@@ -15,13 +16,17 @@ from stayscope.operators.history import (
     starting_roster,
     usable_changes,
 )
+from stayscope.operators.joins import heavy_keys
+from stayscope.operators.packed_records import RecordPacking
 from stayscope.operators.reports import EXECUTIVE_MEANS
 from stayscope.operators.screening import IS_COMPLETE
 from stayscope.schema import EMPLOYEE_COLUMNS
+from stayscope.sources.scratch import materialized
 
 # The month by whose end a change had both taken effect and been entered.
 KNOWN_MONTH = "trunc(CAST(greatest(effective_at, entered_at) AS date), 'month')"
 
+_IN_SPAN = "(month_start >= since) IS NOT FALSE AND (month_start < until) IS NOT FALSE"
 _SUMMARISED = ("employee_number", "attrition", *(mean.measure for mean in EXECUTIVE_MEANS))
 _TOTALS = {
     "employees": "count_if(is_complete)",
@@ -40,8 +45,14 @@ def reported_records(extract: DataFrame, changes: DataFrame, months: Sequence[da
     """Each employee's whole record as it was known at the end of each ``month_start``.
 
     A record that lacks a required value still stands for its employee, but not ``is_complete``.
+    The records are settled once and then read month by month, so each task holds a single month.
     """
-    return _in_months(_spans(extract, changes, EMPLOYEE_COLUMNS, KNOWN_MONTH), months)
+    spans = materialized(_spans(extract, changes, EMPLOYEE_COLUMNS, KNOWN_MONTH))
+    places = spans.sparkSession.range(len(months), numPartitions=max(len(months), 1))
+    calendar = places.selectExpr(f"{_listed(months)}[id] AS month_start")
+    # A broadcast calendar would put all months into every task, to be sorted when they are stored.
+    monthly = spans.join(calendar.hint("shuffle_replicate_nl"), F.expr(_IN_SPAN))
+    return monthly.drop("since", "until")
 
 
 def reported_summaries(records: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -60,25 +71,53 @@ def restated_summaries(extract: DataFrame, changes: DataFrame, months: Sequence[
 
 
 def _spans(extract: DataFrame, changes: DataFrame, columns: Sequence[str], since: str) -> DataFrame:
-    """The records that are an employee's newest ``since`` one month and ``until`` another."""
+    """The records that are an employee's newest ``since`` one month and ``until`` another.
+
+    Records are shuffled once, packed, to meet the others of their employee. Only those of an
+    employee with a large share of all rows are first reduced, in parallel, to one per month.
+    """
+    key = "employee_number"
+    packing = RecordPacking(*(column for column in columns if column != key))
     values = (*columns, f"{IS_COMPLETE} AS is_complete")
     dated = usable_changes(changes).selectExpr(*values, *CHANGE_ORDER, f"{since} AS since")
-    records = latest_rows(dated, ["employee_number", "since"], CHANGE_ORDER).unionByName(
-        starting_roster(extract.selectExpr(*values)), allowMissingColumns=True
+    undated = extract.where(f"{key} IS NOT NULL").selectExpr(*values)
+
+    # Sampling by position also finds a crowd of exact copies. Stored, it is one list for all uses.
+    numbers = dated.select(key).union(undated.select(key))
+    heavy = heavy_keys(numbers, key, sample_by="monotonically_increasing_id()")
+    crowded = F.broadcast(materialized(heavy.selectExpr(f"_key AS {key}")))
+
+    def packed(rows: DataFrame, *, is_crowded: bool) -> DataFrame:
+        return packing.pack(rows.join(crowded, key, "left_semi" if is_crowded else "left_anti"))
+
+    records = (
+        packed(dated, is_crowded=False)
+        .unionByName(packed(undated, is_crowded=False), allowMissingColumns=True)
+        .unionByName(latest_rows(packed(dated, is_crowded=True), [key, "since"], CHANGE_ORDER))
+        .unionByName(starting_roster(packed(undated, is_crowded=True)), allowMissingColumns=True)
     )
-    age, so_far = struct(CHANGE_ORDER), "OVER (PARTITION BY employee_number ORDER BY since)"
-    return (
-        records.selectExpr("*", f"{age} = max({age}) {so_far} AS is_newest")
+    newest_first = ", ".join(f"{column} DESC" for column in CHANGE_ORDER)
+    age, so_far = struct(CHANGE_ORDER), f"OVER (PARTITION BY {key} ORDER BY since, {newest_first})"
+    is_newest = f"""CASE
+        WHEN since IS NULL THEN count(*) {so_far} = 1
+        ELSE {age} = max({age}) {so_far} AND NOT since <=> lag(since) {so_far}
+    END"""
+    spans = (
+        records.selectExpr("*", f"{is_newest} AS is_newest")
         .where("is_newest")
-        .selectExpr("* EXCEPT (is_newest)", f"lead(since) {so_far} AS until")
+        .selectExpr("*", f"lead(since) {so_far} AS until")
     )
+    return packing.unpack(spans).select(*columns, "is_complete", *CHANGE_ORDER, "since", "until")
+
+
+def _listed(months: Sequence[date]) -> str:
+    return f"CAST(array({', '.join(repr(str(month)) for month in months)}) AS array<date>)"
 
 
 def _in_months(spans: DataFrame, months: Sequence[date]) -> DataFrame:
-    listed = f"CAST(array({', '.join(repr(str(month)) for month in months)}) AS array<date>)"
     return (
-        spans.selectExpr("*", f"explode({listed}) AS month_start")
-        .where("(month_start >= since) IS NOT FALSE AND (month_start < until) IS NOT FALSE")
+        spans.selectExpr("*", f"explode({_listed(months)}) AS month_start")
+        .where(_IN_SPAN)
         .drop("since", "until")
     )
 

@@ -33,7 +33,13 @@ class MonthEndArchive:
         if due:
             with self._closings.next_version(earlier, months=[*closed, *map(str, due)]) as folder:
                 records = closing.reported_records(extract, changes, due)
-                write_parquet(records, f"{folder}/records", partition_by=["month_start"])
+                write_parquet(
+                    records,
+                    f"{folder}/records",
+                    partition_by=["month_start"],
+                    folders_per_task=1,
+                    compression="zstd",
+                )
                 summaries = closing.reported_summaries(self._records(folder), due)
                 write_parquet(summaries, f"{folder}/summaries")
         restated = sorted({*due, *map(date.fromisoformat, closed)})

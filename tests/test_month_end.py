@@ -8,6 +8,7 @@ from stayscope.operators import drift, history
 from stayscope.plans.month_end import MonthEndArchive
 from tests.builders import CHANGE, change, employee, frame, star_of
 from tests.comparing import rows
+from tests.observing import rows_moved
 
 JANUARY, FEBRUARY, APRIL = (date(2025, month, 1) for month in (1, 2, 4))
 EXTRACT = [employee(1), employee(2), employee(3), employee(3)]
@@ -53,6 +54,57 @@ def test_closed_months_stay_as_reported_and_late_records_only_restate_them(spark
         singly.snapshot(date(2025, 3, 1))
 
 
+def test_a_close_shuffles_each_record_once_per_basis_and_sorts_no_snapshot(spark, tmp_path):
+    staff = 1200
+    extract = frame(spark, [employee(n) for n in range(staff)])
+    feed = frame(spark, [change(n, n, f"2025-{n % 12 + 1:02}-15") for n in range(staff)], CHANGE)
+    archive, records = MonthEndArchive(spark, str(tmp_path)), 2 * staff
+
+    with rows_moved(spark) as moved:
+        months = archive.close(extract, feed)
+
+    assert [archive.snapshot(month).count() for month in months] == [staff] * 12
+    assert moved.shuffled < 2.5 * records
+    assert moved.buffered < 1.1 * records
+
+
+def test_crowds_of_one_employees_records_are_reduced_before_they_meet(spark, tmp_path):
+    crowd = 4000
+    extract = frame(spark, [employee(1), employee(2), *[employee(3)] * crowd])
+    resent = [change(n, 1, "2025-02-01", age=n) for n in range(crowd)]
+    copies = [change(crowd, 2, "2025-01-10", age=7)] * crowd
+    archive = MonthEndArchive(spark, str(tmp_path))
+
+    with rows_moved(spark) as moved:
+        archive.close(extract, frame(spark, [*resent, *copies], CHANGE))
+
+    def ages(month: date) -> list[tuple]:
+        return rows(archive.snapshot(month).select("employee_number", "age"))
+
+    assert (ages(JANUARY), ages(FEBRUARY)) == ([(1, 3), (2, 7)], [(1, crowd - 1), (2, 7)])
+    assert moved.shuffled < crowd / 4
+
+
+def test_a_snapshot_keeps_every_value_byte_for_byte(spark, tmp_path):
+    # Made-up labels: control characters, and below a deliberately corrupted one that is no UTF-8.
+    labels = [
+        None, "", " ", "\x1e", "\x1f", "a\x1fb\x1e", "\x00\n\\,'", "\u00e9\U0001f600", "broken"
+    ]
+    staff = [
+        employee(n, education_field=label, age=-(2**31), daily_rate=2**31 - 1, standard_hours=None)
+        for n, label in enumerate(labels)
+    ]
+    extract = frame(spark, staff).selectExpr(
+        "* EXCEPT (over_time)", "IF(education_field = 'broken', string(X'C3FF'), '') AS over_time"
+    )
+    archive = MonthEndArchive(spark, str(tmp_path))
+
+    archive.close(extract, frame(spark, [change(1, 99, "2025-01-05", age=None)], CHANGE))
+
+    shown = [*extract.columns[:-1], "hex(over_time)"]
+    assert rows(archive.snapshot(JANUARY).selectExpr(*shown)) == rows(extract.selectExpr(*shown))
+
+
 def test_a_horizon_includes_its_end_and_needs_the_feed_to_reach_it(spark):
     changes = [
         change(1, 10, "2025-03-01"),
